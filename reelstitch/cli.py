@@ -9,7 +9,7 @@ from pathlib import Path
 from reelstitch.jobs import JOBS
 from reelstitch.plans.catalog.load import MOVIES, load_files
 from reelstitch.session import build_session
-from reelstitch.sources.jdbc import Database, DatabaseUnavailable
+from reelstitch.sources.jdbc import Database, DatabaseError
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -67,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except DatabaseUnavailable as error:
+    except DatabaseError as error:
         print(f"reelstitch: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,7 +5,6 @@ around a number, and read "1999" as a date. Only plain spaces around a value are
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +13,6 @@ WHOLE_NUMBER = r"[+-]?[0-9]++"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# What CSV exports write in place of a value.
-MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
-
 
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(rf"^ *+{pattern} *+\z"), text.try_cast(data_type))
@@ -38,6 +34,4 @@ def iso_date(text: Column) -> Column:
     return _cast_matching(text, ISO_DATE, "date")
 
 
-def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """Null for text that is exactly one of the missing-value markers."""
-    return F.when(~text.isin(*markers), text)
+NUMBER_CASTS = {"bigint": whole_number, "double": decimal_number}

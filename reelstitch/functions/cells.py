@@ -22,11 +22,8 @@ def cell_kind(cell: Column) -> Column:
 
 def cell_items(cell: Column) -> Column:
     """The non-null elements of a list as text; any other value is a list of one item."""
-    scalar = cell.try_cast("string")
-    return F.coalesce(
-        F.array_compact(cell.try_cast("array<string>")),
-        F.when(scalar.isNotNull(), F.array(scalar)),
-    )
+    items = F.coalesce(cell.try_cast("array<string>"), F.array(cell.try_cast("string")))
+    return F.when(cell.isNotNull() & ~F.is_variant_null(cell), F.array_compact(items))
 
 
 def cell_text(cell: Column) -> Column:

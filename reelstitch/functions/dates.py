@@ -28,24 +28,23 @@ def extract_date_token(text: Column) -> Column:
     return F.regexp_substr(text, F.lit("(?Ud)" + "|".join(DATE_FORMS.values())))
 
 
+def _is_worded(token: Column) -> Column:
+    return F.ascii(token) > ord("9")
+
+
 def token_date_form(token: Column) -> Column:
     """The name of the form in which a date token is written."""
     worded = F.when(token.contains(","), "full").otherwise("month")
     length = F.length(token)
-    return F.when(token.rlike("^[A-Z]"), worded).when(length > 4, "numeric").when(length == 4, "year")
+    return F.when(_is_worded(token), worded).when(length > 4, "numeric").when(length == 4, "year")
 
 
 def token_date(token: Column) -> Column:
     """The day that a date token names, a missing month or day being 1; null if impossible."""
-    form = token_date_form(token)
-    spaced = F.regexp_replace(token, r"(?U)\s", " ")
-    dashed = F.regexp_replace(token, "(?s)^(.{4}).(.{2}).", "$1-$2-")
-    day = (
-        F.when(form == "full", F.try_to_date(spaced, "MMMM d, yyyy"))
-        .when(form == "month", F.try_to_date(spaced, "MMMM yyyy"))
-        .otherwise(dashed.try_cast("date"))
-    )
-    return F.when(~token.rlike("^0000|0000$"), day)
+    worded = F.try_to_date(F.regexp_replace(token, r"(?U)\s", " "), "MMMM [d, ]yyyy")
+    numeric = F.regexp_replace(token, "(?s)^(.{4}).(.{2}).", "$1-$2-").try_cast("date")
+    in_year_zero = token.startswith("0000") | token.endswith("0000")
+    return F.when(in_year_zero, None).when(_is_worded(token), worded).otherwise(numeric)
 
 
 def is_calendar_epoch(seconds: Column) -> Column:

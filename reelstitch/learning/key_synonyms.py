@@ -16,15 +16,14 @@ from reelstitch.learning.training import fit_match_probability
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.joins import lookup_join
 from reelstitch.operators.records import explode_cells, spellings
-from reelstitch.plans.scrape.cleaning import film_pages, read_pages
+from reelstitch.plans.scrape.cleaning import FIELD_KEYS, film_pages, read_pages
 from reelstitch.plans.scrape.deliveries import read_delivered_pages
 from reelstitch.workspace import materialize
 
 LIKELY = 0.5
 
-_FIELDS = rules.SCRAPED_TEXT_COLUMNS | rules.SCRAPED_PARSED_COLUMNS | rules.SCRAPED_LIST_COLUMNS
 MEANINGS = {
-    **{key: field for field in _FIELDS.values() for key in spellings(field, rules.KEY_SYNONYMS)},
+    **{key: field for field in FIELD_KEYS.values() for key in spellings(field, rules.KEY_SYNONYMS)},
     **dict.fromkeys(rules.ALTERNATE_TITLE_KEYS, "alt_titles"),
 }
 

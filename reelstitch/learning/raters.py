@@ -134,7 +134,7 @@ def _genre_profiles(films: DataFrame, ratings: DataFrame) -> DataFrame:
     counts = [F.zeroifnull(name) for name in columns]
     shares = F.array(*(count / F.col("n_ratings") for count in counts)).cast("array<double>")
     return (
-        pivot_counts(rated, "user_id", "genre", "movie_id", columns)
+        pivot_counts(rated, "user_id", "genre", F.lit(1), columns)
         .withColumn("n_ratings", sum(counts, F.lit(0).cast("bigint")))
         .filter(F.col("n_ratings") >= MIN_RATINGS_TO_SEGMENT)
         .select("user_id", "n_ratings", shares.alias("profile"))
@@ -148,7 +148,8 @@ def taste_segments(films: DataFrame, ratings: DataFrame) -> DataFrame:
     if profiles.isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=SEGMENTS, seed=1, tol=0.01).fit(points).transform(points)
+        # Only the row solver copes with fewer distinct profiles than segments.
+        assigned = KMeans(k=SEGMENTS, seed=1, tol=0.01, solver="row").fit(points).transform(points)
     centres = assigned.groupBy("prediction").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )

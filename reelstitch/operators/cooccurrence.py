@@ -3,7 +3,7 @@
 Both operators take distinct (``item``, ``group``) memberships that are cheap to read again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstitch.operators.joins import PAIRING_ROWS_PER_LANE, SaltedTable, lookup_join
@@ -25,10 +25,10 @@ def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None)
     first, and what remains is joined in salted lanes.
     """
     described = ["group", span] if span else ["group"]
-    sizes = members.groupBy(*described).count()
-    largest = sizes.orderBy(F.desc("count"), "group").take(MASK_BITS)
+    by_size = members.groupBy(*described).count().orderBy(F.desc("count"), "group")
+    largest = by_size.select(*(F.col(name).cast("string") for name in described)).take(MASK_BITS)
 
-    def of_largest(column: str):
+    def of_largest(column: str) -> Column:
         listed = F.lit([row[column] for row in largest])
         return listed.cast(f"array<{members.schema[column].dataType.simpleString()}>")
 

@@ -4,14 +4,16 @@ The free-text operators first cut a short token out of the text and then read th
 long cell is searched only once.
 """
 
+import operator
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstitch.functions import dates, durations, money
-from reelstitch.operators.tables import labelled_rows
+from reelstitch.operators.tables import labelled_rows, with_column_once
 
 
 def normalize_money(table: DataFrame, column: str, strip_citations: bool = False) -> DataFrame:
@@ -48,36 +50,39 @@ class StrictCasts:
     converters: Mapping[str, Callable[[Column], Column]]
     required: Collection[str] = ()
 
-    def _fails(self, name: str) -> Column:
-        text = F.col(name)
-        refused = self.converters[name](text).isNull()
-        return refused if name in self.required else text.isNotNull() & refused
+    def _attempted(self, table: DataFrame) -> DataFrame:
+        """Add the converted values as the struct ``_typed``, beside the text."""
+        values = (convert(F.col(name)).alias(name) for name, convert in self.converters.items())
+        return with_column_once(table, "_typed", F.struct(*values))
 
-    def failing_columns(self) -> Column:
-        """The names of a row's failing columns, joined by commas; empty if the row converts."""
-        return F.concat_ws(", ", *(F.when(self._fails(name), name) for name in self.converters))
+    def _fails(self, name: str) -> Column:
+        refused = F.col(f"_typed.{name}").isNull()
+        return refused if name in self.required else F.col(name).isNotNull() & refused
 
-    def failure_reason(self) -> Column:
-        """Why a row does not convert, naming the failing columns; null if it does."""
-        return F.concat(F.lit("cannot convert "), F.nullif(self.failing_columns(), F.lit("")))
+    def _with_reason(self, table: DataFrame) -> DataFrame:
+        fails = {name: self._fails(name) for name in self.converters}
+        names = F.concat_ws(" ", F.lit("cannot convert"), *(F.when(fails[n], n) for n in fails))
+        reason = F.when(reduce(operator.or_, fails.values()), names)
+        if "reason" in table.columns:
+            reason = F.coalesce("reason", reason)
+        return self._attempted(table).withColumn("reason", reason)
 
     def convert(self, table: DataFrame) -> DataFrame:
-        """Convert leniently: every row stays, and refused values become null."""
-        return table.withColumns(
-            {name: converter(F.col(name)) for name, converter in self.converters.items()}
-        )
+        """Type every row. Failing rows get a ``reason`` that names the columns, unless they have one."""
+        typed = {name: F.col(f"_typed.{name}") for name in self.converters}
+        return self._with_reason(table).withColumns(typed).drop("_typed")
 
     def accepted(self, table: DataFrame, stop_on_failure: bool = False) -> DataFrame:
         """The rows that convert, typed. With `stop_on_failure`, any other row fails the job."""
-        reason = self.failure_reason()
+        reason = F.col("reason")
         if stop_on_failure:
             # As a filter, the check runs even if no converted column is read later.
             reason = F.when(reason.isNotNull(), F.raise_error(reason))
-        return self.convert(table.filter(reason.isNull()))
+        return self.convert(table).filter(reason.isNull()).drop("reason")
 
     def rejected(self, table: DataFrame) -> DataFrame:
-        """The rows that do not convert, unchanged, with a ``reason``."""
-        return table.withColumn("reason", self.failure_reason()).dropna(subset=["reason"])
+        """The other rows, still as text, with their ``reason``."""
+        return self._with_reason(table).drop("_typed").dropna(subset=["reason"])
 
     def failures(self, table: DataFrame) -> DataFrame:
         """One row per failing value, adding ``column_name``, ``raw_value`` and ``reason``."""
@@ -86,5 +91,5 @@ class StrictCasts:
             for name in self.converters
         }
         reason = F.when(F.col("raw_value").isNull(), "missing").otherwise("unreadable")
-        tested = table.select("*", labelled_rows("column_name", values))
-        return tested.filter("_fails").drop("_fails").withColumn("reason", reason)
+        tested = self._attempted(table).select("*", labelled_rows("column_name", values))
+        return tested.filter("_fails").drop("_fails", "_typed").withColumn("reason", reason)

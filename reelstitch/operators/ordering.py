@@ -60,7 +60,7 @@ def sum_after(value: Column) -> Scan:
     def remainder(amount: Column, window: WindowSpec) -> Column:
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(amount).over(whole) - F.sum(amount).over(so_far)
+        return F.sum(amount).over(whole) - F.zeroifnull(F.sum(amount).over(so_far))
 
     return _sum_scan(value, remainder)
 

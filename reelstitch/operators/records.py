@@ -77,18 +77,15 @@ def rival_spellings(records: DataFrame, synonyms: Synonyms) -> DataFrame:
 
     ``rivals`` lists those spellings as (key, cell), strongest first.
     """
-    fields = F.map_from_arrays(
-        F.lit(list(synonyms)), F.lit([list(spellings(key, synonyms)) for key in synonyms])
-    )
     record = F.col("record")
-    present = F.array_intersect("_spellings", F.map_keys(record))
-    rivals = F.transform(present, lambda key: F.struct(key.alias("key"), record[key].alias("cell")))
-    return (
-        records.select("*", F.explode(fields).alias("field_name", "_spellings"))
-        .filter(F.arrays_overlap("_spellings", F.map_keys(record)))
-        .withColumn("rivals", rivals)
-        .drop("record", "_spellings")
-    )
+
+    def field(keys: Column) -> Column:
+        cells = F.transform(keys, lambda key: F.struct(key.alias("key"), record[key].alias("cell")))
+        rivals = F.filter(cells, lambda rival: rival["cell"].isNotNull())
+        return F.struct(F.element_at(keys, -1).alias("field_name"), rivals.alias("rivals"))
+
+    fields = F.transform(F.lit([list(spellings(key, synonyms)) for key in synonyms]), field)
+    return records.select("*", F.inline(fields)).filter(F.size("rivals") > 0).drop("record")
 
 
 def explode_cells(records: DataFrame) -> DataFrame:

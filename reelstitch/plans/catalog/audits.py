@@ -13,8 +13,8 @@ from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources, rea
 from reelstitch.plans.metadata.cleaning import (
     CASTS,
     clean_metadata,
-    convert_metadata,
     is_not_adult,
+    non_adult,
     split_metadata_lines,
 )
 from reelstitch.plans.ratings.cleaning import parse_rating_lines, read_ratings
@@ -24,7 +24,7 @@ from reelstitch.plans.scrape.cleaning import (
     film_pages,
     first_per_film,
     read_pages,
-    with_parsed_fields,
+    with_typed_fields,
 )
 from reelstitch.plans.scrape.deliveries import read_delivered_pages
 from reelstitch.sources.json_records import parse_records
@@ -85,10 +85,10 @@ def measure_agreement(pairs: DataFrame) -> DataFrame:
 
 def row_funnel(raw_pages: DataFrame, raw_metadata: DataFrame, ratings: DataFrame) -> DataFrame:
     """The number of rows that reach each stage of a load; pages and ratings are read once."""
-    screened = with_parsed_fields(film_pages(parse_records(raw_pages, "record_json")))
+    screened = with_typed_fields(film_pages(parse_records(raw_pages, "record_json")), ["release_date"])
     films = materialize(screened.select("record_pos", "imdb_id", "release_date"))
     paired = (
-        pair_sources(first_per_film(films), convert_metadata(raw_metadata).accepted)
+        pair_sources(first_per_film(films), CASTS.accepted(non_adult(raw_metadata)))
         .groupBy(F.col("kaggle_id").alias("movie_id"))
         .agg(F.count("*").alias("n_pairs"), F.count_if(~F.col("rejected")).alias("n_accepted"))
     )
@@ -102,10 +102,10 @@ def row_funnel(raw_pages: DataFrame, raw_metadata: DataFrame, ratings: DataFrame
             films.groupBy("imdb_id").count(), scraped_screened=F.sum("count"), scraped_kept=n_rows
         ),
         _stage_sizes(
-            raw_metadata,
+            CASTS.convert(raw_metadata),
             metadata_read=n_rows,
             metadata_not_adult=F.count_if(is_not_adult()),
-            metadata_clean=F.count_if(is_not_adult() & CASTS.failure_reason().isNull()),
+            metadata_clean=F.count_if(is_not_adult() & F.col("reason").isNull()),
         ),
         _stage_sizes(
             paired.join(rated, "movie_id", "full"),
@@ -184,7 +184,7 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of input that reading or conversion sets aside, with its source and reason."""
-    metadata = convert_metadata(read_table(spark, data_dir, "film_metadata")).quarantined
+    metadata = CASTS.rejected(non_adult(read_table(spark, data_dir, "film_metadata")))
     converted_fields = F.to_json(F.struct(*CASTS.converters)).alias("raw_text")
     sources = {
         "scrape_files": read_delivered_pages(spark, data_dir).quarantined,

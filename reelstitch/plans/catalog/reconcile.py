@@ -1,7 +1,5 @@
 """Join scraped films to metadata, settle their disagreements and attach the rating counts."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from reelstitch.operators.joins import inner_join_suffixed
 from reelstitch.operators.tables import fill_sentinel, is_true
 from reelstitch.plans.metadata.cleaning import clean_metadata
 from reelstitch.plans.ratings.cleaning import read_ratings
-from reelstitch.plans.ratings.counts import SCALE_COLUMNS, histogram
+from reelstitch.plans.ratings.counts import scale_histogram
 from reelstitch.plans.scrape.cleaning import clean_scraped_records
 
 # Pair columns that enter the catalogue under another name. Of the fields that both sources
@@ -60,16 +58,6 @@ def one_row_per_film(pairs: DataFrame) -> DataFrame:
     return dedup_keep_first(rows, ["kaggle_id"], ["line_no"]).drop("line_no")
 
 
-def with_rating_counts(
-    catalog: DataFrame, ratings: DataFrame, columns: Mapping[str, float] | None = None
-) -> DataFrame:
-    """Append each film's histogram; without `columns`, one column per rating value that occurs.
-
-    The ratings are reduced to one row per film before they meet the catalogue.
-    """
-    return attach_counts(catalog, "kaggle_id", histogram(ratings, columns))
-
-
 def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the two cleaned snapshots."""
     return pair_sources(clean_scraped_records(spark, data_dir), clean_metadata(spark, data_dir))
@@ -103,6 +91,10 @@ def reconciled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_with_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with each film's number of ratings at the ten values of the scale."""
-    catalog = reconciled_catalog(spark, data_dir)
-    return with_rating_counts(catalog, read_ratings(spark, data_dir), SCALE_COLUMNS)
+    """The catalogue with each film's number of ratings at the ten values of the scale.
+
+    The ratings are reduced to one row per film before they meet the catalogue. The full load
+    stores the same table with a column for every value observed.
+    """
+    histogram = scale_histogram(read_ratings(spark, data_dir))
+    return attach_counts(reconciled_catalog(spark, data_dir), "kaggle_id", histogram)

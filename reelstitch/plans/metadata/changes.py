@@ -8,19 +8,12 @@ are stored like other versions, so that a late older version cannot bring a film
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstitch.functions.casts import whole_number
 from reelstitch.operators.batches import DEFAULT_BATCHES, arrival_batches
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.ordering import OrderedGroups, following, previous, sum_before
-from reelstitch.plans.metadata.cleaning import (
-    ADULT,
-    CASTS,
-    CSV_CASTS,
-    clean_metadata,
-    is_not_adult,
-    split_metadata_lines,
-)
-from reelstitch.sources.quarantine import Screened
+from reelstitch.plans.metadata.cleaning import ADULT, CSV_CASTS, clean_metadata, is_not_adult
+from reelstitch.sources.csv_records import split_csv_records
+from reelstitch.sources.quarantine import Screened, screen
 from reelstitch.sources.store import Table, TableStore
 from reelstitch.sources.tables import METADATA_FIELDS, read_table
 from reelstitch.workspace import materialize
@@ -57,20 +50,18 @@ def starting_versions(clean: DataFrame) -> DataFrame:
 
 def delivered_versions(lines: DataFrame) -> Screened:
     """Read delivered CSV records as versions. A film that turns adult is removed."""
-    records = split_metadata_lines(lines)
+    records = split_csv_records(lines, "csv_text", METADATA_FIELDS)
+    converted = CSV_CASTS.convert(records.withColumnRenamed("reason", "unreadable"))
     is_removal = F.col("adult").eqNullSafe(ADULT)
     reason = (
-        F.when(whole_number(F.col("id")).isNull(), "id is not a whole number")
-        .when(is_not_adult(), CASTS.failure_reason())
+        F.when(F.col("unreadable").isNotNull(), F.col("unreadable"))
+        .when(F.col("id").isNull(), "id is not a whole number")
+        .when(is_not_adult(), F.col("reason"))
         .when(~is_removal, "adult is neither True nor False")
     )
-    judged = records.accepted.withColumn("reason", reason)
-    versions = CSV_CASTS.convert(judged.filter(F.col("reason").isNull()))
-    refused = judged.dropna(subset=["reason"]).select(*records.quarantined.columns)
-    return Screened(
-        versions.select(*FILM_COLUMNS, "exported_at", "line_no", is_removal.alias("is_removal")),
-        records.quarantined.unionByName(refused),
-    )
+    versions, refused = screen(converted.withColumn("reason", reason), lines.columns)
+    stamp = ["exported_at", "line_no", is_removal.alias("is_removal")]
+    return Screened(versions.select(*FILM_COLUMNS, *stamp), refused)
 
 
 def surviving_films(winners: DataFrame) -> DataFrame:

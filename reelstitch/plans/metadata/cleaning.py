@@ -8,7 +8,7 @@ from reelstitch.operators.normalize import StrictCasts
 from reelstitch.operators.quality import audit_out_of_domain, column_profile, repeated_keys
 from reelstitch.operators.tables import filter_flag_and_drop, is_true
 from reelstitch.sources.csv_records import scan_csv_text, split_csv_records
-from reelstitch.sources.quarantine import Screened
+from reelstitch.sources.quarantine import Screened, screen
 from reelstitch.sources.tables import METADATA_FIELDS, read_table
 
 ADULT, NOT_ADULT = "True", "False"
@@ -35,31 +35,29 @@ def is_not_adult() -> Column:
     return is_true(F.col("adult") == NOT_ADULT)
 
 
-def convert_metadata(
-    raw: DataFrame, casts: StrictCasts = CASTS, stop_on_failure: bool = False
-) -> Screened:
-    """Type the non-adult rows. A row with a bad value is quarantined, or else stops the job."""
-    wanted = filter_flag_and_drop(raw, "adult", NOT_ADULT)
-    return Screened(casts.accepted(wanted, stop_on_failure), casts.rejected(wanted))
+def non_adult(raw: DataFrame) -> DataFrame:
+    """The rows to load, without their flag. The others are never converted and cannot fail."""
+    return filter_flag_and_drop(raw, "adult", NOT_ADULT)
 
 
 def split_metadata_lines(lines: DataFrame) -> Screened:
     """Split rows that hold one record of the export in ``csv_text`` into text columns."""
-    return split_csv_records(lines, "csv_text", METADATA_FIELDS)
+    return screen(split_csv_records(lines, "csv_text", METADATA_FIELDS), lines.columns)
 
 
 def scan_metadata_csv(spark: SparkSession, path: str) -> Screened:
     """Read headed files of the export into text columns, in whatever order they have them."""
-    return scan_csv_text(spark, path, METADATA_FIELDS, multiline=True)
+    return screen(scan_csv_text(spark, path, METADATA_FIELDS), ["source_file", "csv_text"])
 
 
 def clean_metadata(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The non-adult metadata rows whose numbers and dates all convert.
 
-    With `strict`, a row that does not convert stops the job instead of being left out.
+    The other rows are quarantined: `quarantine_report` lists them with their failing columns.
+    With `strict`, such a row stops the job instead.
     """
     raw = read_table(spark, data_dir, "film_metadata")
-    return convert_metadata(raw, stop_on_failure=strict).accepted
+    return CASTS.accepted(non_adult(raw), stop_on_failure=strict)
 
 
 def ingest_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:

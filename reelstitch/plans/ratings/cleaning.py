@@ -4,43 +4,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstitch.film_rules import RATING_SCALE
-from reelstitch.functions.casts import decimal_number, whole_number
+from reelstitch.functions.casts import NUMBER_CASTS
 from reelstitch.functions.dates import epoch_to_date, epoch_to_timestamp, is_calendar_epoch
 from reelstitch.operators.normalize import StrictCasts
 from reelstitch.operators.tables import is_true
-from reelstitch.sources.csv_records import scan_csv_text, split_csv_records
-from reelstitch.sources.quarantine import Screened
+from reelstitch.sources.csv_records import scan_csv_numbers, split_csv_records
+from reelstitch.sources.quarantine import Screened, screen
 from reelstitch.sources.store import Table, TableStore
 from reelstitch.sources.tables import RATING_FIELDS, read_table
 
-CASTS = StrictCasts(
-    {
-        "user_id": whole_number,
-        "movie_id": whole_number,
-        "rating": decimal_number,
-        "rated_epoch": whole_number,
-    }
-)
+FIELD_TYPES = {name: "double" if name == "rating" else "bigint" for name in RATING_FIELDS}
+CASTS = StrictCasts({name: NUMBER_CASTS[data_type] for name, data_type in FIELD_TYPES.items()})
 
 TYPED_RATINGS = Table("typed_ratings", partition_by=("rated_year",))
 
 
-def _converted(records: Screened) -> Screened:
-    fields = records.accepted.withColumnsRenamed(RATING_FIELDS)
-    refused = CASTS.rejected(fields).select(*records.quarantined.columns)
-    return Screened(CASTS.accepted(fields), records.quarantined.unionByName(refused))
+def convert_rating_lines(lines: DataFrame) -> DataFrame:
+    """Type rows that hold one ratings record in ``csv_text``; unreadable ones get a ``reason``."""
+    records = split_csv_records(lines, "csv_text", list(RATING_FIELDS))
+    return CASTS.convert(records).withColumnsRenamed(RATING_FIELDS)
 
 
 def parse_rating_lines(lines: DataFrame) -> Screened:
-    """Type rows that hold one ratings record in ``csv_text``; unreadable ones are quarantined."""
-    return _converted(split_csv_records(lines, "csv_text", list(RATING_FIELDS)))
+    """The typed ratings in such rows, and the unreadable lines as they came."""
+    return screen(convert_rating_lines(lines), lines.columns)
 
 
-def scan_ratings_csv(spark: SparkSession, path: str) -> Screened:
-    """Type headed ratings files, which Spark may split; a header without the four fields fails."""
-    fields, too_long = scan_csv_text(spark, path, list(RATING_FIELDS), multiline=False)
-    csv_text = F.array_join(F.array(*RATING_FIELDS), ",", "")
-    return _converted(Screened(fields.withColumn("csv_text", csv_text), too_long))
+def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Type headed ratings files likewise; a header that lacks one of the four fields fails."""
+    return scan_csv_numbers(spark, path, FIELD_TYPES).withColumnsRenamed(RATING_FIELDS)
 
 
 def is_valid_rating() -> Column:

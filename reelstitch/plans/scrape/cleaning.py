@@ -4,6 +4,9 @@ The steps are: screen out pages that are no films, derive the title id, keep the
 id, unify the spellings of keys, and parse money, dates and running times.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +29,23 @@ from reelstitch.operators.records import (
     spellings,
 )
 from reelstitch.sources.json_records import parse_records
-from reelstitch.sources.tables import read_table
+from reelstitch.sources.tables import read_table, spread_few_files
 from reelstitch.workspace import materialize
 
+FIELD_KEYS = rules.SCRAPED_TEXT_COLUMNS | rules.SCRAPED_PARSED_COLUMNS | rules.SCRAPED_LIST_COLUMNS
+
+_PARSERS = {
+    "box_office": normalize.normalize_money,
+    "budget": partial(normalize.normalize_money, strip_citations=True),
+    "release_date": normalize.normalize_dates,
+    "running_time": normalize.normalize_durations,
+}
+
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scraped page with its parsed ``record``, which is null for malformed JSON."""
-    return parse_records(read_table(spark, data_dir, "scraped_films"), "record_json")
+    pages = spread_few_files(read_table(spark, data_dir, "scraped_films"), "record_pos")
+    return parse_records(pages, "record_json")
 
 
 def film_field(key: str) -> Column:
@@ -53,23 +66,18 @@ def first_per_film(films: DataFrame) -> DataFrame:
     return dedup_keep_first(films, ["imdb_id"], ["record_pos"])
 
 
-def with_parsed_fields(films: DataFrame) -> DataFrame:
-    """Add box office and budget in dollars, the release date and the running time in minutes."""
-    texts = {name: cell_text(film_field(key)) for name, key in rules.SCRAPED_PARSED_COLUMNS.items()}
-    return (
-        films.withColumns(texts)
-        .transform(normalize.normalize_money, "box_office")
-        .transform(normalize.normalize_money, "budget", strip_citations=True)
-        .transform(normalize.normalize_dates, "release_date")
-        .transform(normalize.normalize_durations, "running_time")
-    )
-
+def with_typed_fields(films: DataFrame, columns: Sequence[str] = tuple(FIELD_KEYS)) -> DataFrame:
+    """Add the named columns of a cleaned film: texts, lists, dollars, minutes and the date.
 
-def with_typed_fields(films: DataFrame) -> DataFrame:
-    """Add every text, parsed and list column of a cleaned film."""
-    texts = {name: cell_text(film_field(key)) for name, key in rules.SCRAPED_TEXT_COLUMNS.items()}
-    lists = {name: cell_items(film_field(key)) for name, key in rules.SCRAPED_LIST_COLUMNS.items()}
-    return with_parsed_fields(films.withColumns(texts)).withColumns(lists)
+    The cells are looked up in a step of their own, so that each key is searched for only once.
+    """
+    cells = films.withColumns({name: film_field(FIELD_KEYS[name]) for name in columns})
+    views = {name: cell_items if name in rules.SCRAPED_LIST_COLUMNS else cell_text for name in columns}
+    typed = cells.withColumns({name: view(F.col(name)) for name, view in views.items()})
+    for name in columns:
+        if name in _PARSERS:
+            typed = _PARSERS[name](typed, name)
+    return typed
 
 
 def clean_films(pages: DataFrame) -> DataFrame:
@@ -189,7 +197,7 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box office and budget of every film page in dollars."""
-    films = with_parsed_fields(film_pages(read_pages(spark, data_dir)))
+    films = with_typed_fields(film_pages(read_pages(spark, data_dir)), ["box_office", "budget"])
     return films.select("record_pos", "box_office", "budget")
 
 
@@ -203,7 +211,7 @@ def normalize_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running time of every film page in minutes."""
-    films = with_parsed_fields(film_pages(read_pages(spark, data_dir)))
+    films = with_typed_fields(film_pages(read_pages(spark, data_dir)), ["running_time"])
     return films.select("record_pos", "running_time")
 
 

@@ -1,12 +1,22 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark session: the settings that suit these jobs, and ways of using its cores."""
 
-from pyspark import SparkConf
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer generated methods, which wide film rows produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Micro-batches and iterations come back to more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,3 +35,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that one's last tasks leave no cores idle.
+
+    They inherit the caller's job group, and so are cancelled with it.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

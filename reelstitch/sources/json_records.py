@@ -8,18 +8,22 @@ from reelstitch.operators.tables import with_column_once
 from reelstitch.sources.quarantine import Screened
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_END_MARK = "end of the JSON text"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def _with_parsed(table: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
     """Add the parsed text as a column; it is null unless the text is one value of that type."""
-    # Spark's parser stops after the first value. Wrapped in an array before a mark, a text with
-    # anything after that value either fails to parse or displaces the mark.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
-    value = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", data_type))
-    parsed = with_column_once(with_column_once(table, "_wrapped", wrapped), name, value)
-    return parsed.drop("_wrapped")
+    # Spark's parser ignores whatever follows the first value. As the first of two array elements,
+    # a text with anything after its value either fails to parse or changes their number.
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    schema = f"pair array<{data_type}>, corrupt string"
+    parsed = with_column_once(table, "_parsed", F.from_json(wrapped, schema, _STRICT_JSON))
+    is_whole = F.col("_parsed.corrupt").isNull() & (F.size("_parsed.pair") == 2)
+    return with_column_once(parsed, name, F.when(is_whole, F.col("_parsed.pair")[0])).drop("_parsed")
 
 
 def parse_records(table: DataFrame, text: str) -> DataFrame:

@@ -1,12 +1,26 @@
-"""The result of reading input of which a part is unusable."""
+"""The result of reading input of which a part is unusable.
 
+Readers and conversions note what is wrong with a row in a ``reason`` column, which is null for a
+good row. Bad rows travel along until `screen` parts them from the rest.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class Screened(NamedTuple):
-    """The usable rows, and the input that was set aside, with a ``reason`` for each row of it."""
+    """The usable rows, and the input that was set aside with its ``reason``."""
 
     accepted: DataFrame
     quarantined: DataFrame
+
+
+def screen(judged: DataFrame, evidence: Sequence[str]) -> Screened:
+    """Part rows by their ``reason``; those set aside keep only it and the `evidence` columns."""
+    is_good = F.col("reason").isNull()
+    return Screened(
+        judged.filter(is_good).drop("reason"), judged.filter(~is_good).select(*evidence, "reason")
+    )

@@ -7,12 +7,14 @@ up each table, so readers see all of a commit or none of it. Nothing is overwrit
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstitch.session import side_by_side
 from reelstitch.sources import filesystem
 from reelstitch.workspace import new_folder
 
@@ -86,14 +88,15 @@ class TableStore:
         """
         manifest = self._manifest()
         entries = manifest["tables"]
-        for table, rows in (replace or {}).items():
-            entries[table.name] = self._write(table, rows, [], check)
+        writes = {table: (rows, []) for table, rows in (replace or {}).items()}
         for table, rows in (append or {}).items():
             earlier = entries[table.name]["folders"] if table.name in entries else []
             if table.merge and len(earlier) >= COMPACT_AT:
                 rows = table.merge(self._scan(table, entries[table.name]).unionByName(rows))
                 earlier = []
-            entries[table.name] = self._write(table, rows, earlier, check)
+            writes[table] = (rows, earlier)
+        actions = (partial(self._write, table, *write, check) for table, write in writes.items())
+        entries.update(zip((table.name for table in writes), side_by_side(self.spark, *actions)))
         if position is not None:
             manifest["position"] = position
         manifest["version"] += 1

@@ -55,3 +55,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table, be it one file or a folder, under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread_few_files(table: DataFrame, unique: str) -> DataFrame:
+    """Deal out the rows of a table that has fewer files than there are cores, before costly parsing.
+
+    A table of many files is parallel already and is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, unique) if len(table.inputFiles()) < cores else table

@@ -33,6 +33,11 @@ class Feed:
         self.stream = read_stream(spark, f"{self.folder}/*", name)
 
 
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run a streaming job until it has processed everything that has arrived."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def backfill(writer: DataStreamWriter, *feeds: Feed, n_batches: int = DEFAULT_BATCHES) -> None:
     """Release the feeds in order of arrival, and let the job catch up after each part.
 
@@ -43,4 +48,4 @@ def backfill(writer: DataStreamWriter, *feeds: Feed, n_batches: int = DEFAULT_BA
         for feed, (_, rows) in zip(feeds, released):
             if rows is not None:
                 rows.write.parquet(f"{feed.folder}/{number}")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        catch_up(writer)

@@ -135,7 +135,7 @@ def maintain_matches(files: DataFrame, lines: DataFrame, store: TableStore) -> D
     Either side may be arbitrarily late, so both are kept in a table of reports. A pair is written
     by the batch that brings its second half.
     """
-    films = with_typed_fields(film_pages(split_json_arrays(files, "file_text").accepted))
+    films = with_typed_fields(film_pages(split_json_arrays(files, "file_text").accepted), ["title"])
     scraped = films.select(
         "file_no", "element_no", "imdb_id", "title", F.unix_date("delivered_on").alias("day")
     )

@@ -12,16 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelstitch.functions.dates import epoch_to_timestamp
 from reelstitch.operators.batches import within_range_of
 from reelstitch.operators.sessions import merge_sessions, session_fragments
-from reelstitch.operators.tables import reject_rows
+from reelstitch.operators.tables import is_true
 from reelstitch.plans.catalog.reconcile import read_films
 from reelstitch.plans.catalog.unfold import genres
-from reelstitch.plans.ratings.cleaning import is_valid_rating, parse_rating_lines, valid_ratings
+from reelstitch.plans.ratings.cleaning import convert_rating_lines, is_valid_rating, valid_ratings
 from reelstitch.plans.ratings.counts import count_ratings
 from reelstitch.plans.ratings.trends import monthly_totals, rating_totals
+from reelstitch.sources.quarantine import screen
 from reelstitch.sources.store import Table, TableStore, summed_by
 from reelstitch.streaming.backfill import Feed, backfill
 from reelstitch.streaming.sink import store_writer
-from reelstitch.workspace import materialize
 
 MAX_DELAY_DAYS = 7
 SESSION_GAP_SECONDS = 30 * 60
@@ -74,19 +74,18 @@ def maintain_daily_totals(ratings: DataFrame, store: TableStore) -> DataStreamWr
 def maintain_distinct_ratings(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     """Parse raw rating lines, and append each valid rating the first time that it arrives."""
     identity = ["user_id", "movie_id", "rating", "rated_epoch"]
+    invalid = F.when(~is_true(is_valid_rating()), "incomplete, or off the scale or the calendar")
+    judged = convert_rating_lines(lines).withColumn("reason", F.coalesce("reason", invalid))
 
     def changes(batch: DataFrame) -> dict[Table, DataFrame]:
-        parsed, unreadable = parse_rating_lines(batch)
-        fresh = parsed.filter(is_valid_rating()).select(*identity).distinct()
+        valid, refused = screen(batch, lines.columns)
+        fresh = valid.select(*identity).distinct()
         if store.has(DISTINCT):
-            fresh = materialize(fresh)
-            fresh = fresh.join(
-                within_range_of(fresh, store.read(DISTINCT), "rated_epoch"), identity, "left_anti"
-            )
-        invalid = reject_rows(parsed, is_valid_rating()).withColumn("reason", F.lit("not valid"))
-        return {DISTINCT: fresh, QUARANTINE: unreadable.union(invalid.select(*unreadable.columns))}
-
-    return store_writer(lines, store, changes)
+            stored = within_range_of(valid, store.read(DISTINCT), "rated_epoch")
+            fresh = fresh.join(stored, identity, "left_anti")
+        return {DISTINCT: fresh, QUARANTINE: refused}
+
+    return store_writer(judged, store, changes)
 
 
 def maintain_sessions(ratings: DataFrame, store: TableStore) -> DataStreamWriter:

@@ -4,6 +4,7 @@ from contextlib import ExitStack
 import pytest
 
 from reelstitch.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import session_settings
 
 
@@ -34,3 +35,19 @@ def configure(spark):
     """Change session settings until the end of the test."""
     with ExitStack() as changes:
         yield lambda settings: changes.enter_context(session_settings(spark, settings))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def wide_shuffles(configure):
+    """Plan as for large tables: nothing is broadcast and no partitions are merged."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelstitch.sources.tables import SCHEMAS
 from reelstitch.sql_definitions import standalone_sql
@@ -25,6 +28,18 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def table(spark, schema, rows):
+    """A DataFrame of a few rows, spread over several partitions."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def physical_plan(result):
+    """The plan of a DataFrame as text; after ``collect`` it is the plan that ran."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over the standard tables in a folder."""
     with duckdb.connect() as connection:
