@@ -22,8 +22,10 @@ def _load(arguments: argparse.Namespace) -> None:
         Database(arguments.jdbc_url, options),
         arguments.output_dir,
         arguments.strict,
+        arguments.json_lines,
     )
-    print(f"Loaded {store.read(MOVIES).count()} rows into {MOVIES.name}; tables are in {store.root}")
+    n_rows = store.read(MOVIES).count()
+    print(f"Loaded {n_rows} rows into {MOVIES.name}; the other tables are in {store.root}")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -49,8 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--ratings", required=True, help="headed CSV of the ratings")
     load.add_argument("--output-dir", required=True, help="folder for results and quarantined rows")
     load.add_argument("--jdbc-url", required=True)
-    load.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and the like")
-    load.add_argument("--strict", action="store_true", help="stop at metadata that does not convert")
+    load.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
+    load.add_argument("--strict", action="store_true", help="stop at unconvertible metadata")
+    load.add_argument("--json-lines", action="store_true", help="the scrape has one page per line")
     load.set_defaults(action=_load)
 
     commands.add_parser("list", help="describe the jobs").set_defaults(action=_list)

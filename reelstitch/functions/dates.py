@@ -53,7 +53,7 @@ def is_calendar_epoch(seconds: Column) -> Column:
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds as UTC time without zone, whatever the session's zone; null off the calendar."""
+    """Epoch seconds as UTC time without zone, in any session; null off the calendar."""
     origin = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.when(is_calendar_epoch(seconds), origin + seconds.cast("interval second"))
 

@@ -3,6 +3,7 @@
 from reelstitch.learning import catalog_gaps as learning_catalog_gaps
 from reelstitch.learning import key_synonyms as learning_key_synonyms
 from reelstitch.learning import raters as learning_raters
+from reelstitch.learning import recommendations as learning_recommendations
 from reelstitch.learning import record_matching as learning_record_matching
 from reelstitch.plans.catalog import audits as catalog_audits
 from reelstitch.plans.catalog import linkage as catalog_linkage
@@ -11,6 +12,7 @@ from reelstitch.plans.catalog import reconcile as catalog_reconcile
 from reelstitch.plans.catalog import unfold as catalog_unfold
 from reelstitch.plans.metadata import changes as metadata_changes
 from reelstitch.plans.metadata import cleaning as metadata_cleaning
+from reelstitch.plans.metadata import repair as metadata_repair
 from reelstitch.plans.network import audiences as network_audiences
 from reelstitch.plans.network import identity as network_identity
 from reelstitch.plans.network import people as network_people
@@ -36,6 +38,7 @@ JOBS = {
         scrape_cleaning.merge_key_synonyms,
         scrape_cleaning.first_record_per_film,
         scrape_cleaning.prune_sparse_columns,
+        scrape_cleaning.pruned_film_records,
         scrape_cleaning.normalize_money,
         scrape_cleaning.normalize_release_dates,
         scrape_cleaning.normalize_running_times,
@@ -59,6 +62,7 @@ JOBS = {
         metadata_cleaning.duplicate_metadata_keys,
         metadata_changes.metadata_upsert,
         metadata_changes.metadata_history,
+        metadata_repair.recover_torn_metadata,
         ratings_cleaning.ingest_ratings_csv,
         ratings_cleaning.typed_ratings,
         ratings_cleaning.current_ratings,
@@ -66,6 +70,7 @@ JOBS = {
         ratings_counts.histogram_incremental_merge,
         ratings_trends.monthly_rating_trend,
         ratings_trends.rating_burst_days,
+        ratings_trends.rating_delivery_lag,
         ratings_reach.approx_distinct_raters,
         ratings_reach.heavy_hitter_films,
         ratings_bias.debiased_film_scores,
@@ -76,10 +81,12 @@ JOBS = {
         catalog_publish.catalog_refresh_changes,
         catalog_unfold.film_credits,
         catalog_unfold.film_attributes,
+        catalog_unfold.film_titles,
         catalog_audits.video_value_counts,
         catalog_audits.language_value_counts,
         catalog_audits.load_row_funnel,
         catalog_audits.source_disagreement,
+        catalog_audits.scraped_date_accuracy,
         catalog_audits.zero_fill_provenance,
         catalog_audits.orphan_ratings,
         catalog_audits.quarantine_report,
@@ -107,8 +114,8 @@ JOBS = {
         streaming_films.stream_catalog_upkeep,
         streaming_films.stream_match_deliveries,
         learning_raters.predict_held_out_ratings,
-        learning_raters.recommend_films,
         learning_raters.rater_taste_segments,
+        learning_recommendations.recommend_films,
         learning_catalog_gaps.estimate_missing_revenue,
         learning_catalog_gaps.predict_missing_genre,
         learning_record_matching.learned_record_matching,

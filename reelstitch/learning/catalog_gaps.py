@@ -1,7 +1,6 @@
 """Estimate the revenues and genres that neither source gives, and test that on recent films."""
 
 import math
-import sys
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
@@ -25,7 +24,7 @@ VOCABULARY_SIZE = 50_000
 
 def _revenue_features() -> dict[str, Column]:
     def log_above(name: str, least: float = 0) -> Column:
-        return F.when(F.col(name) > least, F.log(name))
+        return F.when((F.col(name) > least) & (F.col(name) < math.inf), F.log(name))
 
     budget = log_above("budget", LEAST_PLAUSIBLE_BUDGET)
     measures = {
@@ -58,7 +57,7 @@ def revenue_estimates(films: DataFrame) -> DataFrame:
             *features,
         )
     )
-    training, target = rows.filter(is_training()), F.log(F.least("revenue", F.lit(sys.float_info.max)))
+    training, target = rows.filter(is_training() & (F.col("revenue") < math.inf)), F.log("revenue")
     lowest, highest = training.agg(F.min(target), F.max(target)).first()
     estimate = F.lit(lowest).cast("double")
     if lowest != highest:
@@ -87,7 +86,8 @@ def _telling_words(training: DataFrame) -> list[str]:
         .agg(F.when(n_uses >= MIN_WORD_USES, chi_squared).alias("chi_squared"))
         .filter(F.col("chi_squared") > by_chance)
     )
-    return [row.word for row in telling.orderBy(F.desc("chi_squared"), "word").take(VOCABULARY_SIZE)]
+    strongest = telling.orderBy(F.desc("chi_squared"), "word").take(VOCABULARY_SIZE)
+    return [row.word for row in strongest]
 
 
 def genre_predictions(films: DataFrame) -> DataFrame:
@@ -111,7 +111,9 @@ def genre_predictions(films: DataFrame) -> DataFrame:
             NaiveBayes(smoothing=0.5),
         ]
         indexer, counter, classifier = Pipeline(stages=steps).fit(training).stages
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=indexer.labels)
+        naming = IndexToString(
+            inputCol="prediction", outputCol="predicted_genre", labels=indexer.labels
+        )
         predicted = naming.transform(classifier.transform(counter.transform(wanted)))
     else:
         (commonest,) = training.agg(F.mode("genre", deterministic=True)).first()

@@ -22,6 +22,8 @@ from reelstitch.workspace import materialize
 
 LIKELY = 0.5
 
+_EVIDENCE = ("name_similarity", "value_similarity", "names_a_language")
+
 MEANINGS = {
     **{key: field for field in FIELD_KEYS.values() for key in spellings(field, rules.KEY_SYNONYMS)},
     **dict.fromkeys(rules.ALTERNATE_TITLE_KEYS, "alt_titles"),
@@ -57,37 +59,41 @@ def _value_similarities(pages: DataFrame) -> DataFrame:
     )
 
 
-def synonym_suggestions(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """For each key of the later pages that the rules do not know, its likeliest meaning.
-
-    ``suggested_field`` is a canonical key or ``alt_titles``, and null if neither is likely.
-    """
+def _options(pages: DataFrame) -> DataFrame:
+    """The evidence for each key and field; ``is_right`` is null if the rules lack the key."""
     key, spelling = F.col("field_name"), F.col("spelling")
-    pages = earlier.select("record", F.lit(0).alias("is_later")).union(later.select("record", F.lit(1)))
-    keys = explode_cells(pages).groupBy(key).agg(F.sum("is_later").alias("n_records"))
-    both_languages = F.lower(key).isin(_LANGUAGES) & F.lower(spelling).isin(_LANGUAGES)
-    evidence = {
-        "name_similarity": _name_similarity(key, spelling),
-        "value_similarity": F.zeroifnull("value_similarity"),
-        "names_a_language": both_languages.cast("int"),
-    }
     meanings = F.map_from_arrays(F.lit(list(MEANINGS)), F.lit(list(MEANINGS.values())))
-    options = materialize(
-        keys.select("*", F.explode(meanings).alias("spelling", "field"))
+    both_languages = F.lower(key).isin(_LANGUAGES) & F.lower(spelling).isin(_LANGUAGES)
+    return (
+        explode_cells(pages)
+        .groupBy(key)
+        .agg(F.count_if("is_later").alias("n_records"))
+        .select("*", F.explode(meanings).alias("spelling", "field"))
         .filter(key != spelling)
         .join(_value_similarities(pages), ["field_name", "spelling"], "left")
-        .groupBy("field_name", "n_records", "field")
-        .agg(*(F.max(value).alias(name) for name, value in evidence.items()))
+        .groupBy(key, "n_records", "field")
+        .agg(
+            F.max(_name_similarity(key, spelling)).alias("name_similarity"),
+            F.max(F.zeroifnull("value_similarity")).alias("value_similarity"),
+            F.max(both_languages.cast("int")).alias("names_a_language"),
+        )
         .withColumn("is_right", F.try_element_at(meanings, key) == F.col("field"))
     )
-    is_right = F.col("is_right")
-    confidence = fit_match_probability(options.filter(is_right.isNotNull()), list(evidence), is_right)
+
+
+def synonym_suggestions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """For each key of the later pages that the rules do not know, its likeliest meaning.
+
+    ``suggested_field`` is a canonical key or ``alt_titles``, and null if neither is likely.
+    """
+    pages = earlier.select("record", F.lit(False)).union(later.select("record", F.lit(True)))
+    options, is_right = materialize(_options(pages.toDF("record", "is_later"))), F.col("is_right")
+    confidence = fit_match_probability(options.filter(is_right.isNotNull()), _EVIDENCE, is_right)
     unknown = options.filter(is_right.isNull() & (F.col("n_records") > 0))
-    best = dedup_keep_first(
-        unknown.withColumn("confidence", confidence), ["field_name"], [F.desc("confidence"), "field"]
-    )
+    scored = unknown.withColumn("confidence", confidence)
+    best = dedup_keep_first(scored, ["field_name"], [F.desc("confidence"), "field"])
     suggestion = F.when(F.col("confidence") >= LIKELY, F.col("field")).alias("suggested_field")
-    return best.select(key, "n_records", suggestion, "confidence", "name_similarity", "value_similarity")
+    return best.select("field_name", "n_records", suggestion, "confidence", *_EVIDENCE)
 
 
 def suggest_key_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models of the users: how they will rate, what they will watch next, and whom they resemble."""
+"""Models of the users: how they will rate a film, and whom they resemble."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstitch.film_rules import RATING_SCALE
-from reelstitch.operators.dedup import top_per_group
 from reelstitch.operators.histogram import observed_buckets, pivot_counts
-from reelstitch.operators.joins import LOOKUP_ROWS_PER_LANE, SaltedTable, lookup_join
-from reelstitch.operators.ordering import OrderedGroups, sum_after, sum_before
+from reelstitch.operators.joins import lookup_join
 from reelstitch.plans.catalog.reconcile import read_films
 from reelstitch.plans.catalog.unfold import first_entry
 from reelstitch.plans.ratings.bias import fit_offsets
@@ -20,13 +18,6 @@ from reelstitch.workspace import materialize
 MIN_RATINGS_TO_HOLD_OUT = 5
 OFFSET_ITERATIONS = 2
 
-LIST_LENGTH = 10
-FILMS_PER_PAGE = 16
-_ALL_FILMS = "all"
-
-# Everyone's taste starts out as this many ratings that are spread like those of all users.
-TASTE_PRIOR = 5
-
 SEGMENTS = 8
 MIN_RATINGS_TO_SEGMENT = 10
 
@@ -55,74 +46,6 @@ def predict_ratings(training: DataFrame, wanted: DataFrame) -> DataFrame:
     return wanted.withColumn("predicted_rating", on_scale).drop("by_movie_id", "by_user_id")
 
 
-def _shelf_pages(shelved: DataFrame) -> DataFrame:
-    """Each shelf's films, most rated first, in pages of a fixed size."""
-    weight = F.col("weight")
-    placed = OrderedGroups(["shelf"], ["obscurity", "kaggle_id"]).scan(
-        shelved.select(F.explode("shelves").alias("shelf"), "kaggle_id", weight, (-weight).alias("obscurity")),
-        place=sum_before(F.lit(1)),
-        ahead=sum_before(weight),
-        behind=sum_after(weight),
-    )
-    film = F.struct(
-        "kaggle_id",
-        "place",
-        (weight / (F.col("ahead") + weight + F.col("behind"))).alias("shelf_share"),
-        (weight / shelved.agg(F.sum(weight)).scalar()).alias("overall_share"),
-    )
-    paged = placed.select("shelf", F.floor(F.col("place") / FILMS_PER_PAGE).alias("page"), film.alias("film"))
-    return paged.groupBy("shelf", "page").agg(F.collect_list("film").alias("films"))
-
-
-def recommend(films: DataFrame, training: DataFrame, users: DataFrame) -> DataFrame:
-    """The unseen films that each of the users is most likely to rate next.
-
-    A film stands on three shelves: all films, its main genre and its collection. On each it scores
-    its share of the shelf's ratings times the user's visits to that shelf, and its best score
-    counts. Everyone ranks a shelf alike, so a user who saw n of its films finds their best ten
-    among its first n + 10. The lists are thus exact without scoring every film for every user.
-    """
-    seen = training.select("user_id", F.col("movie_id").alias("kaggle_id"))
-    special = F.array_compact(
-        F.array(
-            F.concat(F.lit("genre "), first_entry("genres")),
-            F.concat(F.lit("collection "), first_entry("belongs_to_collection")),
-        )
-    )
-    shelved = materialize(
-        films.join(seen.groupBy("kaggle_id").count(), "kaggle_id", "left").select(
-            "kaggle_id",
-            F.array_append(special, _ALL_FILMS).alias("shelves"),
-            (F.zeroifnull("count") + 1).alias("weight"),
-        )
-    )
-    seen = materialize(lookup_join(seen, users, ["user_id"], "left_semi"))
-    visits = lookup_join(seen, shelved, ["kaggle_id"], "inner").select(
-        "user_id", F.explode("shelves").alias("shelf"), F.lit(1).alias("n_seen")
-    )
-    n_seen = F.col("n_seen")
-    last_place = n_seen + LIST_LENGTH - 1
-    requests = materialize(
-        visits.union(users.select("user_id", F.lit(_ALL_FILMS), F.lit(0)))
-        .groupBy("user_id", "shelf")
-        .agg(F.sum(n_seen).alias("n_seen"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last_place / FILMS_PER_PAGE))))
-    )
-    loyalty = F.when(F.col("shelf") == _ALL_FILMS, 0).otherwise(n_seen)
-    score = loyalty * F.col("shelf_share") + TASTE_PRIOR * F.col("overall_share")
-    unseen = (
-        SaltedTable(requests, ["shelf", "page"], LOOKUP_ROWS_PER_LANE)
-        .join(_shelf_pages(shelved))
-        .select("user_id", "shelf", n_seen, F.inline("films"))
-        .filter(F.col("place") <= last_place)
-        .groupBy("user_id", "kaggle_id")
-        .agg(F.max(score).alias("score"))
-        .join(seen, ["user_id", "kaggle_id"], "left_anti")
-    )
-    lists = top_per_group(unseen, ["user_id"], [F.desc("score"), "kaggle_id"], LIST_LENGTH, "list_rank")
-    return lists.select("user_id", "list_rank", "kaggle_id", "score")
-
-
 def _genre_profiles(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each active user's number of ratings and, as an array, their share in every main genre."""
     main_genres = materialize(
@@ -142,7 +65,7 @@ def _genre_profiles(films: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def taste_segments(films: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Cluster genre profiles by k-means, and measure each user's distance to their segment's mean."""
+    """Cluster genre profiles by k-means, with each user's distance to their segment's mean."""
     profiles = materialize(_genre_profiles(films, ratings))
     points = profiles.withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
@@ -155,9 +78,10 @@ def taste_segments(films: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    segment = (F.col("prediction") + 1).alias("segment_no")
     # There is one centre per segment.
     return assigned.join(F.broadcast(centres), "prediction").select(
-        "user_id", "n_ratings", (F.col("prediction") + 1).alias("segment_no"), distance.alias("distance")
+        "user_id", "n_ratings", segment, distance.alias("distance")
     )
 
 
@@ -166,12 +90,6 @@ def predict_held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_ratings(*hold_out_latest(read_ratings(spark, data_dir)))
 
 
-def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unseen catalogue films for each active user, chosen without their latest rating."""
-    training, held_out = hold_out_latest(read_ratings(spark, data_dir))
-    return recommend(read_films(spark, data_dir), training, held_out.select("user_id"))
-
-
 def rater_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the active users into eight segments by the genres that they rate."""
     return taste_segments(read_films(spark, data_dir), read_ratings(spark, data_dir))

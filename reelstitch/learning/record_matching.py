@@ -10,7 +10,7 @@ from reelstitch.functions.text import plain_title
 from reelstitch.learning.training import fit_match_probability, is_training, split_by_release
 from reelstitch.operators.blocking import join_by_blocks
 from reelstitch.operators.dedup import dedup_keep_first
-from reelstitch.operators.fuzzy import edit_signatures
+from reelstitch.operators.fuzzy import with_edit_signatures
 from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources
 from reelstitch.plans.metadata.cleaning import clean_metadata
 from reelstitch.plans.scrape.cleaning import clean_scraped_records
@@ -41,12 +41,10 @@ def _evidence(page: Column, row: Column) -> dict[str, Column]:
     return evidence
 
 
-def _blocked(rows: DataFrame, length_changes: list[int]) -> DataFrame:
+def _blocked(rows: DataFrame, probing: bool) -> DataFrame:
     """File each row under the near-spellings of its title and under its release date."""
-    title, day = F.col("title"), F.col("release_date")
-    by_title = F.when(title.isNotNull(), edit_signatures(title, length_changes)).otherwise(F.array())
-    blocks = F.array_append(by_title, F.when(day.isNotNull(), F.xxhash64(day)))
-    return rows.withColumn("block", F.explode(F.array_compact(blocks)))
+    by_date = rows.dropna(subset=["release_date"]).withColumn("block", F.xxhash64("release_date"))
+    return with_edit_signatures(rows, "title", "block", probing).union(by_date)
 
 
 def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -71,20 +69,23 @@ def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
 
     refinements = [[F.year("release_date")], ["runtime"], _DESCRIPTION]
     evidence = _evidence(F.col("probe"), F.col("found"))
+    probes, index = _blocked(pages, probing=True), _blocked(rows, probing=False)
     candidates = materialize(
-        join_by_blocks(_blocked(pages, [-1, 0, 1]), _blocked(rows, [0]), refinements)
+        join_by_blocks(probes, index, refinements)
         .withColumns(evidence)
         .withColumn("same_id", F.col("probe.imdb_id").eqNullSafe(F.col("found.imdb_id")))
         .select("probe.record_pos", "probe.split_name", "found.line_no", "same_id", *evidence)
     )
-    confidence = fit_match_probability(candidates.filter(is_training()), list(evidence), F.col("same_id"))
+    examples = candidates.filter(is_training())
+    confidence = fit_match_probability(examples, list(evidence), F.col("same_id"))
     likely = (
         candidates.filter(~is_training())
         .select("record_pos", "line_no", confidence.alias("confidence"))
         .filter(F.col("confidence") >= LIKELY)
     )
     best = dedup_keep_first(likely, ["record_pos"], [F.desc("confidence"), "line_no"])
-    return pages.filter(~is_training()).select("record_pos", "split_name").join(best, "record_pos", "left")
+    wanted = pages.filter(~is_training()).select("record_pos", "split_name")
+    return wanted.join(best, "record_pos", "left")
 
 
 def learned_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:

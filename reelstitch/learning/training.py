@@ -33,7 +33,8 @@ def _vector(features: Sequence[Column | str]) -> Column:
 
 
 def _weighted_sum(model, features: Sequence[str]) -> Column:
-    terms = (weight * F.col(name) for name, weight in zip(features, model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * F.col(name) for name, weight in zip(features, weights))
     return sum(terms, F.lit(model.intercept))
 
 

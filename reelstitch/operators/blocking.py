@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstitch.operators.joins import lookup_join
-from reelstitch.workspace import materialize, materialize_counting
+from reelstitch.workspace import materialize
 
 CROWDED_BLOCK = 50
 
@@ -20,18 +20,15 @@ def _split(rows: DataFrame, crowded: DataFrame, attributes: Sequence[Column | st
 def join_by_blocks(
     probes: DataFrame, index: DataFrame, refinements: Sequence[Sequence[Column | str]]
 ) -> DataFrame:
-    """The distinct pairs of rows, as structs ``probe`` and ``found``, that share a 64-bit ``block``.
+    """Distinct pairs of rows, as structs ``probe`` and ``found``, that share a 64-bit ``block``.
 
     A block with many index rows says little about any of them, and pairing it whole would be
     quadratic. It is divided by the next attributes in `refinements`, which both sides must have.
     No row is dropped: each stays in the part that agrees with it.
     """
     for attributes in refinements:
-        sizes = index.groupBy("block").count()
-        crowded, n_crowded = materialize_counting(
-            sizes.filter(F.col("count") > CROWDED_BLOCK), F.lit(True)
-        )
-        if not n_crowded:
+        crowded = materialize(index.groupBy("block").count().filter(F.col("count") > CROWDED_BLOCK))
+        if crowded.isEmpty():
             break
         probes, index = (_split(rows, crowded, attributes) for rows in (probes, index))
 

@@ -32,15 +32,18 @@ def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None)
         listed = F.lit([row[column] for row in largest])
         return listed.cast(f"array<{members.schema[column].dataType.simpleString()}>")
 
+    # The bits run from 1 for the largest group upwards; any other group has place 0 and bit 0.
     place = F.array_position(of_largest("group"), F.col("group"))
     members = members.withColumn("bit", F.floor(F.pow(2, place - 1)))
-    items = members.groupBy("item").agg(F.count("*").alias("n_groups"), F.bit_or("bit").alias("mask"))
     bit = F.col("bit")
-    n_larger = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
-    proposing = materialize(
-        lookup_join(members, items.filter(F.col("n_groups") >= min_shared), ["item"], "inner")
-        .filter((bit == 0) | (n_larger >= min_shared - 1))
+    items = (
+        members.groupBy("item")
+        .agg(F.count("*").alias("n_groups"), F.bit_or(bit).alias("mask"))
+        .filter(F.col("n_groups") >= min_shared)
     )
+    n_larger = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
+    proposes = (bit == 0) | (n_larger >= min_shared - 1)
+    proposing = materialize(lookup_join(members, items, ["item"], "inner").filter(proposes))
 
     def side(suffix: str, *carried: str) -> DataFrame:
         own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "n_groups", "mask"))

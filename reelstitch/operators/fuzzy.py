@@ -7,7 +7,7 @@ do, because a signature still holds all the other segments.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstitch.operators.joins import PAIRING_ROWS_PER_LANE, SaltedTable
@@ -15,21 +15,23 @@ from reelstitch.operators.joins import PAIRING_ROWS_PER_LANE, SaltedTable
 SEGMENTS = 8
 
 
-def edit_signatures(text: Column, length_changes: Sequence[int]) -> Column:
-    """The signatures of a text, cut as for texts whose length differs by each given change."""
-    length = F.length(text)
+def with_edit_signatures(rows: DataFrame, text: str, name: str, probing: bool) -> DataFrame:
+    """Repeat each row that has a text, once for every signature of that text.
 
-    def signature(cut_length: Column, segment: Column) -> Column:
-        head = F.floor(cut_length * segment / SEGMENTS)
-        tail = cut_length - F.floor(cut_length * (segment + 1) / SEGMENTS)
-        return F.xxhash64(cut_length, F.left(text, head), F.right(text, tail))
-
-    segments = F.sequence(F.lit(0), F.lit(SEGMENTS - 1))
-    signatures = F.transform(
-        F.lit(list(length_changes)),
-        lambda change: F.transform(segments, lambda segment: signature(length + change, segment)),
+    One side of a join is `probing`: its texts are also cut as those one character shorter or
+    longer would be.
+    """
+    length, cut, segment = F.length(text), F.col("_cut_length"), F.col("_segment")
+    cuts = F.sequence(length - 1, length + 1) if probing else F.array(length)
+    head = F.left(text, F.floor(cut * segment / SEGMENTS))
+    tail = F.right(text, cut - F.floor(cut * (segment + 1) / SEGMENTS))
+    return (
+        rows.filter(F.col(text).isNotNull())
+        .withColumn("_cut_length", F.explode(cuts))
+        .withColumn("_segment", F.explode(F.lit(list(range(SEGMENTS)))))
+        .withColumn(name, F.xxhash64(cut, head, tail))
+        .drop("_cut_length", "_segment")
     )
-    return F.array_distinct(F.flatten(signatures))
 
 
 def join_within_one_edit(
@@ -39,8 +41,8 @@ def join_within_one_edit(
 
     No other column name may be shared. Group equal texts first, or their copies will multiply.
     """
-    probes = left.withColumn("_key", F.explode(edit_signatures(F.col(left_text), [-1, 0, 1])))
-    index = right.withColumn("_key", F.explode(edit_signatures(F.col(right_text), [0])))
-    candidates = SaltedTable(index, ["_key", *on], PAIRING_ROWS_PER_LANE).join(probes).drop("_key")
+    probes = with_edit_signatures(left, left_text, "_signature", probing=True)
+    index = with_edit_signatures(right, right_text, "_signature", probing=False)
+    candidates = SaltedTable(index, ["_signature", *on], PAIRING_ROWS_PER_LANE).join(probes)
     measured = candidates.withColumn("distance", F.levenshtein(left_text, right_text, 1))
-    return measured.filter(F.col("distance") >= 0).distinct()
+    return measured.filter(F.col("distance") >= 0).drop("_signature").distinct()

@@ -10,10 +10,15 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import LOOKUP_ROWS_PER_LANE, SaltedTable, lookup_join
-from reelstitch.workspace import materialize, materialize_counting
-
-ITERATIONS_PER_CHECKPOINT = 4
+from reelstitch.operators.joins import (
+    LOOKUP_ROWS_PER_LANE,
+    SaltedTable,
+    hashed_if_small,
+    lookup_join,
+)
+from reelstitch.workspace import materialize
+
+ITERATIONS_PER_CHECKPOINT = 5
 LEVELS_PER_CHECKPOINT = 32
 
 
@@ -23,25 +28,28 @@ def _relabelled(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the least hash."""
+    ends = F.col("node"), F.col("neighbour")
+    least = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("node")) for end in ends))
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), least.alias("least"))
+    return offers.groupBy("node").agg(F.min("least")["node"].alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the edges (``node``, ``neighbour``) with one node of its ``component``.
+    """Label each ``node`` of the edges (``node``, ``neighbour``) with its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     neighbour with the least hash, which shrinks even a long chain by a constant factor, so the
     number of iterations grows with the logarithm of the size. Finished components drop out.
     """
-    node, neighbour = F.col("node"), F.col("neighbour")
     merges = []
     for seed in count():
-        least = F.least(
-            *(F.struct(F.xxhash64(F.lit(seed), end), end.alias("node")) for end in (node, neighbour))
-        )
-        ends = edges.select(F.explode(F.array(node, neighbour)).alias("node"), least.alias("least"))
-        merges.append(materialize(ends.groupBy("node").agg(F.min("least")["node"].alias("component"))))
-        contracted = _relabelled(_relabelled(edges, "node", merges[-1]), "neighbour", merges[-1])
-        remaining = contracted.filter(node != neighbour).distinct()
-        edges, n_edges = materialize_counting(remaining, F.lit(True))
-        if not n_edges:
+        merge = materialize(_least_neighbours(edges, seed))
+        merges.append(merge)
+        contracted = _relabelled(_relabelled(edges, "node", merge), "neighbour", merge)
+        edges = materialize(contracted.filter(F.col("node") != F.col("neighbour")).distinct())
+        if edges.isEmpty():
             break
     return reduce(lambda later, merge: _relabelled(merge, "component", later), reversed(merges))
 
@@ -57,7 +65,7 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     items = members.groupBy("item").agg(
         F.count("*").alias("n_groups"), F.sum(F.col("size") - 1).alias("tie_weight")
     )
-    items, n_items = materialize_counting(items.withColumn("node", number), F.lit(True))
+    items = materialize(items.withColumn("node", number))
     groups = materialize(members.select("group").distinct().withColumn("pool", number))
     pays = (1 / F.col("tie_weight")).alias("pays")
     shared = members.join(items, "item").join(groups, "group")
@@ -69,14 +77,15 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     by_node = SaltedTable(links.drop("draws"), ["node"], LOOKUP_ROWS_PER_LANE)
     by_pool = SaltedTable(links.drop("pays"), ["pool"], LOOKUP_ROWS_PER_LANE)
 
-    even_share = 1 / max(n_items, 1)
+    even_share = 1 / max(items.count(), 1)
+    n_links = links.count()
     total = F.sum(F.col("score") * F.col("pays")).alias("total")
     drawn = F.sum(F.col("total") * F.col("draws"))
     score = ((1 - damping) * even_share + damping * drawn).alias("score")
     scores = items.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        totals = by_node.join(scores).groupBy("pool").agg(total)
-        scores = by_pool.join(totals).groupBy("node").agg(score)
+        totals = by_node.join(hashed_if_small(scores, n_links)).groupBy("pool").agg(total)
+        scores = by_pool.join(hashed_if_small(totals, n_links)).groupBy("node").agg(score)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return items.join(scores, "node").select("item", "score")
@@ -97,8 +106,7 @@ def distances(members: DataFrame, is_start: Column) -> DataFrame:
             levels = [materialize(reduce(DataFrame.union, levels))]
         touched = lookup_join(unreached, front.select("group").distinct(), ["group"], "left_semi")
         reached = touched.select("item").distinct().withColumn("in_front", F.lit(True))
-        advanced = lookup_join(unreached, reached, ["item"]).fillna({"in_front": False})
-        state, n_in_front = materialize_counting(advanced, in_front)
-        if not n_in_front:
+        state = materialize(lookup_join(unreached, reached, ["item"]).fillna({"in_front": False}))
+        if state.filter(in_front).isEmpty():
             break
     return reduce(DataFrame.union, levels).distinct()

@@ -17,6 +17,8 @@ MAX_HOT_KEYS = 1000
 LOOKUP_ROWS_PER_LANE = 100_000
 PAIRING_ROWS_PER_LANE = 500
 
+HASHED_ROWS_PER_TASK = 2_000_000
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     right_keys = {key: f"_right_{key}" for key in keys}
@@ -49,6 +51,12 @@ def lookup_join(
     return _null_safe_join(rows, lookup, keys, how)
 
 
+def hashed_if_small(lookup: DataFrame, most_rows: int) -> DataFrame:
+    """Ask for a join without sorting if a task's share of the narrow lookup fits in memory."""
+    fits = most_rows <= HASHED_ROWS_PER_TASK * shuffle_partitions(lookup.sparkSession)
+    return lookup.hint("shuffle_hash") if fits else lookup
+
+
 class SaltedTable:
     """A table whose hot keys are spread over several lanes, ready to be joined many times.
 

@@ -9,6 +9,9 @@ from reelstitch.workspace import materialize
 # With this many hashes, sets that overlap by 0.3 share a band with a probability above 99%.
 HASHES = 96
 
+# These bits of each least hash name the member that gave it.
+_TAG_BITS = 0xFFFF
+
 
 def overlapping_sets(members: DataFrame, min_size: int, min_overlap: float) -> DataFrame:
     """Pairs ``set_a`` < ``set_b`` with their exact sizes and Jaccard ``overlap``.
@@ -33,27 +36,28 @@ def overlapping_sets(members: DataFrame, min_size: int, min_overlap: float) -> D
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    # The low bits of each least hash name the member that gave it.
-    minima = ", ".join(
-        f"min(xxhash64({seed}, member) & -65536 | tag)" for seed in range(HASHES)
-    )
-    tagged = members.withColumn("tag", F.xxhash64("member").bitwiseAND(0xFFFF))
+    minima = ", ".join(f"min(xxhash64({n}, member) & ~{_TAG_BITS} | tag)" for n in range(HASHES))
+    tagged = members.withColumn("tag", F.xxhash64("member").bitwiseAND(_TAG_BITS))
     return tagged.groupBy("set_id").agg(
         F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature")
     )
 
 
-def _candidates(signatures: DataFrame, min_overlap: float) -> DataFrame:
-    signature = F.col("signature")
+def _bands(signatures: DataFrame) -> DataFrame:
+    """One row per set and band, which is two neighbouring entries of the set's signature."""
+    rotated = F.array_append(F.slice("signature", 2, HASHES), F.col("signature")[0])
+    neighbours = F.arrays_zip(F.col("signature").alias("this"), rotated.alias("next"))
+    this, following = F.col("entries.this"), F.col("entries.next")
+    # A band needs two different members, so one member who is in every set proposes nothing.
+    return (
+        signatures.select("set_id", "size", F.explode(neighbours).alias("entries"))
+        .filter(this.bitwiseXOR(following).bitwiseAND(_TAG_BITS) != 0)
+        .select("set_id", "size", F.xxhash64(this, following).alias("band"))
+    )
 
-    def band(least, index):
-        # A band needs two different members, so one member who is in every set proposes nothing.
-        following = signature[(index + 1) % HASHES]
-        differ = least.bitwiseXOR(following).bitwiseAND(0xFFFF) != 0
-        return F.when(differ, F.xxhash64(index, least, following))
 
-    bands = F.explode(F.array_compact(F.transform(signature, band)))
-    banded = signatures.select("set_id", "size", bands.alias("band"))
+def _candidates(signatures: DataFrame, min_overlap: float) -> DataFrame:
+    banded = _bands(signatures)
     size_a, size_b = F.col("size_a"), F.col("size_b")
     proposed = (
         SaltedTable(banded.toDF("set_a", "size_a", "band"), ["band"], PAIRING_ROWS_PER_LANE)

@@ -68,7 +68,7 @@ class StrictCasts:
         return self._attempted(table).withColumn("reason", reason)
 
     def convert(self, table: DataFrame) -> DataFrame:
-        """Type every row. Failing rows get a ``reason`` that names the columns, unless they have one."""
+        """Type every row; failing rows that have no ``reason`` yet get one naming the columns."""
         typed = {name: F.col(f"_typed.{name}") for name in self.converters}
         return self._with_reason(table).withColumns(typed).drop("_typed")
 

@@ -48,10 +48,11 @@ def _neighbour_scan(value: Column, shift: Callable, edge: Callable) -> Scan:
 
 def sum_before(value: Column) -> Scan:
     """The sum over the group's earlier rows; summing 1 numbers the rows from 0."""
-    return _sum_scan(
-        value,
-        lambda amount, window: F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-    )
+
+    def earlier(amount: Column, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return _sum_scan(value, earlier)
 
 
 def sum_after(value: Column) -> Scan:

@@ -22,7 +22,8 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     frequencies = counts.groupBy("n_rows").agg(F.count("*").alias("n_values"))
     at_least_as_frequent = F.sum("n_values").over(Window.orderBy(F.desc("n_rows")))
     rank = at_least_as_frequent - F.col("n_values") + 1
-    return lookup_join(counts, frequencies.select("n_rows", rank.alias("frequency_rank")), ["n_rows"])
+    ranks = frequencies.select("n_rows", rank.alias("frequency_rank"))
+    return lookup_join(counts, ranks, ["n_rows"])
 
 
 def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,7 +32,8 @@ def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     The table is read once. Values are counted first, so each distinct one is converted once.
     """
     cells = {name: {"value": F.col(name).cast("string")} for name in columns}
-    counts = table.select(labelled_rows("column_name", cells)).groupBy("column_name", "value").count()
+    unfolded = table.select(labelled_rows("column_name", cells))
+    counts = unfolded.groupBy("column_name", "value").count()
     even_if_empty = table.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("count")
     )

@@ -93,17 +93,12 @@ def explode_cells(records: DataFrame) -> DataFrame:
     return records.select("*", F.explode("record").alias("field_name", "cell")).drop("record")
 
 
-def census_keys(records: DataFrame, position: str, json_text: str) -> DataFrame:
-    """Every key with its number of records by kind of value, numbered in first-seen order.
-
-    Parsed records hold their keys sorted, so the place of a key is taken from the JSON text.
-    """
-    keys = records.filter(F.col("record").isNotNull()).select(
-        position, "record", F.posexplode(F.json_object_keys(json_text)).alias("place", "field_name")
-    )
+def census_keys(records: DataFrame, position: str) -> DataFrame:
+    """Every key with its number of records by kind of value, numbered in first-seen order."""
     kind = F.col("kind")
     totals = (
-        keys.withColumn("kind", cell_kind(F.col("record")[F.col("field_name")]))
+        records.select(position, F.posexplode("record").alias("place", "field_name", "cell"))
+        .withColumn("kind", cell_kind(F.col("cell")))
         .groupBy("field_name")
         .agg(
             F.min(position).alias("first_position"),

@@ -29,7 +29,9 @@ def session_fragments(
     return _combined(stretches, key, "_stretch", totals)
 
 
-def merge_sessions(fragments: DataFrame, key: str, max_gap: int, totals: Sequence[str]) -> DataFrame:
+def merge_sessions(
+    fragments: DataFrame, key: str, max_gap: int, totals: Sequence[str]
+) -> DataFrame:
     """Merge the fragments or sessions of a key that overlap or lie at most `max_gap` apart."""
     timeline = Window.partitionBy(key).orderBy("first", "last")
     reach = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstitch.film_rules import SHARED_MEASURES
-from reelstitch.functions.cells import cell_items, cell_kind
+from reelstitch.functions.cells import cell_items, cell_kind, cell_text
+from reelstitch.functions.dates import extract_date_token, token_date_form
 from reelstitch.operators.quality import value_counts
 from reelstitch.operators.tables import fill_sentinel, is_true, labelled_rows
 from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources, read_pairs
@@ -36,7 +37,7 @@ LOSS_REASONS = ("no_metadata", "metadata_dropped", "no_partner", "rejected")
 
 
 def _is_counted_rating() -> Column:
-    return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
+    return F.isnotnull("user_id") & F.isnotnull("movie_id") & F.isnotnull("rating")
 
 
 def _stage_sizes(table: DataFrame, **sizes: Column) -> DataFrame:
@@ -51,7 +52,9 @@ def measure_values(pairs: DataFrame) -> DataFrame:
         for name, (metadata, scraped) in SHARED_MEASURES.items()
     }
     unfolded = accepted_pairs(pairs).select("*", labelled_rows("measure_name", measures))
-    return unfolded.select("line_no", "measure_name", "kaggle_id", "metadata_value", "scraped_value")
+    return unfolded.select(
+        "line_no", "measure_name", "kaggle_id", "metadata_value", "scraped_value"
+    )
 
 
 def measure_agreement(pairs: DataFrame) -> DataFrame:
@@ -85,8 +88,9 @@ def measure_agreement(pairs: DataFrame) -> DataFrame:
 
 def row_funnel(raw_pages: DataFrame, raw_metadata: DataFrame, ratings: DataFrame) -> DataFrame:
     """The number of rows that reach each stage of a load; pages and ratings are read once."""
-    screened = with_typed_fields(film_pages(parse_records(raw_pages, "record_json")), ["release_date"])
-    films = materialize(screened.select("record_pos", "imdb_id", "release_date"))
+    screened = film_pages(parse_records(raw_pages, "record_json"))
+    dated = with_typed_fields(screened, ["release_date"])
+    films = materialize(dated.select("record_pos", "imdb_id", "release_date"))
     paired = (
         pair_sources(first_per_film(films), CASTS.accepted(non_adult(raw_metadata)))
         .groupBy(F.col("kaggle_id").alias("movie_id"))
@@ -148,6 +152,24 @@ def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_agreement(read_pairs(spark, data_dir))
 
 
+def scraped_date_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each form of scraped date agrees with the metadata in day, month and year."""
+    form = token_date_form(extract_date_token(cell_text(film_field("Release date"))))
+    films = clean_films(read_pages(spark, data_dir).withColumn("date_form", form))
+    scraped, exported = F.col("release_date_wiki"), F.col("release_date_kaggle")
+    return (
+        accepted_pairs(pair_sources(films, clean_metadata(spark, data_dir)))
+        .filter(scraped.isNotNull() & exported.isNotNull())
+        .groupBy("date_form")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.count_if(scraped == exported).alias("n_same_day"),
+            F.count_if(F.last_day(scraped) == F.last_day(exported)).alias("n_same_month"),
+            F.count_if(F.year(scraped) == F.year(exported)).alias("n_same_year"),
+        )
+    )
+
+
 def zero_fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source supplied each runtime, budget and revenue in the catalogue."""
     values = measure_values(read_pairs(spark, data_dir))

@@ -23,7 +23,8 @@ def leftover_rows(films: DataFrame, metadata: DataFrame) -> DataFrame:
     own_date, partner_date = F.col("release_date"), F.col("partner_date")
 
     def unaccepted(source: str, rows: DataFrame, others: DataFrame, rejected) -> DataFrame:
-        # All of a row's pairs are rejected if that with its latest partner is and none is undated.
+        # A metadata row has one partner at most. A page is rejected by all of its partners
+        # if none is undated and the latest rejects it.
         latest = F.when(F.every(own_date.isNotNull()), F.max(own_date))
         partners = others.groupBy("imdb_id").agg(
             F.count("*").alias("n_partners"), latest.alias("partner_date")
@@ -40,13 +41,10 @@ def leftover_rows(films: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def suspicious_pairs(pairs: DataFrame) -> DataFrame:
-    """Accepted pairs whose titles differ in over half their letters, or whose years are far apart."""
+    """Accepted pairs whose titles differ in over half their letters or whose years lie apart."""
+    shown = ["record_pos", "line_no", "imdb_id", "title_wiki", "title_kaggle"]
     compared = accepted_pairs(pairs).select(
-        "record_pos",
-        "line_no",
-        "imdb_id",
-        "title_wiki",
-        "title_kaggle",
+        *shown,
         plain_title(F.col("title_wiki")).alias("plain_wiki"),
         plain_title(F.col("title_kaggle")).alias("plain_kaggle"),
         F.abs(F.year("release_date_wiki") - F.year("release_date_kaggle")).alias("year_gap"),
@@ -57,7 +55,7 @@ def suspicious_pairs(pairs: DataFrame) -> DataFrame:
     return (
         with_column_once(compared, "title_distance", distance)
         .filter(titles_differ | (F.col("year_gap") > SUSPECT_YEAR_GAP))
-        .select(*compared.columns[:5], "title_distance", "year_gap")
+        .select(*shown, "title_distance", "year_gap")
     )
 
 

@@ -10,8 +10,6 @@ from reelstitch.plans.scrape.cleaning import clean_films, read_pages
 from reelstitch.plans.scrape.deliveries import read_delivered_pages
 from reelstitch.sources.store import Table, TableStore
 
-CATALOG = Table("keyed_catalog")
-
 
 def _require_unique_film_ids(catalog: DataFrame) -> None:
     counts = catalog.groupBy("kaggle_id").count()
@@ -19,16 +17,13 @@ def _require_unique_film_ids(catalog: DataFrame) -> None:
         raise ValueError(f"not published: {bad['count']} row(s) have kaggle_id {bad.kaggle_id}")
 
 
-def publish_catalog(store: TableStore, catalog: DataFrame) -> DataFrame:
-    """Replace the stored catalogue, provided that the written rows have unique, filled film ids."""
-    store.commit(replace={CATALOG: catalog}, check=_require_unique_film_ids)
-    return store.read(CATALOG)
+CATALOG = Table("keyed_catalog", check=_require_unique_film_ids)
 
 
 def replace_catalog(store: TableStore, catalog: DataFrame) -> DataFrame:
     """Publish a new catalogue over the stored one, and report the films that differ."""
     old = store.read(CATALOG)
-    changes = changed_rows(old, publish_catalog(store, catalog), "kaggle_id")
+    changes = changed_rows(old, store.publish(CATALOG, catalog), "kaggle_id")
     title = F.coalesce("new", "old")["title"]
     return changes.select("kaggle_id", "change_type", "changed_columns", title.alias("title"))
 
@@ -37,8 +32,8 @@ def newest_pages_first(snapshot: DataFrame, delivered: DataFrame) -> DataFrame:
     """All pages, with a ``record_pos`` that puts the latest file first and the snapshot last."""
 
     def placed(pages: DataFrame, age: int, file: Column, place: str) -> DataFrame:
-        position = F.struct(F.lit(age).alias("age"), file.alias("file"), F.col(place).alias("place"))
-        return pages.select(position.alias("record_pos"), "record")
+        order = F.lit(age).alias("age"), file.alias("file"), F.col(place).alias("place")
+        return pages.select(F.struct(*order).alias("record_pos"), "record")
 
     later = placed(delivered, 0, F.bitwise_not("file_no"), "element_no")
     return later.unionByName(placed(snapshot, 1, F.lit(0), "record_pos"))
@@ -46,15 +41,15 @@ def newest_pages_first(snapshot: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def keyed_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the catalogue with exactly one row per film id, so that joins do not multiply."""
-    return publish_catalog(TableStore(spark, output_dir), read_films(spark, data_dir))
+    return TableStore(spark, output_dir).publish(CATALOG, read_films(spark, data_dir))
 
 
 def catalog_refresh_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the snapshot's catalogue, rebuild it with the later deliveries, and list the changes."""
+    """Publish the snapshot's catalogue, rebuild it with the deliveries, and list the changes."""
     store = TableStore(spark, output_dir)
-    publish_catalog(store, read_films(spark, data_dir))
+    store.publish(CATALOG, read_films(spark, data_dir))
     delivered = read_delivered_pages(spark, data_dir).accepted
     films = clean_films(newest_pages_first(read_pages(spark, data_dir), delivered))
     metadata = latest_versions(read_versions(spark, data_dir)).filter(~F.col("is_removal"))

@@ -9,8 +9,7 @@ from reelstitch.operators.histogram import attach_counts
 from reelstitch.operators.joins import inner_join_suffixed
 from reelstitch.operators.tables import fill_sentinel, is_true
 from reelstitch.plans.metadata.cleaning import clean_metadata
-from reelstitch.plans.ratings.cleaning import read_ratings
-from reelstitch.plans.ratings.counts import scale_histogram
+from reelstitch.plans.ratings.counts import rating_histogram
 from reelstitch.plans.scrape.cleaning import clean_scraped_records
 
 # Pair columns that enter the catalogue under another name. Of the fields that both sources
@@ -52,7 +51,7 @@ def reconcile(pairs: DataFrame, *carried: str) -> DataFrame:
 
 
 def one_row_per_film(pairs: DataFrame) -> DataFrame:
-    """The catalogue keyed by film id, from each id's first metadata row that truly has a partner."""
+    """One catalogue row per film id, from its first metadata row that is paired by a title id."""
     identified = pairs.filter(F.col("kaggle_id").isNotNull() & F.col("imdb_id").isNotNull())
     rows = reconcile(identified, "line_no")
     return dedup_keep_first(rows, ["kaggle_id"], ["line_no"]).drop("line_no")
@@ -90,11 +89,13 @@ def reconciled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_pairs(spark, data_dir))
 
 
-def catalog_with_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_with_histogram(
+    spark: SparkSession, data_dir: str, every_value: bool = False
+) -> DataFrame:
     """The catalogue with each film's number of ratings at the ten values of the scale.
 
-    The ratings are reduced to one row per film before they meet the catalogue. The full load
-    stores the same table with a column for every value observed.
+    With `every_value`, the counts are those of all values that occur, as the full load stores them.
+    Either way, the ratings are reduced to one row per film before they meet the catalogue.
     """
-    histogram = scale_histogram(read_ratings(spark, data_dir))
+    histogram = rating_histogram(spark, data_dir, every_value)
     return attach_counts(reconciled_catalog(spark, data_dir), "kaggle_id", histogram)

@@ -1,6 +1,6 @@
-"""Unfold the catalogue's lists and list text into rows of credits and attributes.
+"""Unfold the catalogue's lists and list text into rows of credits, attributes and titles.
 
-Repeats are removed inside each film's own lists, so neither table needs a shuffle.
+Repeats are removed inside each film's own lists, which needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -8,9 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstitch.film_rules import ALTERNATE_TITLE_KEYS
+from reelstitch.functions.cells import cell_items
 from reelstitch.functions.text import entry_names, trim_white_space
+from reelstitch.operators.joins import lookup_join
+from reelstitch.operators.records import fold_keys_to_map
 from reelstitch.operators.tables import labelled_rows
 from reelstitch.plans.catalog.reconcile import read_films
+from reelstitch.plans.scrape.cleaning import film_pages, first_per_film, read_pages
 
 CREDIT_ROLES = (
     "director",
@@ -37,11 +42,20 @@ def _is_person(item: Column) -> Column:
 
 def _first_occurrences(lists: DataFrame, column: str, position: str) -> DataFrame:
     """Replace an array column by one row per distinct item, with its first position from 1."""
-    numbered = F.transform(column, lambda item, i: F.struct(item.alias(column), (i + 1).alias(position)))
     ordered = F.col("_ordered")
-    firsts = F.filter(ordered, lambda entry, i: ~entry[column].eqNullSafe(F.get(ordered, i - 1)[column]))
-    sorted_lists = lists.withColumn("_ordered", F.sort_array(numbered)).drop(column)
-    return sorted_lists.select("*", F.inline(firsts)).drop("_ordered")
+
+    def numbered(item: Column, index: Column) -> Column:
+        return F.struct(item.alias(column), (index + 1).alias(position))
+
+    def is_first(entry: Column, index: Column) -> Column:
+        return ~entry[column].eqNullSafe(F.get(ordered, index - 1)[column])
+
+    return (
+        lists.withColumn("_ordered", F.sort_array(F.transform(column, numbered)))
+        .drop(column)
+        .select("*", F.inline(F.filter(ordered, is_first)))
+        .drop("_ordered")
+    )
 
 
 def people(*roles: str) -> Column:
@@ -75,6 +89,22 @@ def attributes_of(films: DataFrame) -> DataFrame:
     return _first_occurrences(lists, "entry_name", "entry_no")
 
 
+def titles_of(films: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per film, kind of title and title, from the catalogue and from the film's page."""
+    folded = fold_keys_to_map(film_pages(pages), ALTERNATE_TITLE_KEYS, "titles")
+    as_items = F.transform_values("titles", lambda _, title: cell_items(title))
+    scraped = first_per_film(folded.select("record_pos", "imdb_id", as_items.alias("titles")))
+    own = F.expr("map('title', array(title), 'original_title', array(original_title))")
+    every_kind = F.coalesce(F.map_concat(own, "titles"), own)
+    distinct = F.array_distinct(F.transform("items", trim_white_space))
+    return (
+        lookup_join(films, scraped, ["imdb_id"])
+        .select("kaggle_id", F.explode(every_kind).alias("title_kind", "items"))
+        .select("kaggle_id", "title_kind", F.explode(distinct).alias("title"))
+        .filter(F.col("title") != "")
+    )
+
+
 def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who worked on each catalogue film, and in which role."""
     return credits_of(read_films(spark, data_dir))
@@ -83,3 +113,8 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres, companies, countries, languages and collection of each catalogue film."""
     return attributes_of(read_films(spark, data_dir))
+
+
+def film_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title under which a catalogue film is known, for search in any language."""
+    return titles_of(read_films(spark, data_dir), read_pages(spark, data_dir))

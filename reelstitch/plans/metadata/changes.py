@@ -129,7 +129,9 @@ def metadata_upsert(
     return surviving_films(store.read(VERSIONS))
 
 
-def metadata_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each film's successive titles, budgets, revenues and runtimes with their periods."""
     history = version_periods(read_versions(spark, data_dir))
     return TableStore(spark, output_dir).publish(HISTORY, history)

@@ -1,0 +1,16 @@
+SELECT line_no, adult, belongs_to_collection, budget, genres, id, imdb_id, original_language,
+       original_title, concat_ws(chr(10), overview, tail.adult) AS overview,
+       tail.belongs_to_collection AS popularity, tail.budget AS production_companies,
+       tail.genres AS production_countries, tail.id::VARCHAR AS release_date,
+       tail.imdb_id AS revenue, tail.original_language AS runtime,
+       tail.original_title AS spoken_languages, tail.overview AS tagline, tail.popularity AS title,
+       tail.production_companies AS video, tail.production_countries AS vote_average,
+       tail.release_date AS vote_count
+FROM (SELECT *, lead(film_metadata) OVER (ORDER BY line_no) AS tail FROM film_metadata) AS head
+WHERE adult IN ('True', 'False')
+  AND coalesce(
+      head.popularity, head.production_companies, head.production_countries, head.release_date,
+      head.revenue, head.runtime, head.spoken_languages, head.tagline, head.title, head.video,
+      head.vote_average, head.vote_count
+  ) IS NULL
+  AND tail.line_no IS NOT NULL AND coalesce(tail.adult, '') NOT IN ('True', 'False')

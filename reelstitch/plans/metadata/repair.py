@@ -1,0 +1,41 @@
+"""Put together the metadata rows that a stray line break has torn in two."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelstitch.operators.ordering import OrderedGroups, previous
+from reelstitch.operators.quality import audit_out_of_domain
+from reelstitch.plans.metadata.cleaning import ADULT, NOT_ADULT
+from reelstitch.sources.tables import METADATA_FIELDS, read_table
+
+_AFTER_TEAR = METADATA_FIELDS[METADATA_FIELDS.index("overview") + 1 :]
+
+
+def mend_torn_rows(raw: DataFrame) -> DataFrame:
+    """Join each row that ends in its overview with a next row that has no adult flag.
+
+    That next row holds the rest of the overview and then the remaining fields, shifted to the
+    front. The field that fell into the numeric ``id`` column was lost there and stays null.
+    """
+    flags = [ADULT, NOT_ADULT]
+    heads = raw.filter(F.col("adult").isin(flags) & F.coalesce(*_AFTER_TEAR).isNull())
+    shifted = (
+        F.col(landed).cast("string").alias(meant)
+        for landed, meant in zip(METADATA_FIELDS, ("rest", *_AFTER_TEAR))
+    )
+    tails = audit_out_of_domain(raw, "adult", flags).select("line_no", *shifted)
+    neighbours = OrderedGroups([], ["line_no"]).scan(
+        raw.select("line_no"), line_before=previous(F.col("line_no"))
+    )
+    continuations = tails.join(neighbours, "line_no").drop("line_no")
+    return (
+        heads.drop(*_AFTER_TEAR)
+        .join(continuations, F.col("line_no") == F.col("line_before"))
+        .withColumn("overview", F.concat_ws("\n", "overview", "rest"))
+        .select("line_no", *METADATA_FIELDS)
+    )
+
+
+def recover_torn_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The torn rows made whole, still as text. The load takes only their first half."""
+    return mend_torn_rows(read_table(spark, data_dir, "film_metadata"))

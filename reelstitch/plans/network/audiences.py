@@ -45,7 +45,8 @@ def nearest_by_fans(ratings: DataFrame) -> DataFrame:
 def shared_audiences(ratings: DataFrame) -> DataFrame:
     """Pairs of well-known films whose sets of raters overlap strongly."""
     raters = ratings.filter(is_valid_rating()).select("movie_id", "user_id").distinct()
-    pairs = overlapping_sets(materialize(raters.toDF("set_id", "member")), MIN_AUDIENCE, MIN_OVERLAP)
+    audiences = materialize(raters.toDF("set_id", "member"))
+    pairs = overlapping_sets(audiences, MIN_AUDIENCE, MIN_OVERLAP)
     return pairs.select("set_a", "set_b", "size_a", "size_b", "overlap").toDF(
         "movie_id_a", "movie_id_b", "n_users_a", "n_users_b", "approx_overlap"
     )

@@ -15,7 +15,7 @@ DAMPING = 0.85
 
 
 def _casts(films: DataFrame, *carried: str) -> DataFrame:
-    """One membership per film (``group``) and director or actor (``item``), with the cast's size."""
+    """One row per film (``group``) and director or actor (``item``); ``size`` may be carried."""
     casts = films.withColumn("cast", people("director", "starring"))
     sized = casts.withColumn("size", F.size("cast").cast("bigint"))
     return materialize(

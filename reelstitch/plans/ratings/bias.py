@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import LOOKUP_ROWS_PER_LANE, SaltedTable
+from reelstitch.operators.joins import LOOKUP_ROWS_PER_LANE, SaltedTable, hashed_if_small
 from reelstitch.plans.ratings.cleaning import latest_ratings, read_ratings
 from reelstitch.workspace import materialize
 
 ITERATIONS = 10
-ITERATIONS_PER_CHECKPOINT = 3
+ITERATIONS_PER_CHECKPOINT = 5
 
 # Every offset is drawn towards zero as if it had this many more ratings without error.
 SHRINKAGE = 5
@@ -30,7 +30,7 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS) -> Offsets:
     The ratings are salted and shuffled by film and by user; each step then moves only offsets.
     """
     ratings = ratings.select("user_id", "movie_id", "rating")
-    (mean,) = ratings.agg(F.avg("rating")).first()
+    mean, n_ratings = ratings.agg(F.avg("rating"), F.count("*")).first()
     by_film = SaltedTable(ratings, ["movie_id"], LOOKUP_ROWS_PER_LANE)
     by_user = SaltedTable(ratings, ["user_id"], LOOKUP_ROWS_PER_LANE)
     unexplained = F.sum(F.col("rating") - mean - F.col("offset"))
@@ -42,8 +42,9 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS) -> Offsets:
         films = with_user_offsets.groupBy("movie_id").agg(offset, *plain)
         if (iterations - iteration) % ITERATIONS_PER_CHECKPOINT == 0:
             films = materialize(films)
-        users = by_film.join(films.select("movie_id", "offset")).groupBy("user_id").agg(offset)
-        with_user_offsets = by_user.join(users)
+        film_offsets = hashed_if_small(films.select("movie_id", "offset"), n_ratings)
+        users = by_film.join(film_offsets).groupBy("user_id").agg(offset)
+        with_user_offsets = by_user.join(hashed_if_small(users, n_ratings))
     return Offsets(mean, films, users)
 
 

@@ -8,7 +8,7 @@ from reelstitch.functions.casts import NUMBER_CASTS
 from reelstitch.functions.dates import epoch_to_date, epoch_to_timestamp, is_calendar_epoch
 from reelstitch.operators.normalize import StrictCasts
 from reelstitch.operators.tables import is_true
-from reelstitch.sources.csv_records import scan_csv_numbers, split_csv_records
+from reelstitch.sources.csv_records import scan_csv_typed, split_csv_records
 from reelstitch.sources.quarantine import Screened, screen
 from reelstitch.sources.store import Table, TableStore
 from reelstitch.sources.tables import RATING_FIELDS, read_table
@@ -32,11 +32,11 @@ def parse_rating_lines(lines: DataFrame) -> Screened:
 
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Type headed ratings files likewise; a header that lacks one of the four fields fails."""
-    return scan_csv_numbers(spark, path, FIELD_TYPES).withColumnsRenamed(RATING_FIELDS)
+    return scan_csv_typed(spark, path, FIELD_TYPES).withColumnsRenamed(RATING_FIELDS)
 
 
 def is_valid_rating() -> Column:
-    """Whether a row names a user, a film and a time, and its rating is on the scale; may be null."""
+    """Whether a row has a user, a film, a time and a rating on the scale; null counts as no."""
     return (
         F.col("user_id").isNotNull()
         & F.col("movie_id").isNotNull()

@@ -13,6 +13,7 @@ from reelstitch.plans.ratings.cleaning import (
     valid_ratings,
     with_rating_times,
 )
+from reelstitch.sources.tables import RATING_FIELDS
 
 BURST_MIN_RATINGS = 20
 BURST_FACTOR = 10
@@ -52,8 +53,8 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 
 def burst_days(ratings: DataFrame) -> DataFrame:
     """Days on which a film got many times its recent daily number of ratings; copies count once."""
-    distinct = ratings.filter(is_valid_rating()).select("user_id", "movie_id", "rating", "rated_epoch")
-    days = rating_totals(with_rating_times(distinct.distinct()), "movie_id", "rated_on")
+    distinct = ratings.filter(is_valid_rating()).select(*RATING_FIELDS.values()).distinct()
+    days = rating_totals(with_rating_times(distinct), "movie_id", "rated_on")
     baseline = Window.partitionBy("movie_id").orderBy("day_number").rangeBetween(-BASELINE_DAYS, -1)
     n_ratings, n_before = F.col("n_ratings"), F.sum("n_ratings").over(baseline)
     compared = days.withColumn("day_number", F.unix_date("rated_on")).select(
@@ -68,6 +69,17 @@ def burst_days(ratings: DataFrame) -> DataFrame:
     return compared.filter((n_ratings >= BURST_MIN_RATINGS) & is_sudden)
 
 
+def delivery_lags(ratings: DataFrame) -> DataFrame:
+    """For each month of delivery, the ratings by days of delay and the share within each delay."""
+    lags = valid_ratings(ratings).groupBy(
+        F.trunc("delivered_on", "month").alias("delivered_month"),
+        F.datediff("delivered_on", "rated_on").alias("lag_days"),
+    )
+    month, total = Window.partitionBy("delivered_month"), F.sum("n_ratings")
+    share = total.over(month.orderBy("lag_days")) / total.over(month)
+    return lags.agg(F.count("*").alias("n_ratings")).withColumn("share_within", share)
+
+
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each film's rating volume and running mean month by month."""
     return monthly_trend(read_ratings(spark, data_dir))
@@ -76,3 +88,8 @@ def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag floods of ratings, such as campaigns, that may distort a film's histogram."""
     return burst_days(read_ratings(spark, data_dir))
+
+
+def rating_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late ratings arrive, to choose how long daily figures should wait for them."""
+    return delivery_lags(read_ratings(spark, data_dir))

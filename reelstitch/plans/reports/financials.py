@@ -25,11 +25,12 @@ def financials_by_genre_and_decade(films: DataFrame) -> DataFrame:
     keys = ["genre", "release_decade"]
     budget, revenue, n_films = F.col("budget"), F.col("revenue"), F.col("n_films")
     is_priced = (budget > 0) & (revenue > 0)
+    decades = F.array(decade(F.col("release_date")), F.lit(None))
     by_return = (
         films.withColumn("genres", genres())
         .filter(F.col("release_date").isNotNull() & (F.size("genres") > 0))
         .withColumn("genre", F.explode(F.array_append("genres", None)))
-        .withColumn("release_decade", F.explode(F.array(decade(F.col("release_date")), F.lit(None))))
+        .withColumn("release_decade", F.explode(decades))
         .groupBy(*keys, F.when(is_priced, revenue / budget).alias("film_return"))
         .agg(
             F.count("*").alias("n_films"),

@@ -48,7 +48,7 @@ def key_drift(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of the raw scrape: every key in first-seen order, with its kinds of value."""
-    return census_keys(read_pages(spark, data_dir), "record_pos", "record_json").select(
+    return census_keys(read_pages(spark, data_dir), "record_pos").select(
         "field_name",
         "key_order",
         F.col("first_position").alias("first_record_pos"),
@@ -142,7 +142,8 @@ def synonym_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rivals, lost_text = F.col("rivals"), F.col("lost_text")
     return (
         rival_spellings(film_pages(read_pages(spark, data_dir)), rules.KEY_SYNONYMS)
-        .select("record_pos", "field_name", rivals[0].alias("kept"), F.explode(rivals).alias("lost"))
+        .withColumn("kept", rivals[0])
+        .withColumn("lost", F.explode(rivals))
         .filter(F.col("lost.key") != F.col("kept.key"))
         .select(
             "record_pos",

@@ -34,6 +34,7 @@ from reelstitch.workspace import materialize
 
 FIELD_KEYS = rules.SCRAPED_TEXT_COLUMNS | rules.SCRAPED_PARSED_COLUMNS | rules.SCRAPED_LIST_COLUMNS
 
+_DERIVED_KEYS = ("imdb_id", "alt_titles")
 _PARSERS = {
     "box_office": normalize.normalize_money,
     "budget": partial(normalize.normalize_money, strip_citations=True),
@@ -72,8 +73,8 @@ def with_typed_fields(films: DataFrame, columns: Sequence[str] = tuple(FIELD_KEY
     The cells are looked up in a step of their own, so that each key is searched for only once.
     """
     cells = films.withColumns({name: film_field(FIELD_KEYS[name]) for name in columns})
-    views = {name: cell_items if name in rules.SCRAPED_LIST_COLUMNS else cell_text for name in columns}
-    typed = cells.withColumns({name: view(F.col(name)) for name, view in views.items()})
+    views = dict.fromkeys(rules.SCRAPED_LIST_COLUMNS, cell_items)
+    typed = cells.withColumns({name: views.get(name, cell_text)(F.col(name)) for name in columns})
     for name in columns:
         if name in _PARSERS:
             typed = _PARSERS[name](typed, name)
@@ -98,33 +99,41 @@ def canonical_records(films: DataFrame) -> DataFrame:
         F.coalesce(F.to_variant_object("alt_titles"), cell("alt_titles")),
     )
     record = F.map_concat(
-        F.map_filter("record", lambda key, _: ~key.isin("imdb_id", "alt_titles")),
+        F.map_filter("record", lambda key, _: ~key.isin(*_DERIVED_KEYS)),
         F.map_filter(derived, lambda _, value: value.isNotNull()),
     )
     return merge_synonyms(folded, rules.KEY_SYNONYMS).withColumn("record", record)
 
 
-def clean_films_in_full(pages: DataFrame) -> DataFrame:
-    """`clean_films` plus a column for every other key that over a tenth of the films fill.
+def _widened(films: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace canonical records by a column per key; alternate titles become (key, value) pairs."""
+    table = records_to_table(films, [key for key in keys if key not in _DERIVED_KEYS])
+    if "alt_titles" not in keys:
+        return table.drop("alt_titles")
+    titles = F.transform_values("alt_titles", lambda _, title: cell_text(title))
+    return table.withColumn("alt_titles", F.sort_array(F.map_entries(titles)))
+
 
-    Raw money and running times are dropped once parsed. Which columns exist depends on the
-    data, so this runs a job to find them.
+def _kept_records(pages: DataFrame) -> DataFrame:
+    return materialize(canonical_records(first_per_film(film_pages(pages).drop("record_json"))))
+
+
+def pruned_films(pages: DataFrame) -> DataFrame:
+    """The kept films, unparsed, with a column for each key that over a tenth of them fill.
+
+    Which columns exist depends on the data, so this runs a job to find them.
     """
-    kept = first_per_film(film_pages(pages).drop("record_json"))
-    films = materialize(canonical_records(kept))
+    films = _kept_records(pages)
     dense = dense_keys(films)
-    covered = {
-        "imdb_id",
-        "alt_titles",
-        *rules.SCRAPED_TEXT_COLUMNS.values(),
-        *rules.SCRAPED_LIST_COLUMNS.values(),
-        *(key for key in rules.SCRAPED_PARSED_COLUMNS.values() if key != "Release date"),
-    }
-    table = records_to_table(with_typed_fields(films), [key for key in dense if key not in covered])
-    if "alt_titles" not in dense:
-        return table.drop("alt_titles")
-    titles = F.transform_values("alt_titles", lambda _, title: cell_text(title))
-    return table.withColumn("alt_titles", F.map_entries(titles))
+    return _widened(films if "imdb_id" in dense else films.drop("imdb_id"), dense)
+
+
+def clean_films_in_full(pages: DataFrame) -> DataFrame:
+    """`clean_films` plus the other columns of `pruned_films`, but for raw money and minutes."""
+    films = _kept_records(pages)
+    replaced = set(FIELD_KEYS.values()) - {"Release date"}
+    others = [key for key in dense_keys(films) if key not in replaced]
+    return _widened(with_typed_fields(films), others)
 
 
 def scraped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,12 +198,17 @@ def first_record_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls under each key of the kept films, and decide which keys earn a column.
 
-    `wide_scraped_films` is the table that this decision gives.
+    `pruned_film_records` is the wide table that this decision gives.
     """
     films = canonical_records(film_pages(read_pages(spark, data_dir)))
     return null_profile(films.select("record_pos", "imdb_id", "record"), counted=first_per_film)
 
 
+def pruned_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept films as a wide table of the kept keys, before anything is parsed."""
+    return pruned_films(read_pages(spark, data_dir))
+
+
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box office and budget of every film page in dollars."""
     films = with_typed_fields(film_pages(read_pages(spark, data_dir)), ["box_office", "budget"])
@@ -216,7 +230,10 @@ def normalize_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_scraped_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per scraped film, in the fixed columns that the catalogue builds on."""
+    """One typed row per scraped film, in the fixed columns that the catalogue builds on.
+
+    `wide_scraped_films` also has the alternate titles and the columns that depend on the data.
+    """
     return clean_films(read_pages(spark, data_dir))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstitch.functions.cells import RECORD_TYPE
 from reelstitch.operators.tables import with_column_once
-from reelstitch.sources.quarantine import Screened
+from reelstitch.sources.quarantine import Screened, screen
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STRICT_JSON = {
@@ -23,7 +23,8 @@ def _with_parsed(table: DataFrame, text: str, name: str, data_type: str) -> Data
     schema = f"pair array<{data_type}>, corrupt string"
     parsed = with_column_once(table, "_parsed", F.from_json(wrapped, schema, _STRICT_JSON))
     is_whole = F.col("_parsed.corrupt").isNull() & (F.size("_parsed.pair") == 2)
-    return with_column_once(parsed, name, F.when(is_whole, F.col("_parsed.pair")[0])).drop("_parsed")
+    value = F.when(is_whole, F.col("_parsed.pair")[0])
+    return with_column_once(parsed, name, value).drop("_parsed")
 
 
 def parse_records(table: DataFrame, text: str) -> DataFrame:
@@ -65,11 +66,30 @@ def split_json_arrays(files: DataFrame, text: str) -> Screened:
 def scan_json_records(spark: SparkSession, path: str) -> Screened:
     """Read a file, or a folder tree of files, that hold one JSON array of objects each.
 
-    Rows are as in `split_json_arrays`, with their ``source_file``. An array cannot be split, so
-    each file is parsed by one task and a large scrape should come as many files.
+    Rows are as in `split_json_arrays`, with their ``source_file`` and a ``record_pos`` that orders
+    them by path and place. An array cannot be split, so one task parses each file; a large scrape
+    should come as many files, or as lines.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("file_text"),
     )
-    return split_json_arrays(files, "file_text")
+    records, unreadable = split_json_arrays(files, "file_text")
+    position = F.struct("source_file", "element_no")
+    return Screened(records.withColumn("record_pos", position), unreadable)
+
+
+def scan_json_lines(spark: SparkSession, path: str) -> Screened:
+    """Read files of one JSON object per line, which Spark may split, with their ``record_pos``."""
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    # A task numbers the lines of a block in file order, and does so alike if it is run again.
+    position = F.struct(source_file, "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .filter(F.col("value") != "")
+        .select(source_file, position.alias("record_pos"), F.col("value").alias("raw_text"))
+    )
+    reason = F.when(F.col("record").isNull(), "line is not a JSON object")
+    judged = parse_records(lines, "raw_text").withColumn("reason", reason)
+    records, unreadable = screen(judged, ["source_file", "raw_text"])
+    return Screened(records.withColumnRenamed("raw_text", "record_json"), unreadable)

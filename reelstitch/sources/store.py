@@ -18,8 +18,8 @@ from reelstitch.session import side_by_side
 from reelstitch.sources import filesystem
 from reelstitch.workspace import new_folder
 
-# A table with a merge rule is rewritten as one folder once it has this many.
-COMPACT_AT = 32
+# After this many appends, their small folders are rewritten as one. Older folders stay as they are.
+APPENDS_PER_FOLDER = 32
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,13 @@ class Table:
 
     With a `merge` rule, such as "latest row per key" or "sum per key", a batch writes only its
     own changes and the rule combines them on reading. The rule must accept its own output.
+    `check` sees the rows of each write before any reader can, and may raise to refuse them.
+    A table with `partition_by` can only be replaced whole.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    check: Callable[[DataFrame], None] | None = None
     partition_by: tuple[str, ...] = ()
 
 
@@ -52,6 +55,7 @@ class TableStore:
         """Open the store at `root`, or a new one in the session's shared folder."""
         self.spark = spark
         self.root = root or new_folder(spark, "tables")
+        self._version = filesystem.count_files(spark, self._manifest_path("*"))
 
     @property
     def position(self) -> int | None:
@@ -63,12 +67,12 @@ class TableStore:
 
     def changes(self, table: Table) -> DataFrame:
         """The rows of a table as they were written, before its merge rule."""
-        return self._scan(table, self._manifest()["tables"][table.name])
+        entry = self._manifest()["tables"][table.name]
+        return self._scan(StructType.fromJson(entry["schema"]), entry["settled"] + entry["recent"])
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table as of the last commit; later commits do not affect the result."""
-        rows = self.changes(table)
-        return table.merge(rows) if table.merge else rows
+        return table.merge(self.changes(table))
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
@@ -80,48 +84,52 @@ class TableStore:
         append: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
         position: int | None = None,
-        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Change several tables and the input position as one step.
-
-        `check` sees each set of rows as written, before any reader can, and may raise to refuse.
-        """
+        """Change several tables and the input position as one step."""
         manifest = self._manifest()
-        entries = manifest["tables"]
-        writes = {table: (rows, []) for table, rows in (replace or {}).items()}
+        entries, writes = manifest["tables"], {}
+        for table, rows in (replace or {}).items():
+            writes[table.name] = partial(self._replaced, table, rows)
         for table, rows in (append or {}).items():
-            earlier = entries[table.name]["folders"] if table.name in entries else []
-            if table.merge and len(earlier) >= COMPACT_AT:
-                rows = table.merge(self._scan(table, entries[table.name]).unionByName(rows))
-                earlier = []
-            writes[table] = (rows, earlier)
-        actions = (partial(self._write, table, *write, check) for table, write in writes.items())
-        entries.update(zip((table.name for table in writes), side_by_side(self.spark, *actions)))
+            writes[table.name] = partial(self._appended, table, rows, entries.get(table.name))
+        entries.update(zip(writes, side_by_side(self.spark, *writes.values())))
         if position is not None:
             manifest["position"] = position
         manifest["version"] += 1
         path = self._manifest_path(manifest["version"])
         filesystem.create_text(self.spark, path, json.dumps(manifest))
 
-    def _write(self, table: Table, rows: DataFrame, earlier: list[str], check) -> dict:
+    def _replaced(self, table: Table, rows: DataFrame) -> dict:
+        folder = self._write(table, rows)
+        return {"schema": rows.schema.jsonValue(), "settled": [folder], "recent": []}
+
+    def _appended(self, table: Table, rows: DataFrame, entry: dict | None) -> dict:
+        if entry is None:
+            return self._replaced(table, rows)
+        if len(entry["recent"]) + 1 < APPENDS_PER_FOLDER:
+            return entry | {"recent": [*entry["recent"], self._write(table, rows)]}
+        combined = table.merge(self._scan(rows.schema, entry["recent"]).union(rows))
+        return entry | {"settled": [*entry["settled"], self._write(table, combined)], "recent": []}
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
-        written = {"schema": rows.schema.jsonValue(), "folders": [folder]}
-        if check:
-            check(self._scan(table, written))
-        return {**written, "folders": [*earlier, folder]}
+        if table.check:
+            table.check(self._scan(rows.schema, [folder]))
+        return folder
 
-    def _scan(self, table: Table, entry: dict) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        paths = [f"{self.root}/{folder}" for folder in entry["folders"]]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.select(*schema.names) if table.partition_by else rows
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _manifest_path(self, version: int | str) -> str:
         return f"{self.root}/manifests/{version}.json"
 
     def _manifest(self) -> dict:
-        latest = filesystem.count_files(self.spark, self._manifest_path("*"))
-        if not latest:
+        version = self._version
+        while filesystem.exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        self._version = version
+        if not version:
             return {"version": 0, "position": None, "tables": {}}
-        return json.loads(filesystem.read_text(self.spark, self._manifest_path(latest)))
+        return json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))

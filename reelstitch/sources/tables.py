@@ -58,7 +58,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_few_files(table: DataFrame, unique: str) -> DataFrame:
-    """Deal out the rows of a table that has fewer files than there are cores, before costly parsing.
+    """Before costly parsing, deal out a table that has fewer files than there are cores.
 
     A table of many files is parallel already and is not shuffled.
     """

@@ -57,22 +57,27 @@ def maintain_new_films(files: DataFrame, known: DataFrame, store: TableStore) ->
     def changes(batch: DataFrame) -> dict[Table, DataFrame]:
         pages, unreadable = split_json_arrays(batch, "file_text")
         films = with_typed_fields(film_pages(pages)).drop("record", "record_json")
-        first = dedup_keep_first(films, ["imdb_id"], ["file_no", "element_no"])
+        first = materialize(dedup_keep_first(films, ["imdb_id"], ["file_no", "element_no"]))
         seen = store.read(KNOWN_IDS)
         if store.has(NEW_FILMS):
             seen = seen.union(store.read(NEW_FILMS).select("imdb_id"))
-        unseen = lookup_join(first, seen, ["imdb_id"], "left_anti")
+        # Narrowing the seen ids to those of a small batch spares them the shuffle.
+        repeated = lookup_join(seen, first, ["imdb_id"], "left_semi")
+        unseen = lookup_join(first, repeated, ["imdb_id"], "left_anti")
         return {NEW_FILMS: unseen, SCRAPE_QUARANTINE: unreadable}
 
     return store_writer(files, store, changes)
 
 
-def _catalog_entries(films: DataFrame, versions: DataFrame) -> DataFrame:
-    """The catalogue row of each version that has one, and a bare entry for every version."""
+def _catalog_rows(films: DataFrame, versions: DataFrame) -> DataFrame:
     pairs = pair_sources(films, versions.filter(~F.col("is_removal")))
-    listed = reconcile(pairs, "exported_at", "line_no")
+    return reconcile(pairs, "exported_at", "line_no")
+
+
+def _catalog_entries(films: DataFrame, versions: DataFrame) -> DataFrame:
+    """The catalogue row of each version that has one, and a bare entry that ends earlier rows."""
     bare = versions.select(F.col("id").alias("kaggle_id"), "exported_at", "line_no")
-    return listed.unionByName(bare, allowMissingColumns=True)
+    return _catalog_rows(films, versions).unionByName(bare, allowMissingColumns=True)
 
 
 def maintain_catalog(
@@ -84,7 +89,7 @@ def maintain_catalog(
     """
     if not store.has(CATALOG_ENTRIES):
         linked = store.publish(SCRAPED_FILMS, films.filter(F.col("imdb_id").isNotNull()))
-        store.commit(replace={CATALOG_ENTRIES: _catalog_entries(linked, starting_versions(metadata))})
+        store.publish(CATALOG_ENTRIES, _catalog_rows(linked, starting_versions(metadata)))
     linked = store.read(SCRAPED_FILMS)
 
     def changes(batch: DataFrame) -> dict[Table, DataFrame]:
@@ -125,7 +130,9 @@ def _close_in_time(scraped: DataFrame, exported: DataFrame) -> DataFrame:
         .join(rows)
         .withColumn("gap_days", day - F.col("scraped_day"))
         .filter(F.abs("gap_days") <= MATCH_DAYS)
-        .select("file_no", "element_no", "line_no", "imdb_id", "title_wiki", "title_kaggle", "gap_days")
+        .select(
+            "file_no", "element_no", "line_no", "imdb_id", "title_wiki", "title_kaggle", "gap_days"
+        )
     )
 
 
@@ -146,6 +153,7 @@ def maintain_matches(files: DataFrame, lines: DataFrame, store: TableStore) -> D
     reports = scraped.unionByName(exported, allowMissingColumns=True).dropna(subset=["imdb_id"])
 
     def changes(batch: DataFrame) -> dict[Table, DataFrame]:
+        batch = materialize(batch)
         if not store.has(REPORTS):
             return {MATCHES: _close_in_time(batch, batch), REPORTS: batch}
         earlier = within_range_of(batch, store.read(REPORTS), "day", MATCH_DAYS)

@@ -22,6 +22,7 @@ from reelstitch.sources.quarantine import screen
 from reelstitch.sources.store import Table, TableStore, summed_by
 from reelstitch.streaming.backfill import Feed, backfill
 from reelstitch.streaming.sink import store_writer
+from reelstitch.workspace import materialize
 
 MAX_DELAY_DAYS = 7
 SESSION_GAP_SECONDS = 30 * 60
@@ -75,10 +76,14 @@ def maintain_distinct_ratings(lines: DataFrame, store: TableStore) -> DataStream
     """Parse raw rating lines, and append each valid rating the first time that it arrives."""
     identity = ["user_id", "movie_id", "rating", "rated_epoch"]
     invalid = F.when(~is_true(is_valid_rating()), "incomplete, or off the scale or the calendar")
-    judged = convert_rating_lines(lines).withColumn("reason", F.coalesce("reason", invalid))
+    judged = (
+        convert_rating_lines(lines)
+        .withColumn("reason", F.coalesce("reason", invalid))
+        .withColumn("csv_text", F.when(F.col("reason").isNotNull(), F.col("csv_text")))
+    )
 
     def changes(batch: DataFrame) -> dict[Table, DataFrame]:
-        valid, refused = screen(batch, lines.columns)
+        valid, refused = screen(materialize(batch), lines.columns)
         fresh = valid.select(*identity).distinct()
         if store.has(DISTINCT):
             stored = within_range_of(valid, store.read(DISTINCT), "rated_epoch")
@@ -113,13 +118,15 @@ def maintain_sessions(ratings: DataFrame, store: TableStore) -> DataStreamWriter
     return store_writer(events, store, changes)
 
 
-def maintain_genre_totals(ratings: DataFrame, films: DataFrame, store: TableStore) -> DataStreamWriter:
+def maintain_genre_totals(
+    ratings: DataFrame, films: DataFrame, store: TableStore
+) -> DataStreamWriter:
     """Total the ratings per genre and month; films without a known genre count under null.
 
     A batch is summed per film and month before the lookup, so a hot film joins as a few rows.
     """
     if not store.has(FILM_GENRES):
-        pairs = films.select(F.col("kaggle_id").alias("movie_id"), F.explode(genres()).alias("genre"))
+        pairs = films.select("kaggle_id", F.explode(genres())).toDF("movie_id", "genre")
         store.commit(replace={FILM_GENRES: pairs})
     film_genres = store.read(FILM_GENRES)
 

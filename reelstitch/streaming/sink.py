@@ -24,12 +24,8 @@ def store_writer(
         if committed is not None and batch_id <= committed:
             # A stateful query saves its state only if the batch is computed.
             batch.write.format("noop").save(mode="append")
-            return
-        batch.persist()
-        try:
+        else:
             store.commit(append=changes(batch), position=batch_id)
-        finally:
-            batch.unpersist()
 
     return (
         stream.writeStream.outputMode(output_mode)

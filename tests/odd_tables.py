@@ -26,7 +26,7 @@ ARROW_TYPES = {
 }
 
 MONEY_PIECES = (
-    "$|$|$1|$12.5|$1,234|$ 2|,000|.500|7| |\xa0| |\n|\r| million| Billion|millon| milion|"
+    "$|$|$1|$12.5|$1,234|$ 2|,000|.500|7| |\xa0|\u2003|\n|\r| million| Billion|millon| milion|"
     "-|–|—|-a|[1]|[22] |US|£|(|."
 ).split("|")
 DATE_PIECES = (
@@ -40,6 +40,7 @@ TITLES = (
     "The Long Talk Home"
 ).split("|")
 PEOPLE = [f"Person {n}" for n in range(40)] + [" Person 1\xa0", "Éva", "éva", "𐐀", "ｚ", "", " "]
+LANGUAGES = ["en", ["en"], ["en", "fr"], ["fr", "en"], '["en"]', [], 3, None]
 NOTES = ["[1]", "(voice)", None, 7]
 LIST_TEXTS = [
     "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'War'}, {'name': 'Drama'}]",
@@ -51,7 +52,8 @@ LIST_TEXTS = [
     "[]",
     None,
 ]
-ODD_NUMBERS = [" 12 ", "+5", "-0", "1e3", ".5", "5.", "1e999", "NaN", "1d", "\t4", "7\n", "", "٣", None]
+NUMBER_FIELDS = ("budget", "popularity", "revenue", "runtime", "vote_average", "vote_count")
+ODD_NUMBERS = [" 12 ", "+5", "-0", "1e3", ".5", "5.", "1e999", "NaN", "1d", "\t4", "7\n", "", "٣"]
 ODD_DATES = [" 2001-05-01 ", "2001-02-30", "2001-5-1", "2001", "0000-01-01", "0900-03-01", "", None]
 FILM_IDS = [*range(1, 110), 2**62, -(2**62), 0]
 FIRST_DAY = date(2024, 1, 1)
@@ -61,7 +63,8 @@ def write_tables(folder, **tables):
     """Write all standard tables from lists of tuples or dictionaries; those not given are empty."""
     for name, schema in SCHEMAS.items():
         types = {column: ARROW_TYPES[kind] for column, kind in map(str.split, schema.split(", "))}
-        rows = [row if isinstance(row, dict) else dict(zip(types, row)) for row in tables.get(name, [])]
+        given = tables.get(name, [])
+        rows = [row if isinstance(row, dict) else dict(zip(types, row)) for row in given]
         table = pa.Table.from_pylist(rows, pa.schema(types))
         pq.write_table(table, Path(folder, f"{name}.parquet"))
     return str(folder)
@@ -77,17 +80,19 @@ def _text_cell(random, pieces):
     def text():
         return "".join(random.choices(pieces, k=random.randint(0, 6)))
 
-    return random.choice([text(), text(), text(), [text(), None, text()], [text(), 5], [], 95, None])
+    strings = [text(), text(), text()]
+    return random.choice([*strings, [text(), None, text()], [text(), 5], [], 95, None])
 
 
 def _page(random, n_titles):
     number = random.randrange(n_titles)
-    link = random.choice([f"/tt{number:07}/"] * 20 + [f"tt{number:07}9", "TT1", ["tt0000001"], None])
+    odd_links = [f"tt{number:07}9", "TT1", ["tt0000001"], None]
+    link = random.choice([f"/tt{number:07}/"] * 20 + odd_links)
     page = {
         "url": random.choice([f"/page/{number}"] * 6 + [f"/page/{number + 1}", "", None]),
         "title": random.choice([*TITLES, None, ["In", "Parts"]]),
         "imdb_link": link,
-        "Language": random.choice(["en", ["en"], ["en", "fr"], ["fr", "en"], '["en"]', [], 3, None]),
+        "Language": random.choice(LANGUAGES),
         "Box office": _text_cell(random, MONEY_PIECES),
         "Budget": _text_cell(random, MONEY_PIECES),
         "Directed by": random.choice([*PEOPLE, None]),
@@ -98,7 +103,9 @@ def _page(random, n_titles):
         for key in random.sample([canonical, *others], random.choice([0, 1, 1, 2])):
             page.setdefault(key, _text_cell(random, pieces.get(canonical, ["Ann", " ", "Bo"])))
     rare = [*ALTERNATE_TITLE_KEYS[:4], "budget", "a.b", "`", "", "French ", "No. of episodes"]
-    page.update({key: random.choice(["x", ["x", "y"], True, None]) for key in rare if random.random() < 0.1})
+    for key in rare:
+        if random.random() < 0.1:
+            page[key] = random.choice(["x", ["x", "y"], True, None])
     entries = [entry for entry in page.items() if random.random() < 0.96]
     return dict(random.sample(entries, len(entries)))
 
@@ -111,11 +118,12 @@ def _metadata_row(random):
     def usually(good, odd):
         return random.choice(good if random.random() < 0.95 else odd)
 
+    odd_numbers = [*ODD_NUMBERS, None, "9" * 19]
     row = {name: random.choice([*TITLES, None]) for name in METADATA_FIELDS}
     for name in ("genres", "belongs_to_collection", "production_companies", "spoken_languages"):
         row[name] = random.choice(LIST_TEXTS)
-    for name in ("budget", "popularity", "revenue", "runtime", "vote_average", "vote_count"):
-        row[name] = usually(["0", "100", str(random.randrange(5000))], [*ODD_NUMBERS, "9" * 19])
+    for name in NUMBER_FIELDS:
+        row[name] = usually(["0", "100", str(random.randrange(5000))], odd_numbers)
     days = ["1950-06-01", "1965-01-01", "1996-07-14", "1997-01-01", "2016-02-29"]
     return row | {
         "adult": usually(["False"] * 15 + ["True"], ["false", "False ", "torn prose", None]),
@@ -126,6 +134,13 @@ def _metadata_row(random):
     }
 
 
+def _torn(row):
+    """The short row and the shifted row that a line break in the overview makes of a row."""
+    values, tear = [row[name] for name in METADATA_FIELDS], METADATA_FIELDS.index("overview") + 1
+    tail = dict(zip(METADATA_FIELDS, ["rest of the overview", *values[tear:]]))
+    return dict(zip(METADATA_FIELDS, values[:tear])), tail | {"id": None}
+
+
 def _metadata_lines(random, snapshot):
     records = [",".join(METADATA_FIELDS), "", "True,,x,,7", "False,,5,,8", "," * 21, "," * 20]
     for _ in range(160):
@@ -174,12 +189,14 @@ def write_odd_tables(folder, seed=0):
     random.shuffle(files)
 
     metadata = [_metadata_row(random) for _ in range(260)]
-    metadata[0] |= dict.fromkeys(["popularity", "revenue", "runtime", "vote_average", "vote_count"], "1")
+    metadata[0] |= dict.fromkeys(NUMBER_FIELDS, "1")
     metadata += random.sample(metadata, 15)
+    metadata += [half for row in metadata[:4] for half in _torn(row)]
 
     ratings = [_rating(random) for _ in range(2500)]
     lines = [csv_record(_rating(random)[:4]) for _ in range(300)]
-    lines += lines[:40] + [",".join(RATING_FIELDS), "", '"1","3","4","5"', "1,3,4.0,5", " 1 ,+3,4e0,5"]
+    lines += lines[:40] + [",".join(RATING_FIELDS), ""]
+    lines += ['"1","3","4","5"', "1,3,4.0,5", " 1 ,+3,4e0,5"]
     lines += ["1,3", "1,3,4,5,", "1;3;4;5", "1,3,four,5", "1,3,NA,5", "1.0,3,4,5", ",,,"]
     random.shuffle(lines)
 
@@ -187,8 +204,11 @@ def write_odd_tables(folder, seed=0):
         "scraped_films": [(n * 2**33 - 7, text) for n, text in enumerate(pages)],
         "film_metadata": [{"line_no": 5 * n, **row} for n, row in enumerate(metadata)],
         "film_ratings": ratings + ratings[:200],
-        "scrape_files": [(2 * n, FIRST_DAY + timedelta(3 * n), text) for n, text in enumerate(files)],
+        "scrape_files": [
+            (2 * n, FIRST_DAY + timedelta(3 * n), text) for n, text in enumerate(files)
+        ],
         "metadata_lines": _metadata_lines(random, metadata),
         "rating_lines": [(n, FIRST_DAY + timedelta(n // 30), text) for n, text in enumerate(lines)],
     }
-    return write_tables(folder, **{name: random.sample(rows, len(rows)) for name, rows in tables.items()})
+    shuffled = {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+    return write_tables(folder, **shuffled)

@@ -18,10 +18,11 @@ TOO_LONG = "record has more fields than the header"
 @pytest.fixture(scope="module")
 def free_text():
     random = Random(0)
-    return [
-        (str(n), *("".join(random.choices("\"',\n\r\\ \t#aé🎬", k=random.randint(1, 5))) for _ in "ab"))
-        for n in range(3000)
-    ]
+
+    def text():
+        return "".join(random.choices("\"',\n\r\\ \t#aé🎬", k=random.randint(1, 5)))
+
+    return [(str(n), text(), text()) for n in range(3000)]
 
 
 def test_raw_records_give_back_what_a_csv_writer_was_given(spark, free_text):

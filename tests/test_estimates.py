@@ -25,7 +25,8 @@ def test_distinct_raters(spark, data_dir):
             raters[key].append(row["user_id"])
     rows = JOBS["approx_distinct_raters"](spark, data_dir).collect()
 
-    assert_same_rows([row[:3] for row in rows], [(*key, len(users)) for key, users in raters.items()])
+    sizes = [(*key, len(users)) for key, users in raters.items()]
+    assert_same_rows([row[:3] for row in rows], sizes)
     for row in rows:
         assert row.approx_users == pytest.approx(len(set(raters[row[:2]])), rel=0.05, abs=2)
 
@@ -51,8 +52,8 @@ def test_key_cardinality(spark, data_dir):
 
 
 def test_catalog_quantiles(spark, data_dir):
-    groups = defaultdict(list)
-    for film, measure in product(defined_rows(data_dir, "keyed_catalog"), ["runtime", "budget", "revenue"]):
+    films, groups = defined_rows(data_dir, "keyed_catalog"), defaultdict(list)
+    for film, measure in product(films, ["runtime", "budget", "revenue"]):
         decade = film["release_date"] and film["release_date"].year // 10 * 10
         if (film[measure] or 0) > 0:
             groups[measure, decade].append(film[measure])

@@ -52,7 +52,8 @@ def test_identity_clusters(spark, odd_dir):
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)] + [(2000, 2000)]
+    chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1300)]
+    edges = [*chain, *star, (2000, 2000)]
     labels = graph.connected_components(table(spark, "node int, neighbour int", edges))
     spans = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(spans.drop("component"), [(0, 300, 301), (1000, 1299, 300), (2000, 2000, 1)])
@@ -97,7 +98,8 @@ def test_debiased_scores(spark, odd_dir, monkeypatch):
 
     def fitted(groups, others):
         return {
-            key: sum(r - mean - others.get(other, 0) for other, r in ratings.items()) / (len(ratings) + 5)
+            key: sum(r - mean - others.get(other, 0) for other, r in ratings.items())
+            / (len(ratings) + 5)
             for key, ratings in groups.items()
         }
 

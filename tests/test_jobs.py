@@ -46,7 +46,8 @@ def runs(request, spark, data_dirs):
         result = JOBS[name](awkward if data == "odd" else spark, data_dirs[data])
         return result, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -75,7 +75,8 @@ def sources(tmp_path):
     ]
     metadata, ratings = tmp_path / "metadata.csv", tmp_path / "ratings.csv"
     metadata.write_text("\n".join(records), encoding="utf-8")
-    ratings.write_text("userId,movieId,rating,timestamp\n1,1,4.0,9\n2,1,4,9\n3,1,0.5,9\n1,99,5.0,9\nx")
+    lines = ["1,1,4.0,9", "2,1,4,9", "3,1,0.5,9", "1,99,5.0,9", "garbled"]
+    ratings.write_text("\n".join(["userId,movieId,rating,timestamp", *lines]))
     return str(scrape), str(metadata), str(ratings)
 
 
@@ -120,7 +121,8 @@ def test_a_strict_load_stops_before_it_touches_the_database(spark, sources, data
     sink_jdbc_replace(earlier, database, "movies")
     with pytest.raises(PySparkException, match="cannot convert budget"):
         load.load_files(spark, *sources, database, strict=True)
-    assert_same_rows(read_jdbc_table(spark, database, "movies", earlier.schema, "kaggle_id"), [(7,)])
+    movies = read_jdbc_table(spark, database, "movies", earlier.schema, "kaggle_id")
+    assert_same_rows(movies, [(7,)])
 
 
 def test_the_command_line_reports_a_refused_connection(spark, sources, tmp_path, capsys):

@@ -16,6 +16,8 @@ from reelstitch.operators.histogram import observed_buckets
 from reelstitch.operators.joins import SaltedTable, inner_join_suffixed
 from reelstitch.operators.minhash import overlapping_sets
 from reelstitch.operators.tables import fill_sentinel
+from reelstitch.plans.ratings.counts import rating_histogram
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, table
 
 
@@ -30,7 +32,7 @@ def groups_of():
 
 def memberships(spark, groups_of):
     sizes = Counter(group for groups in groups_of.values() for group in groups)
-    rows = [(item, g, sizes[g], g % 7 or None) for item, groups in groups_of.items() for g in groups]
+    rows = [(item, g, sizes[g], g % 7 or None) for item in groups_of for g in groups_of[item]]
     return table(spark, "item int, group int, size bigint, year int", rows)
 
 
@@ -55,6 +57,13 @@ def test_a_pivot_refuses_too_many_columns(spark, configure):
         observed_buckets(spark.range(4), "id", "n_")
 
 
+def test_the_full_histogram_has_a_column_per_observed_value(spark, tmp_path):
+    ratings = [(1, 1, 10.0), (1, 1, 10.0), (None, 1, 4.25), (1, 2, 0.5), (1, None, 3.0)]
+    histogram = rating_histogram(spark, write_tables(tmp_path, film_ratings=ratings), True)
+    assert histogram.columns == ["movie_id", "rating_0.5", "rating_4.25", "rating_10.0"]
+    assert_same_rows(histogram, [(1, None, 0, 2), (2, 1, None, None)])
+
+
 def test_a_diff_ignores_rounding_noise(spark):
     schema = "k int, x double, names array<string>"
     old = table(spark, schema, [(1, 8.2 * 1e6, None), (2, 0.0, ["a", "b"]), (3, 1.0, [])])
@@ -79,8 +88,8 @@ def test_salting_spreads_a_hot_key_and_keeps_every_pair(spark, wide_shuffles):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scans_carry_across_slices(spark, wide_shuffles, keys):
-    random = Random(1)
-    rows = [(random.choice(["hot"] * 6 + ["a", None]), n, random.choice([1, 5, None])) for n in range(300)]
+    random, names = Random(1), ["hot"] * 6 + ["a", None]
+    rows = [(random.choice(names), n, random.choice([1, 5, None])) for n in range(300)]
     groups = ordering.OrderedGroups(keys, ["n"])
     sliced = groups.slice(table(spark, "key string, n int, v int", rows))
     assert sliced.filter("key = 'hot'").select(ordering.SLICE).distinct().count() > 3
@@ -96,7 +105,8 @@ def test_scans_carry_across_slices(spark, wide_shuffles, keys):
     kept, expected = [row for row in rows if not 100 <= row[1] <= 220], []
     for key, n, value in kept:
         peers = [row for row in kept if not keys or row[0] == key]
-        before, after = [None] + [r[2] for r in peers if r[1] < n], [r[2] for r in peers if r[1] > n] + [None]
+        before = [None] + [peer[2] for peer in peers if peer[1] < n]
+        after = [peer[2] for peer in peers if peer[1] > n] + [None]
         sums = sum(filter(None, before)), sum(filter(None, after))
         expected.append((key, n, value, *sums, before[-1], after[0]))
     assert_same_rows(scanned.drop(ordering.SLICE), expected)
@@ -104,9 +114,10 @@ def test_scans_carry_across_slices(spark, wide_shuffles, keys):
 
 def test_middle_values_give_the_exact_median(spark, wide_shuffles):
     random = Random(2)
-    samples = {size: [float(random.randrange(size)) for _ in range(size)] for size in (1, 2, 7, 8, 400)}
+    samples = {n: [float(random.randrange(n)) for _ in range(n)] for n in (1, 2, 7, 8, 400)}
     rows = [(key, *count) for key, values in samples.items() for count in Counter(values).items()]
-    marked = ordering.mark_middle_values(table(spark, "key int, v double, n int", rows), ["key"], "v", "n")
+    counts = table(spark, "key int, v double, n int", rows)
+    marked = ordering.mark_middle_values(counts, ["key"], "v", "n")
     assert_same_rows(
         marked.filter("is_middle").groupBy("key").avg("v"),
         [(key, median(values)) for key, values in samples.items()],
@@ -140,13 +151,13 @@ def test_a_giant_group_is_never_paired_with_itself(spark):
     giant = spark.range(200_000).selectExpr("id AS item", "0 AS group", "200000L AS size")
     members = giant.union(spark.range(2).selectExpr("id", "1", "2L"))
     assert_same_rows(cooccurrence.frequent_pairs(members, 2), [(0, 1, 2, 2, 2)])
-    assert_same_rows(cooccurrence.count_partners(members).select("n_partners").distinct(), [(199_999,)])
+    partners = cooccurrence.count_partners(members)
+    assert_same_rows(partners.select("n_partners").distinct(), [(199_999,)])
 
 
 def one_edit_away(text, alphabet):
-    splits = [(text[:i], text[i:]) for i in range(len(text) + 1)]
-    letters = ["", *alphabet]
-    return {head + letter + tail[skip:] for head, tail in splits for letter in letters for skip in (0, 1)}
+    edits = product(range(len(text) + 1), ["", *alphabet], [0, 1])
+    return {text[:i] + inserted + text[i + n_deleted :] for i, inserted, n_deleted in edits}
 
 
 def test_the_fuzzy_join_finds_every_single_edit(spark):

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 
 from reelstitch.film_rules import KEY_SYNONYMS
 from reelstitch.operators import records
-from reelstitch.plans.scrape.cleaning import clean_films, clean_films_in_full, film_pages, read_pages
-from reelstitch.sources.json_records import parse_records, scan_json_records
-from tests.support import assert_same_rows, table
+from reelstitch.plans.scrape.cleaning import (
+    clean_films,
+    clean_films_in_full,
+    film_pages,
+    pruned_film_records,
+    read_pages,
+)
+from reelstitch.sources.json_records import parse_records, scan_json_lines, scan_json_records
+from tests.support import assert_same_rows, defined_rows, table
 
 
 def pages(spark, *objects):
@@ -23,8 +29,8 @@ def objects(rows, column="record"):
 
 def test_only_one_whole_json_object_is_a_record(spark):
     # The broken JSON is made up for the test.
-    broken = ['{"a": 1} x', '{"a": 1}, {}', '{"a": 1}]', '{"a": tru, "b": 2}', '{"a": [1', "{'a': 1}"]
-    texts = ['\n{"a": null} ', "{}", *broken, '{"a": NaN}', "[{}]", '""', "null", ""]
+    broken = ['{"a": 1} x', '{"a": 1}, {}', '{"a": 1}]', '{"a": tru, "b": 2}', '{"a": [1']
+    texts = ['\n{"a": null} ', "{}", *broken, "{'a': 1}", '{"a": NaN}', "[{}]", '""', "null", ""]
     parsed = parse_records(table(spark, "text string", [(text,) for text in texts]), "text")
     assert_same_rows(parsed.filter("record IS NOT NULL").select("text"), [(texts[0],), ("{}",)])
 
@@ -74,8 +80,8 @@ def test_awkward_keys_become_separate_columns(spark):
 
 
 def test_the_full_table_adds_the_common_keys_and_drops_parsed_text(spark):
-    film = {"Directed by": "A", "Budget": "$2 million", "budget": "low", "Length": "9 m", "French": "F"}
-    films = [film | {"imdb_link": f"tt000000{n}"} for n in range(10)]
+    film = {"Budget": "$2 million", "budget": "low", "Length": "9 m", "French": "F"}
+    films = [film | {"Directed by": "A", "imdb_link": f"tt000000{n}"} for n in range(10)]
     full = clean_films_in_full(pages(spark, films[0] | {"rare": "x"}, *films)).orderBy("record_pos")
     fixed = clean_films(pages(spark, *films)).columns
 
@@ -93,7 +99,8 @@ def test_the_full_table_agrees_with_the_fixed_columns(spark, odd_dir):
 
 def test_a_folder_of_scrape_files_is_read_in_order_with_a_quarantine(spark, tmp_path):
     # The damaged files are made up for the test.
-    files = {"a": '﻿[{"k": 1}, null,\n "oops", {}]', "b": '[{"k": 2}, {"k"', "c": "[]", "d": "{}"}
+    readable = '\ufeff[{"k": 1}, null,\n "oops", {}]'
+    files = {"a": readable, "b": '[{"k": 2}, {"k"', "c": "[]", "d": "{}"}
     for name, text in files.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
     accepted, quarantined = scan_json_records(spark, str(tmp_path))
@@ -111,3 +118,25 @@ def test_a_folder_of_scrape_files_is_read_in_order_with_a_quarantine(spark, tmp_
             ("d", None, "{}", "file is not one JSON array"),
         ],
     )
+
+
+def test_json_lines_keep_their_order_across_splits(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    written = [{"n": n} for n in range(200)]
+    (tmp_path / "scrape.jsonl").write_text("\n".join([*map(json.dumps, written), "", "[1]"]))
+    accepted, quarantined = scan_json_lines(spark, str(tmp_path))
+
+    assert accepted.rdd.getNumPartitions() > 3
+    assert objects(accepted) == written
+    assert_same_rows(quarantined.drop("source_file"), [("[1]", "line is not a JSON object")])
+
+
+def test_the_pruned_table_has_exactly_the_kept_columns(spark, odd_dir):
+    wide = pruned_film_records(spark, odd_dir).drop("record_pos")
+    rows = wide.collect()
+    profile = [
+        (name.removesuffix("_2"), len(rows), sum(row[name] is None for row in rows), True)
+        for name in wide.columns
+    ]
+    decided = defined_rows(odd_dir, "prune_sparse_columns")
+    assert_same_rows(profile, [column.values() for column in decided if column["kept"]])

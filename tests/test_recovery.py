@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from reelstitch import workspace
 from reelstitch.jobs import JOBS
 from reelstitch.operators.batches import arrival_batches
-from reelstitch.plans.catalog.publish import CATALOG, publish_catalog
+from reelstitch.plans.catalog.publish import CATALOG
 from reelstitch.sources import filesystem
 from reelstitch.sources import store as stores
 from reelstitch.sources.store import Table, TableStore, summed_by
@@ -49,24 +49,25 @@ def test_a_stopped_or_refused_publication_leaves_the_earlier_table(spark):
         return table(spark, "kaggle_id bigint", [(value,) for value in ids])
 
     store = TableStore(spark)
-    first = publish_catalog(store, catalog(1))
+    first = store.publish(CATALOG, catalog(1))
     with stopping(before=1), pytest.raises(Stopped):
-        publish_catalog(store, catalog(2))
+        store.publish(CATALOG, catalog(2))
     for refused in (catalog(3, 3), catalog(None)):
         with pytest.raises(ValueError, match="not published"):
-            publish_catalog(store, refused)
+            store.publish(CATALOG, refused)
 
     assert_same_rows(TableStore(spark, store.root).read(CATALOG), [(1,)])
-    assert_same_rows(publish_catalog(store, catalog(4)), [(4,)])
+    assert_same_rows(store.publish(CATALOG, catalog(4)), [(4,)])
     assert_same_rows(first, [(1,)])
 
 
-def test_many_small_commits_are_compacted(spark, monkeypatch):
-    monkeypatch.setattr(stores, "COMPACT_AT", 2)
+def test_small_appends_are_combined_without_rewriting_older_rows(spark, monkeypatch):
+    monkeypatch.setattr(stores, "APPENDS_PER_FOLDER", 3)
     store, totals = TableStore(spark), Table("totals", merge=summed_by("key"))
-    for amount in range(1, 6):
+    for amount in (100, 1, 2, 3, 4):
         store.commit(append={totals: table(spark, "key string, n bigint", [("a", amount)])})
-    assert_same_rows(store.changes(totals), [("a", 15)])
+    assert_same_rows(store.changes(totals), [("a", 100), ("a", 6), ("a", 4)])
+    assert_same_rows(store.read(totals), [("a", 110)])
 
 
 def test_a_second_run_replaces_the_yearly_folders(spark, odd_dir, tmp_path):
@@ -100,8 +101,9 @@ def test_a_stream_resumes_on_either_side_of_a_commit(spark, odd_dir, monkeypatch
 
 def test_batches_cover_a_table_once_and_keep_arrivals_together(spark):
     rows = table(spark, "day bigint", [(1,)] * 10 + [(2,), (2**62,), (2**62 + 1,)])
-    batches = [sorted(day for (day,) in part.collect()) for _, part in arrival_batches(rows, "day", 3)]
-    assert batches == [[1] * 10, [2, 2**62, 2**62 + 1]]
+    batches = [part.collect() for _, part in arrival_batches(rows, "day", 3)]
+    days = [sorted(row.day for row in batch) for batch in batches]
+    assert days == [[1] * 10, [2, 2**62, 2**62 + 1]]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, configure, tmp_path):

@@ -151,7 +151,8 @@ def test_epoch_seconds_ignore_the_session_zone(spark, configure):
         -(2**63): None,
     }
     seconds = table(spark, "seconds bigint", [(value,) for value in expected])
-    assert dict(seconds.withColumn("at", epoch_to_timestamp(F.col("seconds"))).collect()) == expected
+    times = seconds.withColumn("at", epoch_to_timestamp(F.col("seconds")))
+    assert dict(times.collect()) == expected
 
 
 def test_normal_forms_of_text(spark):
