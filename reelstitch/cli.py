@@ -6,6 +6,8 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import PySparkException
+
 from reelstitch.jobs import JOBS
 from reelstitch.plans.catalog.load import MOVIES, load_files
 from reelstitch.session import build_session
@@ -70,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except DatabaseError as error:
+    except (DatabaseError, PySparkException, ValueError) as error:
         print(f"reelstitch: {error}", file=sys.stderr)
         return 1
     return 0

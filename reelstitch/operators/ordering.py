@@ -117,6 +117,12 @@ class OrderedGroups:
         return self.annotate(self.slice(table), **scans).drop(SLICE)
 
 
+def scan_in_order(table: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Scan a whole table as one ordered group."""
+    whole = OrderedGroups(["_everything"], order)
+    return whole.scan(table.withColumn("_everything", F.lit(True)), **scans).drop("_everything")
+
+
 def mark_middle_values(
     counts: DataFrame, keys: Sequence[str], value: str, frequency: str
 ) -> DataFrame:

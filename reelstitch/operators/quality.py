@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstitch.functions.casts import decimal_number
 from reelstitch.operators.joins import lookup_join
+from reelstitch.operators.ordering import scan_in_order, sum_before
 from reelstitch.operators.tables import labelled_rows, reject_rows
+from reelstitch.workspace import materialize
 
 
 def audit_out_of_domain(table: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
@@ -17,12 +19,10 @@ def audit_out_of_domain(table: DataFrame, column: str, allowed: Sequence[str]) -
 
 def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each distinct value, null included, and rank the counts; ties share a rank."""
-    counts = table.groupBy(*columns).agg(F.count("*").alias("n_rows"))
-    # Only distinct counts are ranked, and n rows give fewer than sqrt(2n) of those.
-    frequencies = counts.groupBy("n_rows").agg(F.count("*").alias("n_values"))
-    at_least_as_frequent = F.sum("n_values").over(Window.orderBy(F.desc("n_rows")))
-    rank = at_least_as_frequent - F.col("n_values") + 1
-    ranks = frequencies.select("n_rows", rank.alias("frequency_rank"))
+    counts = materialize(table.groupBy(*columns).agg(F.count("*").alias("n_rows")))
+    frequencies = counts.groupBy("n_rows").count().withColumn("rarity", -F.col("n_rows"))
+    placed = scan_in_order(frequencies, ["rarity"], n_commoner=sum_before(F.col("count")))
+    ranks = placed.select("n_rows", (F.col("n_commoner") + 1).alias("frequency_rank"))
     return lookup_join(counts, ranks, ["n_rows"])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstitch.functions.cells import cell_items, cell_kind
-from reelstitch.operators.ordering import OrderedGroups, sum_before
+from reelstitch.operators.ordering import scan_in_order, sum_before
 from reelstitch.workspace import materialize
 
 Synonyms = Mapping[str, Sequence[str]]
@@ -110,8 +110,8 @@ def census_keys(records: DataFrame, position: str) -> DataFrame:
             F.count_if(kind == "other").alias("n_other"),
         )
     )
-    first_seen = OrderedGroups([], ["first_position", "first_place"])
-    numbered = first_seen.scan(totals, key_order=sum_before(F.lit(1)))
+    first_seen = ["first_position", "first_place"]
+    numbered = scan_in_order(totals, first_seen, key_order=sum_before(F.lit(1)))
     return numbered.withColumn("key_order", F.col("key_order") + 1).drop("first_place")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstitch.operators.ordering import OrderedGroups, previous
+from reelstitch.operators.ordering import previous, scan_in_order
 from reelstitch.operators.quality import audit_out_of_domain
 from reelstitch.plans.metadata.cleaning import ADULT, NOT_ADULT
 from reelstitch.sources.tables import METADATA_FIELDS, read_table
@@ -24,8 +24,8 @@ def mend_torn_rows(raw: DataFrame) -> DataFrame:
         for landed, meant in zip(METADATA_FIELDS, ("rest", *_AFTER_TEAR))
     )
     tails = audit_out_of_domain(raw, "adult", flags).select("line_no", *shifted)
-    neighbours = OrderedGroups([], ["line_no"]).scan(
-        raw.select("line_no"), line_before=previous(F.col("line_no"))
+    neighbours = scan_in_order(
+        raw.select("line_no"), ["line_no"], line_before=previous(F.col("line_no"))
     )
     continuations = tails.join(neighbours, "line_no").drop("line_no")
     return (

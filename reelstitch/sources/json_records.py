@@ -72,7 +72,7 @@ def scan_json_records(spark: SparkSession, path: str) -> Screened:
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("file_text"),
+        F.btrim("value", F.lit(_BYTE_ORDER_MARK)).alias("file_text"),
     )
     records, unreadable = split_json_arrays(files, "file_text")
     position = F.struct("source_file", "element_no")

@@ -116,11 +116,13 @@ def test_the_load_replaces_the_table_and_can_be_repeated(spark, sources, databas
     ]
 
 
-def test_a_strict_load_stops_before_it_touches_the_database(spark, sources, database):
+def test_bad_input_stops_the_load_before_it_touches_the_database(spark, sources, database):
     earlier = table(spark, "kaggle_id bigint", [(7,)])
     sink_jdbc_replace(earlier, database, "movies")
     with pytest.raises(PySparkException, match="cannot convert budget"):
         load.load_files(spark, *sources, database, strict=True)
+    with pytest.raises(ValueError, match="is a readable page"):
+        load.load_files(spark, *sources, database, json_lines=True)
     movies = read_jdbc_table(spark, database, "movies", earlier.schema, "kaggle_id")
     assert_same_rows(movies, [(7,)])
 
