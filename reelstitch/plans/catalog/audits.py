@@ -22,13 +22,11 @@ from reelstitch.plans.ratings.cleaning import parse_rating_lines, read_ratings
 from reelstitch.plans.scrape.cleaning import (
     clean_films,
     film_field,
-    film_pages,
     first_per_film,
     read_pages,
-    with_typed_fields,
+    typed_films,
 )
 from reelstitch.plans.scrape.deliveries import read_delivered_pages
-from reelstitch.sources.json_records import parse_records
 from reelstitch.sources.tables import read_table
 from reelstitch.workspace import materialize
 
@@ -88,9 +86,7 @@ def measure_agreement(pairs: DataFrame) -> DataFrame:
 
 def row_funnel(raw_pages: DataFrame, raw_metadata: DataFrame, ratings: DataFrame) -> DataFrame:
     """The number of rows that reach each stage of a load; pages and ratings are read once."""
-    screened = film_pages(parse_records(raw_pages, "record_json"))
-    dated = with_typed_fields(screened, ["release_date"])
-    films = materialize(dated.select("record_pos", "imdb_id", "release_date"))
+    films = materialize(typed_films(raw_pages, ["release_date"]).drop("record_json"))
     paired = (
         pair_sources(first_per_film(films), CASTS.accepted(non_adult(raw_metadata)))
         .groupBy(F.col("kaggle_id").alias("movie_id"))

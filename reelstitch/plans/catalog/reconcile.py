@@ -29,11 +29,15 @@ def is_implausible(page_date: Column, metadata_date: Column) -> Column:
     )
 
 
-def pair_sources(films: DataFrame, metadata: DataFrame) -> DataFrame:
+def pair_sources(films: DataFrame, metadata: DataFrame, sizes_known: bool = False) -> DataFrame:
     """Pair cleaned films and metadata rows by title id, flagging implausible pairs as ``rejected``.
 
     Columns that both have end in ``_wiki`` and ``_kaggle``. Null ids pair with each other.
+    Spark underestimates freshly parsed pages tenfold and would broadcast far too many, so it
+    may choose the kind of join only with `sizes_known`, when both sides are stored tables.
     """
+    if not sizes_known:
+        films = films.hint("merge")
     pairs = inner_join_suffixed(films, metadata, "imdb_id", ("_wiki", "_kaggle"))
     rejected = is_implausible(F.col("release_date_wiki"), F.col("release_date_kaggle"))
     return pairs.withColumnRenamed("id", "kaggle_id").withColumn("rejected", rejected)

@@ -98,7 +98,7 @@ def titles_of(films: DataFrame, pages: DataFrame) -> DataFrame:
     every_kind = F.coalesce(F.map_concat(own, "titles"), own)
     distinct = F.array_distinct(F.transform("items", trim_white_space))
     return (
-        lookup_join(films, scraped, ["imdb_id"])
+        lookup_join(films, scraped.hint("merge"), ["imdb_id"])
         .select("kaggle_id", F.explode(every_kind).alias("title_kind", "items"))
         .select("kaggle_id", "title_kind", F.explode(distinct).alias("title"))
         .filter(F.col("title") != "")

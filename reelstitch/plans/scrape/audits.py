@@ -17,7 +17,7 @@ from reelstitch.plans.scrape.cleaning import (
     first_per_film,
     read_pages,
     scraped_cells,
-    with_typed_fields,
+    typed_films,
 )
 from reelstitch.plans.scrape.deliveries import read_delivered_pages
 from reelstitch.workspace import materialize
@@ -125,7 +125,7 @@ def text_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, key in rules.SCRAPED_PARSED_COLUMNS.items()
     }
     return (
-        with_typed_fields(film_pages(read_pages(spark, data_dir)), [*rules.SCRAPED_PARSED_COLUMNS])
+        typed_films(read_pages(spark, data_dir), list(rules.SCRAPED_PARSED_COLUMNS))
         .select("record_pos", labelled_rows("field_name", fields))
         .dropna(subset=["text"])
         .groupBy("field_name", text_shape(F.col("text")).alias("text_shape"))

@@ -28,12 +28,17 @@ from reelstitch.operators.records import (
     rival_spellings,
     spellings,
 )
-from reelstitch.sources.json_records import parse_records
+from reelstitch.sources.json_records import parse_cells, parse_records
 from reelstitch.sources.tables import read_table, spread_few_files
 from reelstitch.workspace import materialize
 
 FIELD_KEYS = rules.SCRAPED_TEXT_COLUMNS | rules.SCRAPED_PARSED_COLUMNS | rules.SCRAPED_LIST_COLUMNS
 
+_SCREENING_FIELDS = {
+    "director": rules.DIRECTOR_KEYS,
+    "imdb_link": (rules.LINK_KEY,),
+    "episodes": (rules.SERIES_KEY,),
+}
 _DERIVED_KEYS = ("imdb_id", "alt_titles")
 _PARSERS = {
     "box_office": normalize.normalize_money,
@@ -43,10 +48,14 @@ _PARSERS = {
 }
 
 
+def read_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scraped page, as its ``record_pos`` and its unparsed ``record_json``."""
+    return spread_few_files(read_table(spark, data_dir, "scraped_films"), "record_pos")
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scraped page with its parsed ``record``, which is null for malformed JSON."""
-    pages = spread_few_files(read_table(spark, data_dir, "scraped_films"), "record_pos")
-    return parse_records(pages, "record_json")
+    """Every scraped page with all its keys in ``record``, which is null for malformed JSON."""
+    return parse_records(read_raw_pages(spark, data_dir), "record_json")
 
 
 def film_field(key: str) -> Column:
@@ -54,12 +63,16 @@ def film_field(key: str) -> Column:
     return cell(*spellings(key, rules.KEY_SYNONYMS))
 
 
+def _title_id(link: Column) -> Column:
+    return extract_identifier(string_value(link))
+
+
 def film_pages(pages: DataFrame) -> DataFrame:
     """The pages that describe a film, each with the ``imdb_id`` found in its link."""
     films = filter_key_presence(
         pages, any_of=rules.DIRECTOR_KEYS, all_of=[rules.LINK_KEY], none_of=[rules.SERIES_KEY]
     )
-    return films.withColumn("imdb_id", extract_identifier(string_value(cell(rules.LINK_KEY))))
+    return films.withColumn("imdb_id", _title_id(cell(rules.LINK_KEY)))
 
 
 def first_per_film(films: DataFrame) -> DataFrame:
@@ -67,14 +80,25 @@ def first_per_film(films: DataFrame) -> DataFrame:
     return dedup_keep_first(films, ["imdb_id"], ["record_pos"])
 
 
-def with_typed_fields(films: DataFrame, columns: Sequence[str] = tuple(FIELD_KEYS)) -> DataFrame:
-    """Add the named columns of a cleaned film: texts, lists, dollars, minutes and the date.
+def typed_films(pages: DataFrame, columns: Sequence[str] = tuple(FIELD_KEYS)) -> DataFrame:
+    """`film_pages` with the named columns of a cleaned film: texts, lists, numbers and the date.
 
-    The cells are looked up in a step of their own, so that each key is searched for only once.
+    Pages that have no ``record`` yet are parsed for the keys of those columns alone.
     """
-    cells = films.withColumns({name: film_field(FIELD_KEYS[name]) for name in columns})
+    fields = {name: spellings(FIELD_KEYS[name], rules.KEY_SYNONYMS) for name in columns}
+    fields = _SCREENING_FIELDS | fields
+    if "record" in pages.columns:
+        cells = pages.withColumns({name: cell(*keys) for name, keys in fields.items()})
+    else:
+        cells = parse_cells(pages, "record_json", fields)
+
+    is_film = F.isnotnull("director") & F.isnotnull("imdb_link") & F.isnull("episodes")
     views = dict.fromkeys(rules.SCRAPED_LIST_COLUMNS, cell_items)
-    typed = cells.withColumns({name: views.get(name, cell_text)(F.col(name)) for name in columns})
+    typed = cells.filter(is_film).select(
+        *pages.columns,
+        _title_id(F.col("imdb_link")).alias("imdb_id"),
+        *(views.get(name, cell_text)(F.col(name)).alias(name) for name in columns),
+    )
     for name in columns:
         if name in _PARSERS:
             typed = _PARSERS[name](typed, name)
@@ -82,11 +106,11 @@ def with_typed_fields(films: DataFrame, columns: Sequence[str] = tuple(FIELD_KEY
 
 
 def clean_films(pages: DataFrame) -> DataFrame:
-    """One typed row per film, from pages with a ``record`` and an orderable ``record_pos``.
+    """One typed row per film, from raw or parsed pages with an orderable ``record_pos``.
 
     Typing comes before deduplication, so the shuffle carries only the columns that are used.
     """
-    return first_per_film(with_typed_fields(film_pages(pages)).drop("record", "record_json"))
+    return first_per_film(typed_films(pages).drop("record", "record_json"))
 
 
 def canonical_records(films: DataFrame) -> DataFrame:
@@ -133,7 +157,7 @@ def clean_films_in_full(pages: DataFrame) -> DataFrame:
     films = _kept_records(pages)
     replaced = set(FIELD_KEYS.values()) - {"Release date"}
     others = [key for key in dense_keys(films) if key not in replaced]
-    return _widened(with_typed_fields(films), others)
+    return _widened(typed_films(films.drop("imdb_id")), others)
 
 
 def scraped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +235,7 @@ def pruned_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box office and budget of every film page in dollars."""
-    films = with_typed_fields(film_pages(read_pages(spark, data_dir)), ["box_office", "budget"])
+    films = typed_films(read_raw_pages(spark, data_dir), ["box_office", "budget"])
     return films.select("record_pos", "box_office", "budget")
 
 
@@ -225,7 +249,7 @@ def normalize_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running time of every film page in minutes."""
-    films = with_typed_fields(film_pages(read_pages(spark, data_dir)), ["running_time"])
+    films = typed_films(read_raw_pages(spark, data_dir), ["running_time"])
     return films.select("record_pos", "running_time")
 
 
@@ -234,7 +258,7 @@ def clean_scraped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `wide_scraped_films` also has the alternate titles and the columns that depend on the data.
     """
-    return clean_films(read_pages(spark, data_dir))
+    return clean_films(read_raw_pages(spark, data_dir))
 
 
 def wide_scraped_films(spark: SparkSession, data_dir: str) -> DataFrame:

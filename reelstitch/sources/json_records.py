@@ -1,10 +1,12 @@
 """Ragged JSON objects, read into a ``record`` column that maps keys to cells."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstitch.functions.cells import RECORD_TYPE
-from reelstitch.operators.tables import with_column_once
+from reelstitch.operators.tables import quoted, with_column_once
 from reelstitch.sources.quarantine import Screened, screen
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -32,6 +34,23 @@ def parse_records(table: DataFrame, text: str) -> DataFrame:
     return _with_parsed(table, text, "record", RECORD_TYPE)
 
 
+def parse_cells(table: DataFrame, text: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a cell column per field, from the first of the field's keys that the JSON object has.
+
+    When the keys are known, this is quicker than searching a ``record`` for each of them.
+    """
+    keys = [key for spellings in fields.values() for key in spellings]
+    schema = ", ".join(f"{quoted(key)}: variant" for key in keys)
+    # Keys may differ only by case, so the parsed cells are named by position.
+    names = {key: f"_cell_{number}" for number, key in enumerate(keys)}
+    winners = {field: F.coalesce(*map(names.get, fields[field])) for field in fields}
+    return (
+        _with_parsed(table, text, "_cells", f"struct<{schema}>")
+        .select("*", F.inline(F.array("_cells")).alias(*names.values()))
+        .select(*map(quoted, table.columns), *(cell.alias(name) for name, cell in winners.items()))
+    )
+
+
 def split_json_arrays(files: DataFrame, text: str) -> Screened:
     """Unfold rows that hold one JSON array each into one row per object in it.
 

@@ -22,9 +22,8 @@ from reelstitch.plans.metadata.changes import (
 from reelstitch.plans.metadata.cleaning import clean_metadata, is_not_adult, split_metadata_lines
 from reelstitch.plans.scrape.cleaning import (
     clean_scraped_records,
-    film_pages,
     first_record_per_film,
-    with_typed_fields,
+    typed_films,
 )
 from reelstitch.sources.json_records import split_json_arrays
 from reelstitch.sources.store import Table, TableStore
@@ -32,6 +31,7 @@ from reelstitch.streaming.backfill import Feed, backfill
 from reelstitch.streaming.sink import store_writer
 from reelstitch.workspace import materialize
 
+NEW_FILM_COLUMNS = ("title", "director", *SCRAPED_PARSED_COLUMNS)
 MATCH_DAYS = 30
 
 
@@ -56,7 +56,7 @@ def maintain_new_films(files: DataFrame, known: DataFrame, store: TableStore) ->
 
     def changes(batch: DataFrame) -> dict[Table, DataFrame]:
         pages, unreadable = split_json_arrays(batch, "file_text")
-        films = with_typed_fields(film_pages(pages)).drop("record", "record_json")
+        films = typed_films(pages, NEW_FILM_COLUMNS).drop("record", "record_json")
         first = materialize(dedup_keep_first(films, ["imdb_id"], ["file_no", "element_no"]))
         seen = store.read(KNOWN_IDS)
         if store.has(NEW_FILMS):
@@ -70,7 +70,7 @@ def maintain_new_films(files: DataFrame, known: DataFrame, store: TableStore) ->
 
 
 def _catalog_rows(films: DataFrame, versions: DataFrame) -> DataFrame:
-    pairs = pair_sources(films, versions.filter(~F.col("is_removal")))
+    pairs = pair_sources(films, versions.filter(~F.col("is_removal")), sizes_known=True)
     return reconcile(pairs, "exported_at", "line_no")
 
 
@@ -142,7 +142,7 @@ def maintain_matches(files: DataFrame, lines: DataFrame, store: TableStore) -> D
     Either side may be arbitrarily late, so both are kept in a table of reports. A pair is written
     by the batch that brings its second half.
     """
-    films = with_typed_fields(film_pages(split_json_arrays(files, "file_text").accepted), ["title"])
+    films = typed_films(split_json_arrays(files, "file_text").accepted, ["title"])
     scraped = films.select(
         "file_no", "element_no", "imdb_id", "title", F.unix_date("delivered_on").alias("day")
     )
@@ -167,9 +167,7 @@ def stream_scraped_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scrape files and return the films that the snapshot does not know, cleaned."""
     feed, store = Feed(spark, data_dir, "scrape_files"), TableStore(spark)
     backfill(maintain_new_films(feed.stream, first_record_per_film(spark, data_dir), store), feed)
-    return store.read(NEW_FILMS).select(
-        "file_no", "element_no", "imdb_id", "title", "director", *SCRAPED_PARSED_COLUMNS
-    )
+    return store.read(NEW_FILMS).select("file_no", "element_no", "imdb_id", *NEW_FILM_COLUMNS)
 
 
 def stream_catalog_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,15 @@ def test_pages_are_parsed_once_and_deduplicated_before_the_shuffle(spark, odd_di
     assert re.search(r"Exchange hashpartitioning\(imdb_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_no_source_is_broadcast_on_a_guess_of_its_size(spark, odd_dir):
+    assert "Broadcast" not in physical_plan(JOBS["reconciled_catalog"](spark, odd_dir))
+
+
 def test_a_report_computes_only_the_catalogue_columns_that_it_needs(spark, odd_dir, configure):
     configure({"spark.sql.debug.maxToStringFields": "1000"})
     plan = physical_plan(JOBS["film_attributes"](spark, odd_dir))
-    assert "Release date" in plan
-    assert not re.search("overview|Starring|Box office", plan)
+    assert "release_date_wiki" in plan
+    assert not re.search("overview|starring|box_office", plan)
 
 
 def test_only_a_table_of_few_files_is_spread(spark, odd_dir, tmp_path):

@@ -12,6 +12,7 @@ from reelstitch.plans.scrape.cleaning import (
     film_pages,
     pruned_film_records,
     read_pages,
+    read_raw_pages,
 )
 from reelstitch.sources.json_records import parse_records, scan_json_lines, scan_json_records
 from tests.support import assert_same_rows, defined_rows, table
@@ -92,7 +93,7 @@ def test_the_full_table_adds_the_common_keys_and_drops_parsed_text(spark):
 
 
 def test_the_full_table_agrees_with_the_fixed_columns(spark, odd_dir):
-    fixed = clean_films(read_pages(spark, odd_dir))
+    fixed = clean_films(read_raw_pages(spark, odd_dir))
     full = clean_films_in_full(read_pages(spark, odd_dir))
     assert_same_rows(full.select(*fixed.columns), fixed.collect())
 
