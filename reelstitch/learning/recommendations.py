@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstitch.learning.raters import hold_out_latest
 from reelstitch.operators.dedup import top_per_group
-from reelstitch.operators.joins import LOOKUP_ROWS_PER_LANE, SaltedTable, lookup_join
+from reelstitch.operators.joins import SaltedTable, lookup_join
 from reelstitch.operators.ordering import OrderedGroups, sum_after, sum_before
 from reelstitch.plans.catalog.reconcile import read_films
 from reelstitch.plans.catalog.unfold import first_entry
@@ -85,7 +85,7 @@ def recommend(films: DataFrame, training: DataFrame, users: DataFrame) -> DataFr
     visits = F.when(F.col("shelf") == _ALL_FILMS, 0).otherwise(F.col("n_seen"))
     score = visits * F.col("shelf_share") + TASTE_PRIOR * F.col("overall_share")
     unseen = (
-        SaltedTable(requests, ["shelf", "page"], LOOKUP_ROWS_PER_LANE // FILMS_PER_PAGE)
+        SaltedTable(requests, ["shelf", "page"], fan_out=FILMS_PER_PAGE)
         .join(_shelf_pages(shelved))
         .select("user_id", "shelf", "n_seen", F.inline("films"))
         .filter(F.col("place") < F.col("n_seen") + LIST_LENGTH)

@@ -1,18 +1,47 @@
 """Exact counts of which items meet in groups, without pairing up the members of giant groups.
 
-Both operators take distinct (``item``, ``group``) memberships that are cheap to read again.
+The largest groups each get one bit of a mask that every item carries, so that two items can tell
+from their masks whether they meet there. Both operators take distinct (``item``, ``group``)
+memberships that are cheap to read again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import PAIRING_ROWS_PER_LANE, SaltedTable, lookup_join
+from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable, lookup_join
 from reelstitch.workspace import materialize
 
-# The largest groups each get one bit of a mask that every item carries.
 MASK_BITS = 62
 
 
+def _largest_groups(members: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """The given properties of the largest groups as constant arrays, largest first."""
+    by_size = members.groupBy(*columns).count().orderBy(F.desc("count"), "group")
+    largest = by_size.select(*(F.col(name).cast("string") for name in columns)).take(MASK_BITS)
+    return {
+        name: F.lit([row[name] for row in largest]).cast(f"array<{data_type}>")
+        for name, data_type in members.select(*columns).dtypes
+    }
+
+
+def _with_masks(members: DataFrame, largest: Column) -> DataFrame:
+    """Add the group's ``bit``, and the item's ``mask`` and ``n_groups``, to each membership."""
+    # The bits run from 1 for the largest group upwards; any other group has place 0 and bit 0.
+    place = F.array_position(largest, F.col("group"))
+    marked = members.withColumn("bit", F.floor(F.pow(2, place - 1)))
+    items = marked.groupBy("item").agg(
+        F.count("*").alias("n_groups"), F.bit_or("bit").alias("mask")
+    )
+    return lookup_join(marked, items, ["item"], "inner")
+
+
+def _meetings(rows: DataFrame, place: str, own: list[str]) -> DataFrame:
+    """Join the rows at each `place` with each other; the `own` columns end in ``_a`` and ``_b``."""
+    left = rows.withColumnsRenamed({name: f"{name}_a" for name in own})
+    right = rows.select(place, *(F.col(name).alias(f"{name}_b") for name in own))
+    return SaltedTable(left, [place], MANY_TO_MANY).join(right)
+
+
 def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least `min_shared` groups, as ``n_shared``.
 
@@ -20,46 +49,23 @@ def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None)
     groups, whose extremes over the shared groups are returned as ``first`` and ``last``.
 
     This is prefix filtering: a pair with k shared groups also meets outside the k - 1 largest
-    groups of either item, so those memberships propose no pairs and are counted from bit masks.
-    The largest group of all is never joined with itself. Items with too few groups drop out
-    first, and what remains is joined in salted lanes.
+    groups of either item, so those memberships propose no pairs and are counted from the masks.
+    Items with too few groups drop out as well, and what remains is joined in salted lanes.
     """
-    described = ["group", span] if span else ["group"]
-    by_size = members.groupBy(*described).count().orderBy(F.desc("count"), "group")
-    largest = by_size.select(*(F.col(name).cast("string") for name in described)).take(MASK_BITS)
-
-    def of_largest(column: str) -> Column:
-        listed = F.lit([row[column] for row in largest])
-        return listed.cast(f"array<{members.schema[column].dataType.simpleString()}>")
-
-    # The bits run from 1 for the largest group upwards; any other group has place 0 and bit 0.
-    place = F.array_position(of_largest("group"), F.col("group"))
-    members = members.withColumn("bit", F.floor(F.pow(2, place - 1)))
-    bit = F.col("bit")
-    items = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("n_groups"), F.bit_or(bit).alias("mask"))
-        .filter(F.col("n_groups") >= min_shared)
-    )
+    largest = _largest_groups(members, ["group", span] if span else ["group"])
+    bit, shared_mask = F.col("bit"), F.col("shared_mask")
     n_larger = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
-    proposes = (bit == 0) | (n_larger >= min_shared - 1)
-    proposing = materialize(lookup_join(members, items, ["item"], "inner").filter(proposes))
+    proposes = (F.col("n_groups") >= min_shared) & ((bit == 0) | (n_larger >= min_shared - 1))
+    proposing = materialize(_with_masks(members, largest["group"]).filter(proposes))
 
-    def side(suffix: str, *carried: str) -> DataFrame:
-        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "n_groups", "mask"))
-        return proposing.select(*own, *carried)
-
-    meetings = SaltedTable(side("a", "bit", *described), ["group"], PAIRING_ROWS_PER_LANE).join(
-        side("b", "group")
-    )
-    shared_mask = F.col("shared_mask")
     results = [(F.count_if(bit == 0) + F.bit_count(shared_mask)).alias("n_shared")]
     if span:
-        masked = F.filter(of_largest(span), lambda _, i: F.bit_get(shared_mask, i) == 1)
+        masked = F.filter(largest[span], lambda _, index: F.bit_get(shared_mask, index) == 1)
         results.append(F.least(F.min(span), F.array_min(masked)).alias("first"))
         results.append(F.greatest(F.max(span), F.array_max(masked)).alias("last"))
     return (
-        meetings.filter(F.col("item_a") < F.col("item_b"))
+        _meetings(proposing, "group", ["item", "n_groups", "mask"])
+        .filter(F.col("item_a") < F.col("item_b"))
         .withColumn("shared_mask", F.col("mask_a").bitwiseAND(F.col("mask_b")))
         .groupBy("item_a", "item_b", "n_groups_a", "n_groups_b", "shared_mask")
         .agg(*results)
@@ -71,24 +77,25 @@ def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None)
 def count_partners(members: DataFrame) -> DataFrame:
     """For each item, ``n_partners``: the distinct other items with which it shares a group.
 
-    `members` also has the ``size`` of each group. An item's largest group adds its size, without
-    any pairs; only partners from the other groups are listed and checked against that one.
+    Items with equal masks have the same partners in the largest groups, so those are counted
+    once per mask. Only the partners that an item meets nowhere but in small groups are listed.
     """
-    anchors = members.groupBy("item").agg(F.max(F.struct("size", "group")).alias("anchor"))
-    elsewhere = materialize(
-        lookup_join(members, anchors, ["item"], "inner")
-        .select("item", "group", F.col("anchor.group").alias("anchor_group"))
-        .filter(F.col("group") != F.col("anchor_group"))
-    )
-    partners = members.select(F.col("item").alias("partner"), "group")
-    further = (
-        SaltedTable(elsewhere, ["group"], PAIRING_ROWS_PER_LANE)
-        .join(partners)
-        .select("item", "partner", F.col("anchor_group").alias("group"))
+    masked = materialize(_with_masks(members, _largest_groups(members, ["group"])["group"]))
+    in_large, in_small = masked.filter(F.col("bit") != 0), masked.filter(F.col("bit") == 0)
+    by_mask = (
+        _meetings(in_large.groupBy("bit", "mask").count(), "bit", ["mask", "count"])
+        .select(F.col("mask_a").alias("mask"), "mask_b", "count_b")
         .distinct()
-        .join(partners, ["partner", "group"], "left_anti")
-        .groupBy("item")
-        .count()
+        .groupBy("mask")
+        .agg(F.sum("count_b").alias("n_in_large"))
+    )
+    by_item = (
+        _meetings(in_small.select("group", "item", "mask"), "group", ["item", "mask"])
+        .filter(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0)
+        .groupBy(F.col("item_a").alias("item"))
+        .agg(F.count_distinct("item_b").alias("n_in_small"))
     )
-    n_partners = F.col("anchor.size") - 1 + F.zeroifnull("count")
-    return anchors.join(further, "item", "left").select("item", n_partners.alias("n_partners"))
+    # Each item has met itself in exactly one of the two counts.
+    n_partners = F.zeroifnull("n_in_large") + F.zeroifnull("n_in_small") - 1
+    items = lookup_join(masked.select("item", "mask").distinct(), by_mask, ["mask"])
+    return items.join(by_item, "item", "left").select("item", n_partners.alias("n_partners"))

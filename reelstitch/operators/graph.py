@@ -10,12 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import (
-    LOOKUP_ROWS_PER_LANE,
-    SaltedTable,
-    hashed_if_small,
-    lookup_join,
-)
+from reelstitch.operators.joins import SaltedTable, hashed_if_small, lookup_join
 from reelstitch.workspace import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -74,8 +69,8 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
             items.select("node", F.bitwise_not("node"), pays, -F.col("n_groups"))
         )
     )
-    by_node = SaltedTable(links.drop("draws"), ["node"], LOOKUP_ROWS_PER_LANE)
-    by_pool = SaltedTable(links.drop("pays"), ["pool"], LOOKUP_ROWS_PER_LANE)
+    by_node = SaltedTable(links.drop("draws"), ["node"])
+    by_pool = SaltedTable(links.drop("pays"), ["pool"])
 
     even_share = 1 / max(items.count(), 1)
     n_links = links.count()

@@ -13,9 +13,11 @@ from reelstitch.session import shuffle_partitions
 # Only this many keys are salted. Any other key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
-# Lane sizes for joins in which a row finds one partner, and in which it finds many.
-LOOKUP_ROWS_PER_LANE = 100_000
-PAIRING_ROWS_PER_LANE = 500
+# A lane of a hot key should give about this many rows in a join.
+JOINED_ROWS_PER_LANE = 100_000
+
+# The partners to expect for a row of a hot key when both sides repeat their keys.
+MANY_TO_MANY = 200
 
 HASHED_ROWS_PER_TASK = 2_000_000
 
@@ -60,32 +62,45 @@ def hashed_if_small(lookup: DataFrame, most_rows: int) -> DataFrame:
 class SaltedTable:
     """A table whose hot keys are spread over several lanes, ready to be joined many times.
 
-    Building it counts the keys, so pass a table that is cheap to read again. Use it where rows
-    multiply in the join, which adaptive execution cannot foresee, or where one table is joined
-    in every step of an iteration and its shuffle should be reused.
+    Building it counts the keys, so pass a table that is cheap to read again. Use it where one
+    table is joined in every step of an iteration, or where each row finds about `fan_out`
+    partners, which adaptive execution cannot foresee.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_lane: int):
-        partitions = shuffle_partitions(table.sparkSession)
-        self._lanes = _lanes_per_key(table, keys, rows_per_lane, partitions)
+    def __init__(self, table: DataFrame, keys: Sequence[str], fan_out: int = 1):
+        rows_per_lane = math.ceil(JOINED_ROWS_PER_LANE / fan_out)
+        self._lanes = _lanes_per_key(table, keys, rows_per_lane)
         self._keys = list(keys)
         if self._lanes is not None:
             table = table.withColumn("_lane", F.pmod(F.hash(*table.columns), self._lanes))
             self._keys.append("_lane")
-        self._table = table.repartition(partitions, *self._keys)
+        self._partitions = _useful_partitions(table, rows_per_lane) if fan_out > 1 else None
+        self._table = self._pinned(table)
 
     def join(self, other: DataFrame) -> DataFrame:
         """Inner join; the rows of `other` that have a hot key are copied to each of its lanes."""
         if self._lanes is not None:
             other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
-        return self._table.join(other, self._keys).drop("_lane")
+        return self._table.join(self._pinned(other), self._keys).drop("_lane")
+
+    def _pinned(self, side: DataFrame) -> DataFrame:
+        """Fix the tasks of a multiplying join, which Spark would merge for their small input.
+
+        Both sides are pinned, since either of them may be the one that is not broadcast.
+        """
+        return side.repartition(self._partitions, *self._keys) if self._partitions else side
+
+
+def _useful_partitions(table: DataFrame, rows_per_lane: int) -> int:
+    """The session's number of shuffle tasks, or fewer if the table could not keep them busy."""
+    most = shuffle_partitions(table.sparkSession)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return most if most <= cores else min(most, max(cores, table.count() // rows_per_lane))
 
 
-def _lanes_per_key(
-    table: DataFrame, keys: Sequence[str], rows_per_lane: int, max_lanes: int
-) -> Column | None:
+def _lanes_per_key(table: DataFrame, keys: Sequence[str], rows_per_lane: int) -> Column | None:
     """An expression for the number of lanes that a row's key needs; None if no key is hot."""
-    key_hash = F.xxhash64(*keys)
+    key_hash, max_lanes = F.xxhash64(*keys), shuffle_partitions(table.sparkSession)
     sizes = table.groupBy(key_hash).count().filter(F.col("count") > rows_per_lane)
     lanes = {
         hashed: min(math.ceil(size / rows_per_lane), max_lanes)

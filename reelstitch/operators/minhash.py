@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import PAIRING_ROWS_PER_LANE, SaltedTable
+from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable
 from reelstitch.workspace import materialize
 
 # With this many hashes, sets that overlap by 0.3 share a band with a probability above 99%.
@@ -24,7 +24,7 @@ def overlapping_sets(members: DataFrame, min_size: int, min_overlap: float) -> D
     candidates = materialize(_candidates(signatures, min_overlap))
     # The smaller set is unfolded, so a giant set costs no more than its partners do.
     shared = (
-        SaltedTable(candidates, ["set_a"], PAIRING_ROWS_PER_LANE)
+        SaltedTable(candidates, ["set_a"], MANY_TO_MANY)
         .join(members.withColumnRenamed("set_id", "set_a"))
         .join(members.withColumnRenamed("set_id", "set_b"), ["set_b", "member"], "left_semi")
         .groupBy(*candidates.columns)
@@ -60,7 +60,7 @@ def _candidates(signatures: DataFrame, min_overlap: float) -> DataFrame:
     banded = _bands(signatures)
     size_a, size_b = F.col("size_a"), F.col("size_b")
     proposed = (
-        SaltedTable(banded.toDF("set_a", "size_a", "band"), ["band"], PAIRING_ROWS_PER_LANE)
+        SaltedTable(banded.toDF("set_a", "size_a", "band"), ["band"], MANY_TO_MANY)
         .join(banded.toDF("set_b", "size_b", "band"))
         .filter(F.col("set_a") < F.col("set_b"))
         .filter(F.least(size_a, size_b) >= min_overlap * F.greatest(size_a, size_b))

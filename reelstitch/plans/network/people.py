@@ -7,6 +7,7 @@ from reelstitch.operators.cooccurrence import count_partners, frequent_pairs
 from reelstitch.operators.graph import distances, page_rank
 from reelstitch.plans.catalog.reconcile import read_films
 from reelstitch.plans.catalog.unfold import people
+from reelstitch.session import side_by_side
 from reelstitch.workspace import materialize
 
 MIN_SHARED_FILMS = 2
@@ -34,8 +35,12 @@ def repeat_collaborations(films: DataFrame) -> DataFrame:
 def influence(films: DataFrame) -> DataFrame:
     """The number of partners and the PageRank of everyone who shares a film with someone."""
     members = _casts(films, "size").filter(F.col("size") > 1)
-    ranked = count_partners(members).join(page_rank(members, RANK_ITERATIONS, DAMPING), "item")
-    return ranked.withColumnRenamed("item", "person")
+    partners, scores = side_by_side(
+        films.sparkSession,
+        lambda: count_partners(members),
+        lambda: page_rank(members, RANK_ITERATIONS, DAMPING),
+    )
+    return partners.join(scores, "item").withColumnRenamed("item", "person")
 
 
 def separation(films: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import LOOKUP_ROWS_PER_LANE, SaltedTable, hashed_if_small
+from reelstitch.operators.joins import SaltedTable, hashed_if_small
 from reelstitch.plans.ratings.cleaning import latest_ratings, read_ratings
 from reelstitch.workspace import materialize
 
@@ -31,8 +31,8 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS) -> Offsets:
     """
     ratings = ratings.select("user_id", "movie_id", "rating")
     mean, n_ratings = ratings.agg(F.avg("rating"), F.count("*")).first()
-    by_film = SaltedTable(ratings, ["movie_id"], LOOKUP_ROWS_PER_LANE)
-    by_user = SaltedTable(ratings, ["user_id"], LOOKUP_ROWS_PER_LANE)
+    by_film = SaltedTable(ratings, ["movie_id"])
+    by_user = SaltedTable(ratings, ["user_id"])
     unexplained = F.sum(F.col("rating") - mean - F.col("offset"))
     offset = (unexplained / (F.count("*") + SHRINKAGE)).alias("offset")
     plain = [F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")]

@@ -15,8 +15,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    """The number of files that match a glob pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob pattern."""
     filesystem, location = _locate(spark, pattern)
     return len(filesystem.globStatus(location) or ())
 
@@ -30,14 +30,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    filesystem, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise FileExistsError(f"{new_path} was created by another writer")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that appears whole or not at all."""
-    filesystem, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    filesystem, location = _locate(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer")
+    move(spark, draft, path)

@@ -55,7 +55,7 @@ class TableStore:
         """Open the store at `root`, or a new one in the session's shared folder."""
         self.spark = spark
         self.root = root or new_folder(spark, "tables")
-        self._version = filesystem.count_files(spark, self._manifest_path("*"))
+        self._version = filesystem.count_matches(spark, self._manifest_path("*"))
 
     @property
     def position(self) -> int | None:

@@ -1,13 +1,18 @@
 """Run a streaming job over deliveries that are already stored in a table."""
 
+from functools import partial
 from itertools import zip_longest
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstitch.operators.batches import DEFAULT_BATCHES, arrival_batches
+from reelstitch.session import side_by_side
+from reelstitch.sources import filesystem
+from reelstitch.sources.store import TableStore
 from reelstitch.sources.tables import SCHEMAS, read_table
-from reelstitch.workspace import new_folder
 
 # The column that gives each table's order of arrival.
 ARRIVAL_COLUMNS = {
@@ -23,19 +28,42 @@ def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(path)
 
 
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run a streaming job until it has processed everything that has arrived."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 class Feed:
-    """A standard table offered as a ``stream``, into which `backfill` releases its rows."""
+    """A standard table offered as a ``stream``, through a landing folder beside a store's tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        self.table = read_table(spark, data_dir, name)
-        self.arrival = ARRIVAL_COLUMNS[name]
-        self.folder = new_folder(spark, "landing")
-        self.stream = read_stream(spark, f"{self.folder}/*", name)
+    Rows that have landed are not sent again, so a second run goes on where the first one stopped.
+    """
 
+    def __init__(self, store: TableStore, data_dir: str, name: str):
+        self._spark = store.spark
+        self._table = read_table(store.spark, data_dir, name)
+        self._arrival = ARRIVAL_COLUMNS[name]
+        self._landing = f"{store.root}/landing/{name}"
+        self._staging = f"{store.root}/staging/{name}"
+        self.stream = read_stream(store.spark, f"{self._landing}/*", name)
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Run a streaming job until it has processed everything that has arrived."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def stage(self, n_batches: int) -> list[str]:
+        """Write the rows still to come as parts that the stream cannot see yet, in order."""
+        batches = arrival_batches(self._pending(), self._arrival, n_batches)
+        parts = {uuid4().hex: rows for _, rows in batches}
+        writes = (partial(parts[part].write.parquet, f"{self._staging}/{part}") for part in parts)
+        side_by_side(self._spark, *writes)
+        return list(parts)
+
+    def release(self, part: str) -> None:
+        filesystem.move(self._spark, f"{self._staging}/{part}", f"{self._landing}/{part}")
+
+    def _pending(self) -> DataFrame:
+        if not filesystem.count_matches(self._spark, f"{self._landing}/*"):
+            return self._table
+        landed = self._spark.read.schema(self._table.schema).parquet(f"{self._landing}/*")
+        (last,) = landed.agg(F.max(self._arrival)).first()
+        return self._table if last is None else self._table.filter(F.col(self._arrival) > last)
 
 
 def backfill(writer: DataStreamWriter, *feeds: Feed, n_batches: int = DEFAULT_BATCHES) -> None:
@@ -43,9 +71,8 @@ def backfill(writer: DataStreamWriter, *feeds: Feed, n_batches: int = DEFAULT_BA
 
     The job stops in between and resumes from its checkpoint, as it would under a scheduler.
     """
-    parts = [arrival_batches(feed.table, feed.arrival, n_batches) for feed in feeds]
-    for number, released in enumerate(zip_longest(*parts, fillvalue=(None, None))):
-        for feed, (_, rows) in zip(feeds, released):
-            if rows is not None:
-                rows.write.parquet(f"{feed.folder}/{number}")
+    for parts in zip_longest(*(feed.stage(n_batches) for feed in feeds)):
+        for feed, part in zip(feeds, parts):
+            if part:
+                feed.release(part)
         catch_up(writer)

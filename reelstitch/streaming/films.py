@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelstitch.film_rules import CATALOG_COLUMNS, SCRAPED_PARSED_COLUMNS
 from reelstitch.operators.batches import within_range_of
 from reelstitch.operators.dedup import dedup_keep_first
-from reelstitch.operators.joins import PAIRING_ROWS_PER_LANE, SaltedTable, lookup_join
+from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable, lookup_join
 from reelstitch.plans.catalog.reconcile import pair_sources, reconcile
 from reelstitch.plans.metadata.changes import (
     QUARANTINE,
@@ -126,7 +126,7 @@ def _close_in_time(scraped: DataFrame, exported: DataFrame) -> DataFrame:
         F.floor(day / period_days).alias("period"),
     )
     return (
-        SaltedTable(pages, ["imdb_id", "period"], PAIRING_ROWS_PER_LANE)
+        SaltedTable(pages, ["imdb_id", "period"], MANY_TO_MANY)
         .join(rows)
         .withColumn("gap_days", day - F.col("scraped_day"))
         .filter(F.abs("gap_days") <= MATCH_DAYS)
@@ -163,24 +163,32 @@ def maintain_matches(files: DataFrame, lines: DataFrame, store: TableStore) -> D
     return store_writer(reports, store, changes)
 
 
-def stream_scraped_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scraped_first_seen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the scrape files and return the films that the snapshot does not know, cleaned."""
-    feed, store = Feed(spark, data_dir, "scrape_files"), TableStore(spark)
+    store = TableStore(spark, output_dir)
+    feed = Feed(store, data_dir, "scrape_files")
     backfill(maintain_new_films(feed.stream, first_record_per_film(spark, data_dir), store), feed)
     return store.read(NEW_FILMS).select("file_no", "element_no", "imdb_id", *NEW_FILM_COLUMNS)
 
 
-def stream_catalog_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_catalog_upkeep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the metadata changes and return the catalogue that results, without a full reload."""
-    feed, store = Feed(spark, data_dir, "metadata_lines"), TableStore(spark)
+    store = TableStore(spark, output_dir)
+    feed = Feed(store, data_dir, "metadata_lines")
     films, metadata = clean_scraped_records(spark, data_dir), clean_metadata(spark, data_dir)
     backfill(maintain_catalog(feed.stream, films, metadata, store), feed)
     return current_catalog(store)
 
 
-def stream_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream both kinds of delivery and return the pairs that report a film at about one time."""
-    files, lines = Feed(spark, data_dir, "scrape_files"), Feed(spark, data_dir, "metadata_lines")
-    store = TableStore(spark)
+    store = TableStore(spark, output_dir)
+    files, lines = Feed(store, data_dir, "scrape_files"), Feed(store, data_dir, "metadata_lines")
     backfill(maintain_matches(files.stream, lines.stream, store), files, lines)
     return store.read(MATCHES)

@@ -137,31 +137,43 @@ def maintain_genre_totals(
     return store_writer(ratings.drop("delivered_on"), store, changes)
 
 
-def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the ratings and return the final count per film and rating value."""
-    feed, store = Feed(spark, data_dir, "film_ratings"), TableStore(spark)
+    store = TableStore(spark, output_dir)
+    feed = Feed(store, data_dir, "film_ratings")
     backfill(maintain_counts(feed.stream, store), feed)
     return store.read(COUNTS)
 
 
-def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the ratings and return each film's daily count and mean, without very late rows."""
-    feed, store = Feed(spark, data_dir, "film_ratings"), TableStore(spark)
+    store = TableStore(spark, output_dir)
+    feed = Feed(store, data_dir, "film_ratings")
     backfill(maintain_daily_totals(feed.stream, store), feed)
     return with_mean_rating(store.read(DAILY))
 
 
-def stream_rating_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the raw rating lines and return each rating once, however often it was sent."""
-    feed, store = Feed(spark, data_dir, "rating_lines"), TableStore(spark)
+    store = TableStore(spark, output_dir)
+    feed = Feed(store, data_dir, "rating_lines")
     backfill(maintain_distinct_ratings(feed.stream, store), feed)
     rated_at = epoch_to_timestamp(F.col("rated_epoch")).alias("rated_at")
     return store.read(DISTINCT).select("user_id", "movie_id", "rating", rated_at)
 
 
-def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the ratings and return each user's sittings, which end after half an hour's pause."""
-    feed, store = Feed(spark, data_dir, "film_ratings"), TableStore(spark)
+    store = TableStore(spark, output_dir)
+    feed = Feed(store, data_dir, "film_ratings")
     backfill(maintain_sessions(feed.stream, store), feed)
     return with_mean_rating(store.read(SESSIONS)).select(
         "user_id",
@@ -172,8 +184,11 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_ratings_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ratings_enriched(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the ratings and return the monthly count and mean of each catalogue genre."""
-    feed, store = Feed(spark, data_dir, "film_ratings"), TableStore(spark)
+    store = TableStore(spark, output_dir)
+    feed = Feed(store, data_dir, "film_ratings")
     backfill(maintain_genre_totals(feed.stream, read_films(spark, data_dir), store), feed)
     return with_mean_rating(store.read(GENRE_MONTHS))

@@ -8,6 +8,7 @@ import atexit
 import shutil
 import tempfile
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="reelstitch-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return Path(folder).as_uri()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -147,7 +147,7 @@ def _metadata_lines(random, snapshot):
         row = random.choice([_metadata_row(random), random.choice(snapshot)])
         if random.random() < 0.35:
             row = snapshot[0] | {"id": 3, "budget": random.choice("12"), "adult": row["adult"]}
-        records.append(csv_record(row[name] for name in METADATA_FIELDS))
+        records.append(csv_record(row.get(name) for name in METADATA_FIELDS))
     random.shuffle(records)
     times = (datetime(2024, 1, 1) + timedelta(hours=25 * random.randrange(90)) for _ in records)
     return [(3 * n, time, record) for n, (time, record) in enumerate(zip(times, records))]

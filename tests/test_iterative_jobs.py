@@ -6,7 +6,7 @@ from statistics import fmean
 
 from pyspark.sql import functions as F
 
-from reelstitch.operators import graph
+from reelstitch.operators import graph, joins
 from reelstitch.plans.network.identity import film_identity_clusters
 from reelstitch.plans.network.people import collaboration_distance, people_influence_rank
 from reelstitch.plans.ratings import bias
@@ -60,7 +60,7 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 
 def test_influence_rank(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(graph, "LOOKUP_ROWS_PER_LANE", 10)
+    monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 10)
     ties = ties_between_people(odd_dir)
     scores = dict.fromkeys(ties, 1 / len(ties))
     for _ in range(20):
@@ -89,7 +89,7 @@ def test_distances_follow_a_chain_to_its_end(spark, monkeypatch):
 
 
 def test_debiased_scores(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(bias, "LOOKUP_ROWS_PER_LANE", 20)
+    monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 20)
     by_film, by_user = defaultdict(dict), defaultdict(dict)
     for row in defined_rows(odd_dir, "current_ratings"):
         user, film = row["user_id"], row["movie_id"]

@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from reelstitch.operators import cooccurrence, ordering
+from reelstitch.operators import cooccurrence, joins, ordering
 from reelstitch.operators.blocking import CROWDED_BLOCK, join_by_blocks
 from reelstitch.operators.diff import changed_rows
 from reelstitch.operators.fuzzy import join_within_one_edit
@@ -31,9 +31,8 @@ def groups_of():
 
 
 def memberships(spark, groups_of):
-    sizes = Counter(group for groups in groups_of.values() for group in groups)
-    rows = [(item, g, sizes[g], g % 7 or None) for item in groups_of for g in groups_of[item]]
-    return table(spark, "item int, group int, size bigint, year int", rows)
+    rows = [(item, group, group % 7 or None) for item in groups_of for group in groups_of[item]]
+    return table(spark, "item int, group int, year int", rows)
 
 
 def test_null_keys_match_and_clashing_names_get_suffixes(spark):
@@ -74,10 +73,12 @@ def test_a_diff_ignores_rounding_noise(spark):
     )
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_pair(spark, wide_shuffles):
+@pytest.mark.parametrize("strategy", ["merge", "broadcast"])
+def test_salting_spreads_a_hot_key_and_keeps_every_pair(spark, strategy):
     left = [(max(n - 1999, 0), n) for n in range(2020)]
     right = [(0, "a"), (0, "b"), (5, "c"), (99, "d")]
-    salted = SaltedTable(table(spark, "key int, n int", left), ["key"], rows_per_lane=100)
+    hot_side = table(spark, "key int, n int", left).hint(strategy)
+    salted = SaltedTable(hot_side, ["key"], fan_out=1000)
     joined = salted.join(table(spark, "key int, tag string", right))
     rows = joined.withColumn("task", F.spark_partition_id()).collect()
 
@@ -126,7 +127,7 @@ def test_middle_values_give_the_exact_median(spark, wide_shuffles):
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 def test_frequent_pairs_are_exact(spark, groups_of, min_shared, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "PAIRING_ROWS_PER_LANE", 10)
+    monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 2000)
     expected = []
     for a, b in combinations(sorted(groups_of), 2):
         shared = groups_of[a] & groups_of[b]
@@ -138,7 +139,9 @@ def test_frequent_pairs_are_exact(spark, groups_of, min_shared, monkeypatch):
     assert_same_rows(pairs, expected)
 
 
-def test_partners_are_counted_exactly(spark, groups_of):
+@pytest.mark.parametrize("mask_bits", [1, cooccurrence.MASK_BITS])
+def test_partners_are_counted_exactly(spark, groups_of, mask_bits, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
     expected = [
         (item, sum(bool(own & others) for others in groups_of.values()) - 1)
         for item, own in groups_of.items()
@@ -146,11 +149,11 @@ def test_partners_are_counted_exactly(spark, groups_of):
     assert_same_rows(cooccurrence.count_partners(memberships(spark, groups_of)), expected)
 
 
-def test_a_giant_group_is_never_paired_with_itself(spark):
-    # Pairing its members would make forty billion rows.
-    giant = spark.range(200_000).selectExpr("id AS item", "0 AS group", "200000L AS size")
-    members = giant.union(spark.range(2).selectExpr("id", "1", "2L"))
-    assert_same_rows(cooccurrence.frequent_pairs(members, 2), [(0, 1, 2, 2, 2)])
+def test_giant_groups_are_never_paired_with_themselves(spark):
+    # Pairing the members of one of them would make forty billion rows.
+    giants = spark.range(200_000).selectExpr("id AS item", "explode(array(0, 1)) AS group")
+    members = giants.union(spark.range(2).selectExpr("id", "2"))
+    assert_same_rows(cooccurrence.frequent_pairs(members, 3), [(0, 1, 3, 3, 3)])
     partners = cooccurrence.count_partners(members)
     assert_same_rows(partners.select("n_partners").distinct(), [(199_999,)])
 

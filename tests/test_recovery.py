@@ -1,7 +1,7 @@
 """Stored tables survive a stop at the worst moments, and resumed jobs lose and double nothing."""
 
 from contextlib import contextmanager
-from itertools import count, cycle
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -87,16 +87,13 @@ def test_a_merge_resumes_with_other_batch_boundaries(spark, odd_dir, tmp_path, n
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_a_stream_resumes_on_either_side_of_a_commit(spark, odd_dir, monkeypatch, name):
-    catch_up, moments = backfill.catch_up, cycle(["after", "before"])
-
-    def interrupted(writer):
-        with stopping(**{next(moments): 1}), pytest.raises(StreamingQueryException):
-            catch_up(writer)
-        catch_up(writer)
-
-    monkeypatch.setattr(backfill, "catch_up", interrupted)
-    assert_same_rows(JOBS[name](spark, odd_dir), expected_rows(odd_dir, name))
+def test_a_stream_resumes_on_either_side_of_a_commit(spark, odd_dir, tmp_path, name):
+    catch_up = backfill.catch_up
+    for moment in ("after", "before"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(backfill, "catch_up", stopping(**{moment: 1})(catch_up))
+            JOBS[name](spark, odd_dir, str(tmp_path))
+    assert_same_rows(JOBS[name](spark, odd_dir, str(tmp_path)), expected_rows(odd_dir, name))
 
 
 def test_batches_cover_a_table_once_and_keep_arrivals_together(spark):
