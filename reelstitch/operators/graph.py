@@ -24,9 +24,13 @@ def _relabelled(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
+    """For each node, the least of itself and its neighbours: by hash, or for seed 0 by value."""
+
+    def ranked(end: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), end.alias("node"))
+
     ends = F.col("node"), F.col("neighbour")
-    least = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("node")) for end in ends))
+    least = F.least(*map(ranked, ends))
     offers = edges.select(F.explode(F.array(*ends)).alias("node"), least.alias("least"))
     return offers.groupBy("node").agg(F.min("least")["node"].alias("component"))
 
@@ -37,6 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     neighbour with the least hash, which shrinks even a long chain by a constant factor, so the
     number of iterations grows with the logarithm of the size. Finished components drop out.
+    The first iteration goes by value, which at once finishes every star around its least node.
     """
     merges = []
     for seed in count():

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable
+from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable, lookup_join
 from reelstitch.workspace import materialize
 
-# With this many hashes, sets that overlap by 0.3 share a band with a probability above 99%.
+# There is one band per hash. About 99% of the pairs that overlap by 0.3 share enough of them.
 HASHES = 96
+MIN_SHARED_BANDS = 2
 
 # These bits of each least hash name the member that gave it.
 _TAG_BITS = 0xFFFF
@@ -20,12 +21,12 @@ def overlapping_sets(members: DataFrame, min_size: int, min_overlap: float) -> D
     propose the pairs and each is then counted exactly, so no pair below `min_overlap` is returned.
     Pairs can be missed, more often the less they overlap.
     """
-    signatures = materialize(_signatures(members).filter(F.col("size") >= min_size))
-    candidates = materialize(_candidates(signatures, min_overlap))
-    # The smaller set is unfolded, so a giant set costs no more than its partners do.
+    signatures = materialize(_signatures(_in_groups_of(members, "set_id", min_size)))
+    colliding = materialize(_in_groups_of(_bands(signatures), "band", 2))
+    candidates = materialize(_candidates(colliding, min_overlap))
     shared = (
-        SaltedTable(candidates, ["set_a"], MANY_TO_MANY)
-        .join(members.withColumnRenamed("set_id", "set_a"))
+        SaltedTable(members.withColumnRenamed("set_id", "set_a"), ["set_a"])
+        .join(candidates)
         .join(members.withColumnRenamed("set_id", "set_b"), ["set_b", "member"], "left_semi")
         .groupBy(*candidates.columns)
         .count()
@@ -35,6 +36,11 @@ def overlapping_sets(members: DataFrame, min_size: int, min_overlap: float) -> D
     return measured.filter(F.col("overlap") >= min_overlap)
 
 
+def _in_groups_of(rows: DataFrame, key: str, min_size: int) -> DataFrame:
+    large_enough = rows.groupBy(key).count().filter(F.col("count") >= min_size)
+    return lookup_join(rows, materialize(large_enough.select(key)), [key], "left_semi")
+
+
 def _signatures(members: DataFrame) -> DataFrame:
     minima = ", ".join(f"min(xxhash64({n}, member) & ~{_TAG_BITS} | tag)" for n in range(HASHES))
     tagged = members.withColumn("tag", F.xxhash64("member").bitwiseAND(_TAG_BITS))
@@ -45,32 +51,22 @@ def _signatures(members: DataFrame) -> DataFrame:
 
 def _bands(signatures: DataFrame) -> DataFrame:
     """One row per set and band, which is two neighbouring entries of the set's signature."""
-    rotated = F.array_append(F.slice("signature", 2, HASHES), F.col("signature")[0])
-    neighbours = F.arrays_zip(F.col("signature").alias("this"), rotated.alias("next"))
-    this, following = F.col("entries.this"), F.col("entries.next")
+    entries = signatures.select("*", F.posexplode("signature").alias("place", "entry"))
+    entry, following = F.col("entry"), F.col("signature")[(F.col("place") + 1) % HASHES]
     # A band needs two different members, so one member who is in every set proposes nothing.
-    return (
-        signatures.select("set_id", "size", F.explode(neighbours).alias("entries"))
-        .filter(this.bitwiseXOR(following).bitwiseAND(_TAG_BITS) != 0)
-        .select("set_id", "size", F.xxhash64(this, following).alias("band"))
-    )
+    telling = entries.filter(entry.bitwiseXOR(following).bitwiseAND(_TAG_BITS) != 0)
+    return telling.select("set_id", "size", F.xxhash64(entry, following).alias("band"))
 
 
-def _candidates(signatures: DataFrame, min_overlap: float) -> DataFrame:
-    banded = _bands(signatures)
+def _candidates(bands: DataFrame, min_overlap: float) -> DataFrame:
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    proposed = (
-        SaltedTable(banded.toDF("set_a", "size_a", "band"), ["band"], MANY_TO_MANY)
-        .join(banded.toDF("set_b", "size_b", "band"))
+    return (
+        SaltedTable(bands.toDF("set_a", "size_a", "band"), ["band"], MANY_TO_MANY)
+        .join(bands.toDF("set_b", "size_b", "band"))
         .filter(F.col("set_a") < F.col("set_b"))
         .filter(F.least(size_a, size_b) >= min_overlap * F.greatest(size_a, size_b))
-        .select("set_a", "set_b", "size_a", "size_b")
-        .distinct()
-    )
-    n_agreeing = F.size(F.array_intersect("signature_a", "signature_b"))
-    return (
-        proposed.join(signatures.drop("size").toDF("set_a", "signature_a"), "set_a")
-        .join(signatures.drop("size").toDF("set_b", "signature_b"), "set_b")
-        .filter(n_agreeing >= min_overlap * HASHES)
-        .select(*proposed.columns)
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .count()
+        .filter(F.col("count") >= MIN_SHARED_BANDS)
+        .drop("count")
     )

@@ -12,8 +12,8 @@ from reelstitch.plans.metadata.cleaning import clean_metadata
 from reelstitch.plans.ratings.counts import rating_histogram
 from reelstitch.plans.scrape.cleaning import clean_scraped_records
 
-# Pair columns that enter the catalogue under another name. Of the fields that both sources
-# give and that are no shared measure, the metadata's is taken.
+# Pair columns that enter the catalogue under another name. Where both sources give a field,
+# the metadata's is taken.
 _CATALOG_NAMES = {
     "url": "wikipedia_url",
     "title_kaggle": "title",

@@ -31,7 +31,7 @@ CSV_CASTS = StrictCasts({"id": whole_number, **CASTS.converters}, CASTS.required
 
 
 def is_not_adult() -> Column:
-    """Whether a raw row's flag says that it is no adult film; a corrupt or null flag does not."""
+    """Whether a raw row's flag marks it as not adult; a corrupt or null flag does not."""
     return is_true(F.col("adult") == NOT_ADULT)
 
 

@@ -1,6 +1,6 @@
 """From ragged scraped pages to one typed row per film.
 
-The steps are: screen out pages that are no films, derive the title id, keep the first page per
+The steps are: screen out pages that are not films, derive the title id, keep the first page per
 id, unify the spellings of keys, and parse money, dates and running times.
 """
 
@@ -153,7 +153,7 @@ def pruned_films(pages: DataFrame) -> DataFrame:
 
 
 def clean_films_in_full(pages: DataFrame) -> DataFrame:
-    """`clean_films` plus the other columns of `pruned_films`, but for raw money and minutes."""
+    """`clean_films` plus the other columns of `pruned_films`, except raw money and minutes."""
     films = _kept_records(pages)
     replaced = set(FIELD_KEYS.values()) - {"Release date"}
     others = [key for key in dense_keys(films) if key not in replaced]
@@ -199,7 +199,7 @@ def fold_alternate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_key_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each film page and field with several spellings, the spelling that wins and its items."""
+    """For each film page and field that has synonyms, the spelling that wins and its items."""
     winner = F.col("rivals")[0]
     return rival_spellings(film_pages(read_pages(spark, data_dir)), rules.KEY_SYNONYMS).select(
         "record_pos",
@@ -212,7 +212,7 @@ def merge_key_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_record_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of the page that is kept for each title id, and how many pages share the id."""
     return (
-        film_pages(read_pages(spark, data_dir))
+        typed_films(read_raw_pages(spark, data_dir), columns=[])
         .groupBy("imdb_id")
         .agg(F.min("record_pos").alias("record_pos"), F.count("*").alias("n_records"))
         .select("record_pos", "imdb_id", "n_records")

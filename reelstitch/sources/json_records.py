@@ -55,7 +55,7 @@ def split_json_arrays(files: DataFrame, text: str) -> Screened:
     """Unfold rows that hold one JSON array each into one row per object in it.
 
     Accepted rows get ``element_no``, counting all elements from 1, ``record`` and ``record_json``.
-    Unreadable files and elements that are no objects are quarantined with their ``raw_text``.
+    Unreadable files and elements that are not objects are quarantined with their ``raw_text``.
     """
     carried = [name for name in files.columns if name != text]
     unreadable_text = F.when(F.col("_elements").isNull(), F.col(text))

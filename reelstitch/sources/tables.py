@@ -60,7 +60,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread_few_files(table: DataFrame, unique: str) -> DataFrame:
     """Before costly parsing, deal out a table that has fewer files than there are cores.
 
-    A table of many files is parallel already and is not shuffled.
+    A table of many files or many splits is parallel already and is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique) if len(table.inputFiles()) < cores else table
+    leaves_cores_idle = table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) < cores
+    return table.repartition(cores, unique) if leaves_cores_idle else table

@@ -20,7 +20,7 @@ def free_text():
     random = Random(0)
 
     def text():
-        return "".join(random.choices("\"',\n\r\\ \t#aé🎬", k=random.randint(1, 5)))
+        return "".join(random.choices("\"',\n\r\\ \t\0#aé🎬", k=random.randint(1, 5)))
 
     return [(str(n), text(), text()) for n in range(3000)]
 
