@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable
+from reelstitch.operators.joins import many_to_many_join
 
 SEGMENTS = 8
 
@@ -43,6 +43,6 @@ def join_within_one_edit(
     """
     probes = with_edit_signatures(left, left_text, "_signature", probing=True)
     index = with_edit_signatures(right, right_text, "_signature", probing=False)
-    candidates = SaltedTable(index, ["_signature", *on], MANY_TO_MANY).join(probes)
+    candidates = many_to_many_join(index, probes, ["_signature", *on])
     measured = candidates.withColumn("distance", F.levenshtein(left_text, right_text, 1))
     return measured.filter(F.col("distance") >= 0).drop("_signature").distinct()

@@ -19,6 +19,7 @@ JOINED_ROWS_PER_LANE = 100_000
 # The partners to expect for a row of a hot key when both sides repeat their keys.
 MANY_TO_MANY = 200
 
+# A hash table of this many short rows takes on the order of 100 MB.
 HASHED_ROWS_PER_TASK = 2_000_000
 
 
@@ -72,7 +73,7 @@ class SaltedTable:
         self._lanes = _lanes_per_key(table, keys, rows_per_lane)
         self._keys = list(keys)
         if self._lanes is not None:
-            table = table.withColumn("_lane", F.pmod(F.hash(*table.columns), self._lanes))
+            table = _dealt(table, "_lane", self._lanes)
             self._keys.append("_lane")
         self._partitions = _useful_partitions(table, rows_per_lane) if fan_out > 1 else None
         self._table = self._pinned(table)
@@ -80,7 +81,7 @@ class SaltedTable:
     def join(self, other: DataFrame) -> DataFrame:
         """Inner join; the rows of `other` that have a hot key are copied to each of its lanes."""
         if self._lanes is not None:
-            other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
+            other = _copied(other, "_lane", self._lanes)
         return self._table.join(self._pinned(other), self._keys).drop("_lane")
 
     def _pinned(self, side: DataFrame) -> DataFrame:
@@ -91,6 +92,24 @@ class SaltedTable:
         return side.repartition(self._partitions, *self._keys) if self._partitions else side
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be hot on either side or on both; each side is read twice."""
+    lanes = _lanes_per_key(right, keys, JOINED_ROWS_PER_LANE // MANY_TO_MANY)
+    if lanes is not None:
+        left, right = _copied(left, "_other_lane", lanes), _dealt(right, "_other_lane", lanes)
+        keys = [*keys, "_other_lane"]
+    return SaltedTable(left, keys, MANY_TO_MANY).join(right).drop("_other_lane")
+
+
+def _dealt(table: DataFrame, lane: str, n_lanes: Column) -> DataFrame:
+    """Give each row one lane by its content, so that a task that is run again deals alike."""
+    return table.withColumn(lane, F.pmod(F.hash(*table.columns), n_lanes))
+
+
+def _copied(table: DataFrame, lane: str, n_lanes: Column) -> DataFrame:
+    return table.withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+
+
 def _useful_partitions(table: DataFrame, rows_per_lane: int) -> int:
     """The session's number of shuffle tasks, or fewer if the table could not keep them busy."""
     most = shuffle_partitions(table.sparkSession)

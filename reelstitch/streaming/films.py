@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelstitch.film_rules import CATALOG_COLUMNS, SCRAPED_PARSED_COLUMNS
 from reelstitch.operators.batches import within_range_of
 from reelstitch.operators.dedup import dedup_keep_first
-from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable, lookup_join
+from reelstitch.operators.joins import lookup_join, many_to_many_join
 from reelstitch.plans.catalog.reconcile import pair_sources, reconcile
 from reelstitch.plans.metadata.changes import (
     QUARANTINE,
@@ -126,8 +126,7 @@ def _close_in_time(scraped: DataFrame, exported: DataFrame) -> DataFrame:
         F.floor(day / period_days).alias("period"),
     )
     return (
-        SaltedTable(pages, ["imdb_id", "period"], MANY_TO_MANY)
-        .join(rows)
+        many_to_many_join(pages, rows, ["imdb_id", "period"])
         .withColumn("gap_days", day - F.col("scraped_day"))
         .filter(F.abs("gap_days") <= MATCH_DAYS)
         .select(

@@ -13,7 +13,7 @@ from reelstitch.operators.blocking import CROWDED_BLOCK, join_by_blocks
 from reelstitch.operators.diff import changed_rows
 from reelstitch.operators.fuzzy import join_within_one_edit
 from reelstitch.operators.histogram import observed_buckets
-from reelstitch.operators.joins import SaltedTable, inner_join_suffixed
+from reelstitch.operators.joins import inner_join_suffixed, many_to_many_join
 from reelstitch.operators.minhash import overlapping_sets
 from reelstitch.operators.tables import fill_sentinel
 from reelstitch.plans.ratings.counts import rating_histogram
@@ -74,13 +74,14 @@ def test_a_diff_ignores_rounding_noise(spark):
 
 
 @pytest.mark.parametrize("strategy", ["merge", "broadcast"])
-def test_salting_spreads_a_hot_key_and_keeps_every_pair(spark, strategy):
-    left = [(max(n - 1999, 0), n) for n in range(2020)]
+@pytest.mark.parametrize("arranged", [list, reversed])
+def test_salting_spreads_a_hot_key_of_either_side(spark, strategy, arranged):
+    left = [(max(n - 3999, 0), n) for n in range(4020)]
     right = [(0, "a"), (0, "b"), (5, "c"), (99, "d")]
     hot_side = table(spark, "key int, n int", left).hint(strategy)
-    salted = SaltedTable(hot_side, ["key"], fan_out=1000)
-    joined = salted.join(table(spark, "key int, tag string", right))
-    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    sides = arranged([hot_side, table(spark, "key int, tag string", right)])
+    joined = many_to_many_join(*sides, ["key"])
+    rows = joined.select("key", "n", "tag", F.spark_partition_id().alias("task")).collect()
 
     expected = [(key, n, tag) for key, n in left for other, tag in right if key == other]
     assert_same_rows([row[:3] for row in rows], expected)
