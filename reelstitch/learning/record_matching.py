@@ -12,7 +12,7 @@ from reelstitch.operators.blocking import join_by_blocks
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.fuzzy import with_edit_signatures
 from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources
-from reelstitch.plans.metadata.cleaning import clean_metadata
+from reelstitch.plans.metadata.cleaning import read_metadata
 from reelstitch.plans.scrape.cleaning import clean_scraped_records
 from reelstitch.workspace import materialize
 
@@ -90,4 +90,4 @@ def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def learned_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link films to metadata rows without ids; a film with no likely row gets none."""
-    return link_records(clean_scraped_records(spark, data_dir), clean_metadata(spark, data_dir))
+    return link_records(clean_scraped_records(spark, data_dir), read_metadata(spark, data_dir))

@@ -5,7 +5,7 @@ of which Spark's column names bear well. No schema has to be inferred first, eit
 """
 
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelstitch.functions.cells import cell_items, cell_kind
 from reelstitch.operators.ordering import scan_in_order, sum_before
-from reelstitch.workspace import materialize
 
 Synonyms = Mapping[str, Sequence[str]]
 
@@ -115,37 +114,32 @@ def census_keys(records: DataFrame, position: str) -> DataFrame:
     return numbered.withColumn("key_order", F.col("key_order") + 1).drop("first_place")
 
 
-def null_profile(
-    records: DataFrame, counted: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
+def null_profile(records: DataFrame, ignored: DataFrame | None = None) -> DataFrame:
     """For every key, how many records lack a value under it, and whether it is worth keeping.
 
-    `counted` picks the rows to count. The other rows only contribute the names of their keys.
+    The records are read twice. `ignored` records contribute only the names of their keys.
     """
-    is_filled = F.transform_values("record", lambda _, value: ~F.is_variant_null(value))
-    flags = materialize(records.withColumn("record", is_filled))
-    chosen = counted(flags)
-    keys = F.explode("record").alias("column_name", "is_filled")
-    n_rows = chosen.agg(F.count("*")).scalar()
+    cells = explode_cells(records).select("field_name", "cell")
+    if ignored is not None:
+        names = ignored.select(F.explode(F.map_keys("record")).alias("field_name"))
+        cells = cells.unionByName(names, allowMissingColumns=True)
+    is_filled = F.isnotnull("cell") & ~F.is_variant_null("cell")
     return (
-        chosen.select(keys)
-        .unionByName(flags.select(keys).withColumn("is_filled", F.lit(False)))
-        .groupBy("column_name")
-        .agg(F.count_if("is_filled").alias("n_filled"))
-        .withColumn("n_rows", n_rows)
+        cells.groupBy(F.col("field_name").alias("column_name"))
+        .agg(F.count_if(is_filled).alias("n_filled"))
+        .withColumn("n_rows", records.agg(F.count("*")).scalar())
         .select("column_name", "n_rows", (F.col("n_rows") - F.col("n_filled")).alias("n_null"))
         .withColumn("kept", 10 * F.col("n_null") < SPARSE_TENTHS * F.col("n_rows"))
     )
 
 
-def dense_keys(records: DataFrame) -> list[str]:
-    """The keys that `null_profile` keeps, sorted.
+def dense_keys(profile: DataFrame) -> list[str]:
+    """The keys that a `null_profile` keeps, sorted.
 
     Each is filled in over a tenth of the records, so there are fewer than ten times as many as
     an average record has keys, however long the tail of rare keys grows.
     """
-    kept = null_profile(records.select("record")).filter("kept")
-    return sorted(row.column_name for row in kept.collect())
+    return sorted(row.column_name for row in profile.filter("kept").collect())
 
 
 def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:

@@ -13,9 +13,9 @@ from reelstitch.operators.tables import fill_sentinel, is_true, labelled_rows
 from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources, read_pairs
 from reelstitch.plans.metadata.cleaning import (
     CASTS,
-    clean_metadata,
     is_not_adult,
     non_adult,
+    read_metadata,
     split_metadata_lines,
 )
 from reelstitch.plans.ratings.cleaning import parse_rating_lines, read_ratings
@@ -133,7 +133,7 @@ def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "cell_items": F.coalesce(cell_items(language), F.array()),
         }
     )
-    pairs = pair_sources(clean_films(pages), clean_metadata(spark, data_dir))
+    pairs = pair_sources(clean_films(pages), read_metadata(spark, data_dir))
     return value_counts(accepted_pairs(pairs), ["cell_kind", "cell_items"])
 
 
@@ -154,7 +154,7 @@ def scraped_date_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     films = clean_films(read_pages(spark, data_dir).withColumn("date_form", form))
     scraped, exported = F.col("release_date_wiki"), F.col("release_date_kaggle")
     return (
-        accepted_pairs(pair_sources(films, clean_metadata(spark, data_dir)))
+        accepted_pairs(pair_sources(films, read_metadata(spark, data_dir)))
         .filter(scraped.isNotNull() & exported.isNotNull())
         .groupBy("date_form")
         .agg(
@@ -184,7 +184,7 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     progress = (
         read_table(spark, data_dir, "film_metadata")
         .select(F.col("id").alias("movie_id"), F.lit(1).alias("n_stages"))
-        .union(clean_metadata(spark, data_dir).select("id", F.lit(2)))
+        .union(read_metadata(spark, data_dir).select("id", F.lit(2)))
         .union(read_pairs(spark, data_dir).select("kaggle_id", past_join))
         .groupBy("movie_id")
         .agg(F.max("n_stages").alias("n_stages"))

@@ -8,7 +8,7 @@ from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.histogram import attach_counts
 from reelstitch.operators.joins import inner_join_suffixed
 from reelstitch.operators.tables import fill_sentinel, is_true
-from reelstitch.plans.metadata.cleaning import clean_metadata
+from reelstitch.plans.metadata.cleaning import read_metadata
 from reelstitch.plans.ratings.counts import rating_histogram
 from reelstitch.plans.scrape.cleaning import clean_scraped_records
 
@@ -63,7 +63,7 @@ def one_row_per_film(pairs: DataFrame) -> DataFrame:
 
 def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the two cleaned snapshots."""
-    return pair_sources(clean_scraped_records(spark, data_dir), clean_metadata(spark, data_dir))
+    return pair_sources(clean_scraped_records(spark, data_dir), read_metadata(spark, data_dir))
 
 
 def read_films(spark: SparkSession, data_dir: str) -> DataFrame:

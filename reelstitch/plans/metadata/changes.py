@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstitch.operators.batches import DEFAULT_BATCHES, arrival_batches
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.ordering import OrderedGroups, following, previous, sum_before
-from reelstitch.plans.metadata.cleaning import ADULT, CSV_CASTS, clean_metadata, is_not_adult
+from reelstitch.plans.metadata.cleaning import ADULT, CSV_CASTS, is_not_adult, read_metadata
 from reelstitch.sources.csv_records import split_csv_records
 from reelstitch.sources.quarantine import Screened, screen
 from reelstitch.sources.store import Table, TableStore
@@ -113,7 +113,7 @@ def version_periods(versions: DataFrame) -> DataFrame:
 def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every film: the snapshot's and all delivered ones."""
     delivered = delivered_versions(read_table(spark, data_dir, "metadata_lines")).accepted
-    return starting_versions(clean_metadata(spark, data_dir)).unionByName(delivered)
+    return starting_versions(read_metadata(spark, data_dir)).unionByName(delivered)
 
 
 def metadata_upsert(
@@ -125,7 +125,7 @@ def metadata_upsert(
     """Merge the deliveries into the stored metadata, inserting, updating and removing films."""
     store = TableStore(spark, output_dir)
     lines = read_table(spark, data_dir, "metadata_lines")
-    merge_deliveries(store, clean_metadata(spark, data_dir), lines, n_batches)
+    merge_deliveries(store, read_metadata(spark, data_dir), lines, n_batches)
     return surviving_films(store.read(VERSIONS))
 
 

@@ -50,20 +50,32 @@ def scan_metadata_csv(spark: SparkSession, path: str) -> Screened:
     return screen(scan_csv_text(spark, path, METADATA_FIELDS), ["source_file", "csv_text"])
 
 
-def clean_metadata(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def read_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `clean_metadata` as a lazy plan, for the jobs that build on them."""
+    return CASTS.accepted(non_adult(read_table(spark, data_dir, "film_metadata")))
+
+
+def clean_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """The non-adult metadata rows whose numbers and dates all convert.
 
-    The other rows are quarantined: `quarantine_report` lists them with their failing columns.
-    With `strict`, such a row stops the job instead.
+    The others are stored in a quarantine with their failing columns, or with `strict` stop the job.
     """
-    raw = read_table(spark, data_dir, "film_metadata")
-    return CASTS.accepted(non_adult(raw), stop_on_failure=strict)
+    wanted = non_adult(read_table(spark, data_dir, "film_metadata"))
+    screened = Screened(CASTS.accepted(wanted, stop_on_failure=strict), CASTS.rejected(wanted))
+    return screened.keeping_quarantine("film_metadata", output_dir)
 
 
-def ingest_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Later metadata records as named text columns, neither converted nor filtered."""
-    lines = read_table(spark, data_dir, "metadata_lines")
-    return split_metadata_lines(lines).accepted.drop("csv_text")
+def ingest_metadata_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Later metadata records as named text columns, neither converted nor filtered.
+
+    Over-long records are stored in a quarantine. `scan_metadata_csv` reads headed files instead.
+    """
+    records = split_metadata_lines(read_table(spark, data_dir, "metadata_lines"))
+    return records.keeping_quarantine("metadata_lines", output_dir).drop("csv_text")
 
 
 def audit_adult_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +99,4 @@ def metadata_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids held by several clean rows, which multiply in joins; one version means plain copies."""
-    return repeated_keys(clean_metadata(spark, data_dir), ["id", "imdb_id"], "line_no")
+    return repeated_keys(read_metadata(spark, data_dir), ["id", "imdb_id"], "line_no")

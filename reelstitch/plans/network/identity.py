@@ -7,7 +7,7 @@ from reelstitch.functions.cells import cell_text
 from reelstitch.operators.graph import connected_components
 from reelstitch.operators.joins import lookup_join
 from reelstitch.operators.records import cell
-from reelstitch.plans.metadata.cleaning import clean_metadata
+from reelstitch.plans.metadata.cleaning import read_metadata
 from reelstitch.plans.scrape.cleaning import film_pages, read_pages
 from reelstitch.workspace import materialize
 
@@ -69,4 +69,4 @@ def identity_clusters(films: DataFrame, metadata: DataFrame) -> DataFrame:
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records that are chained together by title ids, page addresses or film ids."""
     films = film_pages(read_pages(spark, data_dir))
-    return identity_clusters(films, clean_metadata(spark, data_dir))
+    return identity_clusters(films, read_metadata(spark, data_dir))

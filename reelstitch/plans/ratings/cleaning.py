@@ -74,9 +74,15 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_ratings")
 
 
-def ingest_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Later rating records as numbers; nulls, repeats and ratings off the scale are kept."""
-    return parse_rating_lines(read_table(spark, data_dir, "rating_lines")).accepted.drop("csv_text")
+def ingest_ratings_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Later rating records as numbers; nulls, repeats and ratings off the scale are kept.
+
+    Unreadable records are stored in a quarantine. `scan_ratings_csv` reads headed files instead.
+    """
+    ratings = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    return ratings.keeping_quarantine("rating_lines", output_dir).drop("csv_text")
 
 
 def typed_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

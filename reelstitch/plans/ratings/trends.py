@@ -52,21 +52,32 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 
 
 def burst_days(ratings: DataFrame) -> DataFrame:
-    """Days on which a film got many times its recent daily number of ratings; copies count once."""
+    """Days on which a film got many times its recent daily number of ratings; copies count once.
+
+    Few days are busy enough to qualify, so only those look up the days before them.
+    """
     distinct = ratings.filter(is_valid_rating()).select(*RATING_FIELDS.values()).distinct()
-    days = rating_totals(with_rating_times(distinct), "movie_id", "rated_on")
-    baseline = Window.partitionBy("movie_id").orderBy("day_number").rangeBetween(-BASELINE_DAYS, -1)
-    n_ratings, n_before = F.col("n_ratings"), F.sum("n_ratings").over(baseline)
-    compared = days.withColumn("day_number", F.unix_date("rated_on")).select(
-        "movie_id",
-        "rated_on",
-        "n_ratings",
-        F.zeroifnull(n_before).alias("n_before"),
-        (F.col("rating_sum") / n_ratings).alias("mean_rating"),
-        (F.sum("rating_sum").over(baseline) / n_before).alias("mean_before"),
+    # The join would add this filter to one side only, which could then not share its shuffles.
+    dated = with_rating_times(distinct).filter(F.isnotnull("rated_on"))
+    days = rating_totals(dated, "movie_id", "rated_on")
+    n_ratings, n_before = F.col("n_ratings"), F.zeroifnull("n_before")
+    return (
+        days.filter(n_ratings >= BURST_MIN_RATINGS)
+        .withColumn("days_back", F.explode(F.sequence(F.lit(1), F.lit(BASELINE_DAYS))))
+        .withColumn("day", F.date_sub("rated_on", "days_back"))
+        .join(days.toDF("movie_id", "day", "n_before", "sum_before"), ["movie_id", "day"], "left")
+        .groupBy(*days.columns)
+        .agg(F.sum("n_before").alias("n_before"), F.sum("sum_before").alias("sum_before"))
+        .filter(BASELINE_DAYS * n_ratings > BURST_FACTOR * n_before)
+        .select(
+            "movie_id",
+            "rated_on",
+            "n_ratings",
+            n_before.alias("n_before"),
+            (F.col("rating_sum") / n_ratings).alias("mean_rating"),
+            (F.col("sum_before") / F.col("n_before")).alias("mean_before"),
+        )
     )
-    is_sudden = BASELINE_DAYS * n_ratings > BURST_FACTOR * F.col("n_before")
-    return compared.filter((n_ratings >= BURST_MIN_RATINGS) & is_sudden)
 
 
 def delivery_lags(ratings: DataFrame) -> DataFrame:

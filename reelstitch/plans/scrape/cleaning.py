@@ -29,11 +29,14 @@ from reelstitch.operators.records import (
     spellings,
 )
 from reelstitch.sources.json_records import parse_cells, parse_records
+from reelstitch.sources.store import Table, TableStore
 from reelstitch.sources.tables import read_table, spread_few_files
 from reelstitch.workspace import materialize
 
 FIELD_KEYS = rules.SCRAPED_TEXT_COLUMNS | rules.SCRAPED_PARSED_COLUMNS | rules.SCRAPED_LIST_COLUMNS
 
+PRUNED_FILMS = Table("pruned_films")
+
 _SCREENING_FIELDS = {
     "director": rules.DIRECTOR_KEYS,
     "imdb_link": (rules.LINK_KEY,),
@@ -138,25 +141,28 @@ def _widened(films: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.withColumn("alt_titles", F.sort_array(F.map_entries(titles)))
 
 
-def _kept_records(pages: DataFrame) -> DataFrame:
-    return materialize(canonical_records(first_per_film(film_pages(pages).drop("record_json"))))
+def _profiled_films(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The canonical records of the kept films, and their nulls under the keys of all films."""
+    films = materialize(canonical_records(film_pages(pages).drop("record_json")))
+    kept = first_per_film(films)
+    return kept, materialize(null_profile(kept, ignored=films))
 
 
-def pruned_films(pages: DataFrame) -> DataFrame:
-    """The kept films, unparsed, with a column for each key that over a tenth of them fill.
+def prune_films(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The kept films with a column per key that over a tenth of them fill, and the null counts.
 
     Which columns exist depends on the data, so this runs a job to find them.
     """
-    films = _kept_records(pages)
-    dense = dense_keys(films)
-    return _widened(films if "imdb_id" in dense else films.drop("imdb_id"), dense)
+    films, profile = _profiled_films(pages)
+    dense = dense_keys(profile)
+    return _widened(films if "imdb_id" in dense else films.drop("imdb_id"), dense), profile
 
 
 def clean_films_in_full(pages: DataFrame) -> DataFrame:
-    """`clean_films` plus the other columns of `pruned_films`, except raw money and minutes."""
-    films = _kept_records(pages)
+    """`clean_films` plus the other columns of `prune_films`, except raw money and minutes."""
+    films, profile = _profiled_films(pages)
     replaced = set(FIELD_KEYS.values()) - {"Release date"}
-    others = [key for key in dense_keys(films) if key not in replaced]
+    others = [key for key in dense_keys(profile) if key not in replaced]
     return _widened(typed_films(films.drop("imdb_id")), others)
 
 
@@ -219,18 +225,19 @@ def first_record_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls under each key of the kept films, and decide which keys earn a column.
-
-    `pruned_film_records` is the wide table that this decision gives.
-    """
-    films = canonical_records(film_pages(read_pages(spark, data_dir)))
-    return null_profile(films.select("record_pos", "imdb_id", "record"), counted=first_per_film)
+def prune_sparse_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the films as a wide table without its sparse columns, and report the nulls per key."""
+    wide, profile = prune_films(read_pages(spark, data_dir))
+    TableStore(spark, output_dir).commit(replace={PRUNED_FILMS: wide})
+    return profile
 
 
 def pruned_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept films as a wide table of the kept keys, before anything is parsed."""
-    return pruned_films(read_pages(spark, data_dir))
+    wide, _ = prune_films(read_pages(spark, data_dir))
+    return wide
 
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:

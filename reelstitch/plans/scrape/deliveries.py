@@ -15,9 +15,15 @@ def read_delivered_pages(spark: SparkSession, data_dir: str) -> Screened:
     return split_json_arrays(read_table(spark, data_dir, "scrape_files"), "file_text")
 
 
-def ingest_scrape_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per object in the readable scrape files, in order and with all its keys."""
-    return read_delivered_pages(spark, data_dir).accepted.select(
+def ingest_scrape_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One row per object in the readable scrape files, in order and with all its keys.
+
+    Unreadable files and other elements are stored in a quarantine, each with its reason.
+    """
+    pages = read_delivered_pages(spark, data_dir).keeping_quarantine("scrape_files", output_dir)
+    return pages.select(
         "file_no",
         "element_no",
         "delivered_on",

@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstitch.sources.store import Table, TableStore
+
 
 class Screened(NamedTuple):
     """The usable rows, and the input that was set aside with its ``reason``."""
@@ -17,6 +19,12 @@ class Screened(NamedTuple):
     accepted: DataFrame
     quarantined: DataFrame
 
+    def keeping_quarantine(self, source: str, output_dir: str | None) -> DataFrame:
+        """Store the rows set aside as the table ``<source>_quarantine``, and return the others."""
+        store = TableStore(self.quarantined.sparkSession, output_dir)
+        store.commit(replace={Table(f"{source}_quarantine"): self.quarantined})
+        return self.accepted
+
 
 def screen(judged: DataFrame, evidence: Sequence[str]) -> Screened:
     """Part rows by their ``reason``; those set aside keep only it and the `evidence` columns."""

@@ -19,7 +19,7 @@ from reelstitch.plans.metadata.changes import (
     newest_first,
     starting_versions,
 )
-from reelstitch.plans.metadata.cleaning import clean_metadata, is_not_adult, split_metadata_lines
+from reelstitch.plans.metadata.cleaning import is_not_adult, read_metadata, split_metadata_lines
 from reelstitch.plans.scrape.cleaning import (
     clean_scraped_records,
     first_record_per_film,
@@ -178,7 +178,7 @@ def stream_catalog_upkeep(
     """Stream the metadata changes and return the catalogue that results, without a full reload."""
     store = TableStore(spark, output_dir)
     feed = Feed(store, data_dir, "metadata_lines")
-    films, metadata = clean_scraped_records(spark, data_dir), clean_metadata(spark, data_dir)
+    films, metadata = clean_scraped_records(spark, data_dir), read_metadata(spark, data_dir)
     backfill(maintain_catalog(feed.stream, films, metadata, store), feed)
     return current_catalog(store)
 

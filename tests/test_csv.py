@@ -5,10 +5,12 @@ from random import Random
 
 import pytest
 
+from reelstitch.jobs import JOBS
 from reelstitch.plans.catalog.audits import quarantine_report
 from reelstitch.plans.ratings.cleaning import scan_ratings_csv
 from reelstitch.sources.csv_records import scan_csv_text, split_csv_records
 from reelstitch.sources.quarantine import screen
+from reelstitch.sources.store import Table, TableStore
 from tests.odd_tables import csv_record
 from tests.support import assert_same_rows, defined_rows, run_sql, table
 
@@ -84,7 +86,7 @@ def test_a_file_with_another_header_fails_instead_of_mixing_columns(spark, tmp_p
         scan_ratings_csv(spark, str(tmp_path)).collect()
 
 
-def test_the_quarantine_accounts_for_what_reading_leaves_out(spark, odd_dir):
+def test_the_quarantine_accounts_for_what_reading_leaves_out(spark, odd_dir, tmp_path):
     set_aside = Counter(row.source_name for row in quarantine_report(spark, odd_dir).collect())
     offered = {
         "rating_lines": ("ingest_ratings_csv", "csv_text <> '' AND csv_text NOT LIKE 'userId,%'"),
@@ -94,3 +96,8 @@ def test_the_quarantine_accounts_for_what_reading_leaves_out(spark, odd_dir):
     for source, (job, condition) in offered.items():
         _, [(n_offered,)] = run_sql(odd_dir, f"SELECT count(*) FROM {source} WHERE {condition}")
         assert set_aside[source] == n_offered - len(defined_rows(odd_dir, job)) > 0
+
+    store = TableStore(spark, str(tmp_path))
+    for source, (job, _) in (offered | {"scrape_files": ("ingest_scrape_json", None)}).items():
+        JOBS[job](spark, odd_dir, store.root)
+        assert store.read(Table(f"{source}_quarantine")).count() == set_aside[source] > 0

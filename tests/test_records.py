@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from reelstitch.film_rules import KEY_SYNONYMS
 from reelstitch.operators import records
 from reelstitch.plans.scrape.cleaning import (
+    PRUNED_FILMS,
     clean_films,
     clean_films_in_full,
     film_pages,
+    prune_sparse_columns,
     pruned_film_records,
     read_pages,
     read_raw_pages,
 )
 from reelstitch.sources.json_records import parse_records, scan_json_lines, scan_json_records
+from reelstitch.sources.store import TableStore
 from tests.support import assert_same_rows, defined_rows, table
 
 
@@ -65,7 +68,7 @@ def test_the_strongest_spelling_wins_even_if_it_is_null(spark):
 
 def test_a_key_that_is_exactly_nine_tenths_null_is_dropped(spark):
     rows = pages(spark, {"two": "", "one": "x", "none": None}, {"two": []}, *[{}] * 8)
-    assert records.dense_keys(rows) == ["two"]
+    assert records.dense_keys(records.null_profile(rows)) == ["two"]
 
 
 def test_awkward_keys_become_separate_columns(spark):
@@ -132,12 +135,15 @@ def test_json_lines_keep_their_order_across_splits(spark, configure, tmp_path):
     assert_same_rows(quarantined.drop("source_file"), [("[1]", "line is not a JSON object")])
 
 
-def test_the_pruned_table_has_exactly_the_kept_columns(spark, odd_dir):
-    wide = pruned_film_records(spark, odd_dir).drop("record_pos")
+def test_the_pruned_table_has_exactly_the_kept_columns(spark, odd_dir, tmp_path):
+    prune_sparse_columns(spark, odd_dir, str(tmp_path))
+    wide = TableStore(spark, str(tmp_path)).read(PRUNED_FILMS)
     rows = wide.collect()
+    assert_same_rows(pruned_film_records(spark, odd_dir), rows)
+
     profile = [
         (name.removesuffix("_2"), len(rows), sum(row[name] is None for row in rows), True)
-        for name in wide.columns
+        for name in wide.drop("record_pos").columns
     ]
     decided = defined_rows(odd_dir, "prune_sparse_columns")
     assert_same_rows(profile, [column.values() for column in decided if column["kept"]])
