@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstitch.operators.joins import SaltedTable, hashed_if_small, lookup_join
-from reelstitch.workspace import materialize
+from reelstitch.workspace import materialize, release, supersede
 
 ITERATIONS_PER_CHECKPOINT = 5
 LEVELS_PER_CHECKPOINT = 32
@@ -42,16 +42,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the least hash, which shrinks even a long chain by a constant factor, so the
     number of iterations grows with the logarithm of the size. Finished components drop out.
     The first iteration goes by value, which at once finishes every star around its least node.
+    The result is materialized.
     """
-    merges = []
+    merges, previous = [], []
     for seed in count():
         merge = materialize(_least_neighbours(edges, seed))
         merges.append(merge)
         contracted = _relabelled(_relabelled(edges, "node", merge), "neighbour", merge)
-        edges = materialize(contracted.filter(F.col("node") != F.col("neighbour")).distinct())
+        crossing = contracted.filter(F.col("node") != F.col("neighbour")).distinct()
+        edges = supersede(crossing, *previous)
+        previous = [edges]
         if edges.isEmpty():
             break
-    return reduce(lambda later, merge: _relabelled(merge, "component", later), reversed(merges))
+    release(edges)
+    labels = reduce(lambda later, merge: _relabelled(merge, "component", later), reversed(merges))
+    return labels if len(merges) == 1 else supersede(labels, *merges)
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:

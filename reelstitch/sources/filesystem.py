@@ -5,24 +5,25 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of files and folders that match a glob pattern."""
-    filesystem, location = _locate(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     return len(filesystem.globStatus(location) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -32,8 +33,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
-    filesystem, source = _locate(spark, path)
-    _, target = _locate(spark, new_path)
+    filesystem, source = locate(spark, path)
+    _, target = locate(spark, new_path)
     filesystem.mkdirs(target.getParent())
     if filesystem.exists(target) or not filesystem.rename(source, target):
         raise FileExistsError(f"{new_path} was created by another writer")
@@ -42,7 +43,7 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that appears whole or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
-    filesystem, location = _locate(spark, draft)
+    filesystem, location = locate(spark, draft)
     stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())

@@ -10,9 +10,14 @@ import tempfile
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstitch.sources.filesystem import locate
+
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -44,4 +49,24 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     folder = new_folder(spark, "scratch")
     table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    stored = spark.read.schema(table.schema).parquet(folder)
+    _scratch_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that `materialize` returned and that nothing will read again.
+
+    Any other table is left alone, so only folders that this run has made are ever removed.
+    """
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            filesystem, location = locate(table.sparkSession, folder)
+            filesystem.delete(location, True)
+
+
+def supersede(table: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """Materialize a table and release the scratch tables that it replaces."""
+    stored = materialize(table)
+    release(*inputs)
+    return stored

@@ -3,9 +3,8 @@ from contextlib import ExitStack
 
 import pytest
 
-from reelstitch.session import build_session
+from reelstitch.session import build_session, session_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Helpers that build small inputs and compare results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,21 +12,6 @@ from reelstitch.sources.tables import SCHEMAS
 from reelstitch.sql_definitions import standalone_sql
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def table(spark, schema, rows):
     """A DataFrame of a few rows, spread over several partitions."""
     struct = StructType.fromDDL(schema)
