@@ -8,7 +8,9 @@ from pathlib import Path
 
 from pyspark.errors import PySparkException
 
+from reelstitch.functions.casts import ISO_FORMAT
 from reelstitch.jobs import JOBS
+from reelstitch.operators.records import NULL_RATIO
 from reelstitch.plans.catalog.load import MOVIES, load_files
 from reelstitch.session import build_session
 from reelstitch.sources.jdbc import Database, DatabaseError
@@ -25,6 +27,8 @@ def _load(arguments: argparse.Namespace) -> None:
         arguments.output_dir,
         arguments.strict,
         arguments.json_lines,
+        arguments.date_format,
+        arguments.null_ratio,
     )
     n_rows = store.read(MOVIES).count()
     print(f"Loaded {n_rows} rows into {MOVIES.name}; the other tables are in {store.root}")
@@ -56,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
     load.add_argument("--strict", action="store_true", help="stop at unconvertible metadata")
     load.add_argument("--json-lines", action="store_true", help="the scrape has one page per line")
+    load.add_argument("--date-format", default=ISO_FORMAT, help="of the metadata, or: detect")
+    load.add_argument("--null-ratio", type=float, default=NULL_RATIO, help="drops a scraped column")
     load.set_defaults(action=_load)
 
     commands.add_parser("list", help="describe the jobs").set_defaults(action=_list)

@@ -5,14 +5,29 @@ around a number, and read "1999" as a date. Only plain spaces around a value are
 """
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelstitch.functions.dates import MONTH_NAMES
+
 WHOLE_NUMBER = r"[+-]?[0-9]++"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+ISO_FORMAT = "yyyy-MM-dd"
+
+# The fields that a date format may have, and the text that each accepts.
+_DATE_FIELDS = {
+    "yyyy": "[0-9]{4}",
+    "MMMM": MONTH_NAMES,
+    "MM": "[0-9]{2}",
+    "M": "[1-9][0-9]?",
+    "dd": "[0-9]{2}",
+    "d": "[1-9][0-9]?",
+}
+
 
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(rf"^ *+{pattern} *+\z"), text.try_cast(data_type))
@@ -23,6 +38,11 @@ def whole_number(text: Column) -> Column:
     return _cast_matching(text, WHOLE_NUMBER, "bigint")
 
 
+def finite(number: Column) -> Column:
+    """A number that is not negative, or null if it is too large for a double."""
+    return F.nullif(number, F.lit(math.inf))
+
+
 def decimal_number(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
     is_finite = F.abs(text.try_cast("double")) < math.inf
@@ -34,4 +54,20 @@ def iso_date(text: Column) -> Column:
     return _cast_matching(text, ISO_DATE, "date")
 
 
+def formatted_date(text: Column, date_format: str) -> Column:
+    """A real date written in a format such as ``dd/MM/yyyy`` or ``MMMM d, yyyy``."""
+    if date_format == ISO_FORMAT:
+        return iso_date(text)
+    parts = re.split("(y+|M+|d+)", date_format)
+    gaps, fields = parts[::2], parts[1::2]
+    if sorted(field[0] for field in fields) != list("Mdy") or not _DATE_FIELDS.keys() >= {*fields}:
+        raise ValueError(f"{date_format} needs a year, month and day of {', '.join(_DATE_FIELDS)}")
+    groups = (f"{re.escape(gap)}({_DATE_FIELDS[field]})" for gap, field in zip(gaps, fields))
+    pattern = rf"^ *+{''.join(groups)}{re.escape(gaps[-1])} *+\z"
+    found = {field[0]: F.regexp_extract(text, pattern, n) for n, field in enumerate(fields, 1)}
+    if "MMMM" in fields:
+        found["M"] = F.array_position(F.lit(MONTH_NAMES.split("|")), found["M"]).cast("string")
+    return iso_date(F.concat_ws("-", found["y"], *(F.lpad(found[key], 2, "0") for key in "Md")))
+
+
 NUMBER_CASTS = {"bigint": whole_number, "double": decimal_number}

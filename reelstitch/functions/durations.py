@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelstitch.functions.casts import finite
+
 # A number followed by hours with optional minutes ("1h 42m") or by minutes ("102 min").
 DURATION = r"(?U)(?<![0-9])[0-9]++\s*+(?:ho?u?r?s?\s*+[0-9]*+|m)"
 
@@ -13,9 +15,10 @@ def extract_duration_token(text: Column) -> Column:
 
 
 def token_minutes(token: Column) -> Column:
-    """The minutes that a duration token stands for; the empty token is 0."""
+    """The minutes that a duration token stands for; the empty token is 0, an overflow null."""
     leading, trailing = (
         F.coalesce(F.regexp_extract(token, pattern, 1).try_cast("double"), F.lit(0.0))
         for pattern in ("^([0-9]+)", "[^0-9]([0-9]+)")
     )
-    return F.when(token.contains("h"), 60 * leading + trailing).when(token.isNotNull(), leading)
+    minutes = F.when(token.contains("h"), 60 * leading + trailing).when(token.isNotNull(), leading)
+    return finite(minutes)

@@ -6,6 +6,8 @@ The patterns are anchored or possessive, so matching stays linear in the length
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelstitch.functions.casts import finite
+
 # The two ways of writing an amount ("$21.5 million", "$1,234,567"), and the noise around them.
 WORDED_AMOUNT = r"\$\s*+[0-9]++\.?[0-9]*+\s*+[mb]illi?on"
 GROUPED_AMOUNT = r"\$\s*+[0-9]{1,3}(?:[,.][0-9]{3})+(?!\s[mb]illion)"
@@ -34,6 +36,7 @@ def extract_money_token(text: Column) -> Column:
 
 
 def token_dollars(token: Column) -> Column:
-    """The value of a money token; null if several dots leave it ambiguous."""
+    """The value of a money token; null if several dots leave it ambiguous or it overflows."""
     number = F.regexp_replace(token, "[^0-9.]", "").try_cast("double")
-    return number * F.when(token.rlike("[mM]"), 1e6).when(token.rlike("[bB]"), 1e9).otherwise(1.0)
+    scale = F.when(token.rlike("[mM]"), 1e6).when(token.rlike("[bB]"), 1e9).otherwise(1.0)
+    return finite(number * scale)

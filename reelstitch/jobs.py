@@ -12,13 +12,13 @@ from reelstitch.plans.catalog import reconcile as catalog_reconcile
 from reelstitch.plans.catalog import unfold as catalog_unfold
 from reelstitch.plans.metadata import changes as metadata_changes
 from reelstitch.plans.metadata import cleaning as metadata_cleaning
-from reelstitch.plans.metadata import repair as metadata_repair
 from reelstitch.plans.network import audiences as network_audiences
 from reelstitch.plans.network import identity as network_identity
 from reelstitch.plans.network import people as network_people
 from reelstitch.plans.ratings import bias as ratings_bias
 from reelstitch.plans.ratings import cleaning as ratings_cleaning
 from reelstitch.plans.ratings import counts as ratings_counts
+from reelstitch.plans.ratings import point_in_time as ratings_point_in_time
 from reelstitch.plans.ratings import reach as ratings_reach
 from reelstitch.plans.ratings import trends as ratings_trends
 from reelstitch.plans.reports import audience as reports_audience
@@ -45,6 +45,7 @@ JOBS = {
         scrape_cleaning.clean_scraped_records,
         scrape_cleaning.wide_scraped_films,
         scrape_deliveries.ingest_scrape_json,
+        scrape_deliveries.load_scrape_files,
         scrape_audits.discover_keys,
         scrape_audits.preview_first_records,
         scrape_audits.audit_non_string_cells,
@@ -62,10 +63,10 @@ JOBS = {
         metadata_cleaning.duplicate_metadata_keys,
         metadata_changes.metadata_upsert,
         metadata_changes.metadata_history,
-        metadata_repair.recover_torn_metadata,
         ratings_cleaning.ingest_ratings_csv,
         ratings_cleaning.typed_ratings,
         ratings_cleaning.current_ratings,
+        ratings_point_in_time.ratings_as_of_metadata,
         ratings_counts.rating_histogram,
         ratings_counts.histogram_incremental_merge,
         ratings_trends.monthly_rating_trend,

@@ -2,24 +2,22 @@
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstitch.functions.text import words
 from reelstitch.learning.training import fit_least_squares, is_training, split_by_release
+from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.joins import lookup_join
 from reelstitch.plans.catalog.reconcile import read_films
 from reelstitch.plans.catalog.unfold import first_entry
-from reelstitch.workspace import materialize
+from reelstitch.workspace import materialize, supersede
 
 # Smaller budgets are misread amounts, such as "$1.234", and count as unknown.
 LEAST_PLAUSIBLE_BUDGET = 1000
 
 MIN_WORD_USES = 3
-VOCABULARY_SIZE = 50_000
+WORD_SMOOTHING = 0.5
 
 
 def _revenue_features() -> dict[str, Column]:
@@ -70,8 +68,8 @@ def revenue_estimates(films: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(training: DataFrame) -> list[str]:
-    """The words whose use differs between genres by more than chance, by a chi-squared test."""
+def _telling_words(training: DataFrame) -> DataFrame:
+    """The ``count`` per genre of each word whose use differs between them by a chi-squared test."""
     counts = materialize(
         training.select("genre", F.explode("words").alias("word")).groupBy("genre", "word").count()
     )
@@ -86,14 +84,32 @@ def _telling_words(training: DataFrame) -> list[str]:
         .agg(F.when(n_uses >= MIN_WORD_USES, chi_squared).alias("chi_squared"))
         .filter(F.col("chi_squared") > by_chance)
     )
-    strongest = telling.orderBy(F.desc("chi_squared"), "word").take(VOCABULARY_SIZE)
-    return [row.word for row in strongest]
+    return supersede(counts.join(telling, "word", "left_semi"), counts)
+
+
+def _likeliest_genres(training: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each film with telling words, the likeliest of the genres that use any of them."""
+    counts = _telling_words(training)
+    n_words = counts.select("word").distinct().count()
+    genres = training.groupBy("genre").agg(F.log(F.count("*")).alias("prior"))
+    unused = F.log(WORD_SMOOTHING / (F.sum("count") + WORD_SMOOTHING * n_words))
+    genres = genres.join(counts.groupBy("genre").agg(unused.alias("unused")), "genre")
+
+    # Every word first counts as unused by the genre, and the join adds what its uses gain.
+    uses = wanted.select("kaggle_id", F.explode("words").alias("word"))
+    lengths = uses.join(counts, "word", "left_semi").groupBy("kaggle_id").count()
+    gain = F.sum(F.log1p(F.col("count") / WORD_SMOOTHING)).alias("gain")
+    gains = uses.join(counts, "word").groupBy("kaggle_id", "genre").agg(gain)
+    scored = lookup_join(gains, genres, ["genre"], "inner").join(lengths, "kaggle_id")
+    likelihood = F.col("prior") + F.col("count") * F.col("unused") + F.col("gain")
+    best = dedup_keep_first(scored, ["kaggle_id"], [F.round(likelihood, 9).desc(), "genre"])
+    return best.select("kaggle_id", F.col("genre").alias("likeliest"))
 
 
 def genre_predictions(films: DataFrame) -> DataFrame:
     """Predict the main genre by naive Bayes over the telling words of overview and tagline.
 
-    If no word tells the genres apart, every film gets the commonest genre.
+    The word weights stay a table of any size. A film without telling words gets the commonest genre.
     """
     described = materialize(
         films.withColumn("genre", first_entry("genres")).select(
@@ -104,21 +120,10 @@ def genre_predictions(films: DataFrame) -> DataFrame:
         )
     ).withColumn("words", words(F.col("text")))
     training, wanted = described.filter(is_training()), described.filter(~is_training())
-    if vocabulary := _telling_words(training):
-        steps = [
-            StringIndexer(inputCol="genre", outputCol="label"),
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
-            NaiveBayes(smoothing=0.5),
-        ]
-        indexer, counter, classifier = Pipeline(stages=steps).fit(training).stages
-        naming = IndexToString(
-            inputCol="prediction", outputCol="predicted_genre", labels=indexer.labels
-        )
-        predicted = naming.transform(classifier.transform(counter.transform(wanted)))
-    else:
-        (commonest,) = training.agg(F.mode("genre", deterministic=True)).first()
-        predicted = wanted.withColumn("predicted_genre", F.lit(commonest).cast("string"))
-    return predicted.select("kaggle_id", "split_name", "genre", "predicted_genre")
+    (commonest,) = training.agg(F.mode("genre", deterministic=True)).first()
+    prediction = F.coalesce("likeliest", F.lit(commonest)).alias("predicted_genre")
+    predicted = wanted.join(_likeliest_genres(training, wanted), "kaggle_id", "left")
+    return predicted.select("kaggle_id", "split_name", "genre", prediction)
 
 
 def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

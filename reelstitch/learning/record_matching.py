@@ -13,11 +13,14 @@ from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.fuzzy import with_edit_signatures
 from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources
 from reelstitch.plans.metadata.cleaning import read_metadata
-from reelstitch.plans.scrape.cleaning import clean_scraped_records
+from reelstitch.plans.scrape.cleaning import read_clean_films
 from reelstitch.workspace import materialize
 
 LIKELY = 0.5
 
+# Stand-ins that no year or neighbour of a year can equal.
+_UNDATED, _ANY_YEAR = -1, -2
+
 _MEASURES = ("runtime", "budget", "revenue")
 _DESCRIPTION = ("title", "release_date", *_MEASURES)
 
@@ -42,9 +45,28 @@ def _evidence(page: Column, row: Column) -> dict[str, Column]:
 
 
 def _blocked(rows: DataFrame, probing: bool) -> DataFrame:
-    """File each row under the near-spellings of its title and under its release date."""
-    by_date = rows.dropna(subset=["release_date"]).withColumn("block", F.xxhash64("release_date"))
-    return with_edit_signatures(rows, "title", "block", probing).union(by_date)
+    """File the rows so that a page meets exactly these metadata rows, however many there are:
+
+    - those with a title within one edit, if the years are within one or either is unknown;
+    - those with a title within one edit and the same runtime;
+    - those with the same release date and the same runtime.
+    """
+    year, runtime = F.year("release_date"), F.when(F.col("runtime") > 0, F.col("runtime"))
+    if probing:
+        near_years = F.array(year - 1, year, year + 1, F.lit(_UNDATED))
+        years = F.when(year.isNull(), F.array(F.lit(_ANY_YEAR))).otherwise(near_years)
+    else:
+        years = F.array(F.coalesce(year, F.lit(_UNDATED)), F.lit(_ANY_YEAR))
+    titled = with_edit_signatures(rows, "title", "block", probing)
+    by_year = titled.withColumn("year", F.explode(years))
+    timed = runtime.isNotNull()
+    dated = rows.filter(timed & year.isNotNull())
+    return (
+        by_year.withColumn("block", F.xxhash64("block", "year"))
+        .drop("year")
+        .union(titled.filter(timed).withColumn("block", F.xxhash64("block", runtime)))
+        .union(dated.withColumn("block", F.xxhash64("release_date", runtime)))
+    )
 
 
 def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -67,11 +89,10 @@ def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("line_no"), F.min_by("imdb_id", "line_no").alias("imdb_id"))
     )
 
-    refinements = [[F.year("release_date")], ["runtime"], _DESCRIPTION]
     evidence = _evidence(F.col("probe"), F.col("found"))
     probes, index = _blocked(pages, probing=True), _blocked(rows, probing=False)
     candidates = materialize(
-        join_by_blocks(probes, index, refinements)
+        join_by_blocks(probes, index)
         .withColumns(evidence)
         .withColumn("same_id", F.col("probe.imdb_id").eqNullSafe(F.col("found.imdb_id")))
         .select("probe.record_pos", "probe.split_name", "found.line_no", "same_id", *evidence)
@@ -90,4 +111,4 @@ def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def learned_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link films to metadata rows without ids; a film with no likely row gets none."""
-    return link_records(clean_scraped_records(spark, data_dir), read_metadata(spark, data_dir))
+    return link_records(read_clean_films(spark, data_dir), read_metadata(spark, data_dir))

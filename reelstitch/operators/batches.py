@@ -1,38 +1,65 @@
 """Cut a table into batches, and find the stored rows that a batch can affect."""
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BATCHES = 3
+MAX_RANGES = 16
 
 
-def arrival_batches(
-    table: DataFrame, arrival: str, n_batches: int
-) -> Iterator[tuple[object, DataFrame]]:
-    """Yield up to `n_batches` parts of similar size, in order, each with its last `arrival` value.
+def arrival_cuts(table: DataFrame, arrival: str, n_batches: int) -> list:
+    """The last `arrival` value of each of up to `n_batches` parts of similar size, ascending.
 
-    Rows that arrived together stay together. An empty table is one empty part. The column must not
-    hold nulls.
+    Rows that arrived together stay together. The column must not hold nulls.
     """
     shares = [number / n_batches for number in range(1, n_batches + 1)]
-    quantiles, last = table.agg(F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
-    if last is None:
+    quantile = F.percentile_approx(arrival, shares, max(100, 10 * n_batches))
+    quantiles, last = table.agg(quantile, F.max(arrival)).first()
+    return [] if last is None else [*sorted({cut for cut in quantiles[:-1] if cut < last}), last]
+
+
+def batch_number(arrival: Column, cuts: Sequence, first: int = 0) -> Column:
+    """The number of the part in which a row falls, found by bisection."""
+    middle = len(cuts) // 2
+    if not middle:
+        return F.lit(first)
+    early = F.when(arrival <= cuts[middle - 1], batch_number(arrival, cuts[:middle], first))
+    return early.otherwise(batch_number(arrival, cuts[middle:], first + middle))
+
+
+def arrival_batches(
+    table: DataFrame, arrival: str, n_batches: int
+) -> Iterator[tuple[object, DataFrame]]:
+    """Yield the parts between the `arrival_cuts`, each with its cut; no rows are one empty part."""
+    remaining, cuts = table, arrival_cuts(table, arrival, n_batches)
+    if not cuts:
         yield None, table
-        return
-    remaining = table
-    for end in [*sorted({cut for cut in quantiles[:-1] if cut < last}), last]:
+    for end in cuts:
         yield end, remaining.filter(F.col(arrival) <= end)
         remaining = table.filter(F.col(arrival) > end)
 
 
-def within_range_of(batch: DataFrame, stored: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The stored rows whose number or date lies in the batch's range, widened by `margin`.
+def near_batch(batch: DataFrame, time: str, period: int, first: str, last: str, margin: int) -> Column:
+    """A test that passes all stored rows whose span comes within `margin` of a batch's `time`.
 
-    The bounds become constants, so Parquet statistics skip the older files unread.
+    It names only the periods that occur in the batch, as constants, so Parquet statistics skip the
+    rest of the history however old the batch's oldest row is. The narrowest gaps between those
+    periods are bridged, to keep the test short.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return stored.limit(0)
-    return stored.filter(F.col(column).between(F.lit(low) - margin, F.lit(high) + margin))
+    bounds = batch.groupBy(F.floor(F.col(time) / period)).agg(F.min(time), F.max(time))
+    spans = sorted(row[1:] for row in bounds.collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(earlier[1], later[0]) for earlier, later in pairwise(spans)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    edges = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]]
+    tests = (
+        (F.col(last) >= low - margin) & (F.col(first) <= high + margin)
+        for low, high in zip(edges[::2], edges[1::2])
+    )
+    return reduce(operator.or_, tests)

@@ -1,38 +1,19 @@
-"""Propose pairs of records for comparison, by blocks that are split until they are small."""
+"""Propose pairs of records for comparison, by the blocks that they share."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import lookup_join
-from reelstitch.workspace import materialize
-
-CROWDED_BLOCK = 50
-
-
-def _split(rows: DataFrame, crowded: DataFrame, attributes: Sequence[Column | str]) -> DataFrame:
-    finer = F.when(F.col("count").isNotNull(), F.xxhash64("block", *attributes))
-    marked = lookup_join(rows, crowded, ["block"])
-    return materialize(marked.withColumn("block", F.coalesce(finer, "block")).drop("count"))
+from reelstitch.operators.joins import many_to_many_join
 
 
-def join_by_blocks(
-    probes: DataFrame, index: DataFrame, refinements: Sequence[Sequence[Column | str]]
-) -> DataFrame:
+def join_by_blocks(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Distinct pairs of rows, as structs ``probe`` and ``found``, that share a 64-bit ``block``.
 
-    A block with many index rows says little about any of them, and pairing it whole would be
-    quadratic. It is divided by the next attributes in `refinements`, which both sides must have.
-    No row is dropped: each stays in the part that agrees with it.
+    Every block is joined whole. One that is crowded on either side is spread over several tasks.
     """
-    for attributes in refinements:
-        crowded = materialize(index.groupBy("block").count().filter(F.col("count") > CROWDED_BLOCK))
-        if crowded.isEmpty():
-            break
-        probes, index = (_split(rows, crowded, attributes) for rows in (probes, index))
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("block", F.struct(*rows.drop("block").columns).alias(name))
 
-    return packed(probes, "probe").join(packed(index, "found"), "block").drop("block").distinct()
+    pairs = many_to_many_join(packed(probes, "probe"), packed(index, "found"), ["block"])
+    return pairs.drop("block").distinct()

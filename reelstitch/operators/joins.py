@@ -3,15 +3,15 @@
 import math
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.session import shuffle_partitions
-
-# Only this many keys are salted. Any other key holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+from reelstitch.workspace import materialize, release
 
 # A lane of a hot key should give about this many rows in a join.
 JOINED_ROWS_PER_LANE = 100_000
@@ -30,16 +30,42 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*right_keys.values())
 
 
-def inner_join_suffixed(
+def _suffixed(
     left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str]
-) -> DataFrame:
-    """Inner join in which null keys match and other shared column names get a suffix per side."""
+) -> list[DataFrame]:
     clashes = (set(left.columns) & set(right.columns)) - {key}
-    left, right = (
+    return [
         side.withColumnsRenamed({name: name + suffix for name in sorted(clashes)})
         for side, suffix in zip((left, right), suffixes)
-    )
-    return _null_safe_join(left, right, [key], "inner")
+    ]
+
+
+def inner_join_suffixed(
+    left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str]
+) -> DataFrame:
+    """Inner join in which null keys match and other shared column names get a suffix per side."""
+    return _null_safe_join(*_suffixed(left, right, key, suffixes), [key], "inner")
+
+
+def join_first_rows(
+    left: DataFrame, right: DataFrame, key: str, order: str, suffixes: tuple[str, str]
+) -> DataFrame:
+    """`inner_join_suffixed` of the first left row per text key, which shuffles each side once.
+
+    Both steps go by one stand-in for the key that is never null, so they share their partitioning.
+    """
+    stand_in = F.coalesce(F.concat(F.lit("="), key), F.lit(""))
+    left, right = (side.withColumn("_key", stand_in) for side in _suffixed(left, right, key, suffixes))
+    firsts = dedup_keep_first(left, ["_key"], [order]).hint("merge")
+    return firsts.join(right.drop(key), "_key").drop("_key")
+
+
+def dominant_values(table: DataFrame, column: str) -> list:
+    """The values that are too many for one lane and each fill over a thousandth of a column."""
+    least = max(JOINED_ROWS_PER_LANE, (n_rows := table.count()) / 1000)
+    if n_rows <= least:
+        return []
+    return [row[0] for row in table.groupBy(column).count().filter(F.col("count") > least).collect()]
 
 
 def lookup_join(
@@ -73,7 +99,7 @@ class SaltedTable:
         self._lanes = _lanes_per_key(table, keys, rows_per_lane)
         self._keys = list(keys)
         if self._lanes is not None:
-            table = _dealt(table, "_lane", self._lanes)
+            table = self._lanes.dealt(table, "_lane")
             self._keys.append("_lane")
         self._partitions = _useful_partitions(table, rows_per_lane) if fan_out > 1 else None
         self._table = self._pinned(table)
@@ -81,7 +107,7 @@ class SaltedTable:
     def join(self, other: DataFrame) -> DataFrame:
         """Inner join; the rows of `other` that have a hot key are copied to each of its lanes."""
         if self._lanes is not None:
-            other = _copied(other, "_lane", self._lanes)
+            other = self._lanes.copied(other, "_lane")
         return self._table.join(self._pinned(other), self._keys).drop("_lane")
 
     def _pinned(self, side: DataFrame) -> DataFrame:
@@ -96,18 +122,29 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     """Inner join in which a key may be hot on either side or on both; each side is read twice."""
     lanes = _lanes_per_key(right, keys, JOINED_ROWS_PER_LANE // MANY_TO_MANY)
     if lanes is not None:
-        left, right = _copied(left, "_other_lane", lanes), _dealt(right, "_other_lane", lanes)
+        left, right = lanes.copied(left, "_other_lane"), lanes.dealt(right, "_other_lane")
         keys = [*keys, "_other_lane"]
     return SaltedTable(left, keys, MANY_TO_MANY).join(right).drop("_other_lane")
 
 
-def _dealt(table: DataFrame, lane: str, n_lanes: Column) -> DataFrame:
-    """Give each row one lane by its content, so that a task that is run again deals alike."""
-    return table.withColumn(lane, F.pmod(F.hash(*table.columns), n_lanes))
+@dataclass(frozen=True)
+class _Lanes:
+    """The number of lanes of every hot key, as a stored table whose size Spark knows."""
+
+    keys: Sequence[str]
+    hot_keys: DataFrame
+
+    def dealt(self, table: DataFrame, lane: str) -> DataFrame:
+        """Give each row one lane by its content, so that a task that is run again deals alike."""
+        return self._with_lane(table, lane, F.pmod(F.hash(*table.columns), F.col("_n_lanes")))
 
+    def copied(self, table: DataFrame, lane: str) -> DataFrame:
+        return self._with_lane(table, lane, F.explode(F.sequence(F.lit(0), F.col("_n_lanes") - 1)))
 
-def _copied(table: DataFrame, lane: str, n_lanes: Column) -> DataFrame:
-    return table.withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    def _with_lane(self, table: DataFrame, name: str, lane: Column) -> DataFrame:
+        found = table.join(self.hot_keys, F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+        counted = found.withColumn("_n_lanes", F.coalesce("_n_lanes", F.lit(1)))
+        return counted.withColumn(name, lane).drop("_hot_key", "_n_lanes")
 
 
 def _useful_partitions(table: DataFrame, rows_per_lane: int) -> int:
@@ -117,15 +154,13 @@ def _useful_partitions(table: DataFrame, rows_per_lane: int) -> int:
     return most if most <= cores else min(most, max(cores, table.count() // rows_per_lane))
 
 
-def _lanes_per_key(table: DataFrame, keys: Sequence[str], rows_per_lane: int) -> Column | None:
-    """An expression for the number of lanes that a row's key needs; None if no key is hot."""
-    key_hash, max_lanes = F.xxhash64(*keys), shuffle_partitions(table.sparkSession)
-    sizes = table.groupBy(key_hash).count().filter(F.col("count") > rows_per_lane)
-    lanes = {
-        hashed: min(math.ceil(size / rows_per_lane), max_lanes)
-        for hashed, size in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    }
-    if not lanes:
+def _lanes_per_key(table: DataFrame, keys: Sequence[str], rows_per_lane: int) -> _Lanes | None:
+    """The lanes that the keys of a table need; None if no key is hot."""
+    sizes = table.groupBy(F.xxhash64(*keys).alias("_hot_key")).count()
+    needed = F.ceil(F.col("count") / rows_per_lane)
+    n_lanes = F.least(needed, F.lit(shuffle_partitions(table.sparkSession))).cast("int")
+    hot_keys = materialize(sizes.filter(needed > 1).select("_hot_key", n_lanes.alias("_n_lanes")))
+    if hot_keys.isEmpty():
+        release(hot_keys)
         return None
-    by_hash = F.expr("map(" + ", ".join(f"{hashed}L, {n}" for hashed, n in lanes.items()) + ")")
-    return F.when(key_hash.isin(*lanes), by_hash[key_hash]).otherwise(1)
+    return _Lanes(tuple(keys), hot_keys)

@@ -6,6 +6,7 @@ of which Spark's column names bear well. No schema has to be inferred first, eit
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
+from fractions import Fraction
 from functools import reduce
 from itertools import count
 
@@ -17,8 +18,8 @@ from reelstitch.operators.ordering import scan_in_order, sum_before
 
 Synonyms = Mapping[str, Sequence[str]]
 
-# A column is dropped once this many tenths of its rows are null.
-SPARSE_TENTHS = 9
+# A column is dropped once this share of its rows is null.
+NULL_RATIO = 0.9
 
 
 def cell(*keys: str) -> Column:
@@ -114,7 +115,9 @@ def census_keys(records: DataFrame, position: str) -> DataFrame:
     return numbered.withColumn("key_order", F.col("key_order") + 1).drop("first_place")
 
 
-def null_profile(records: DataFrame, ignored: DataFrame | None = None) -> DataFrame:
+def null_profile(
+    records: DataFrame, ignored: DataFrame | None = None, null_ratio: float = NULL_RATIO
+) -> DataFrame:
     """For every key, how many records lack a value under it, and whether it is worth keeping.
 
     The records are read twice. `ignored` records contribute only the names of their keys.
@@ -123,21 +126,22 @@ def null_profile(records: DataFrame, ignored: DataFrame | None = None) -> DataFr
     if ignored is not None:
         names = ignored.select(F.explode(F.map_keys("record")).alias("field_name"))
         cells = cells.unionByName(names, allowMissingColumns=True)
+    nulls, out_of = Fraction(null_ratio).limit_denominator().as_integer_ratio()
     is_filled = F.isnotnull("cell") & ~F.is_variant_null("cell")
     return (
         cells.groupBy(F.col("field_name").alias("column_name"))
         .agg(F.count_if(is_filled).alias("n_filled"))
         .withColumn("n_rows", records.agg(F.count("*")).scalar())
         .select("column_name", "n_rows", (F.col("n_rows") - F.col("n_filled")).alias("n_null"))
-        .withColumn("kept", 10 * F.col("n_null") < SPARSE_TENTHS * F.col("n_rows"))
+        .withColumn("kept", out_of * F.col("n_null") < nulls * F.col("n_rows"))
     )
 
 
 def dense_keys(profile: DataFrame) -> list[str]:
     """The keys that a `null_profile` keeps, sorted.
 
-    Each is filled in over a tenth of the records, so there are fewer than ten times as many as
-    an average record has keys, however long the tail of rare keys grows.
+    At the usual ratio each is filled in over a tenth of the records, so there are fewer than ten
+    times as many as an average record has keys, however long the tail of rare keys grows.
     """
     return sorted(row.column_name for row in profile.filter("kept").collect())
 

@@ -11,13 +11,8 @@ from reelstitch.functions.dates import extract_date_token, token_date_form
 from reelstitch.operators.quality import value_counts
 from reelstitch.operators.tables import fill_sentinel, is_true, labelled_rows
 from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources, read_pairs
-from reelstitch.plans.metadata.cleaning import (
-    CASTS,
-    is_not_adult,
-    non_adult,
-    read_metadata,
-    split_metadata_lines,
-)
+from reelstitch.plans.metadata.changes import delivered_versions
+from reelstitch.plans.metadata.cleaning import CASTS, is_not_adult, non_adult, read_metadata
 from reelstitch.plans.ratings.cleaning import parse_rating_lines, read_ratings
 from reelstitch.plans.scrape.cleaning import (
     clean_films,
@@ -27,7 +22,7 @@ from reelstitch.plans.scrape.cleaning import (
     typed_films,
 )
 from reelstitch.plans.scrape.deliveries import read_delivered_pages
-from reelstitch.sources.tables import read_table
+from reelstitch.sources.tables import METADATA_FIELDS, read_table
 from reelstitch.workspace import materialize
 
 # Why a rated film is not in the catalogue, by the number of stages that its id got through.
@@ -202,14 +197,13 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of input that reading or conversion sets aside, with its source and reason."""
-    metadata = CASTS.rejected(non_adult(read_table(spark, data_dir, "film_metadata")))
-    converted_fields = F.to_json(F.struct(*CASTS.converters)).alias("raw_text")
+    metadata = CASTS.rejected(read_table(spark, data_dir, "film_metadata").filter(is_not_adult()))
+    whole_row = F.to_json(F.struct(*METADATA_FIELDS)).alias("raw_text")
+    deliveries = delivered_versions(read_table(spark, data_dir, "metadata_lines"))
     sources = {
         "scrape_files": read_delivered_pages(spark, data_dir).quarantined,
-        "film_metadata": metadata.select("line_no", converted_fields, "reason"),
-        "metadata_lines": split_metadata_lines(
-            read_table(spark, data_dir, "metadata_lines")
-        ).quarantined,
+        "film_metadata": metadata.select("line_no", whole_row, "reason"),
+        "metadata_lines": deliveries.quarantined,
         "rating_lines": parse_rating_lines(read_table(spark, data_dir, "rating_lines")).quarantined,
     }
     common_names = {"file_no": "row_no", "line_no": "row_no", "csv_text": "raw_text"}

@@ -9,7 +9,7 @@ from reelstitch.operators.joins import lookup_join
 from reelstitch.operators.tables import with_column_once
 from reelstitch.plans.catalog.reconcile import accepted_pairs, is_implausible, read_pairs
 from reelstitch.plans.metadata.cleaning import read_metadata
-from reelstitch.plans.scrape.cleaning import clean_scraped_records
+from reelstitch.plans.scrape.cleaning import read_clean_films
 from reelstitch.workspace import materialize
 
 SUSPECT_YEAR_GAP = 2
@@ -102,7 +102,7 @@ def link_by_title_and_year(leftovers: DataFrame) -> DataFrame:
 
 def unmatched_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned films that never reach the catalogue, for lack of a partner or by rejection."""
-    return leftover_rows(clean_scraped_records(spark, data_dir), read_metadata(spark, data_dir))
+    return leftover_rows(read_clean_films(spark, data_dir), read_metadata(spark, data_dir))
 
 
 def suspect_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,23 @@ from pyspark.sql import functions as F
 from reelstitch import film_rules as rules
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.histogram import attach_counts
-from reelstitch.operators.joins import inner_join_suffixed
+from reelstitch.operators.joins import dominant_values, inner_join_suffixed, join_first_rows
 from reelstitch.operators.tables import fill_sentinel, is_true
 from reelstitch.plans.metadata.cleaning import read_metadata
-from reelstitch.plans.ratings.counts import rating_histogram
-from reelstitch.plans.scrape.cleaning import clean_scraped_records
+from reelstitch.plans.ratings.cleaning import read_ratings
+from reelstitch.plans.ratings.counts import (
+    VALUE_COUNTS,
+    count_ratings,
+    full_histogram,
+    scale_counts,
+)
+from reelstitch.plans.scrape.cleaning import first_per_film, read_raw_pages, typed_films
+from reelstitch.sources.store import Table, TableStore
+from reelstitch.sources.tables import read_table
+
+MOVIES_WITH_RATINGS = Table("movies_with_ratings")
+
+_SUFFIXES = ("_wiki", "_kaggle")
 
 # Pair columns that enter the catalogue under another name. Where both sources give a field,
 # the metadata's is taken.
@@ -38,7 +50,25 @@ def pair_sources(films: DataFrame, metadata: DataFrame, sizes_known: bool = Fals
     """
     if not sizes_known:
         films = films.hint("merge")
-    pairs = inner_join_suffixed(films, metadata, "imdb_id", ("_wiki", "_kaggle"))
+    return _judged(inner_join_suffixed(films, metadata, "imdb_id", _SUFFIXES))
+
+
+def pair_first_pages(films: DataFrame, metadata: DataFrame, hot_ids: list[str | None]) -> DataFrame:
+    """`pair_sources` for films that still have all their pages, with one shuffle of those.
+
+    The first page is picked in the task that joins it, and such a task cannot be split. The
+    `hot_ids`, which very many metadata rows have, therefore take the longer way that can.
+    """
+    is_hot = F.array("imdb_id").isin(*(F.array(F.lit(value).cast("string")) for value in hot_ids))
+    sides = (side.filter(~is_hot) if hot_ids else side for side in (films, metadata))
+    pairs = _judged(join_first_rows(*sides, "imdb_id", "record_pos", _SUFFIXES))
+    if not hot_ids:
+        return pairs
+    hot_films = first_per_film(films.filter(is_hot))
+    return pairs.unionByName(pair_sources(hot_films, metadata.filter(is_hot)))
+
+
+def _judged(pairs: DataFrame) -> DataFrame:
     rejected = is_implausible(F.col("release_date_wiki"), F.col("release_date_kaggle"))
     return pairs.withColumnRenamed("id", "kaggle_id").withColumn("rejected", rejected)
 
@@ -63,7 +93,9 @@ def one_row_per_film(pairs: DataFrame) -> DataFrame:
 
 def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the two cleaned snapshots."""
-    return pair_sources(clean_scraped_records(spark, data_dir), read_metadata(spark, data_dir))
+    films = typed_films(read_raw_pages(spark, data_dir)).drop("record_json")
+    hot_ids = dominant_values(read_table(spark, data_dir, "film_metadata"), "imdb_id")
+    return pair_first_pages(films, read_metadata(spark, data_dir), hot_ids)
 
 
 def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +126,14 @@ def reconciled_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_with_histogram(
-    spark: SparkSession, data_dir: str, every_value: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The catalogue with each film's number of ratings at the ten values of the scale.
+    """Store the catalogue with a count per rating value that occurs; return those of the scale.
 
-    With `every_value`, the counts are those of all values that occur, as the full load stores them.
-    Either way, the ratings are reduced to one row per film before they meet the catalogue.
+    The ratings are reduced to one row per film before they meet the catalogue.
     """
-    histogram = rating_histogram(spark, data_dir, every_value)
-    return attach_counts(reconciled_catalog(spark, data_dir), "kaggle_id", histogram)
+    store = TableStore(spark, output_dir)
+    counts = store.publish(VALUE_COUNTS, count_ratings(read_ratings(spark, data_dir)))
+    rated = attach_counts(reconciled_catalog(spark, data_dir), "kaggle_id", full_histogram(counts))
+    stored = store.publish(MOVIES_WITH_RATINGS, rated)
+    return stored.select(*rules.CATALOG_COLUMNS, *scale_counts(stored, absent=0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstitch.operators.joins import SaltedTable, hashed_if_small
 from reelstitch.plans.ratings.cleaning import latest_ratings, read_ratings
-from reelstitch.workspace import materialize
+from reelstitch.workspace import materialize, supersede
 
 ITERATIONS = 10
 ITERATIONS_PER_CHECKPOINT = 5
@@ -37,11 +37,11 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS) -> Offsets:
     offset = (unexplained / (F.count("*") + SHRINKAGE)).alias("offset")
     plain = [F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")]
 
-    with_user_offsets = ratings.withColumn("offset", F.lit(0.0))
+    with_user_offsets = saved = ratings.withColumn("offset", F.lit(0.0))
     for iteration in range(1, iterations + 1):
         films = with_user_offsets.groupBy("movie_id").agg(offset, *plain)
         if (iterations - iteration) % ITERATIONS_PER_CHECKPOINT == 0:
-            films = materialize(films)
+            films = saved = supersede(films, saved)
         film_offsets = hashed_if_small(films.select("movie_id", "offset"), n_ratings)
         users = by_film.join(film_offsets).groupBy("user_id").agg(offset)
         with_user_offsets = by_user.join(hashed_if_small(users, n_ratings))

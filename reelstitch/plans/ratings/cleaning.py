@@ -10,14 +10,12 @@ from reelstitch.operators.normalize import StrictCasts
 from reelstitch.operators.tables import is_true
 from reelstitch.sources.csv_records import scan_csv_typed, split_csv_records
 from reelstitch.sources.quarantine import Screened, screen
-from reelstitch.sources.store import Table, TableStore
+from reelstitch.sources.store import TableStore
 from reelstitch.sources.tables import RATING_FIELDS, read_table
 
 FIELD_TYPES = {name: "double" if name == "rating" else "bigint" for name in RATING_FIELDS}
 CASTS = StrictCasts({name: NUMBER_CASTS[data_type] for name, data_type in FIELD_TYPES.items()})
 
-TYPED_RATINGS = Table("typed_ratings", partition_by=("rated_year",))
-
 
 def convert_rating_lines(lines: DataFrame) -> DataFrame:
     """Type rows that hold one ratings record in ``csv_text``; unreadable ones get a ``reason``."""
@@ -88,6 +86,7 @@ def ingest_ratings_csv(
 def typed_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every rating with its time and a validity flag, in one folder per year.
 
+    The folders are in ``<output_dir>/typed_ratings``, which a second run replaces.
     Each task writes its own rows of every year, so a busy year needs no shuffle and no big task.
     """
     typed = with_rating_times(read_ratings(spark, data_dir)).select(
@@ -99,7 +98,7 @@ def typed_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
         is_true(is_valid_rating()).alias("is_valid"),
         "rated_year",
     )
-    return TableStore(spark, output_dir).publish(TYPED_RATINGS, typed)
+    return TableStore(spark, output_dir).export("typed_ratings", typed, "rated_year")
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from reelstitch.functions.identifiers import extract_identifier
 from reelstitch.operators import normalize
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.records import (
+    NULL_RATIO,
     cell,
     dense_keys,
     explode_cells,
@@ -34,8 +35,10 @@ from reelstitch.sources.tables import read_table, spread_few_files
 from reelstitch.workspace import materialize
 
 FIELD_KEYS = rules.SCRAPED_TEXT_COLUMNS | rules.SCRAPED_PARSED_COLUMNS | rules.SCRAPED_LIST_COLUMNS
+FIXED_COLUMNS = ("record_pos", "imdb_id", *FIELD_KEYS)
 
 PRUNED_FILMS = Table("pruned_films")
+CLEAN_FILMS = Table("clean_films")
 
 _SCREENING_FIELDS = {
     "director": rules.DIRECTOR_KEYS,
@@ -141,29 +144,44 @@ def _widened(films: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.withColumn("alt_titles", F.sort_array(F.map_entries(titles)))
 
 
-def _profiled_films(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The canonical records of the kept films, and their nulls under the keys of all films."""
-    films = materialize(canonical_records(film_pages(pages).drop("record_json")))
-    kept = first_per_film(films)
-    return kept, materialize(null_profile(kept, ignored=films))
+def _kept_records(films: DataFrame) -> DataFrame:
+    """The canonical record of each film's first page, stored so that it is picked only once."""
+    return materialize(canonical_records(first_per_film(films.drop("record_json"))))
 
 
-def prune_films(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The kept films with a column per key that over a tenth of them fill, and the null counts.
+def prune_films(pages: DataFrame, null_ratio: float = NULL_RATIO) -> tuple[DataFrame, DataFrame]:
+    """The kept films without the columns that are null in `null_ratio` of them, and null counts.
 
     Which columns exist depends on the data, so this runs a job to find them.
     """
-    films, profile = _profiled_films(pages)
+    films = film_pages(pages)
+    kept = _kept_records(films)
+    profile = materialize(null_profile(kept, canonical_records(films), null_ratio))
     dense = dense_keys(profile)
-    return _widened(films if "imdb_id" in dense else films.drop("imdb_id"), dense), profile
+    return _widened(kept if "imdb_id" in dense else kept.drop("imdb_id"), dense), profile
 
 
-def clean_films_in_full(pages: DataFrame) -> DataFrame:
+def dense_films(pages: DataFrame, null_ratio: float = NULL_RATIO) -> tuple[DataFrame, list[str]]:
+    """The canonical records of the kept films, and the keys that pruning keeps."""
+    kept = _kept_records(film_pages(pages))
+    return kept, dense_keys(null_profile(kept, null_ratio=null_ratio))
+
+
+def typed_and_widened(records: DataFrame, typed: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Canonical records as the `typed` columns of a cleaned film and a column per key."""
+    return _widened(typed_films(records.drop("imdb_id"), typed), keys)
+
+
+def clean_films_in_full(pages: DataFrame, null_ratio: float = NULL_RATIO) -> DataFrame:
     """`clean_films` plus the other columns of `prune_films`, except raw money and minutes."""
-    films, profile = _profiled_films(pages)
+    records, dense = dense_films(pages, null_ratio)
     replaced = set(FIELD_KEYS.values()) - {"Release date"}
-    others = [key for key in dense_keys(profile) if key not in replaced]
-    return _widened(typed_films(films.drop("imdb_id")), others)
+    return typed_and_widened(records, FIELD_KEYS, [key for key in dense if key not in replaced])
+
+
+def read_clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `clean_scraped_records` as a lazy plan, for the jobs that build on them."""
+    return clean_films(read_raw_pages(spark, data_dir))
 
 
 def scraped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,12 +278,12 @@ def normalize_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.select("record_pos", "running_time")
 
 
-def clean_scraped_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per scraped film, in the fixed columns that the catalogue builds on.
-
-    `wide_scraped_films` also has the alternate titles and the columns that depend on the data.
-    """
-    return clean_films(read_raw_pages(spark, data_dir))
+def clean_scraped_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the full cleaned table of scraped films, and return its fixed columns."""
+    films = wide_scraped_films(spark, data_dir)
+    return TableStore(spark, output_dir).publish(CLEAN_FILMS, films).select(*FIXED_COLUMNS)
 
 
 def wide_scraped_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstitch.film_rules import SCRAPED_PARSED_COLUMNS
 from reelstitch.functions.cells import cell_text
-from reelstitch.operators.records import cell
+from reelstitch.operators.records import NULL_RATIO, cell
+from reelstitch.operators.tables import quoted
+from reelstitch.plans.scrape.cleaning import dense_films, typed_and_widened
 from reelstitch.sources.json_records import split_json_arrays
 from reelstitch.sources.quarantine import Screened
+from reelstitch.sources.store import Table, TableStore
 from reelstitch.sources.tables import read_table
+from reelstitch.workspace import materialize, scratch_scope
+
+DELIVERED_FILMS = Table("delivered_films")
+QUARANTINE = Table("scrape_files_quarantine")
 
 
 def read_delivered_pages(spark: SparkSession, data_dir: str) -> Screened:
@@ -32,3 +40,40 @@ def ingest_scrape_json(
         F.sort_array(F.map_keys("record")).alias("record_keys"),
         "record_json",
     )
+
+
+def load_scrape_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_ratio: float = NULL_RATIO,
+) -> DataFrame:
+    """Store the films in the scrape files as a wide table, and return it in fixed columns.
+
+    The table has the parsed money, date and minutes, and a column for each other key that is null
+    in less than `null_ratio` of the films. Since those depend on the data, the result lists them
+    in ``column_names`` and their texts in ``cell_texts``.
+    """
+    store, files = TableStore(spark, output_dir), read_table(spark, data_dir, "scrape_files")
+    with scratch_scope():
+        pages, unreadable = split_json_arrays(files, "file_text", keep=materialize)
+        position = F.struct("file_no", "element_no").alias("record_pos")
+        records, dense = dense_films(pages.select(position, "record"), null_ratio)
+        keys = [key for key in dense if key not in ("Box office", "Budget", "Running time")]
+        wide = typed_and_widened(records, list(SCRAPED_PARSED_COLUMNS), keys)
+        store.commit(replace={DELIVERED_FILMS: wide, QUARANTINE: unreadable})
+
+    plain_keys = [key for key in keys if key not in ("imdb_id", "alt_titles")]
+    cells = wide.columns[len(wide.columns) - len(plain_keys) :]
+    titles = F.col("alt_titles") if "alt_titles" in keys else F.lit(None)
+    titles = titles.cast("array<struct<key: string, value: string>>")
+    texts = F.array(*(F.array_join(quoted(name), " ") for name in cells))
+    return store.read(DELIVERED_FILMS).select(
+        "record_pos.*",
+        "imdb_id",
+        *SCRAPED_PARSED_COLUMNS,
+        titles["key"].alias("alt_keys"),
+        titles["value"].alias("alt_titles"),
+        F.lit(plain_keys).cast("array<string>").alias("column_names"),
+        texts.cast("array<string>").alias("cell_texts"),
+    )

@@ -1,8 +1,11 @@
 -- The running time cells of film pages with their minutes.
 -- uses: film_cells
 SELECT * EXCLUDE (hit),
-       60 * coalesce(try_cast(hit.hours AS DOUBLE), 0)
-           + coalesce(try_cast(hit.rest AS DOUBLE), try_cast(hit.minutes AS DOUBLE), 0) AS running_time
+       nullif(
+           60 * coalesce(try_cast(hit.hours AS DOUBLE), 0)
+               + coalesce(try_cast(hit.rest AS DOUBLE), try_cast(hit.minutes AS DOUBLE), 0),
+           'Infinity'
+       ) AS running_time
 FROM (
     SELECT *, regexp_extract(
         cell_text,

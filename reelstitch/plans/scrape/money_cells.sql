@@ -21,9 +21,9 @@ WITH collapsed AS (
     FROM collapsed
 )
 SELECT * EXCLUDE (amount),
-       CASE lower(amount.scale)
+       nullif(CASE lower(amount.scale)
            WHEN 'm' THEN try_cast(amount.number AS DOUBLE) * 1e6
            WHEN 'b' THEN try_cast(amount.number AS DOUBLE) * 1e9
            ELSE try_cast(replace(amount.grouped, ',', '') AS DOUBLE)
-       END AS dollars
+       END, 'Infinity') AS dollars
 FROM found

@@ -22,6 +22,27 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(filesystem.globStatus(location) or ())
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    filesystem, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and time of change of each file that Spark would read at a path."""
+    filesystem, location = locate(spark, path)
+    found = {}
+    for status in filesystem.listStatus(location):
+        child = status.getPath()
+        if child.getName().startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            found |= data_files(spark, child.toString())
+        else:
+            found[child.toString()] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = locate(spark, path)
     stream = filesystem.open(location)

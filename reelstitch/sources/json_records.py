@@ -1,6 +1,6 @@
 """Ragged JSON objects, read into a ``record`` column that maps keys to cells."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# What becomes of the parsed rows before they are parted. Storing them avoids parsing twice.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _lazily(parsed: DataFrame) -> DataFrame:
+    return parsed
+
 
 def _with_parsed(table: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
     """Add the parsed text as a column; it is null unless the text is one value of that type."""
@@ -51,7 +58,7 @@ def parse_cells(table: DataFrame, text: str, fields: Mapping[str, Sequence[str]]
     )
 
 
-def split_json_arrays(files: DataFrame, text: str) -> Screened:
+def split_json_arrays(files: DataFrame, text: str, keep: Keep = _lazily) -> Screened:
     """Unfold rows that hold one JSON array each into one row per object in it.
 
     Accepted rows get ``element_no``, counting all elements from 1, ``record`` and ``record_json``.
@@ -64,8 +71,9 @@ def split_json_arrays(files: DataFrame, text: str) -> Screened:
         .select(*carried, unreadable_text.alias("_unreadable"), "_elements")
         .select("*", F.posexplode_outer("_elements").alias("_index", "_element"))
         .withColumn("element_no", F.col("_index") + 1)
+        .drop("_elements", "_index")
     )
-    elements = with_column_once(elements, "record", F.col("_element").try_cast(RECORD_TYPE))
+    elements = with_column_once(keep(elements), "record", F.col("_element").try_cast(RECORD_TYPE))
     is_object = F.col("record").isNotNull()
     reason = F.when(F.col("_unreadable").isNotNull(), "file is not one JSON array").when(
         F.col("element_no").isNotNull() & ~is_object, "element is not a JSON object"
@@ -82,7 +90,7 @@ def split_json_arrays(files: DataFrame, text: str) -> Screened:
     )
 
 
-def scan_json_records(spark: SparkSession, path: str) -> Screened:
+def scan_json_records(spark: SparkSession, path: str, keep: Keep = _lazily) -> Screened:
     """Read a file, or a folder tree of files, that hold one JSON array of objects each.
 
     Rows are as in `split_json_arrays`, with their ``source_file`` and a ``record_pos`` that orders
@@ -93,12 +101,12 @@ def scan_json_records(spark: SparkSession, path: str) -> Screened:
         F.col("_metadata.file_path").alias("source_file"),
         F.btrim("value", F.lit(_BYTE_ORDER_MARK)).alias("file_text"),
     )
-    records, unreadable = split_json_arrays(files, "file_text")
+    records, unreadable = split_json_arrays(files, "file_text", keep)
     position = F.struct("source_file", "element_no")
     return Screened(records.withColumn("record_pos", position), unreadable)
 
 
-def scan_json_lines(spark: SparkSession, path: str) -> Screened:
+def scan_json_lines(spark: SparkSession, path: str, keep: Keep = _lazily) -> Screened:
     """Read files of one JSON object per line, which Spark may split, with their ``record_pos``."""
     source_file = F.col("_metadata.file_path").alias("source_file")
     # A task numbers the lines of a block in file order, and does so alike if it is run again.
@@ -110,5 +118,5 @@ def scan_json_lines(spark: SparkSession, path: str) -> Screened:
     )
     reason = F.when(F.col("record").isNull(), "line is not a JSON object")
     judged = parse_records(lines, "raw_text").withColumn("reason", reason)
-    records, unreadable = screen(judged, ["source_file", "raw_text"])
+    records, unreadable = screen(keep(judged), ["source_file", "raw_text"])
     return Screened(records.withColumnRenamed("raw_text", "record_json"), unreadable)

@@ -29,13 +29,11 @@ class Table:
     With a `merge` rule, such as "latest row per key" or "sum per key", a batch writes only its
     own changes and the rule combines them on reading. The rule must accept its own output.
     `check` sees the rows of each write before any reader can, and may raise to refuse them.
-    A table with `partition_by` can only be replaced whole.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     check: Callable[[DataFrame], None] | None = None
-    partition_by: tuple[str, ...] = ()
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -79,6 +77,20 @@ class TableStore:
         self.commit(replace={table: rows})
         return self.read(table)
 
+    def export(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Replace the plain Parquet folder ``<root>/<name>``, which any reader can open.
+
+        The new folder takes that name only when it is complete. The one that it replaces is kept
+        under ``<root>/earlier``.
+        """
+        path, version = f"{self.root}/{name}", uuid4().hex
+        draft = f"{self.root}/drafts/{name}-{version}"
+        rows.write.partitionBy(*partition_by).parquet(draft)
+        if filesystem.exists(self.spark, path):
+            filesystem.move(self.spark, path, f"{self.root}/earlier/{name}-{version}")
+        filesystem.move(self.spark, draft, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def commit(
         self,
         append: Mapping[Table, DataFrame] | None = None,
@@ -113,7 +125,7 @@ class TableStore:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}")
         if table.check:
             table.check(self._scan(rows.schema, [folder]))
         return folder

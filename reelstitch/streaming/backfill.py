@@ -1,6 +1,7 @@
 """Run a streaming job over deliveries that are already stored in a table."""
 
-from functools import partial
+import json
+import math
 from itertools import zip_longest
 from uuid import uuid4
 
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelstitch.operators.batches import DEFAULT_BATCHES, arrival_batches
-from reelstitch.session import side_by_side
+from reelstitch.operators.batches import DEFAULT_BATCHES, arrival_cuts, batch_number
 from reelstitch.sources import filesystem
 from reelstitch.sources.store import TableStore
-from reelstitch.sources.tables import SCHEMAS, read_table
+from reelstitch.sources.tables import SCHEMAS
+
+# A batch comes from about this much Parquet at most, unless more than that arrived at once.
+BATCH_BYTES = 16 * 2**30
 
 # The column that gives each table's order of arrival.
 ARRIVAL_COLUMNS = {
@@ -36,42 +39,65 @@ def catch_up(writer: DataStreamWriter) -> None:
 class Feed:
     """A standard table offered as a ``stream``, through a landing folder beside a store's tables.
 
-    Rows that have landed are not sent again, so a second run goes on where the first one stopped.
+    Each run stages what the table has gained, and notes the files that it has seen. A second run
+    so goes on where the first one stopped, and also sends rows that were added for earlier days.
     """
 
     def __init__(self, store: TableStore, data_dir: str, name: str):
         self._spark = store.spark
-        self._table = read_table(store.spark, data_dir, name)
+        self._source = f"{data_dir}/{name}.parquet"
+        self._schema = SCHEMAS[name]
         self._arrival = ARRIVAL_COLUMNS[name]
-        self._landing = f"{store.root}/landing/{name}"
-        self._staging = f"{store.root}/staging/{name}"
+        self._drafts, self._staging, self._landing = (
+            f"{store.root}/{step}/{name}" for step in ("drafts", "staging", "landing")
+        )
         self.stream = read_stream(store.spark, f"{self._landing}/*", name)
 
-    def stage(self, n_batches: int) -> list[str]:
-        """Write the rows still to come as parts that the stream cannot see yet, in order."""
-        batches = arrival_batches(self._pending(), self._arrival, n_batches)
-        parts = {uuid4().hex: rows for _, rows in batches}
-        writes = (partial(parts[part].write.parquet, f"{self._staging}/{part}") for part in parts)
-        side_by_side(self._spark, *writes)
-        return list(parts)
+    def stage(self, batch_bytes: int) -> list[str]:
+        """Write the new rows in one pass; return all parts that the stream cannot see yet."""
+        runs = filesystem.matches(self._spark, f"{self._staging}/*/_files.json")
+        seen = json.loads(filesystem.read_text(self._spark, runs[-1])) if runs else {}
+        files = filesystem.data_files(self._spark, self._source)
+        if files != seen or not runs:
+            changed = [path for path in files if files[path] != seen.get(path)]
+            n_batches = math.ceil(sum(files[path][0] for path in changed) / batch_bytes)
+            if all(files.get(path) == version for path, version in seen.items()):
+                pending = self._read(changed)
+            else:
+                landed = filesystem.matches(self._spark, f"{self._landing}/*")
+                pending = self._read(list(files)).exceptAll(self._read(landed + self._staged()))
+            draft = self._write_parts(pending, max(n_batches, DEFAULT_BATCHES))
+            filesystem.create_text(self._spark, f"{draft}/_files.json", json.dumps(files))
+            filesystem.move(self._spark, draft, f"{self._staging}/{len(runs):09}")
+        return self._staged()
 
     def release(self, part: str) -> None:
-        filesystem.move(self._spark, f"{self._staging}/{part}", f"{self._landing}/{part}")
+        filesystem.move(self._spark, part, f"{self._landing}/{uuid4().hex}")
+
+    def _staged(self) -> list[str]:
+        return filesystem.matches(self._spark, f"{self._staging}/*/part=*")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _pending(self) -> DataFrame:
-        if not filesystem.count_matches(self._spark, f"{self._landing}/*"):
-            return self._table
-        landed = self._spark.read.schema(self._table.schema).parquet(f"{self._landing}/*")
-        (last,) = landed.agg(F.max(self._arrival)).first()
-        return self._table if last is None else self._table.filter(F.col(self._arrival) > last)
+    def _write_parts(self, rows: DataFrame, n_batches: int) -> str:
+        draft = f"{self._drafts}/{uuid4().hex}"
+        if cuts := arrival_cuts(rows, self._arrival, n_batches):
+            part = F.lpad(batch_number(F.col(self._arrival), cuts).cast("string"), 9, "0")
+            rows.withColumn("part", part).write.partitionBy("part").parquet(draft)
+        else:
+            # Even a stream without rows needs one batch, in which its tables are created.
+            rows.write.parquet(f"{draft}/part=0")
+        return draft
 
 
-def backfill(writer: DataStreamWriter, *feeds: Feed, n_batches: int = DEFAULT_BATCHES) -> None:
+def backfill(writer: DataStreamWriter, *feeds: Feed, batch_bytes: int = BATCH_BYTES) -> None:
     """Release the feeds in order of arrival, and let the job catch up after each part.
 
     The job stops in between and resumes from its checkpoint, as it would under a scheduler.
     """
-    for parts in zip_longest(*(feed.stage(n_batches) for feed in feeds)):
+    steps = list(zip_longest(*(feed.stage(batch_bytes) for feed in feeds)))
+    for parts in steps or [()]:
         for feed, part in zip(feeds, parts):
             if part:
                 feed.release(part)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstitch.film_rules import CATALOG_COLUMNS, SCRAPED_PARSED_COLUMNS
-from reelstitch.operators.batches import within_range_of
+from reelstitch.operators.batches import near_batch
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.joins import lookup_join, many_to_many_join
 from reelstitch.plans.catalog.reconcile import pair_sources, reconcile
@@ -21,8 +21,8 @@ from reelstitch.plans.metadata.changes import (
 )
 from reelstitch.plans.metadata.cleaning import is_not_adult, read_metadata, split_metadata_lines
 from reelstitch.plans.scrape.cleaning import (
-    clean_scraped_records,
     first_record_per_film,
+    read_clean_films,
     typed_films,
 )
 from reelstitch.sources.json_records import split_json_arrays
@@ -155,7 +155,7 @@ def maintain_matches(files: DataFrame, lines: DataFrame, store: TableStore) -> D
         batch = materialize(batch)
         if not store.has(REPORTS):
             return {MATCHES: _close_in_time(batch, batch), REPORTS: batch}
-        earlier = within_range_of(batch, store.read(REPORTS), "day", MATCH_DAYS)
+        earlier = store.read(REPORTS).filter(near_batch(batch, "day", 30, "day", "day", MATCH_DAYS))
         matches = _close_in_time(batch, earlier.union(batch)).union(_close_in_time(earlier, batch))
         return {MATCHES: matches, REPORTS: batch}
 
@@ -178,7 +178,7 @@ def stream_catalog_upkeep(
     """Stream the metadata changes and return the catalogue that results, without a full reload."""
     store = TableStore(spark, output_dir)
     feed = Feed(store, data_dir, "metadata_lines")
-    films, metadata = clean_scraped_records(spark, data_dir), read_metadata(spark, data_dir)
+    films, metadata = read_clean_films(spark, data_dir), read_metadata(spark, data_dir)
     backfill(maintain_catalog(feed.stream, films, metadata, store), feed)
     return current_catalog(store)
 

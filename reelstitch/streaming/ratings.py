@@ -1,7 +1,7 @@
 """Keep tables of counts, daily means, distinct ratings and sittings current as ratings arrive.
 
 Ratings may arrive weeks late and must still count, which rules out watermarks. State that would
-then grow without end lives in the stored tables, where a batch reads only its own time range.
+then grow without end lives in the stored tables, where a batch reads only its own periods.
 Each ``maintain_`` function returns a writer; the caller picks the trigger and starts it.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstitch.functions.dates import epoch_to_timestamp
-from reelstitch.operators.batches import within_range_of
+from reelstitch.operators.batches import near_batch
 from reelstitch.operators.sessions import merge_sessions, session_fragments
 from reelstitch.operators.tables import is_true
 from reelstitch.plans.catalog.reconcile import read_films
@@ -20,13 +20,16 @@ from reelstitch.plans.ratings.counts import count_ratings
 from reelstitch.plans.ratings.trends import monthly_totals, rating_totals
 from reelstitch.sources.quarantine import screen
 from reelstitch.sources.store import Table, TableStore, summed_by
-from reelstitch.streaming.backfill import Feed, backfill
+from reelstitch.streaming.backfill import BATCH_BYTES, Feed, backfill
 from reelstitch.streaming.sink import store_writer
 from reelstitch.workspace import materialize
 
 MAX_DELAY_DAYS = 7
 SESSION_GAP_SECONDS = 30 * 60
 
+# Stored state is looked up by periods of this length, of which the calendar has 122,000.
+PERIOD_SECONDS = 30 * 24 * 60 * 60
+
 _TOTALS = ("n_ratings", "rating_sum")
 
 
@@ -86,9 +89,10 @@ def maintain_distinct_ratings(lines: DataFrame, store: TableStore) -> DataStream
         valid, refused = screen(materialize(batch), lines.columns)
         fresh = valid.select(*identity).distinct()
         if store.has(DISTINCT):
-            stored = within_range_of(valid, store.read(DISTINCT), "rated_epoch")
-            fresh = fresh.join(stored, identity, "left_anti")
-        return {DISTINCT: fresh, QUARANTINE: refused}
+            time = "rated_epoch"
+            is_near = near_batch(valid, time, PERIOD_SECONDS, time, time, margin=0)
+            fresh = fresh.join(store.read(DISTINCT).filter(is_near), identity, "left_anti")
+        return {DISTINCT: fresh.sortWithinPartitions("rated_epoch"), QUARANTINE: refused}
 
     return store_writer(judged, store, changes)
 
@@ -105,15 +109,17 @@ def maintain_sessions(ratings: DataFrame, store: TableStore) -> DataStreamWriter
     def changes(batch: DataFrame) -> dict[Table, DataFrame]:
         fragments = session_fragments(batch, "user_id", "rated_epoch", SESSION_GAP_SECONDS, _TOTALS)
         if not store.has(SESSIONS):
-            return {SESSIONS: merged(fragments)}
-        (earliest,) = batch.agg(F.min("rated_epoch") - SESSION_GAP_SECONDS).first()
-        recent = store.changes(SESSIONS).filter(F.col("last") >= earliest)
+            return {SESSIONS: merged(fragments).sortWithinPartitions("last")}
+        near = store.changes(SESSIONS).filter(
+            near_batch(batch, "rated_epoch", PERIOD_SECONDS, "first", "last", SESSION_GAP_SECONDS)
+        )
         users = batch.select("user_id").distinct()
-        touched = _standing_sessions(recent.join(users, "user_id", "left_semi"))
+        touched = _standing_sessions(near.join(users, "user_id", "left_semi"))
         cancelled = touched.withColumns({name: -F.col(name) for name in _TOTALS})
         # A session that the batch leaves as it was cancels out and is not written again.
         rebuilt = merged(touched.unionByName(fragments))
-        return {SESSIONS: _standing_sessions(rebuilt.unionByName(cancelled))}
+        changed = _standing_sessions(rebuilt.unionByName(cancelled))
+        return {SESSIONS: changed.sortWithinPartitions("last")}
 
     return store_writer(events, store, changes)
 
@@ -138,43 +144,55 @@ def maintain_genre_totals(
 
 
 def stream_rating_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the ratings and return the final count per film and rating value."""
     store = TableStore(spark, output_dir)
     feed = Feed(store, data_dir, "film_ratings")
-    backfill(maintain_counts(feed.stream, store), feed)
+    backfill(maintain_counts(feed.stream, store), feed, batch_bytes=batch_bytes)
     return store.read(COUNTS)
 
 
 def stream_daily_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the ratings and return each film's daily count and mean, without very late rows."""
     store = TableStore(spark, output_dir)
     feed = Feed(store, data_dir, "film_ratings")
-    backfill(maintain_daily_totals(feed.stream, store), feed)
+    backfill(maintain_daily_totals(feed.stream, store), feed, batch_bytes=batch_bytes)
     return with_mean_rating(store.read(DAILY))
 
 
 def stream_rating_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the raw rating lines and return each rating once, however often it was sent."""
     store = TableStore(spark, output_dir)
     feed = Feed(store, data_dir, "rating_lines")
-    backfill(maintain_distinct_ratings(feed.stream, store), feed)
+    backfill(maintain_distinct_ratings(feed.stream, store), feed, batch_bytes=batch_bytes)
     rated_at = epoch_to_timestamp(F.col("rated_epoch")).alias("rated_at")
     return store.read(DISTINCT).select("user_id", "movie_id", "rating", rated_at)
 
 
 def stream_rating_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the ratings and return each user's sittings, which end after half an hour's pause."""
     store = TableStore(spark, output_dir)
     feed = Feed(store, data_dir, "film_ratings")
-    backfill(maintain_sessions(feed.stream, store), feed)
+    backfill(maintain_sessions(feed.stream, store), feed, batch_bytes=batch_bytes)
     return with_mean_rating(store.read(SESSIONS)).select(
         "user_id",
         epoch_to_timestamp(F.col("first")).alias("session_start"),
@@ -185,10 +203,14 @@ def stream_rating_sessions(
 
 
 def stream_ratings_enriched(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the ratings and return the monthly count and mean of each catalogue genre."""
     store = TableStore(spark, output_dir)
     feed = Feed(store, data_dir, "film_ratings")
-    backfill(maintain_genre_totals(feed.stream, read_films(spark, data_dir), store), feed)
+    films = read_films(spark, data_dir)
+    backfill(maintain_genre_totals(feed.stream, films, store), feed, batch_bytes=batch_bytes)
     return with_mean_rating(store.read(GENRE_MONTHS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstitch.sources.store import Table, TableStore
+from reelstitch.workspace import scratch_scope
 
 BatchChanges = Callable[[DataFrame], Mapping[Table, DataFrame]]
 
@@ -25,7 +26,8 @@ def store_writer(
             # A stateful query saves its state only if the batch is computed.
             batch.write.format("noop").save(mode="append")
         else:
-            store.commit(append=changes(batch), position=batch_id)
+            with scratch_scope():
+                store.commit(append=changes(batch), position=batch_id)
 
     return (
         stream.writeStream.outputMode(output_mode)

@@ -7,6 +7,9 @@ survives the loss of any of them. The cluster names the place in ``spark.checkpo
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstitch.sources.filesystem import locate
 
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 @cache
@@ -51,6 +55,7 @@ def materialize(table: DataFrame) -> DataFrame:
     table.write.parquet(folder)
     stored = spark.read.schema(table.schema).parquet(folder)
     _scratch_folders[stored] = folder
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -70,3 +75,15 @@ def supersede(table: DataFrame, *inputs: DataFrame) -> DataFrame:
     stored = materialize(table)
     release(*inputs)
     return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table that a block materializes when it ends, even by an error."""
+    made: list[DataFrame] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*made)

@@ -1,16 +1,19 @@
 """CSV from raw records and from files. The torn and garbled records are made up for the tests."""
 
 from collections import Counter
+from datetime import date
 from random import Random
 
 import pytest
 
 from reelstitch.jobs import JOBS
 from reelstitch.plans.catalog.audits import quarantine_report
-from reelstitch.plans.ratings.cleaning import scan_ratings_csv
+from reelstitch.plans.metadata.exports import DETECT, clean_exports, read_exports
+from reelstitch.plans.ratings.cleaning import parse_rating_lines, scan_ratings_csv
 from reelstitch.sources.csv_records import scan_csv_text, split_csv_records
 from reelstitch.sources.quarantine import screen
 from reelstitch.sources.store import Table, TableStore
+from reelstitch.sources.tables import METADATA_FIELDS, RATING_FIELDS
 from tests.odd_tables import csv_record
 from tests.support import assert_same_rows, defined_rows, run_sql, table
 
@@ -79,6 +82,51 @@ def test_ratings_files_are_typed_and_bad_records_set_aside(spark, tmp_path):
     assert_same_rows(quarantined, bad.items())
 
 
+def test_ratings_files_and_lines_follow_the_same_rules(spark, tmp_path):
+    header = ",".join(RATING_FIELDS)
+    texts = [f"1,2,{rating},5" for rating in ("4.0d", "4f", "0x1p2", "\t4.0", "1e999", " 4 ", '"4')]
+    texts += ["٣,2,4,5", header, "", "#1,2", '"1","2"', "1,2,3,4,5", ",,,", "1,2,3,4"]
+    (tmp_path / "ratings.csv").write_text("\n".join([header, *texts]), encoding="utf-8")
+    from_file = screen(scan_ratings_csv(spark, str(tmp_path)), ["csv_text"])
+    from_lines = parse_rating_lines(table(spark, "csv_text string", [(text,) for text in texts]))
+
+    columns = list(RATING_FIELDS.values())
+    assert_same_rows(from_file.accepted[columns], from_lines.accepted[columns].collect())
+    assert_same_rows(from_file.quarantined, from_lines.quarantined.collect())
+    assert from_file.accepted.count() == 4
+
+
+def test_text_files_and_lines_follow_the_same_rules(spark, tmp_path):
+    texts = ["1,x", "a,b", '2,"never closed', "3,y", "", '4,"two\nlines"', "5,6,7", '"8', "9,NA"]
+    (tmp_path / "export.csv").write_text("\n".join(["\ufeffa,b", *texts]), encoding="utf-8")
+    lines = table(spark, "csv_text string", [(text,) for text in texts])
+    from_lines = split_csv_records(lines, "csv_text", "ab")
+    from_file = scan_csv_text(spark, str(tmp_path), "ab")
+    assert_same_rows(from_file.select(from_lines.columns), from_lines.collect())
+    assert from_file.count() == 7
+
+
+def test_each_export_is_read_in_its_own_date_format(spark, tmp_path):
+    exports = [
+        ["03/04/1995", "13/04/1995", "1995-04-03"],
+        ["03/04/1995", "02/30/1995"],
+        [" April 3, 1995", "April 03, 1995", "april 3, 1995", None],
+        ["1995/04/03"],
+    ]
+    for number, texts in enumerate(exports):
+        rows = [{"adult": "False", "id": number, "budget": 1, "release_date": t} for t in texts]
+        records = [METADATA_FIELDS, *(map(row.get, METADATA_FIELDS) for row in rows)]
+        (tmp_path / f"{number}.csv").write_text("\n".join(map(csv_record, records)))
+    records, april = read_exports(spark, str(tmp_path)), date(1995, 4, 3)
+
+    clean, refused = clean_exports(records, DETECT)
+    expected = [(0, april), (0, date(1995, 4, 13)), (1, date(1995, 3, 4)), (2, april), (3, april)]
+    assert_same_rows(clean.select("id", "release_date"), [*expected, (2, None)])
+    assert_same_rows(refused.select("reason"), [("cannot convert release_date",)] * 4)
+    declared = clean_exports(records, "yyyy/MM/dd").accepted
+    assert_same_rows(declared.select("id", "release_date"), [(2, None), (3, april)])
+
+
 def test_a_file_with_another_header_fails_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("userId,movieId,rating,timestamp\n1,2,3.0,4\n")
     (tmp_path / "b.csv").write_text("movieId,userId,rating,timestamp\n2,1,3.0,4\n")
@@ -87,7 +135,11 @@ def test_a_file_with_another_header_fails_instead_of_mixing_columns(spark, tmp_p
 
 
 def test_the_quarantine_accounts_for_what_reading_leaves_out(spark, odd_dir, tmp_path):
-    set_aside = Counter(row.source_name for row in quarantine_report(spark, odd_dir).collect())
+    report = quarantine_report(spark, odd_dir).collect()
+    delivered = [row for row in report if row.source_name == "metadata_lines"]
+    unconverted = [row for row in delivered if row.reason != TOO_LONG]
+    set_aside = Counter(row.source_name for row in report if row not in unconverted)
+    assert all('"adult":' in row.raw_text for row in report if row.source_name == "film_metadata")
     offered = {
         "rating_lines": ("ingest_ratings_csv", "csv_text <> '' AND csv_text NOT LIKE 'userId,%'"),
         "metadata_lines": ("ingest_metadata_csv", "csv_text <> '' AND csv_text NOT LIKE 'adult,%'"),
@@ -101,3 +153,5 @@ def test_the_quarantine_accounts_for_what_reading_leaves_out(spark, odd_dir, tmp
     for source, (job, _) in (offered | {"scrape_files": ("ingest_scrape_json", None)}).items():
         JOBS[job](spark, odd_dir, store.root)
         assert store.read(Table(f"{source}_quarantine")).count() == set_aside[source] > 0
+    JOBS["metadata_upsert"](spark, odd_dir, store.root)
+    assert store.read(Table("metadata_quarantine")).count() == len(delivered) > len(unconverted) > 0

@@ -1,5 +1,6 @@
 """The models beat naive guesses on held-out data, and give whole answers on awkward data."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from reelstitch.jobs import JOBS
 from reelstitch.learning.catalog_gaps import revenue_estimates
 from reelstitch.plans.catalog.reconcile import read_films
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, defined_rows
 
 
@@ -179,3 +181,17 @@ def test_renamed_keys_are_recognised(spark, data_root):
     suggested = {row.field_name: row.suggested_field for row in rows}
     assert {key: suggested[key] for key in expected} == expected
     assert "Directed by" not in suggested
+
+
+@pytest.mark.parametrize("n_namesakes", [49, 50, 3000])
+def test_a_match_does_not_depend_on_how_many_films_share_its_title(spark, tmp_path, n_namesakes):
+    def row(number, day):
+        fields = {"line_no": number, "adult": "False", "budget": str(number), "title": "Home"}
+        return fields | {"imdb_id": f"tt{number:07}", "release_date": day, "runtime": "100"}
+
+    page = {"Director": "A", "imdb_link": "broken", "title": "Home", "Length": "101 min"}
+    page |= {"Released": "December 20, 2016", "Budget": "$9,000"}
+    metadata = [row(n, f"{1950 + n % 60}-06-01") for n in range(n_namesakes)]
+    tables = {"scraped_films": [(0, json.dumps(page))]}
+    folder = write_tables(tmp_path, film_metadata=[*metadata, row(9000, "2017-01-05")], **tables)
+    assert JOBS["learned_record_matching"](spark, folder).first().line_no == 9000

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from reelstitch.cli import main
 from reelstitch.film_rules import CATALOG_COLUMNS
 from reelstitch.plans.catalog import load
-from reelstitch.sources.jdbc import Database, read_jdbc_table, sink_jdbc_replace
+from reelstitch.sources.jdbc import Database, DatabaseError, read_jdbc_table, sink_jdbc_replace
 from reelstitch.sources.tables import METADATA_FIELDS
 from tests.odd_tables import csv_record
 from tests.support import assert_same_rows, table
@@ -127,6 +127,32 @@ def test_bad_input_stops_the_load_before_it_touches_the_database(spark, sources,
     assert_same_rows(movies, [(7,)])
 
 
+def test_the_load_survives_endless_numbers_and_rating_values(spark, sources, database, tmp_path):
+    endless = page(1, f"${'9' * 400} million", "$1,000", "1996", f"{'9' * 400} min")
+    (tmp_path / "scrape" / "0.json").write_text(json.dumps([endless]))
+    with open(sources[2], "a") as ratings:
+        ratings.writelines(f"\n1,99,{n}.125,9" for n in range(10_001))
+    with pytest.warns(UserWarning, match="too many for columns"):
+        store = load.load_files(spark, *sources, database)
+    movies = read_jdbc_table(spark, database, "movies", store.read(load.MOVIES).schema, "kaggle_id")
+    measures = movies.filter("kaggle_id = 1").select("runtime", "budget", "revenue")
+    assert_same_rows(measures, [(None, None, 1000.0)])
+    assert store.read(load.RATING_TALLIES).count() == 10_004
+
+
+def test_rows_that_the_database_refuses_leave_the_old_table(spark, database):
+    earlier = table(spark, "id bigint, x double", [(7, 1.0)])
+    sink_jdbc_replace(earlier, database, "movies")
+    with pytest.raises(DatabaseError):
+        sink_jdbc_replace(earlier.replace(1.0, float("inf"), "x"), database, "movies")
+    assert_same_rows(read_jdbc_table(spark, database, "movies", earlier.schema, "id"), [(7, 1.0)])
+
+
+def test_a_refused_connection_is_reported_before_any_file_is_read(spark):
+    with pytest.raises(DatabaseError):
+        load.load_files(spark, "absent", "absent", "absent", Database("jdbc:derby:memory:absent"))
+
+
 def test_the_command_line_reports_a_refused_connection(spark, sources, tmp_path, capsys):
     options = dict(zip(["--scrape", "--metadata", "--ratings"], sources))
     options |= {"--output-dir": str(tmp_path / "out"), "--jdbc-url": "jdbc:derby:memory:absent"}

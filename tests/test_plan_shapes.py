@@ -4,25 +4,42 @@ import json
 import re
 
 from reelstitch.jobs import JOBS
+from reelstitch.operators import joins
 from reelstitch.operators.histogram import attach_counts
 from reelstitch.plans.catalog.reconcile import pair_sources, reconcile
+from reelstitch.plans.ratings.counts import count_ratings
+from reelstitch.plans.scrape.cleaning import prune_films, read_pages
 from reelstitch.sources.tables import read_table, spread_few_files
 from tests.odd_tables import write_tables
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_the_histogram_reads_three_columns_and_shuffles_once(spark, odd_dir):
-    plan = physical_plan(JOBS["rating_histogram"](spark, odd_dir))
+    plan = physical_plan(count_ratings(read_table(spark, odd_dir, "film_ratings")))
     assert plan.count("Exchange") == 1
-    assert "partial_sum" in plan
+    assert "partial_count" in plan
     assert "PushedFilters: [IsNotNull(movie_id), IsNotNull(rating)]" in plan
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
 
 
 def test_pages_are_parsed_once_and_deduplicated_before_the_shuffle(spark, odd_dir):
-    plan = physical_plan(JOBS["catalog_with_histogram"](spark, odd_dir))
+    plan = physical_plan(JOBS["reconciled_catalog"](spark, odd_dir))
     assert plan.count("from_json") == 1
-    assert re.search(r"Exchange hashpartitioning\(imdb_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\((?!record_pos)", plan)) == 2, "one per side"
+    assert re.search(r"Exchange hashpartitioning\(_key.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_pruning_picks_the_first_pages_only_once(spark, odd_dir):
+    wide, profile = prune_films(read_pages(spark, odd_dir))
+    assert "Window" not in physical_plan(wide) + physical_plan(profile)
+
+
+def test_hot_title_ids_take_a_join_of_their_own(spark, odd_dir, monkeypatch):
+    expected = JOBS["match_sources"](spark, odd_dir).collect()
+    monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 4)
+    pairs = JOBS["match_sources"](spark, odd_dir)
+    assert physical_plan(pairs).count("SortMergeJoin") == 2
+    assert_same_rows(pairs, expected)
 
 
 def test_no_source_is_broadcast_on_a_guess_of_its_size(spark, odd_dir):

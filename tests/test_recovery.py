@@ -1,6 +1,7 @@
 """Stored tables survive a stop at the worst moments, and resumed jobs lose and double nothing."""
 
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 from types import SimpleNamespace
 
@@ -9,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from reelstitch import workspace
 from reelstitch.jobs import JOBS
-from reelstitch.operators.batches import arrival_batches
+from reelstitch.operators.batches import arrival_batches, near_batch
 from reelstitch.plans.catalog.publish import CATALOG
 from reelstitch.sources import filesystem
 from reelstitch.sources import store as stores
 from reelstitch.sources.store import Table, TableStore, summed_by
+from reelstitch.sources.tables import SCHEMAS
 from reelstitch.sql_definitions import standalone_sql
 from reelstitch.streaming import backfill
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, run_sql, table
 
 
@@ -75,6 +78,7 @@ def test_a_second_run_replaces_the_yearly_folders(spark, odd_dir, tmp_path):
     again = JOBS["typed_ratings"](spark, odd_dir, str(tmp_path))
     assert_same_rows(again, expected_rows(odd_dir, "typed_ratings"))
     assert all("/rated_year=" in path for path in again.inputFiles())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/typed_ratings"), again.collect())
 
 
 @pytest.mark.parametrize("name", ["metadata_upsert", "histogram_incremental_merge"])
@@ -96,6 +100,45 @@ def test_a_stream_resumes_on_either_side_of_a_commit(spark, odd_dir, tmp_path, n
     assert_same_rows(JOBS[name](spark, odd_dir, str(tmp_path)), expected_rows(odd_dir, name))
 
 
+@pytest.mark.parametrize("change", ["append", "overwrite"])
+def test_a_resumed_stream_takes_rows_added_to_a_day_that_has_landed(spark, tmp_path, change):
+    def deliver(days, mode):
+        rows = table(spark, SCHEMAS["film_ratings"], [(1, 1, 4.0, 0, date(2024, 1, n)) for n in days])
+        rows.write.parquet(f"{tmp_path}/film_ratings.parquet", mode=mode)
+
+    def counted():
+        return JOBS["stream_rating_counts"](spark, str(tmp_path), f"{tmp_path}/out").first()[-1]
+
+    deliver([1, 2, 2], "append")
+    assert counted() == 3
+    deliver([1, 2] if change == "append" else [1, 1, 2, 2, 2], change)
+    assert counted() == counted() == 5
+
+
+def test_batches_of_a_stream_follow_its_bytes(spark, tmp_path):
+    ratings = [(1, 1, 4.0, 0, date(2024, 1, day)) for day in range(1, 13)]
+    feed = backfill.Feed(TableStore(spark), write_tables(tmp_path, film_ratings=ratings), "film_ratings")
+    days = [spark.read.parquet(part).first().delivered_on.day for part in feed.stage(batch_bytes=50)]
+    assert days == list(range(1, 13))
+
+
+def test_one_ancient_row_does_not_call_up_the_whole_history(spark):
+    batch = table(spark, "time bigint", [(5,), (9000,), (9002,)])
+    near = spark.range(10_000).filter(near_batch(batch, "time", 100, "id", "id", margin=1))
+    assert [row.id for row in near.collect()] == [4, 5, 6, *range(8999, 9004)]
+
+
+def test_only_scratch_tables_are_ever_released(spark, odd_dir):
+    source = spark.read.parquet(f"{odd_dir}/film_ratings.parquet")
+    with workspace.scratch_scope():
+        first = workspace.materialize(source)
+        files = first.inputFiles()
+        files += workspace.supersede(first.distinct(), first, source).inputFiles()
+        assert [filesystem.exists(spark, path) for path in (files[0], files[-1])] == [False, True]
+    assert not any(filesystem.exists(spark, path) for path in files)
+    assert source.count() > 0
+
+
 def test_batches_cover_a_table_once_and_keep_arrivals_together(spark):
     rows = table(spark, "day bigint", [(1,)] * 10 + [(2,), (2**62,), (2**62 + 1,)])
     batches = [part.collect() for _, part in arrival_batches(rows, "day", 3)]
