@@ -1,45 +1,29 @@
-"""Exact counts of which items meet in groups, without pairing up the members of giant groups.
+"""Exact counts of which items meet in groups, without pairing up the members of large groups.
 
-The largest groups each get one bit of a mask that every item carries, so that two items can tell
-from their masks whether they meet there. Both operators take distinct (``item``, ``group``)
-memberships that are cheap to read again.
+All operators take distinct (``item``, ``group``) memberships that are cheap to read again. What
+counts as large changes only how a pair is found, never whether.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstitch.operators.dedup import top_per_group
 from reelstitch.operators.joins import MANY_TO_MANY, SaltedTable, lookup_join
-from reelstitch.workspace import materialize
+from reelstitch.workspace import materialize, supersede
 
-MASK_BITS = 62
+LARGE_GROUP = 500
 
 
-def _largest_groups(members: DataFrame, columns: list[str]) -> dict[str, Column]:
-    """The given properties of the largest groups as constant arrays, largest first."""
-    by_size = members.groupBy(*columns).count().orderBy(F.desc("count"), "group")
-    largest = by_size.select(*(F.col(name).cast("string") for name in columns)).take(MASK_BITS)
-    return {
-        name: F.lit([row[name] for row in largest]).cast(f"array<{data_type}>")
-        for name, data_type in members.select(*columns).dtypes
-    }
+def _with_sizes(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_members"))
+    return lookup_join(members, sizes, ["group"], "inner")
 
 
-def _with_masks(members: DataFrame, largest: Column) -> DataFrame:
-    """Add the group's ``bit``, and the item's ``mask`` and ``n_groups``, to each membership."""
-    # The bits run from 1 for the largest group upwards; any other group has place 0 and bit 0.
-    place = F.array_position(largest, F.col("group"))
-    marked = members.withColumn("bit", F.floor(F.pow(2, place - 1)))
-    items = marked.groupBy("item").agg(
-        F.count("*").alias("n_groups"), F.bit_or("bit").alias("mask")
-    )
-    return lookup_join(marked, items, ["item"], "inner")
-
-
-def _meetings(rows: DataFrame, place: str, own: list[str]) -> DataFrame:
-    """Join the rows at each `place` with each other; the `own` columns end in ``_a`` and ``_b``."""
+def _meetings(rows: DataFrame, own: list[str]) -> DataFrame:
+    """Join the rows of each ``group`` with each other; `own` columns end in ``_a`` and ``_b``."""
     left = rows.withColumnsRenamed({name: f"{name}_a" for name in own})
-    right = rows.select(place, *(F.col(name).alias(f"{name}_b") for name in own))
-    return SaltedTable(left, [place], MANY_TO_MANY).join(right)
+    right = rows.select("group", *(F.col(name).alias(f"{name}_b") for name in own))
+    return SaltedTable(left, ["group"], MANY_TO_MANY).join(right)
 
 
 def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None) -> DataFrame:
@@ -49,53 +33,113 @@ def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None)
     groups, whose extremes over the shared groups are returned as ``first`` and ``last``.
 
     This is prefix filtering: a pair with k shared groups also meets outside the k - 1 largest
-    groups of either item, so those memberships propose no pairs and are counted from the masks.
-    Items with too few groups drop out as well, and what remains is joined in salted lanes.
+    groups of either item. Each item therefore holds those back if they are large, and they are
+    looked up only for the pairs that its other groups propose.
     """
-    largest = _largest_groups(members, ["group", span] if span else ["group"])
-    bit, shared_mask = F.col("bit"), F.col("shared_mask")
-    n_larger = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
-    proposes = (F.col("n_groups") >= min_shared) & ((bit == 0) | (n_larger >= min_shared - 1))
-    proposing = materialize(_with_masks(members, largest["group"]).filter(proposes))
-
-    results = [(F.count_if(bit == 0) + F.bit_count(shared_mask)).alias("n_shared")]
-    if span:
-        masked = F.filter(largest[span], lambda _, index: F.bit_get(shared_mask, index) == 1)
-        results.append(F.least(F.min(span), F.array_min(masked)).alias("first"))
-        results.append(F.greatest(F.max(span), F.array_max(masked)).alias("last"))
-    return (
-        _meetings(proposing, "group", ["item", "n_groups", "mask"])
+    members = members.select("item", "group", (F.col(span) if span else F.lit(0)).alias("span"))
+    large = _with_sizes(members).filter(F.col("n_members") > LARGE_GROUP)
+    largest = top_per_group(large, ["item"], [F.desc("n_members"), "group"], min_shared - 1, "place")
+    held = largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("held"))
+    items = members.groupBy("item").agg(F.count("*").alias("n_groups")).join(held, "item", "left")
+    items = items.filter(F.col("n_groups") >= min_shared)
+    items = items.withColumn("held", F.coalesce("held", F.array()))
+    described = lookup_join(members, items, ["item"], "inner")
+    proposing = materialize(described.filter(~F.array_contains("held", F.col("group"))))
+
+    pair = ["item_a", "item_b", "n_groups_a", "n_groups_b"]
+    as_total = {"n_shared": F.lit(1), "first": F.col("span"), "last": F.col("span")}
+    totals = [add(name).alias(name) for add, name in zip((F.sum, F.min, F.max), as_total)]
+    pairs = (
+        _meetings(proposing, ["item", "n_groups", "held"])
         .filter(F.col("item_a") < F.col("item_b"))
-        .withColumn("shared_mask", F.col("mask_a").bitwiseAND(F.col("mask_b")))
-        .groupBy("item_a", "item_b", "n_groups_a", "n_groups_b", "shared_mask")
-        .agg(*results)
-        .filter(F.col("n_shared") >= min_shared)
-        .drop("shared_mask")
+        .withColumns(as_total)
     )
+    if not proposing.filter(F.size("held") > 0).isEmpty():
+        proposed = pairs.groupBy(*pair, F.array_union("held_a", "held_b").alias("held")).agg(*totals)
+        proposed = proposed.filter(F.col("n_shared") + F.size("held") >= min_shared)
+        proposed = supersede(proposed, proposing)
+        also_shared = (
+            proposed.select(*pair, F.explode("held").alias("group"))
+            .join(members.toDF("item_a", "group", "span"), ["item_a", "group"], "left_semi")
+            .join(members.toDF("item_b", "group", "span"), ["item_b", "group"])
+            .withColumns(as_total)
+        )
+        pairs = proposed.drop("held").unionByName(also_shared.select(*pair, *as_total))
+    frequent = pairs.groupBy(pair).agg(*totals).filter(F.col("n_shared") >= min_shared)
+    return frequent if span else frequent.drop("first", "last")
+
+
+def _interchangeable_items(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each item the least item (``leader``) with the same `shared` groups and ``n_groups``."""
+    digests = {name: F.bit_xor(F.xxhash64(F.lit(name), "group")) for name in ("high", "low")}
+    signed = shared.groupBy("item").agg(
+        F.count("*").alias("n_shared"), *(digest.alias(name) for name, digest in digests.items())
+    )
+    items = signed.join(members.groupBy("item").agg(F.count("*").alias("n_groups")), "item")
+    items, signature = materialize(items), ["n_groups", "n_shared", *digests]
+    leaders = items.groupBy(signature).agg(F.min("item").alias("leader"))
+    return supersede(lookup_join(items, leaders, signature, "inner").drop(*digests), items)
+
+
+def nearest_items(members: DataFrame, min_shared: int, n_nearest: int) -> DataFrame:
+    """Each ``item`` with the ``other`` ones whose sets of groups are nearest by cosine.
+
+    Rows also have their ``rank``, ``n_shared`` and ``similarity``; ties go to the lesser item.
+    Items with equal sets are paired as one, and only the few least of them are then unfolded.
+    """
+
+    def nearest(rows: DataFrame, owner: str, limit: int) -> DataFrame:
+        # This ratio orders like the similarity, but has no square root to blur exact ties.
+        closeness = F.pow("n_shared", 2) / F.col("n_other_groups")
+        return top_per_group(rows, [owner], [F.desc(closeness), "other"], limit, "rank")
+
+    def towards(own: str, other: str) -> Column:
+        return F.struct(F.col(own).alias("leader"), F.col(other).alias("other"))
+
+    shared = materialize(_with_sizes(members).filter(F.col("n_members") > 1).drop("n_members"))
+    items = _interchangeable_items(shared, members).filter(F.col("n_shared") >= min_shared)
+    leaders = items.filter(F.col("item") == F.col("leader"))
+    pairs = frequent_pairs(supersede(shared.join(leaders, "item", "left_semi"), shared), min_shared)
+    both_ways = F.inline(F.array(towards("item_a", "item_b"), towards("item_b", "item_a")))
+    links = pairs.select(both_ways, "n_shared").union(leaders.select("leader", "item", "n_shared"))
+    links = links.join(leaders.select("item", "n_groups").toDF("other", "n_other_groups"), "other")
+
+    # An item is among its own nearest, so one more is carried until it can be left out.
+    near_leaders = nearest(links, "leader", n_nearest + 1).withColumnRenamed("other", "via")
+    least = top_per_group(items, ["leader"], ["item"], n_nearest + 1, "rank")
+    unfolded = near_leaders.join(least.select("leader", "item").toDF("via", "other"), "via")
+    shortlists = nearest(unfolded, "leader", n_nearest + 1)
+    offered = lookup_join(items.drop("n_shared"), shortlists, ["leader"], "inner")
+    chosen = nearest(offered.filter(F.col("item") != F.col("other")), "item", n_nearest)
+    norm = F.sqrt(F.col("n_groups").cast("double") * F.col("n_other_groups"))
+    similarity = (F.col("n_shared") / norm).alias("similarity")
+    return chosen.select("item", "rank", "other", "n_shared", similarity)
 
 
 def count_partners(members: DataFrame) -> DataFrame:
     """For each item, ``n_partners``: the distinct other items with which it shares a group.
 
-    Items with equal masks have the same partners in the largest groups, so those are counted
-    once per mask. Only the partners that an item meets nowhere but in small groups are listed.
+    Items in the same large groups have the same partners there, so those are counted once per set
+    of large groups. Only the partners that an item meets nowhere but in small groups are listed.
     """
-    masked = materialize(_with_masks(members, _largest_groups(members, ["group"])["group"]))
-    in_large, in_small = masked.filter(F.col("bit") != 0), masked.filter(F.col("bit") == 0)
-    by_mask = (
-        _meetings(in_large.groupBy("bit", "mask").count(), "bit", ["mask", "count"])
-        .select(F.col("mask_a").alias("mask"), "mask_b", "count_b")
-        .distinct()
-        .groupBy("mask")
+    sized, is_large = _with_sizes(members.select("item", "group")), F.col("n_members") > LARGE_GROUP
+    own_large = F.sort_array(F.collect_list(F.when(is_large, F.col("group")))).alias("large")
+    items = materialize(sized.groupBy("item").agg(own_large))
+    sets = items.groupBy("large").count().withColumn("group", F.explode("large"))
+    by_set = (
+        _meetings(sets, ["large", "count"])
+        .filter(F.col("group") == F.array_min(F.array_intersect("large_a", "large_b")))
+        .groupBy(F.col("large_a").alias("large"))
         .agg(F.sum("count_b").alias("n_in_large"))
     )
+    in_small = materialize(sized.filter(~is_large).drop("n_members").join(items, "item"))
     by_item = (
-        _meetings(in_small.select("group", "item", "mask"), "group", ["item", "mask"])
-        .filter(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0)
+        _meetings(in_small, ["item", "large"])
+        .filter(~F.arrays_overlap("large_a", "large_b"))
         .groupBy(F.col("item_a").alias("item"))
         .agg(F.count_distinct("item_b").alias("n_in_small"))
     )
     # Each item has met itself in exactly one of the two counts.
     n_partners = F.zeroifnull("n_in_large") + F.zeroifnull("n_in_small") - 1
-    items = lookup_join(masked.select("item", "mask").distinct(), by_mask, ["mask"])
-    return items.join(by_item, "item", "left").select("item", n_partners.alias("n_partners"))
+    counted = lookup_join(items, by_set, ["large"]).join(by_item, "item", "left")
+    return counted.select("item", n_partners.alias("n_partners"))

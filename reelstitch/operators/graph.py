@@ -87,31 +87,32 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     total = F.sum(F.col("score") * F.col("pays")).alias("total")
     drawn = F.sum(F.col("total") * F.col("draws"))
     score = ((1 - damping) * even_share + damping * drawn).alias("score")
-    scores = items.select("node", F.lit(even_share).alias("score"))
+    scores = saved = items.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
         totals = by_node.join(hashed_if_small(scores, n_links)).groupBy("pool").agg(total)
         scores = by_pool.join(hashed_if_small(totals, n_links)).groupBy("node").agg(score)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return items.join(scores, "node").select("item", "score")
+            scores = saved = supersede(scores, saved)
+    ranked = items.join(scores, "node").select("item", "score")
+    return supersede(ranked, saved, links, groups, items)
 
 
 def distances(members: DataFrame, is_start: Column) -> DataFrame:
     """The least ``distance`` in shared groups from the start to each item that can be reached.
 
-    The search runs until nothing new is reached. Each level keeps only the memberships of items
-    that were not reached before it, so its work shrinks as it goes.
+    `members` is cheap to read again. Each step writes only its frontier. A frontier's neighbours
+    that were reached before lie in it or in the one before it, so no more need be remembered.
     """
-    in_front = F.col("in_front")
-    state, levels = members.withColumn("in_front", is_start), []
+    front = materialize(members.filter(is_start).select("item").distinct())
+    behind, levels = front, []
     for distance in count():
-        front, unreached = state.filter(in_front), state.filter(~in_front).drop("in_front")
-        levels.append(front.select("item", F.lit(distance).alias("distance")))
+        levels.append(front.withColumn("distance", F.lit(distance)))
         if len(levels) == LEVELS_PER_CHECKPOINT:
-            levels = [materialize(reduce(DataFrame.union, levels))]
-        touched = lookup_join(unreached, front.select("group").distinct(), ["group"], "left_semi")
-        reached = touched.select("item").distinct().withColumn("in_front", F.lit(True))
-        state = materialize(lookup_join(unreached, reached, ["item"]).fillna({"in_front": False}))
-        if state.filter(in_front).isEmpty():
+            levels = [supersede(reduce(DataFrame.union, levels), levels[0])]
+        groups = members.join(front, "item", "left_semi").select("group").distinct()
+        near = lookup_join(members, groups, ["group"], "left_semi").select("item").distinct()
+        front, behind = materialize(near.join(front.union(behind), "item", "left_anti")), front
+        if front.isEmpty():
             break
-    return reduce(DataFrame.union, levels).distinct()
+    release(front)
+    return reduce(DataFrame.union, levels)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstitch.operators.cooccurrence import frequent_pairs
-from reelstitch.operators.dedup import top_per_group
+from reelstitch.operators.cooccurrence import nearest_items
 from reelstitch.operators.minhash import overlapping_sets
 from reelstitch.plans.ratings.cleaning import is_valid_rating, latest_ratings, read_ratings
 from reelstitch.workspace import materialize
@@ -21,25 +20,8 @@ def nearest_by_fans(ratings: DataFrame) -> DataFrame:
     """Each film's closest films by the cosine similarity of their sets of fans."""
     liked = latest_ratings(ratings).filter(F.col("rating") >= FAN_RATING)
     fans = materialize(liked.select("movie_id", "user_id").toDF("item", "group"))
-    both_ways = F.array(
-        *(
-            F.struct(
-                F.col(f"item_{own}").alias("movie_id"),
-                F.col(f"item_{other}").alias("other_movie_id"),
-                F.col(f"n_groups_{other}").alias("n_other_fans"),
-            )
-            for own, other in ("ab", "ba")
-        )
-    )
-    n_shared = F.col("n_shared").cast("double")
-    similarity = n_shared / F.sqrt(F.col("n_groups_a").cast("double") * F.col("n_groups_b"))
-    neighbours = frequent_pairs(fans, MIN_SHARED_FANS).select(
-        F.inline(both_ways), "n_shared", similarity.alias("similarity")
-    )
-    # This ratio orders like the similarity, but has no square root to blur exact ties.
-    order = [F.desc(n_shared * n_shared / F.col("n_other_fans")), "other_movie_id"]
-    nearest = top_per_group(neighbours, ["movie_id"], order, NEIGHBOURS, "neighbour_rank")
-    return nearest.select("movie_id", "neighbour_rank", "other_movie_id", "n_shared", "similarity")
+    nearest = nearest_items(fans, MIN_SHARED_FANS, NEIGHBOURS)
+    return nearest.toDF("movie_id", "neighbour_rank", "other_movie_id", "n_shared", "similarity")
 
 
 def shared_audiences(ratings: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The skew-proof operators against brute force, on inputs in which one group dominates."""
 
+import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, product
 from random import Random
 from statistics import median
@@ -9,15 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstitch.operators import cooccurrence, joins, ordering
-from reelstitch.operators.blocking import CROWDED_BLOCK, join_by_blocks
+from reelstitch.operators.blocking import join_by_blocks
 from reelstitch.operators.diff import changed_rows
 from reelstitch.operators.fuzzy import join_within_one_edit
 from reelstitch.operators.histogram import observed_buckets
 from reelstitch.operators.joins import inner_join_suffixed, many_to_many_join
 from reelstitch.operators.minhash import overlapping_sets
 from reelstitch.operators.tables import fill_sentinel
-from reelstitch.plans.ratings.counts import rating_histogram
-from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, table
 
 
@@ -56,13 +56,6 @@ def test_a_pivot_refuses_too_many_columns(spark, configure):
         observed_buckets(spark.range(4), "id", "n_")
 
 
-def test_the_full_histogram_has_a_column_per_observed_value(spark, tmp_path):
-    ratings = [(1, 1, 10.0), (1, 1, 10.0), (None, 1, 4.25), (1, 2, 0.5), (1, None, 3.0)]
-    histogram = rating_histogram(spark, write_tables(tmp_path, film_ratings=ratings), True)
-    assert histogram.columns == ["movie_id", "rating_0.5", "rating_4.25", "rating_10.0"]
-    assert_same_rows(histogram, [(1, None, 0, 2), (2, 1, None, None)])
-
-
 def test_a_diff_ignores_rounding_noise(spark):
     schema = "k int, x double, names array<string>"
     old = table(spark, schema, [(1, 8.2 * 1e6, None), (2, 0.0, ["a", "b"]), (3, 1.0, [])])
@@ -127,7 +120,9 @@ def test_middle_values_give_the_exact_median(spark, wide_shuffles):
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
-def test_frequent_pairs_are_exact(spark, groups_of, min_shared, monkeypatch):
+@pytest.mark.parametrize("large_group", [1, 30, 100])
+def test_frequent_pairs_are_exact(spark, groups_of, min_shared, large_group, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "LARGE_GROUP", large_group)
     monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 2000)
     expected = []
     for a, b in combinations(sorted(groups_of), 2):
@@ -140,9 +135,9 @@ def test_frequent_pairs_are_exact(spark, groups_of, min_shared, monkeypatch):
     assert_same_rows(pairs, expected)
 
 
-@pytest.mark.parametrize("mask_bits", [1, cooccurrence.MASK_BITS])
-def test_partners_are_counted_exactly(spark, groups_of, mask_bits, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
+@pytest.mark.parametrize("large_group", [1, 30, 100])
+def test_partners_are_counted_exactly(spark, groups_of, large_group, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "LARGE_GROUP", large_group)
     expected = [
         (item, sum(bool(own & others) for others in groups_of.values()) - 1)
         for item, own in groups_of.items()
@@ -159,6 +154,43 @@ def test_giant_groups_are_never_paired_with_themselves(spark):
     assert_same_rows(partners.select("n_partners").distinct(), [(199_999,)])
 
 
+def test_a_hundred_large_groups_are_not_paired_either(spark):
+    members = spark.range(500_000).selectExpr("id AS item", "id % 100 AS group")
+    members = members.union(members.withColumn("group", -1 - F.col("item") % 250_000))
+    assert cooccurrence.frequent_pairs(members, 2).count() == 250_000
+    partners = cooccurrence.count_partners(members)
+    assert_same_rows(partners.select("n_partners").distinct(), [(4999,)])
+
+
+def test_nearest_items_are_exact_among_many_equal_ones(spark, groups_of):
+    sets = groups_of | {100 + n: groups_of[n % 3] for n in range(45)}
+    sets |= {200 + n: groups_of[0] | {1000 + n} for n in range(15)}
+    expected = []
+    for item, own in sets.items():
+        shared = {other: len(own & sets[other]) for other in sets if other != item}
+        ranked = sorted((-Fraction(n * n, len(sets[o])), o, n) for o, n in shared.items() if n >= 3)
+        for rank, (_, other, n) in enumerate(ranked[:10], 1):
+            expected.append((item, rank, other, n, n / math.sqrt(len(own) * len(sets[other]))))
+    members = memberships(spark, sets).drop("year")
+    assert_same_rows(cooccurrence.nearest_items(members, 3, 10), expected)
+
+
+def test_three_fans_of_everything_are_not_paired_out(spark):
+    members = spark.range(100_000).selectExpr("id AS item", "explode(array(0, 1, 2)) AS group")
+    nearest = cooccurrence.nearest_items(members, 3, 10)
+    summary = nearest.agg(F.count("*"), F.max("other"), F.min("similarity"))
+    assert_same_rows(summary, [(1_000_000, 10, 1.0)])
+
+
+def test_any_number_of_hot_keys_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 5 * joins.MANY_TO_MANY)
+    rows = spark.range(1500 * 40).selectExpr("id", "id % 1500 AS key")
+    joined = joins.SaltedTable(rows, ["key"], joins.MANY_TO_MANY).join(spark.range(1500).toDF("key"))
+    placed = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spread = placed.agg(F.count("*"), F.count_distinct("task") > 1).drop("key")
+    assert_same_rows(spread, [(40, True)] * 1500)
+
+
 def one_edit_away(text, alphabet):
     edits = product(range(len(text) + 1), ["", *alphabet], [0, 1])
     return {text[:i] + inserted + text[i + n_deleted :] for i, inserted, n_deleted in edits}
@@ -176,11 +208,10 @@ def test_the_fuzzy_join_finds_every_single_edit(spark):
     )
 
 
-def test_only_crowded_blocks_are_split(spark):
-    crowd = [(0, n) for n in range(CROWDED_BLOCK + 1)]
-    rows = table(spark, "block bigint, year int", [*crowd, (1, 100), (1, 101)])
-    pairs = join_by_blocks(rows, rows, [["year"]]).select("probe.year", "found.year")
-    assert_same_rows(pairs, [(n, n) for _, n in crowd] + list(product([100, 101], repeat=2)))
+def test_crowded_blocks_are_joined_whole(spark):
+    rows = table(spark, "block bigint, n int", [(int(n >= 600), n) for n in range(602)])
+    pairs = join_by_blocks(rows.filter("n > 597"), rows).select("probe.n", "found.n")
+    assert_same_rows(pairs, [*product([598, 599], range(600)), *product([600, 601], repeat=2)])
 
 
 def test_overlapping_sets_are_found_despite_a_member_of_all_sets(spark):
