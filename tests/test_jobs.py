@@ -32,7 +32,7 @@ ROWS_WITHOUT_INPUT = {
 @pytest.fixture(scope="module")
 def data_dirs(data_root, odd_dir, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
-    return {"sample": f"{data_root}/sf0.001", "odd": odd_dir, "empty": empty_dir}
+    return {"sample": f"{data_root}/sf0.01", "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +67,16 @@ def test_job_matches_its_sql(runs, data_dirs, name, data):
 
     assert result.columns == columns
     assert_same_rows(rows, expected)
-    assert rows or data == "sample", "the awkward tables should give every job something to find"
+    assert rows, "every job should find something"
     assert not re.search("Python|Cartesian|NestedLoop", physical_plan(result))
 
 
+@pytest.mark.parametrize("data", ["sample"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
+def test_job_without_sql_finds_something(runs, name, data):
+    assert runs[name, data].result()[1]
+
+
 @pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_without_input(runs, name, data):
