@@ -109,7 +109,7 @@ def _likeliest_genres(training: DataFrame, wanted: DataFrame) -> DataFrame:
 def genre_predictions(films: DataFrame) -> DataFrame:
     """Predict the main genre by naive Bayes over the telling words of overview and tagline.
 
-    The word weights stay a table of any size. A film without telling words gets the commonest genre.
+    The word weights stay a table. A film without telling words gets the commonest genre.
     """
     described = materialize(
         films.withColumn("genre", first_entry("genres")).select(

@@ -44,7 +44,9 @@ def arrival_batches(
         remaining = table.filter(F.col(arrival) > end)
 
 
-def near_batch(batch: DataFrame, time: str, period: int, first: str, last: str, margin: int) -> Column:
+def near_batch(
+    batch: DataFrame, time: str, period: int, first: str, last: str, margin: int
+) -> Column:
     """A test that passes all stored rows whose span comes within `margin` of a batch's `time`.
 
     It names only the periods that occur in the batch, as constants, so Parquet statistics skip the

@@ -38,7 +38,8 @@ def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None)
     """
     members = members.select("item", "group", (F.col(span) if span else F.lit(0)).alias("span"))
     large = _with_sizes(members).filter(F.col("n_members") > LARGE_GROUP)
-    largest = top_per_group(large, ["item"], [F.desc("n_members"), "group"], min_shared - 1, "place")
+    by_size = [F.desc("n_members"), "group"]
+    largest = top_per_group(large, ["item"], by_size, min_shared - 1, "place")
     held = largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("held"))
     items = members.groupBy("item").agg(F.count("*").alias("n_groups")).join(held, "item", "left")
     items = items.filter(F.col("n_groups") >= min_shared)
@@ -55,7 +56,8 @@ def frequent_pairs(members: DataFrame, min_shared: int, span: str | None = None)
         .withColumns(as_total)
     )
     if not proposing.filter(F.size("held") > 0).isEmpty():
-        proposed = pairs.groupBy(*pair, F.array_union("held_a", "held_b").alias("held")).agg(*totals)
+        held_by_either = F.array_union("held_a", "held_b").alias("held")
+        proposed = pairs.groupBy(*pair, held_by_either).agg(*totals)
         proposed = proposed.filter(F.col("n_shared") + F.size("held") >= min_shared)
         proposed = supersede(proposed, proposing)
         also_shared = (

@@ -55,7 +55,8 @@ def join_first_rows(
     Both steps go by one stand-in for the key that is never null, so they share their partitioning.
     """
     stand_in = F.coalesce(F.concat(F.lit("="), key), F.lit(""))
-    left, right = (side.withColumn("_key", stand_in) for side in _suffixed(left, right, key, suffixes))
+    sides = _suffixed(left, right, key, suffixes)
+    left, right = (side.withColumn("_key", stand_in) for side in sides)
     firsts = dedup_keep_first(left, ["_key"], [order]).hint("merge")
     return firsts.join(right.drop(key), "_key").drop("_key")
 
@@ -65,7 +66,8 @@ def dominant_values(table: DataFrame, column: str) -> list:
     least = max(JOINED_ROWS_PER_LANE, (n_rows := table.count()) / 1000)
     if n_rows <= least:
         return []
-    return [row[0] for row in table.groupBy(column).count().filter(F.col("count") > least).collect()]
+    dominant = table.groupBy(column).count().filter(F.col("count") > least)
+    return [value for value, _ in dominant.collect()]
 
 
 def lookup_join(

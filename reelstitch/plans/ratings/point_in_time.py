@@ -1,4 +1,4 @@
-"""Ratings with the metadata that held when they were given, so that corrections do not leak back."""
+"""Ratings with the metadata that held when they were given, free of later corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,12 @@ def with_versions(ratings: DataFrame, periods: DataFrame) -> DataFrame:
         & (F.col("n_started") == F.col("version_no"))
         & (F.col("valid_to").isNull() | (F.col("rated_at") < F.col("valid_to")))
     )
-    return placed.join(periods, holds, "left").select(*ratings.columns, "version_no", *TRACKED_COLUMNS)
+    joined = placed.join(periods, holds, "left")
+    return joined.select(*ratings.columns, "version_no", *TRACKED_COLUMNS)
 
 
 def ratings_as_of_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct valid rating with its film's title, budget, revenue and runtime at the time."""
+    """Every distinct valid rating with the version of its film's metadata that held then."""
     delivered = parse_rating_lines(read_table(spark, data_dir, "rating_lines")).accepted
     snapshot, later = (
         valid_ratings(ratings).select(*RATING_COLUMNS)

@@ -35,7 +35,10 @@ EXPECTED = {
         ("Released", 5, 0, 3, 3, 0, 0, 0),
         ("Budget", 6, 1, 2, 2, 0, 0, 0),
     ],
-    "audit_non_string_cells": [(0, "tt0000000", "list", 2, "$1 $2"), (2, "tt0000002", "other", 1, "5")],
+    "audit_non_string_cells": [
+        (0, "tt0000000", "list", 2, "$1 $2"),
+        (2, "tt0000002", "other", 1, "5"),
+    ],
     "audit_unmatched_money": [
         (0, "Box office", "tt0000000", "$1 $2"),
         (1, "Box office", "tt0000001", "$10-12 million"),

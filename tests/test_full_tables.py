@@ -22,7 +22,9 @@ RATINGS = [(1, 1, 10.0), (1, 1, 10.0), (None, 1, 4.25), (1, 2, 0.5), (1, None, 3
 def data_dir(tmp_path):
     metadata = {"line_no": 0, "adult": "False", "id": 1, "imdb_id": "tt0000001", "budget": "1"}
     pages = [(0, json.dumps(FILM))]
-    return write_tables(tmp_path, scraped_films=pages, film_metadata=[metadata], film_ratings=RATINGS)
+    return write_tables(
+        tmp_path, scraped_films=pages, film_metadata=[metadata], film_ratings=RATINGS
+    )
 
 
 def test_cleaning_stores_alternate_titles_and_dense_keys(spark, data_dir):
@@ -54,7 +56,8 @@ def test_values_that_are_too_many_for_columns_stay_in_the_long_table(spark, data
 
 def test_scrape_files_become_a_wide_table(spark, tmp_path):
     others = [{"Directed by": ["B", "C"], "imdb_link": f"tt000000{n}"} for n in range(2, 5)]
-    first = FILM | {"Budget": "$2 million", "Length": "9 m", "Running Time": "x", "Released": "1999"}
+    first = FILM | {"Budget": "$2 million", "Length": "9 m", "Released": "1999"}
+    first["Running Time"] = "x"
     texts = [json.dumps([None, first, *others]), "[{", json.dumps([FILM])]
     files = [(number, date(2024, 1, 1), text) for number, text in enumerate(texts)]
     data_dir, store = write_tables(tmp_path, scrape_files=files), TableStore(spark)

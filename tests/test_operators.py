@@ -185,7 +185,8 @@ def test_three_fans_of_everything_are_not_paired_out(spark):
 def test_any_number_of_hot_keys_is_salted(spark, monkeypatch):
     monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 5 * joins.MANY_TO_MANY)
     rows = spark.range(1500 * 40).selectExpr("id", "id % 1500 AS key")
-    joined = joins.SaltedTable(rows, ["key"], joins.MANY_TO_MANY).join(spark.range(1500).toDF("key"))
+    keys = spark.range(1500).toDF("key")
+    joined = joins.SaltedTable(rows, ["key"], joins.MANY_TO_MANY).join(keys)
     placed = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
     spread = placed.agg(F.count("*"), F.count_distinct("task") > 1).drop("key")
     assert_same_rows(spread, [(40, True)] * 1500)

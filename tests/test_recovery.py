@@ -103,7 +103,8 @@ def test_a_stream_resumes_on_either_side_of_a_commit(spark, odd_dir, tmp_path, n
 @pytest.mark.parametrize("change", ["append", "overwrite"])
 def test_a_resumed_stream_takes_rows_added_to_a_day_that_has_landed(spark, tmp_path, change):
     def deliver(days, mode):
-        rows = table(spark, SCHEMAS["film_ratings"], [(1, 1, 4.0, 0, date(2024, 1, n)) for n in days])
+        ratings = [(1, 1, 4.0, 0, date(2024, 1, day)) for day in days]
+        rows = table(spark, SCHEMAS["film_ratings"], ratings)
         rows.write.parquet(f"{tmp_path}/film_ratings.parquet", mode=mode)
 
     def counted():
@@ -117,8 +118,9 @@ def test_a_resumed_stream_takes_rows_added_to_a_day_that_has_landed(spark, tmp_p
 
 def test_batches_of_a_stream_follow_its_bytes(spark, tmp_path):
     ratings = [(1, 1, 4.0, 0, date(2024, 1, day)) for day in range(1, 13)]
-    feed = backfill.Feed(TableStore(spark), write_tables(tmp_path, film_ratings=ratings), "film_ratings")
-    days = [spark.read.parquet(part).first().delivered_on.day for part in feed.stage(batch_bytes=50)]
+    data_dir = write_tables(tmp_path, film_ratings=ratings)
+    parts = backfill.Feed(TableStore(spark), data_dir, "film_ratings").stage(batch_bytes=50)
+    days = [spark.read.parquet(part).first().delivered_on.day for part in parts]
     assert days == list(range(1, 13))
 
 
