@@ -27,12 +27,14 @@ def _lazily(parsed: DataFrame) -> DataFrame:
 def _with_parsed(table: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
     """Add the parsed text as a column; it is null unless the text is one value of that type."""
     # Spark's parser ignores whatever follows the first value. As the first of two array elements,
-    # a text with anything after its value either fails to parse or changes their number.
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    schema = f"pair array<{data_type}>, corrupt string"
+    # a text with anything after its value either fails to parse or changes their number. One that
+    # closes the whole wrapper loses the size at its end.
+    size = F.octet_length(text)
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',null],"size":'), size, F.lit("}"))
+    schema = f"pair array<{data_type}>, size int, corrupt string"
     parsed = with_column_once(table, "_parsed", F.from_json(wrapped, schema, _STRICT_JSON))
     is_whole = F.col("_parsed.corrupt").isNull() & (F.size("_parsed.pair") == 2)
-    value = F.when(is_whole, F.col("_parsed.pair")[0])
+    value = F.when(is_whole & (F.col("_parsed.size") == size), F.col("_parsed.pair")[0])
     return with_column_once(parsed, name, value).drop("_parsed")
 
 

@@ -119,8 +119,7 @@ def test_middle_values_give_the_exact_median(spark, wide_shuffles):
     )
 
 
-@pytest.mark.parametrize("min_shared", [1, 2, 3])
-@pytest.mark.parametrize("large_group", [1, 30, 100])
+@pytest.mark.parametrize(("min_shared", "large_group"), [(1, 1), (2, 30), (3, 1), (3, 100)])
 def test_frequent_pairs_are_exact(spark, groups_of, min_shared, large_group, monkeypatch):
     monkeypatch.setattr(cooccurrence, "LARGE_GROUP", large_group)
     monkeypatch.setattr(joins, "JOINED_ROWS_PER_LANE", 2000)

@@ -34,6 +34,7 @@ def objects(rows, column="record"):
 def test_only_one_whole_json_object_is_a_record(spark):
     # The broken JSON is made up for the test.
     broken = ['{"a": 1} x', '{"a": 1}, {}', '{"a": 1}]', '{"a": tru, "b": 2}', '{"a": [1']
+    broken.append('{"a": 1},null]} x')
     texts = ['\n{"a": null} ', "{}", *broken, "{'a': 1}", '{"a": NaN}', "[{}]", '""', "null", ""]
     parsed = parse_records(table(spark, "text string", [(text,) for text in texts]), "text")
     assert_same_rows(parsed.filter("record IS NOT NULL").select("text"), [(texts[0],), ("{}",)])
