@@ -17,8 +17,11 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstitch.session import shuffle_partitions
 from reelstitch.sources.filesystem import locate
 
+LEAST_BYTES_PER_TASK = 16 * 1024
+
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
@@ -45,14 +48,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def _in_few_files(table: DataFrame) -> DataFrame:
+    """Merge the partitions of a table whose inputs are too small to give each of them any work."""
+    spark, leaves = table.sparkSession, table._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    useful = max(spark.sparkContext.defaultParallelism, n_bytes // LEAST_BYTES_PER_TASK)
+    return table.coalesce(useful) if useful < shuffle_partitions(spark) else table
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and return it as read back from the shared folder.
 
     This cuts the lineage and gives Spark the table's true size for choosing join strategies.
+    The tiny tables of an iteration's last steps are kept from turning into very many files.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "scratch")
-    table.write.parquet(folder)
+    _in_few_files(table).write.parquet(folder)
     stored = spark.read.schema(table.schema).parquet(folder)
     _scratch_folders[stored] = folder
     _scope.get([]).append(stored)
