@@ -2,8 +2,8 @@
 
 Only the components are wanted, so two members need no comparison once a path joins them. Each pass
 compares a few pivots per group with the members of other components, merges what is confirmed and
-retires the pivots. A group is settled when its remaining members lie in one component. Pivots are
-drawn from outside the group's largest component, so a crowd of n near copies costs a multiple of n
+retires the pivots. A group is settled when its remaining members lie in one component. Only a few
+pivots ever come from its largest component, so a crowd of n near copies costs a multiple of n
 comparisons, and yet every link that could change the components is tried.
 """
 
@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from reelstitch.llm.corpus import checkpoint
 from reelstitch.operators.graph import connected_components
 from reelstitch.operators.joins import lookup_join
+from reelstitch.session import shuffle_partitions
 from reelstitch.workspace import release
 
 PairTest = Callable[[Column, Column], Column]
 
-FIRST_PIVOTS = 4
-PIVOT_GROWTH = 32
+FIRST_PIVOTS = 8
+PIVOT_GROWTH = 1024
+
+# A group is dealt over lanes of about this many members, and its pivots go to all of them.
+MEMBERS_PER_LANE = 256
 
 
 def _any_pair(_left: Column, _right: Column) -> Column:
@@ -38,66 +42,72 @@ class Linker:
         self._contents = contents
         self._confirm = confirm
         # A node that names its own component has no row here.
-        self._labels = contents.select("node", F.col("node").alias("component")).limit(0)
+        self._labels: DataFrame | None = None
 
     def labelled(self, nodes: DataFrame) -> DataFrame:
         """Add the ``component`` of each ``node``."""
+        if self._labels is None:
+            return nodes.withColumn("component", F.col("node"))
         found = nodes.join(self._labels, "node", "left")
         return found.withColumn("component", F.coalesce("component", "node"))
 
     def unsettled(self, members: DataFrame, n_pivots: int = 0) -> DataFrame:
         """The members of groups that span several components, with ``is_pivot``.
 
-        The pivots are a group's least node and about `n_pivots` outside its largest component.
+        The pivots are a group's least node, about `n_pivots` from outside its largest component,
+        and a few from inside it.
         """
         labelled = self.labelled(members.select("group", "node", "traits"))
-        parts = labelled.groupBy("group", "component").agg(
-            F.count("*").alias("size"), F.min("node").alias("least")
-        )
+        if self._labels is None:
+            parts = labelled.withColumns({"size": F.lit(1), "least": F.col("node")})
+        else:
+            parts = labelled.groupBy("group", "component").agg(
+                F.count("*").alias("size"), F.min("node").alias("least")
+            )
+        most_lanes = F.lit(shuffle_partitions(members.sparkSession))
         groups = parts.groupBy("group").agg(
             F.min("least").alias("least"),
-            F.max(F.struct("size", "component"))["component"].alias("largest"),
+            F.max(F.struct("size", "component")).alias("largest"),
             (F.sum("size") - F.max("size")).alias("n_outside"),
+            F.least(F.ceil(F.sum("size") / MEMBERS_PER_LANE), most_lanes).alias("n_lanes"),
         )
-        is_outside = F.col("component") != F.col("largest")
-        is_drawn = (F.hash("node") / 2**32 + 0.5) * F.col("n_outside") < n_pivots
-        is_pivot = (F.col("node") == F.col("least")) | (is_outside & is_drawn)
+        is_outside = F.col("component") != F.col("largest.component")
+        inside_chance = min(n_pivots, FIRST_PIVOTS) / F.col("largest.size")
+        chance = F.when(is_outside, n_pivots / F.col("n_outside")).otherwise(inside_chance)
+        is_pivot = (F.col("node") == F.col("least")) | (F.hash("node") / 2**32 + 0.5 < chance)
         divided = lookup_join(labelled, groups.filter(F.col("n_outside") > 0), ["group"], "inner")
-        return divided.select(*labelled.columns, is_pivot.alias("is_pivot"))
-
-    def link_to_least(self, members: DataFrame) -> DataFrame:
-        """Compare each member with its group's least node; return the nodes still in doubt."""
-        divided = checkpoint(self.unsettled(members))
-        self._compare(divided, _any_pair)
-        doubtful = self.unsettled(divided.filter(~F.col("is_pivot")))
-        return checkpoint(doubtful.select("node").distinct(), divided)
+        return divided.select(*labelled.columns, "n_lanes", is_pivot.alias("is_pivot"))
 
     def settle(self, members: DataFrame, is_plausible: PairTest) -> None:
         """Make passes with ever more pivots until no group can hold another useful link."""
         n_pivots = FIRST_PIVOTS
         divided = checkpoint(self.unsettled(members, n_pivots))
         while not divided.isEmpty():
-            self._compare(divided, is_plausible)
+            rest = self.compare(divided, is_plausible)
             n_pivots *= PIVOT_GROWTH
-            rest = divided.filter(~F.col("is_pivot"))
             divided = checkpoint(self.unsettled(rest, n_pivots), divided)
         release(divided)
 
     def close(self) -> None:
         """Free the stored labels, once nothing that `labelled` returned is needed any more."""
-        release(self._labels)
+        if self._labels is not None:
+            release(self._labels)
+
+    def compare(self, divided: DataFrame, is_plausible: PairTest = _any_pair) -> DataFrame:
+        """Make one pass over stored `unsettled` members, and return those that were no pivots."""
 
-    def _compare(self, divided: DataFrame, is_plausible: PairTest) -> None:
-        def side(members: DataFrame, name: str) -> DataFrame:
-            return members.select("group", F.struct("*").alias(name))
+        def side(members: DataFrame, name: str, lane: Column) -> DataFrame:
+            return members.select("group", lane.alias("lane"), F.struct("*").alias(name))
 
         def content(name: str) -> DataFrame:
             return self._contents.toDF(name, f"{name}_content")
 
         pivot, other = F.col("pivot"), F.col("other")
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+        own_lane = F.pmod(F.xxhash64("node"), F.col("n_lanes"))
         pairs = (
-            side(divided.filter("is_pivot"), "pivot")
-            .join(side(divided, "other"), "group")
+            side(divided.filter("is_pivot"), "pivot", every_lane)
+            .join(side(divided, "other", own_lane), ["group", "lane"])
             .filter(pivot["component"] != other["component"])
             .filter(~other["is_pivot"] | (pivot["node"] < other["node"]))
             .filter(is_plausible(pivot["traits"], other["traits"]))
@@ -115,11 +125,14 @@ class Linker:
         if not links.isEmpty():
             self._merge(links)
         release(links)
+        return divided.filter(~F.col("is_pivot"))
 
     def _merge(self, links: DataFrame) -> None:
         merges = connected_components(links)
-        new_names = merges.select("node", "component").toDF("component", "merged")
-        moved = self._labels.join(new_names, "component", "left")
-        relabelled = moved.select("node", F.coalesce("merged", "component").alias("component"))
-        labels = relabelled.unionByName(merges.filter(F.col("node") != F.col("component")))
-        self._labels = checkpoint(labels, self._labels, merges)
+        labels, replaced = merges.filter(F.col("node") != F.col("component")), [merges]
+        if self._labels is not None:
+            new_names = merges.select("node", "component").toDF("component", "merged")
+            moved = self._labels.join(new_names, "component", "left")
+            moved = moved.select("node", F.coalesce("merged", "component").alias("component"))
+            labels, replaced = labels.unionByName(moved), [merges, self._labels]
+        self._labels = checkpoint(labels, *replaced)

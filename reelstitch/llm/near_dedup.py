@@ -58,8 +58,9 @@ class TensoredMinHash:
         @F.arrow_udf("array<long>")
         def hash_shingles(texts: pa.Array) -> pa.Array:
             parts = (self._distinct_shingles(texts[rows]) for rows in block_slices(texts))
-            lists = [pa.ListArray.from_arrays(bounds, flat.view(np.int64)) for flat, bounds in parts]
-            return pa.concat_arrays(lists)
+            return pa.concat_arrays(
+                [pa.ListArray.from_arrays(bounds, flat.view(np.int64)) for flat, bounds in parts]
+            )
 
         return hash_shingles(text)
 
@@ -130,7 +131,8 @@ def _shared_halves(nodes: DataFrame, lsh: TensoredMinHash) -> DataFrame:
 
 def _buckets(halves: DataFrame) -> DataFrame:
     paired = halves.withColumn("left", F.explode("left")).withColumn("right", F.explode("right"))
-    return paired.select(F.xxhash64("left", "right").alias("group"), "node", F.lit(0).alias("traits"))
+    table_key = F.xxhash64("left", "right")
+    return paired.select(table_key.alias("group"), "node", F.lit(0).alias("traits"))
 
 
 def _prefix_groups(contents: DataFrame, lsh: TensoredMinHash) -> DataFrame:
@@ -145,9 +147,12 @@ def _prefix_groups(contents: DataFrame, lsh: TensoredMinHash) -> DataFrame:
     shared = shingles.groupBy("group").count().filter(F.col("count") > 1)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
     n_remaining = F.row_number().over(commonest_first).cast("long")
-    ranked = lookup_join(shingles, shared, ["group"], "inner").withColumn("n_remaining", n_remaining)
-    prefixes = ranked.filter(100 * F.col("n_remaining") / lsh.percent >= F.col("n_shingles"))
-    return prefixes.select("group", "node", F.struct("n_shingles", "n_remaining").alias("traits"))
+    return (
+        lookup_join(shingles, shared, ["group"], "inner")
+        .withColumn("n_remaining", n_remaining)
+        .filter(100 * F.col("n_remaining") >= lsh.percent * F.col("n_shingles").cast("long"))
+        .select("group", "node", F.struct("n_shingles", "n_remaining").alias("traits"))
+    )
 
 
 def _group_leaders(docs: DataFrame, lsh: TensoredMinHash) -> DataFrame:
@@ -163,18 +168,17 @@ def _group_leaders(docs: DataFrame, lsh: TensoredMinHash) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    halves = checkpoint(_shared_halves(nodes, lsh))
-    wanted = nodes.join(halves, "node", "left_semi").select("node", "first.*")
-    texts = docs.select(*doc_key(), text_bytes().alias("content")).join(wanted, list(DOC_KEY))
-    contents = checkpoint(texts.select("node", "content").dropDuplicates(["node"]))
+    wanted = nodes.select("node", "first.*").join(_shared_halves(nodes, lsh), "node")
+    texts = docs.select(*doc_key(), text_bytes().alias("content")).dropDuplicates(list(DOC_KEY))
+    candidates = checkpoint(texts.join(wanted, list(DOC_KEY)))
+    contents = candidates.select("node", "content")
 
     linker = Linker(contents, lsh.are_similar)
-    doubtful = linker.link_to_least(_buckets(halves))
-    if not doubtful.isEmpty():
-        prefixes = checkpoint(_prefix_groups(contents.join(doubtful, "node", "left_semi"), lsh))
-        linker.settle(prefixes, lsh.can_be_similar)
-        release(prefixes)
-    release(halves, contents, doubtful)
+    buckets = checkpoint(linker.unsettled(_buckets(candidates)))
+    doubtful = linker.unsettled(linker.compare(buckets)).select("node").distinct()
+    prefixes = checkpoint(_prefix_groups(contents.join(doubtful, "node"), lsh), buckets)
+    linker.settle(prefixes, lsh.can_be_similar)
+    release(candidates, prefixes)
 
     members = linker.labelled(nodes.drop("halves"))
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
