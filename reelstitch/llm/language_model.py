@@ -47,7 +47,13 @@ class _CommonTokens:
 
     @classmethod
     def of(cls, vocabulary: DataFrame, size: int) -> "_CommonTokens":
-        top = vocabulary.orderBy(F.desc("count"), "token").limit(size).toArrow()
+        """Take at most `size` tokens: those above a cut in the histogram of the counts."""
+        histogram = vocabulary.groupBy("count").agg(F.count("*").alias("n_tokens"))
+        highest = histogram.orderBy(F.desc("count")).limit(size + 1).toArrow()
+        is_beyond = np.cumsum(highest["n_tokens"].to_numpy()) > size
+        cut = int(highest["count"].to_numpy()[is_beyond].max(initial=0))
+        top = vocabulary.filter(F.col("count") > cut).toArrow()
+        top = top.sort_by([("count", "descending"), ("token", "ascending")])
         hashes = Words.split(top["token"].to_pylist()).hashes()
         cells = np.full(_CELLS_PER_COMMON_TOKEN << (len(top) - 1).bit_length(), len(top), np.int32)
         np.minimum.at(cells, hashes & (len(cells) - 1), np.arange(len(top), dtype=np.int32))
