@@ -8,6 +8,8 @@ Operators that return the caller's columns carry them in a struct while they wor
 may have any names. A column that has the name of a result column is replaced by it.
 """
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,10 @@ def text_bytes() -> Column:
 
 def plain_words(text: Column) -> Column:
     """A text in lower case, with spaces in place of all but letters, their marks and digits."""
-    return F.regexp_replace(F.lower(text), r"[^a-z \p{L}\p{M}\p{N}]+", " ")
+    # Spelled-out characters make a bit set, which lets most of a text skip the Unicode classes.
+    # Java looks behind by whole code points only if it sees a letter beyond the basic plane there.
+    other = f"[^{ascii_lowercase} ](?<![\U00010000" + r"\p{L}\p{M}\p{N}])"
+    return F.regexp_replace(F.lower(text), other, " ")
 
 
 def fold(n_folds: int) -> Column:

@@ -25,6 +25,11 @@ SIGNATURE_BITS = 64
 # Join keys are widened until a bucket holds about this many unrelated lines at most.
 LINES_PER_BUCKET = 64
 
+# A bucket is crowded from about this size on, as one line in `CENSUS_STEP` suffices to tell.
+# This decides only how the bucket is searched, not what is found.
+CROWDED_BUCKET = 8192
+CENSUS_STEP = 128
+
 # Edit distance takes quadratic time, so long lines are first compared in sections of this length.
 WORDS_PER_SECTION = 1024
 
@@ -88,31 +93,44 @@ def _one_character_per_word(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
 
 
+def _ones(lane_bits: int) -> int:
+    """A signature with 1 in each of its lanes."""
+    return sum(1 << shift for shift in range(0, SIGNATURE_BITS, lane_bits))
+
+
 def _signed(lines: DataFrame, lane_bits: int) -> DataFrame:
     """Sign lines of under ``2 ** (lane_bits - 2)`` words; those without words drop out.
 
-    The votes for the 64 bits are counted side by side in the lanes of a few sums. Adding a bias
-    then carries a majority into the same bit of every lane.
+    The votes for the 64 bits are counted side by side in the lanes of a few integers: first for
+    seven words at a time in lanes of four bits, and then for the line in wider ones. Adding a bias
+    at last carries a majority into the same bit of every lane.
     """
-    ones = sum(1 << shift for shift in range(0, SIGNATURE_BITS, lane_bits))
-    carry = lane_bits - 2
-    bias = f"({(1 << carry) - 1} - count(*) div 2) * {ones}L"
-    sums = (f"sum(shiftright(vote, {bit}) & {ones}L)" for bit in range(lane_bits))
-    majorities = (f"shiftright({votes} + {bias}, {carry}) & {ones}L" for votes in sums)
-    simhash = " | ".join(f"shiftleft({lanes}, {bit})" for bit, lanes in enumerate(majorities))
-
-    described = lines.select(*_PLACE, _words(F.col("line")).alias("words")).select(
-        *_PLACE,
+    place, words = ["row_no", *_PLACE], _words(F.col("line"))
+    hashed = lines.select(*place, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    described = hashed.select(
+        *place,
         *(F.xxhash64(F.lit(name), "words").alias(name) for name in _LINE),
         F.size("words").alias("n_words"),
-        "words",
-    )
-    return (
-        described.withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumn("vote", F.xxhash64("word"))
-        .groupBy(*_PLACE, *_LINE, "n_words")
-        .agg(F.expr(simhash).alias("simhash"))
-    )
+        F.array_distinct("words").alias("votes"),
+    ).withColumn("n_votes", F.size("votes"))
+
+    firsts = F.expr("explode(if(n_votes > 0, sequence(0, n_votes - 1, 7), NULL))")
+    seven = {f"vote_{n}": F.zeroifnull(F.get("votes", F.col("first") + n)) for n in range(7)}
+    tallies = {
+        f"tally_{bit}": F.expr(" + ".join(f"({vote} >> {bit} & {_ones(4)}L)" for vote in seven))
+        for bit in range(4)
+    }
+    tallied = described.withColumn("first", firsts).withColumns(seven).withColumns(tallies)
+
+    def majorities(bit: int) -> str:
+        ones, carry = _ones(lane_bits), lane_bits - 2
+        n_set = f"sum(tally_{bit % 4} >> {bit - bit % 4} & {7 * ones}L)"
+        bias = f"({(1 << carry) - 1} - n_votes div 2) * {ones}L"
+        return f"(({n_set} + {bias}) >> {carry} & {ones}L) << {bit}"
+
+    simhash = F.expr(" | ".join(map(majorities, range(lane_bits)))).alias("simhash")
+    signed = tallied.groupBy(*place, *_LINE, "n_words", "n_votes").agg(simhash)
+    return signed.drop("row_no", "n_votes")
 
 
 def sign_lines(docs: DataFrame) -> DataFrame:
@@ -120,7 +138,10 @@ def sign_lines(docs: DataFrame) -> DataFrame:
 
     def lines(chosen: DataFrame) -> DataFrame:
         keyed = chosen.select(*doc_key(), whole_text().alias("text"))
-        return keyed.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        # Repeated rows must vote apart. Sorting makes a task that is run again number them alike.
+        row_no = F.monotonically_increasing_id()
+        numbered = keyed.sortWithinPartitions(*DOC_KEY).withColumn("row_no", row_no)
+        return numbered.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
     def needs_wide_lanes(text: Column) -> Column:
         return F.octet_length(text) > 2 * (2**14 - 1)
@@ -131,10 +152,21 @@ def sign_lines(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The buckets of the distinct lines, less those members that are near to no other member."""
+    """The buckets of the distinct lines, less those members that are near to no other member.
+
+    That sifting holds a bucket in one task, so crowded buckets skip it and are passed on whole.
+    """
     masks = F.array(*(F.lit(mask).cast("long") for mask in similarity.key_masks(nodes.count())))
     group = F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask"))).alias("group")
-    members = nodes.withColumn("mask", F.explode(masks)).select(group, "node", "simhash", "n_words")
+
+    def buckets(lines: DataFrame) -> DataFrame:
+        masked = lines.withColumn("mask", F.explode(masks))
+        return masked.select(group, "node", "simhash", "n_words")
+
+    census = buckets(nodes.filter(F.col("digest_low") % CENSUS_STEP == 0)).groupBy("group").count()
+    crowded = checkpoint(census.filter(F.col("count") * CENSUS_STEP > CROWDED_BUCKET))
+    members = buckets(nodes).join(crowded, "group", "left_anti")
+    crowds = buckets(nodes).join(crowded, "group", "left_semi")
 
     def traits(side: str) -> Column:
         return F.struct(f"{side}.simhash", f"{side}.n_words")
@@ -145,18 +177,22 @@ def _candidates(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
         & (F.col("own.node") != F.col("other.node"))
     )
     near = members.alias("own").join(members.alias("other"), is_neighbour, "left_semi")
-    return near.select("group", "node", traits("own").alias("traits"))
+    kept = near.union(crowds).alias("kept")
+    return checkpoint(kept.select("group", "node", traits("kept").alias("traits")), crowded)
 
 
 def _contents(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Fetch the words of lines from their first occurrences."""
     wanted = nodes.select("node", "first.*").groupBy(*DOC_KEY)
     wanted = wanted.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-    texts = lookup_join(docs.select(*doc_key(), whole_text().alias("text")), wanted, DOC_KEY, "inner")
-    lines = texts.select("wanted", F.split("text", "\n").alias("lines"))
-    line = F.get("lines", F.col("line_no"))
-    content = _one_character_per_word(_words(line)).alias("content")
-    return lines.select("lines", F.inline("wanted")).select("node", content).distinct()
+    texts = lookup_join(docs.select(*doc_key(), "text"), wanted, DOC_KEY, "inner")
+    lines = texts.select("wanted", F.split(whole_text(), "\n").alias("lines"))
+
+    def fetch(place: Column) -> Column:
+        return F.struct(place["node"].alias("node"), F.get("lines", place["line_no"]).alias("line"))
+
+    content = _one_character_per_word(_words(F.col("line"))).alias("content")
+    return lines.select(F.inline(F.transform("wanted", fetch))).select("node", content).distinct()
 
 
 def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -168,7 +204,7 @@ def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame
         .agg(F.min(place).alias("first"), (F.count("*") > 1).alias("is_repeated"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = checkpoint(_candidates(nodes, similarity))
+    candidates = _candidates(nodes, similarity)
     near = checkpoint(nodes.join(candidates, "node", "left_semi"))
     contents = checkpoint(_contents(docs, near))
     linker = Linker(contents, similarity.are_similar)
@@ -180,16 +216,16 @@ def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame
     by_link = lookup_join(members, leaders, ["component"], "inner").select(*_LINE, "leader")
     by_digest = nodes.filter("is_repeated").select(*_LINE, "first")
     kept = by_link.union(by_digest).groupBy(*_LINE).agg(F.min("leader").alias("leader"))
-    is_later = F.coalesce(place != F.col("leader"), F.lit(False))
-    verdicts = (
-        lookup_join(occurrences, kept, _LINE)
+    later = (
+        lookup_join(occurrences, kept, _LINE, "inner")
+        .filter(place != F.col("leader"))
         .groupBy(*DOC_KEY)
-        .agg(
-            F.sort_array(F.collect_set(F.when(is_later, F.col("line_no")))).alias("removed"),
-            F.bool_and(is_later).alias("emptied"),
-        )
+        .agg(F.sort_array(F.collect_set("line_no")).alias("removed"), F.count("*").alias("n_later"))
+    )
+    verdicts = later.join(occurrences.groupBy(*DOC_KEY).count(), list(DOC_KEY)).select(
+        *DOC_KEY, "removed", (F.col("n_later") == F.col("count")).alias("emptied")
     )
-    result = checkpoint(verdicts.filter(F.size("removed") > 0), occurrences, nodes, near)
+    result = checkpoint(verdicts, occurrences, nodes, near)
     linker.close()
     return result
 

@@ -6,6 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from reelstitch.llm import line_dedup
 from reelstitch.llm.line_dedup import LineSimilarity, dedup_lines, sign_lines
 from reelstitch.llm.queries import deduplicated_lines
 from tests.llm.corpora import CLASHING, components, documents, edited, plain_words, prose
@@ -44,7 +45,8 @@ def brute_force(rows):
     for row in rows:
         own = dict(enumerate((row.text or "").split("\n")))
         gone = [n for n in own if kept.get(tuple(plain_words(own[n])), (row, n)) != (row, n)]
-        results.append((row.doc_id, row.text and "\n".join(own[n] for n in own if n not in gone), gone))
+        remaining = "\n".join(own[n] for n in own if n not in gone)
+        results.append((row.doc_id, row.text and remaining, gone))
     return results
 
 
@@ -57,7 +59,9 @@ def test_the_sample_equals_brute_force(spark, data_root, in_order):
     assert_same_rows(outcome(deduplicated_lines(spark, f"{data_root}/sf0.001")), brute_force(rows))
 
 
-def test_a_crowd_of_variants_equals_brute_force(spark, in_order, wide_shuffles):
+def test_a_crowd_of_variants_equals_brute_force(spark, in_order, wide_shuffles, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CENSUS_STEP", 2)
+    monkeypatch.setattr(line_dedup, "CROWDED_BUCKET", 40)
     rng = random.Random(4)
     notice = prose(rng, 120)
     reordered = " ".join(reversed(notice.split()))
@@ -85,9 +89,15 @@ def test_no_rows_give_no_rows(empty):
 
 
 def test_signatures_are_majority_votes_at_any_length(spark):
-    texts = [prose(random.Random(n), n) for n in (1, 2, 7, 300, 90_000)]
+    texts = [prose(random.Random(n), n) for n in (1, 2, 7, 300, 90_000)] + ["A𐐀b \U0001f600c É,ß"]
     signed = sign_lines(documents(spark, enumerate(texts))).orderBy("doc_rank").collect()
-    assert [row.simhash % 2**64 for row in signed] == [simhash(text.split()) for text in texts]
+    assert [row.simhash % 2**64 for row in signed] == [simhash(plain_words(t)) for t in texts]
+
+
+def test_repeats_of_a_row_do_not_add_up_their_votes(spark):
+    text = prose(random.Random(0), 50)
+    signed = sign_lines(documents(spark, [(1, text)] * 5000))
+    assert {row.simhash % 2**64 for row in signed.collect()} == {simhash(text.split())}
 
 
 @pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
