@@ -102,7 +102,8 @@ class Words:
     def spellings(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
         """The bytes of the chosen words."""
         lengths = self.lengths[chosen]
-        buffers = bounds_of(lengths).astype(np.int32), self.data[ranges(self.starts[chosen], lengths)]
+        data = self.data[ranges(self.starts[chosen], lengths)]
+        buffers = bounds_of(lengths).astype(np.int32), data
         return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
 
     def spaced(self, values: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:

@@ -157,7 +157,9 @@ class _BlindTries:
         self._trie, self._sample, self._depth, self._parent = map(np.concatenate, nodes)
 
 
-def rank_suffixes(text: np.ndarray, suffixes: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+def rank_suffixes(
+    text: np.ndarray, suffixes: np.ndarray, sizes: np.ndarray, width: int
+) -> np.ndarray:
     """The place of each suffix in the suffix array, where equal ones share their first place.
 
     `suffixes` are positions in `text`, in consecutive buckets of the given `sizes`. They are

@@ -41,7 +41,8 @@ def count_grams(letters: bytes) -> tuple[np.ndarray, np.ndarray]:
     padded = b" ".join([b"", *letters.split(), b""]).decode()
     characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
     in_word = characters != ord(" ")
-    grams, is_unbroken, found = characters, np.ones(len(characters) - 1, bool), [characters[in_word]]
+    grams, found = characters, [characters[in_word]]
+    is_unbroken = np.ones(len(characters) - 1, bool)
     for last in range(1, LONGEST_GRAM):
         grams = grams[:-1] * _MULTIPLIER + characters[last:]
         found.append(grams[is_unbroken])
@@ -120,7 +121,9 @@ def predict_language(profiles: LanguageProfiles) -> Column:
     return closest_language(_letters())
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float) -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float
+) -> DataFrame:
     """The rows that score above `min_score`; if no language was learned, those with letters."""
     if not profiles.languages:
         return docs.filter(whole_text().rlike(r"\p{L}"))

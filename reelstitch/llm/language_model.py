@@ -33,6 +33,7 @@ WEIGHT_ROWS = 1 << 17
 _CELLS_PER_COMMON_TOKEN = 8
 _ROWS_PER_MESSAGE = 128
 _TOKENS_PER_TALLY = 1 << 21
+_SUMS = "doc_id long, n_tokens long, rare array<binary>, slot_term double, count_term double"
 
 
 def _tokenize(texts: pa.Array) -> Words:
@@ -78,7 +79,7 @@ class _Predictor:
     weights: Broadcast
 
     def propose_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Train on a partition, and report the ``uses`` and ``changes`` of each part of the rows."""
+        """Train on a partition, and report the ``uses`` and ``changes`` of the rows, in parts."""
         model = MaxEnt(self.weights.value.copy(), self.slot_masses)
         uses = np.zeros(len(model.weights), np.int64)
         for block in blocks(batches):
@@ -104,7 +105,8 @@ class _Predictor:
             }
             sums = {name: np.add.reduceat(term, words.bounds[:-1]) for name, term in terms.items()}
             is_rare = counts == 0
-            rare = pa.ListArray.from_arrays(bounds_of(is_rare)[words.bounds], words.spellings(is_rare))
+            rare_bounds = bounds_of(is_rare)[words.bounds]
+            rare = pa.ListArray.from_arrays(rare_bounds, words.spellings(is_rare))
             texts = {"doc_id": block["doc_id"], "n_tokens": words.per_text, "rare": rare}
             yield pa.record_batch(texts | sums)
 
@@ -152,8 +154,9 @@ def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _improved(predictor: _Predictor, texts: DataFrame) -> _Predictor:
-    proposals = texts.mapInArrow(predictor.propose_changes, "part long, uses binary, changes binary")
-    averaged = proposals.repartition("part").mapInArrow(_average_changes, "part long, changes binary")
+    message = "part long, uses binary, changes binary"
+    proposals = texts.mapInArrow(predictor.propose_changes, message).repartition("part")
+    averaged = proposals.mapInArrow(_average_changes, "part long, changes binary")
     weights = predictor.weights.value.copy()
     parts = weights.reshape(-1, _ROWS_PER_MESSAGE * SLOTS_PER_CLASS)
     for part, changes in averaged.collect():
@@ -202,8 +205,7 @@ class LanguageModel:
         one, whatever their ids. Other columns are ignored, and no rows give no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        schema = "doc_id long, n_tokens long, rare array<binary>, slot_term double, count_term double"
-        summed = texts.mapInArrow(self.predictor.score, schema)
+        summed = texts.mapInArrow(self.predictor.score, _SUMS)
         summed = checkpoint(summed.withColumn("row_no", F.monotonically_increasing_id()))
 
         rare = summed.select("row_no", F.explode("rare").alias("token"))
@@ -214,7 +216,8 @@ class LanguageModel:
         )
         rows = summed.withColumn("rare", F.size("rare")).join(fetched, "row_no", "left")
         n_unknown = F.col("rare") - F.zeroifnull("n_fetched")
-        counts = F.col("count_term") + F.zeroifnull("fetched_term") + n_unknown * math.log10(SMOOTHING)
+        known_term = F.col("count_term") + F.zeroifnull("fetched_term")
+        counts = known_term + n_unknown * math.log10(SMOOTHING)
         total = math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
         scores = rows.select(
             "doc_id",

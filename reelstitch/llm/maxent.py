@@ -44,8 +44,8 @@ def slots_of(words: Words, frequency_ranks: np.ndarray) -> np.ndarray:
 
 def hash_features(words: Words, hashes: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """A 32-bit hash per feature and token. Histories stop at the start of their text."""
-    features = []
-    for values, templates in ((hashes, TOKEN_FEATURES), ((slots + 1).view(np.uint64), SLOT_FEATURES)):
+    features, slot_codes = [], (slots + 1).view(np.uint64)
+    for values, templates in ((hashes, TOKEN_FEATURES), (slot_codes, SLOT_FEATURES)):
         spaced, text_starts = words.spaced(values, max(map(max, templates)))
         places = ranges(text_starts, words.per_text)
         for distances in templates:

@@ -166,7 +166,7 @@ def _round_rates(rated: DataFrame, max_copies: int, seed: int) -> DataFrame:
 def plan_mixture(
     docs: DataFrame, weights: Weights, total_share: float, max_copies: int, seed: int = 0
 ) -> DataFrame:
-    """For every row: its key, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies``.
+    """Each row's ``size``, ``rate`` and ``copies``, with its ``source_size`` and ``target``.
 
     The size is the number of runs of anything but ASCII white space in the whole text. The sources
     share `total_share` times all sizes by weight, but none gets over `max_copies` times its own.

@@ -58,7 +58,8 @@ class Rule:
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=8,
         group=2,
     ),
@@ -220,8 +221,8 @@ def find_secrets(
 
     def spans(order: int, matches: Column) -> Column:
         def span(match: Column) -> Column:
-            start = match["end"] - F.length(match["value"])
-            return F.struct(start.alias("start"), F.lit(order).alias("order"), match["end"].alias("end"))
+            start = (match["end"] - F.length(match["value"])).alias("start")
+            return F.struct(start, F.lit(order).alias("order"), match["end"].alias("end"))
 
         return F.transform(matches, span)
 

@@ -30,7 +30,9 @@ def test_held_out_documents_are_identified(spark, sample_dir, sample):
 @pytest.mark.parametrize("text", ["", "a", "banana  bandana é 言語"])
 def test_grams_are_those_of_the_padded_words(text):
     padded = [f" {word} " for word in text.split()]
-    grams = Counter(w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1))
+    grams = Counter(
+        word[i : i + n] for word in padded for n in range(1, 5) for i in range(len(word) - n + 1)
+    )
     del grams[" "]
     assert sorted(count_grams(text.encode())[1]) == sorted(grams.values())
 

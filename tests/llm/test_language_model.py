@@ -43,8 +43,8 @@ def test_gradient_updates_learn_order_and_skips(spark):
         chosen = rng.choices(openers, k=30)
         return " ".join(f"{word} {rng.choice(fillers)} {closer(word)}!" for word in chosen)
 
-    training = documents(spark, [(n, text(lambda word: word)) for n in range(1500)])
-    unseen = documents(spark, [(0, text(lambda word: word)), (1, text(lambda _: rng.choice(openers)))])
+    training = documents(spark, [(n, text(str)) for n in range(1500)])
+    unseen = documents(spark, enumerate([text(str), text(lambda _: rng.choice(openers))]))
     matching, arbitrary = LanguageModel.train(training).score(unseen).orderBy("doc_id").collect()
     untrained = LanguageModel.train(training, updates=0).score(unseen).orderBy("doc_id").first()
     assert matching.score > untrained.score + 40

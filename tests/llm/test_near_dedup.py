@@ -22,7 +22,10 @@ def brute_force(rows):
         and 7 * len(a & b) >= 3 * (len(a) + len(b))
     ]
     leaders = [rows[leader].doc_id for leader in components(len(rows), links)]
-    return [(r.doc_id, len(s), least, r.doc_id == least) for r, s, least in zip(rows, sets, leaders)]
+    return [
+        (row.doc_id, len(shingles), least, row.doc_id == least)
+        for row, shingles, least in zip(rows, sets, leaders)
+    ]
 
 
 def test_groups_of_the_sample_equal_brute_force(spark, sample_dir, sample, in_order):

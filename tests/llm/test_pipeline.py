@@ -13,7 +13,8 @@ ITEM = prose(random.Random(12), 30)
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    table(spark, "item_id long, text string", [(0, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, "item_id long, text string", [(0, ITEM)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

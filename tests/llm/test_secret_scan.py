@@ -56,7 +56,8 @@ def test_rules_on_awkward_texts(spark, model):
 
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     rng = random.Random(8)
-    alphabets = string.ascii_letters + string.digits, "0123456789ABCDEF", string.ascii_lowercase + "234567"
+    base32 = string.ascii_lowercase + "234567"
+    alphabets = string.ascii_letters + string.digits, "0123456789ABCDEF", base32
     keys = ["".join(rng.choices(letters, k=rng.randint(24, 48))) for letters in alphabets * 200]
     names = """getElementsByTagName XMLHttpRequestUpload internationalization MAXIMUM_RETRY_ATTEMPTS
         convert_celsius_to_fahrenheit usr/local/share/applications shopping-cart-checkout-button

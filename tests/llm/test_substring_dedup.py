@@ -35,7 +35,9 @@ def outcome(result):
 
 @settings(deadline=None, database=None)
 @given(
-    parts=st.lists(st.sampled_from([b"\0", b"\xff", b"ab" * 9, b"a" * 30, b"abc" * 8]), max_size=40),
+    parts=st.lists(
+        st.sampled_from([b"\0", b"\xff", b"ab" * 9, b"a" * 30, b"abc" * 8]), max_size=40
+    ),
     width=st.integers(8, 70),
     cut=st.floats(0, 1),
 )
