@@ -16,7 +16,7 @@ from reelstitch.llm.mixing import apply_mixture
 from reelstitch.llm.near_dedup import drop_near_duplicates
 from reelstitch.llm.queries import standard_mixture
 
-MIN_LANGUAGE_SCORE = 0.3
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of similar lines, recount ``n_chars`` and drop texts that lose every word."""
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    original = F.struct("*").withField("text", F.lit("")).alias("original")
+    cleaned = dedup_lines(docs.select("doc_id", "text", original))
     row = F.col("original").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
     return cleaned.filter(~F.col("emptied")).select(row.alias("row")).select("row.*")
