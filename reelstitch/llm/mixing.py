@@ -126,30 +126,33 @@ def _solve_dual(rows: DataFrame, targets: DataFrame, max_copies: int) -> DataFra
     raise RuntimeError(f"the mixture was not balanced in {MAX_ITERATIONS} iterations")
 
 
-def _top_up(rows: DataFrame, order: str, reach: float) -> DataFrame:
-    """Round up the rates of a source's documents, in the given order, towards its target.
+def _close_gaps(rows: DataFrame, order: str, reach: Column) -> DataFrame:
+    """Round a source's documents the other way, in the given order, towards its target.
 
-    A document takes part if the share `reach` of it fits into the words that are missing, and is
-    taken if that share still fits after those before it.
+    A document takes part if the share `reach` of it fits into the gap, and changes if that share
+    still fits after those before it.
     """
     taken = F.sum(F.col("copies") * F.col("size"))
     gaps = rows.groupBy("source").agg((F.max("target") - taken).alias("missing"))
-    needed = reach * F.col("size")
-    takes_part = (F.col("copies") < F.col("most_copies")) & (needed <= F.col("missing"))
+    needed, gap = reach * F.col("size"), F.abs("missing")
+    changed = F.col("copies") + F.signum("missing").cast("long")
+    takes_part = changed.between(F.floor("rate"), F.col("most_copies")) & (needed < gap)
     offers = lookup_join(rows, gaps, ["source"], "inner")
     offers = offers.withColumn("offer", F.when(takes_part, F.col("size")).otherwise(0))
+
     in_turn = OrderedGroups(["source"], [order, *DOC_KEY, "repeat_no"])
     sliced = in_turn.slice(offers)
     queued = in_turn.annotate(sliced, ahead=sum_before(F.col("offer")))
-    is_taken = (F.col("offer") > 0) & (F.col("ahead") + needed <= F.col("missing"))
-    topped = queued.withColumn("copies", F.col("copies") + is_taken.cast("long"))
-    return checkpoint(topped.select(rows.columns), rows, sliced)
+    changes = (F.col("offer") > 0) & (F.col("ahead") + needed < gap)
+    closer = queued.withColumn("copies", F.when(changes, changed).otherwise(F.col("copies")))
+    return checkpoint(closer.select(rows.columns), rows, sliced)
 
 
 def _round_rates(rated: DataFrame, max_copies: int, seed: int) -> DataFrame:
     """Round by Pareto order sampling (Rosén, 1997), stopping at each source's target.
 
-    The first pass stays below the target, and the second fills the gap with small documents.
+    The smallest documents then close the gap. In a shrinking source those have mostly been rounded
+    up, so its sampling stops just above the target, and that of any other source just below it.
     """
     draw = (F.hash(F.lit(seed), *DOC_KEY) + 2**31 + 0.5) / 2**32
     copies = F.floor("rate")
@@ -159,8 +162,9 @@ def _round_rates(rated: DataFrame, max_copies: int, seed: int) -> DataFrame:
         "most_copies": F.least(copies + 1, F.lit(max_copies)),
         "turn": -(fraction / (1 - fraction)) / (draw / (1 - draw)),
     }
-    sampled = _top_up(checkpoint(rated.withColumns(start)), "turn", reach=1.0)
-    return _top_up(sampled, "size", reach=0.5)
+    reach = F.when(F.col("multiplier") < 0, 0.0).otherwise(1.0)
+    sampled = _close_gaps(checkpoint(rated.withColumns(start)), "turn", reach)
+    return _close_gaps(sampled, "size", reach=F.lit(0.5))
 
 
 def plan_mixture(
