@@ -6,8 +6,11 @@ carries only the best score and its number of pieces to each position. The rules
 with the longest last piece, and a character that is no piece may be skipped at a penalty.
 """
 
+import heapq
+import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -23,13 +26,28 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# A task remembers the counts of this many words of at most this length, about 50 MB.
-REMEMBERED_WORDS = 400_000
+# A task remembers the counts of this many words of at most this length, about 80 MB.
+REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 32
 
 _MARKED_WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 
 
+class _Remembered(dict):
+    """The counts of recent words, computed when they are first asked for."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        n_tokens = self._count(word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = n_tokens
+        return n_tokens
+
+
 class UnigramCounter:
     """Counts the pieces of the best segmentation under a vocabulary of scored pieces.
 
@@ -40,14 +58,14 @@ class UnigramCounter:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score))
+            self._automaton.add_word(piece, (len(piece), score, False))
         self._automaton.make_automaton()
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
         self._words_are_independent = SPACE_MARK in scores and not spans_words
-        self._remembered: dict[str, int] = {}
+        self._remembered = _Remembered(self._viterbi)
 
     @classmethod
     def of_model(cls, model: SentencePieceProcessor) -> "UnigramCounter":
@@ -62,36 +80,30 @@ class UnigramCounter:
         """The number of tokens in a normalised text, whose spaces are `SPACE_MARK`."""
         if not self._words_are_independent:
             return self._viterbi(marked)
-        recall = self._remembered.get
-        return sum(recall(word) or self._learn(word) for word in _MARKED_WORD.findall(marked))
+        return sum(map(self._remembered.__getitem__, _MARKED_WORD.findall(marked)))
 
-    def _learn(self, word: str) -> int:
-        n_tokens = self._viterbi(word)
-        if len(self._remembered) >= REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= REMEMBERED_LENGTH:
-            self._remembered[word] = n_tokens
-        return n_tokens
+    def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float, bool]]]:
+        """Every piece and unknown character in a text, by last position and then longest first."""
+        pieces = self._automaton.iter(text)
+        if self._characters.issuperset(text):
+            return pieces
+        skip = 1, self._unknown_score, True
+        unknown = ((last, skip) for last, char in enumerate(text) if char not in self._characters)
+        return heapq.merge(pieces, unknown, key=itemgetter(0))
 
     def _viterbi(self, text: str) -> int:
-        # Matches come by their end and then longest first, so only a better score may replace.
-        matches, exhausted = self._automaton.iter(text), (-1, (0, 0.0))
-        last, (length, piece_score) = next(matches, exhausted)
-        scores, counts, last_unknown = [0.0], [0], None
-        for position, character in enumerate(text):
-            best, count = float("-inf"), 0
-            while last == position:
-                if (score := scores[-length] + piece_score) > best:
-                    best, count = score, counts[-length] + 1
-                last, (length, piece_score) = next(matches, exhausted)
-            if character not in self._characters and scores[-1] + self._unknown_score > best:
-                starts_run = last_unknown != position - 1
-                added = len(character.encode()) if self._byte_fallback else int(starts_run)
-                best, count = scores[-1] + self._unknown_score, counts[-1] + added
-                last_unknown = position
-            scores.append(best)
-            counts.append(count)
-        return counts[-1]
+        # Both lists go by a prefix's last position; the extra element, at -1, is the empty prefix.
+        scores, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
+        last_unknown = None
+        for last, (length, piece_score, is_unknown) in self._matches(text):
+            if (score := scores[last - length] + piece_score) > scores[last]:
+                added = 1
+                if is_unknown:
+                    starts_run = last_unknown != last - 1
+                    added = len(text[last].encode()) if self._byte_fallback else int(starts_run)
+                    last_unknown = last
+                scores[last], counts[last] = score, counts[last - length] + added
+        return counts[len(text) - 1]
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
