@@ -105,8 +105,10 @@ def _signed(lines: DataFrame, lane_bits: int) -> DataFrame:
     seven words at a time in lanes of four bits, and then for the line in wider ones. Adding a bias
     at last carries a majority into the same bit of every lane.
     """
-    place, words = ["row_no", *_PLACE], _words(F.col("line"))
-    hashed = lines.select(*place, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    place, pieces = ["row_no", *_PLACE], F.split(plain_words(F.col("line")), " ")
+    # Empty pieces go only after hashing, since whatever feeds a lambda is interpreted.
+    hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
+    hashed = lines.select(*place, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
     described = hashed.select(
         *place,
         *(F.xxhash64(F.lit(name), "words").alias(name) for name in _LINE),
