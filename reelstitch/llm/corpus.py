@@ -20,6 +20,9 @@ from reelstitch.workspace import supersede
 DOC_KEY = ("doc_rank", "doc_hash")
 LAST_RANK = 2**63 - 1
 
+# A hash table of this many ids takes about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,11 +62,14 @@ def fold(n_folds: int) -> Column:
     return F.zeroifnull(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds)
 
 
+def _rank() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK))
+
+
 def doc_key() -> list[Column]:
     """The columns of `DOC_KEY`, which identify and order documents and are never null."""
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK))
     content = F.xxhash64(F.col("doc_id").isNull(), whole_text())
-    return [rank.alias("doc_rank"), content.alias("doc_hash")]
+    return [_rank().alias("doc_rank"), content.alias("doc_hash")]
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -71,6 +77,19 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(*doc_key(), F.struct("*").alias("row"))
 
 
+def narrowed(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of at least the documents whose ``doc_rank`` is `wanted`.
+
+    This spares the other texts the shuffle of the join that must follow. `wanted` is counted
+    first, so it should be stored. If it is too large to broadcast, all documents are returned.
+    """
+    texts = docs.select("doc_id", "text")
+    if wanted.count() > MAX_BROADCAST_IDS:
+        return texts
+    ranks = F.broadcast(wanted.select("doc_rank"))
+    return texts.join(ranks, _rank() == F.col("doc_rank"), "left_semi")
+
+
 def without_repeats(rows: DataFrame, *more_keys: str) -> DataFrame:
     """One of the `packed` rows of each document: the least by its other columns."""
     other_columns = F.col("row").dropFields("text").cast("string")

@@ -15,7 +15,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstitch.llm.corpus import DOC_KEY, checkpoint, doc_key, packed, plain_words, whole_text
+from reelstitch.llm.corpus import (
+    DOC_KEY,
+    checkpoint,
+    doc_key,
+    narrowed,
+    packed,
+    plain_words,
+    whole_text,
+)
 from reelstitch.llm.linking import Linker
 from reelstitch.operators.joins import lookup_join
 from reelstitch.workspace import release
@@ -185,9 +193,10 @@ def _candidates(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _contents(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Fetch the words of lines from their first occurrences."""
-    wanted = nodes.select("node", "first.*").groupBy(*DOC_KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-    texts = lookup_join(docs.select(*doc_key(), "text"), wanted, DOC_KEY, "inner")
+    places = nodes.select("node", "first.*")
+    own_places = F.collect_list(F.struct("node", "line_no")).alias("wanted")
+    wanted = places.groupBy(*DOC_KEY).agg(own_places)
+    texts = lookup_join(narrowed(docs, places).select(*doc_key(), "text"), wanted, DOC_KEY, "inner")
     lines = texts.select("wanted", F.split(whole_text(), "\n").alias("lines"))
 
     def fetch(place: Column) -> Column:
