@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstitch.llm.corpus import DOC_KEY, WHITE_SPACE, checkpoint, doc_key, whole_text
+from reelstitch.llm.corpus import DOC_KEY, WHITE_SPACE, checkpoint, doc_key, narrowed, whole_text
 from reelstitch.llm.perfect_hash import PerfectHash
 from reelstitch.operators.joins import lookup_join
 from reelstitch.session import shuffle_partitions
@@ -144,7 +144,8 @@ def _presumed_winners(prints: DataFrame, index: DigestIndex) -> DataFrame:
 def _collisions(docs: DataFrame, presumed: DataFrame) -> DataFrame:
     """The true ``winner`` and ``group_size`` of documents whose digest covers unequal texts."""
     copies = presumed.filter(F.col("group_size") > 1).select("locator.*", "locator", "winner")
-    located = lookup_join(docs.select(*doc_key(), "text"), copies.distinct(), DOC_KEY, "inner")
+    keyed = narrowed(docs, copies).select(*doc_key(), "text")
+    located = lookup_join(keyed, copies.distinct(), DOC_KEY, "inner")
     texts = checkpoint(located.select("locator", "winner", _normalised().alias("text")))
 
     winners = texts.filter(F.col("locator") == F.col("winner"))
