@@ -144,9 +144,9 @@ def _presumed_winners(prints: DataFrame, index: DigestIndex) -> DataFrame:
 def _collisions(docs: DataFrame, presumed: DataFrame) -> DataFrame:
     """The true ``winner`` and ``group_size`` of documents whose digest covers unequal texts."""
     copies = presumed.filter(F.col("group_size") > 1).select("locator.*", "locator", "winner")
-    keyed = narrowed(docs, copies).select(*doc_key(), "text")
+    keyed = narrowed(docs, copies).select(*doc_key(), _normalised().alias("text"))
     located = lookup_join(keyed, copies.distinct(), DOC_KEY, "inner")
-    texts = checkpoint(located.select("locator", "winner", _normalised().alias("text")))
+    texts = checkpoint(located.select("locator", "winner", "text"))
 
     winners = texts.filter(F.col("locator") == F.col("winner"))
     winners = winners.groupBy("winner").agg(F.first("text").alias("winning_text"))
