@@ -1,74 +1,90 @@
 """Removal of repeated and nearly repeated lines across a corpus, in DataFrame functions only.
 
-A line is normalised to its lower-case words of letters and digits, and signed with the 64-bit
-SimHash of its distinct words. Two lines are linked if their signatures differ in few bits and
-their word sequences in few edits. Of each connected group, only the first occurrence stays.
+A line is normalised to its lower-case words of letters and digits. Two lines are linked if their
+word sequences differ in few edits. Of each connected group, only the first occurrence stays.
 
-Signatures that differ in at most k bits agree in all but k of their blocks, so equi-joins on
-combinations of blocks find every such pair (Manku, Jain and Das Sarma, 2007).
+The search follows from the edit threshold and misses no link. Of k + 1 segments of a line, k edits
+leave one whole and near its place, so an equi-join of segments with the word runs of other lines
+finds every pair (Li, Deng, Wang and Feng, 2011). Lines that meet in a very common run are grouped
+by their rarest words instead, of which similar lines must share one (Xiao et al., 2008).
 """
 
 import math
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstitch.llm.corpus import (
-    DOC_KEY,
-    checkpoint,
-    doc_key,
-    narrowed,
-    packed,
-    plain_words,
-    whole_text,
-)
+from reelstitch.llm.corpus import DOC_KEY, checkpoint, doc_key, packed, plain_words, whole_text
 from reelstitch.llm.linking import Linker
-from reelstitch.operators.joins import lookup_join
+from reelstitch.operators.joins import hashed_if_small, lookup_join
 from reelstitch.workspace import release
 
-SIGNATURE_BITS = 64
+# A bucket of equal runs is crowded from about this size on, as one run in `CENSUS_STEP` suffices
+# to tell. This decides only how its lines are searched, not what is found.
+CROWDED_BUCKET = 512
+CENSUS_STEP = 32
 
-# Join keys are widened until a bucket holds about this many unrelated lines at most.
-LINES_PER_BUCKET = 64
+# The most lines that one task sifts as a group. Larger groups are compared over several tasks.
+SIFTED_GROUP = 2048
 
-# A bucket is crowded from about this size on, as one line in `CENSUS_STEP` suffices to tell.
-# This decides only how the bucket is searched, not what is found.
-CROWDED_BUCKET = 8192
-CENSUS_STEP = 128
+# All runs take more room than the corpus, so many are joined in shares, one after the other.
+WORDS_PER_SHARE = 25_000_000
+MAX_SHARES = 4
 
 # Edit distance takes quadratic time, so long lines are first compared in sections of this length.
 WORDS_PER_SECTION = 1024
 
 _PLACE = (*DOC_KEY, "line_no")
 _LINE = ("digest_high", "digest_low")
+_WORD_BITS = tuple(f"bits_{part}" for part in range(4))
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines are linked within `max_hamming` signature bits and from `percent` edit similarity.
+    """Lines are linked from `percent` edit similarity.
 
     Edit similarity is 1 less the word-level Levenshtein distance over the longer line's words.
     """
 
-    max_hamming: int = 3
     percent: int = 80
 
-    def key_masks(self, n_lines: int) -> list[int]:
-        """The signature bits of each join key. Any choice finds the same pairs."""
-        wanted_bits = math.log2(max(n_lines / LINES_PER_BUCKET, 2))
-        n_blocks = SIGNATURE_BITS * self.max_hamming // int(SIGNATURE_BITS - wanted_bits) + 1
-        bits = [1 << bit for bit in range(SIGNATURE_BITS - 1)] + [-(1 << SIGNATURE_BITS - 1)]
-        blocks = [sum(bits[first::n_blocks]) for first in range(n_blocks)]
-        return [sum(chosen) for chosen in combinations(blocks, n_blocks - self.max_hamming)]
+    @property
+    def run_words(self) -> int:
+        """The longest run of words of which a line has more than it is allowed edits."""
+        return max(99 // max(100 - self.percent, 1), 1)
+
+    def last_start(self, n_words: Column) -> Column:
+        """The last place at which a line has a segment, or can hold one of a longer line."""
+        return self._allowed_edits(n_words.cast("long") * self.run_words)
+
+    def can_align(self, segment: str, run: str) -> Column:
+        """The test of ``start`` and ``n_words`` in a table of segments and one of equal runs.
+
+        If lines are within k edits, then for some i the segment numbered i is whole, with i edits
+        before it and at most k - i after it.
+        """
+        start, n_words = F.col(f"{segment}.start"), F.col(f"{segment}.n_words")
+        shift, growth = F.col(f"{run}.start") - start, F.col(f"{run}.n_words") - n_words
+        before = start / self.run_words
+        after = self._allowed_edits(n_words) - before
+        return (F.abs(shift) <= before) & (F.abs(growth - shift) <= after)
+
+    def rare_words(self, n_words: Column) -> Column:
+        """Of so many distinct words of a line, every similar line has at least one."""
+        return self._allowed_edits(n_words) + 1
 
     def can_be_similar(self, left: Column, right: Column) -> Column:
-        """The test of two lines' ``simhash`` and ``n_words``."""
-        hamming = F.bit_count(left["simhash"].bitwiseXOR(right["simhash"]))
-        sizes = left["n_words"], right["n_words"]
-        is_near_in_size = F.abs(sizes[0] - sizes[1]) <= self._allowed_edits(F.greatest(*sizes))
-        return (hamming <= self.max_hamming) & is_near_in_size
+        """The test of two lines' `_traits`: a bit that only one has stands for an edited word."""
+        longer = F.greatest(left["n_words"], right["n_words"])
+        needed = longer - self._allowed_edits(longer)
+
+        def keeps_enough(own: Column, other: Column) -> Column:
+            lone = (own[bits].bitwiseAND(F.bitwise_not(other[bits])) for bits in _WORD_BITS)
+            return own["n_words"] - sum(map(F.bit_count, lone)) >= needed
+
+        return keeps_enough(left, right) & keeps_enough(right, left)
 
     def are_similar(self, left: Column, right: Column) -> Column:
         """The edit test of two lines that are written with one character per word."""
@@ -88,144 +104,151 @@ class LineSimilarity:
         return (n_words.cast("long") * (100 - self.percent) / 100).cast("int")
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(plain_words(line), " "), "")
-
-
 def _one_character_per_word(words: Column) -> Column:
-    """Each word as one of the million supplementary code points, chosen by its hash."""
+    """Each coded word as one of the million supplementary code points."""
+    code_points = F.transform(words, lambda word: F.lpad(F.hex(0x10000 + word), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), 0x100000)), 8, "0")
 
-    return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
+def _traits(words: Column) -> Column:
+    """``n_words``, and a bit set in which each coded word sets one bit."""
 
+    def bits(part: int) -> Column:
+        def add(found: Column, word: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), word % 64)
+            is_own = F.shiftright(word, 6) % len(_WORD_BITS) == part
+            return F.when(is_own, found.bitwiseOR(bit)).otherwise(found)
 
-def _ones(lane_bits: int) -> int:
-    """A signature with 1 in each of its lanes."""
-    return sum(1 << shift for shift in range(0, SIGNATURE_BITS, lane_bits))
+        return F.aggregate(words, F.lit(0).cast("long"), add)
 
+    parts = (bits(part).alias(name) for part, name in enumerate(_WORD_BITS))
+    return F.struct(F.size(words).alias("n_words"), *parts)
 
-def _signed(lines: DataFrame, lane_bits: int) -> DataFrame:
-    """Sign lines of under ``2 ** (lane_bits - 2)`` words; those without words drop out.
 
-    The votes for the 64 bits are counted side by side in the lanes of a few integers: first for
-    seven words at a time in lanes of four bits, and then for the line in wider ones. Adding a bias
-    at last carries a majority into the same bit of every lane.
-    """
-    place, pieces = ["row_no", *_PLACE], F.split(plain_words(F.col("line")), " ")
+def sign_lines(docs: DataFrame) -> DataFrame:
+    """The place, 128-bit digest and ``words``, coded in 20 bits, of every line that has words."""
+    keyed = docs.select(*doc_key(), whole_text().alias("text"))
+    lines = keyed.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Empty pieces go only after hashing, since whatever feeds a lambda is interpreted.
-    hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
-    hashed = lines.select(*place, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
-    described = hashed.select(
-        *place,
+    hashes = F.transform(F.split(plain_words(F.col("line")), " "), lambda piece: F.xxhash64(piece))
+    words = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    # Behind a generator, the filter cannot make Spark split the line a second time.
+    hashed = lines.select(*_PLACE, F.explode(F.array(words)).alias("words"))
+    return hashed.filter(F.size("words") > 0).select(
+        *_PLACE,
         *(F.xxhash64(F.lit(name), "words").alias(name) for name in _LINE),
-        F.size("words").alias("n_words"),
-        F.array_distinct("words").alias("votes"),
-    ).withColumn("n_votes", F.size("votes"))
-
-    firsts = F.expr("explode(if(n_votes > 0, sequence(0, n_votes - 1, 7), NULL))")
-    seven = {f"vote_{n}": F.zeroifnull(F.get("votes", F.col("first") + n)) for n in range(7)}
-    tallies = {
-        f"tally_{bit}": F.expr(" + ".join(f"({vote} >> {bit} & {_ones(4)}L)" for vote in seven))
-        for bit in range(4)
-    }
-    tallied = described.withColumn("first", firsts).withColumns(seven).withColumns(tallies)
+        F.transform("words", lambda word: word.bitwiseAND(0xFFFFF).cast("int")).alias("words"),
+    )
 
-    def majorities(bit: int) -> str:
-        ones, carry = _ones(lane_bits), lane_bits - 2
-        n_set = f"sum(tally_{bit % 4} >> {bit - bit % 4} & {7 * ones}L)"
-        bias = f"({(1 << carry) - 1} - n_votes div 2) * {ones}L"
-        return f"(({n_set} + {bias}) >> {carry} & {ones}L) << {bit}"
 
-    simhash = F.expr(" | ".join(map(majorities, range(lane_bits)))).alias("simhash")
-    signed = tallied.groupBy(*place, *_LINE, "n_words", "n_votes").agg(simhash)
-    return signed.drop("row_no", "n_votes")
+def _runs(
+    nodes: DataFrame, similarity: LineSimilarity, step: int = 1, first: Column | int = 0
+) -> DataFrame:
+    """The hashed runs of words at every `step`-th ``start``; the line's edges count as words."""
+    first, last = F.lit(first), similarity.last_start(F.col("n_words"))
+    starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+    words = (F.get("words", F.col("start") + n - 1) for n in range(similarity.run_words))
+    placed = nodes.withColumn("start", starts)
+    return placed.select(F.xxhash64(*words).alias("bucket"), "node", "n_words", "start")
 
 
-def sign_lines(docs: DataFrame) -> DataFrame:
-    """The place, 128-bit digest, ``n_words`` and ``simhash`` of every line that has words."""
+def _crowded_buckets(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    sample = _runs(nodes, similarity, CENSUS_STEP, F.pmod("digest_low", CENSUS_STEP).cast("int"))
+    census = sample.groupBy("bucket").count()
+    return census.filter(F.col("count") * CENSUS_STEP > CROWDED_BUCKET).select("bucket")
 
-    def lines(chosen: DataFrame) -> DataFrame:
-        keyed = chosen.select(*doc_key(), whole_text().alias("text"))
-        # Repeated rows must vote apart. Sorting makes a task that is run again number them alike.
-        row_no = F.monotonically_increasing_id()
-        numbered = keyed.sortWithinPartitions(*DOC_KEY).withColumn("row_no", row_no)
-        return numbered.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
-    def needs_wide_lanes(text: Column) -> Column:
-        return F.octet_length(text) > 2 * (2**14 - 1)
+def _aligned_pairs(nodes: DataFrame, crowded: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The lines (``longer``, ``shorter``) that meet in a bucket which is not crowded."""
+    n_words, n_lines = nodes.agg(F.zeroifnull(F.sum("n_words")), F.count("*")).first()
+    n_shares = min(max(math.ceil(n_words / WORDS_PER_SHARE), 1), MAX_SHARES)
+    most_segments = (n_words // similarity.run_words + n_lines) // n_shares
+    longer, shorter = F.col("segment.node"), F.col("run.node")
+    excess = F.col("segment.n_words") - F.col("run.n_words")
+    is_ordered = (excess > 0) | ((excess == 0) & (longer > shorter))
 
-    is_long = needs_wide_lanes(F.col("line"))
-    long_lines = lines(docs.filter(needs_wide_lanes(whole_text()))).filter(is_long)
-    return _signed(lines(docs).filter(~is_long), 16).union(_signed(long_lines, 32))
+    def runs(share: int, step: int) -> DataFrame:
+        own = _runs(nodes, similarity, step).filter(F.pmod("bucket", n_shares) == share)
+        return own.join(crowded, "bucket", "left_anti")
 
+    def pairs(share: int) -> DataFrame:
+        segments = hashed_if_small(runs(share, similarity.run_words), most_segments)
+        met = runs(share, 1).alias("run").join(segments.alias("segment"), "bucket")
+        aligned = met.filter(is_ordered & similarity.can_align("segment", "run"))
+        return aligned.select(longer.alias("longer"), shorter.alias("shorter")).distinct()
 
-def _candidates(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The buckets of the distinct lines, less those members that are near to no other member.
+    shares = [checkpoint(pairs(share)) for share in range(n_shares)]
+    if n_shares == 1:
+        return shares[0]
+    return checkpoint(reduce(DataFrame.union, shares).distinct(), *shares)
 
-    That sifting holds a bucket in one task, so crowded buckets skip it and are passed on whole.
-    """
-    masks = F.array(*(F.lit(mask).cast("long") for mask in similarity.key_masks(nodes.count())))
-    group = F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask"))).alias("group")
 
-    def buckets(lines: DataFrame) -> DataFrame:
-        masked = lines.withColumn("mask", F.explode(masks))
-        return masked.select(group, "node", "simhash", "n_words")
+def _prefix_groups(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Group lines by their rarest words, so a common passage groups only lines with little else."""
+    words = nodes.select("node", "n_words", F.explode(F.array_distinct("words")).alias("group"))
+    counted = lookup_join(words, words.groupBy("group").count(), ["group"], "inner")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "group"))
+    is_rare = F.col("rank") <= similarity.rare_words(F.col("n_words"))
+    shared = counted.withColumn("rank", rank).filter(is_rare & (F.col("count") > 1))
+    members = shared.select(F.col("group").cast("long"), "node", "count")
+    return members.join(nodes.select("node", _traits(F.col("words")).alias("traits")), "node")
 
-    census = buckets(nodes.filter(F.col("digest_low") % CENSUS_STEP == 0)).groupBy("group").count()
-    crowded = checkpoint(census.filter(F.col("count") * CENSUS_STEP > CROWDED_BUCKET))
-    members = buckets(nodes).join(crowded, "group", "left_anti")
-    crowds = buckets(nodes).join(crowded, "group", "left_semi")
 
-    def traits(side: str) -> Column:
-        return F.struct(f"{side}.simhash", f"{side}.n_words")
+def _sifted(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Stored `_prefix_groups`, less those members that can be similar to no other member.
 
+    That sifting holds a group in one task, so those of common words skip it and stay whole.
+    """
+    is_common = F.col("count") > SIFTED_GROUP
     is_neighbour = (
         (F.col("own.group") == F.col("other.group"))
-        & similarity.can_be_similar(traits("own"), traits("other"))
         & (F.col("own.node") != F.col("other.node"))
+        & similarity.can_be_similar(F.col("own.traits"), F.col("other.traits"))
     )
-    near = members.alias("own").join(members.alias("other"), is_neighbour, "left_semi")
-    kept = near.union(crowds).alias("kept")
-    return checkpoint(kept.select("group", "node", traits("kept").alias("traits")), crowded)
-
+    few = members.filter(~is_common)
+    near = few.alias("own").join(few.alias("other"), is_neighbour, "left_semi")
+    return near.union(members.filter(is_common)).select("group", "node")
 
-def _contents(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Fetch the words of lines from their first occurrences."""
-    places = nodes.select("node", "first.*")
-    own_places = F.collect_list(F.struct("node", "line_no")).alias("wanted")
-    wanted = places.groupBy(*DOC_KEY).agg(own_places)
-    texts = lookup_join(narrowed(docs, places).select(*doc_key(), "text"), wanted, DOC_KEY, "inner")
-    lines = texts.select("wanted", F.split(whole_text(), "\n").alias("lines"))
 
-    def fetch(place: Column) -> Column:
-        return F.struct(place["node"].alias("node"), F.get("lines", place["line_no"]).alias("line"))
-
-    content = _one_character_per_word(_words(F.col("line"))).alias("content")
-    return lines.select(F.inline(F.transform("wanted", fetch))).select("node", content).distinct()
+def _candidates(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Members (``group``, ``node``) such that any two similar lines share a group."""
+    crowded = checkpoint(_crowded_buckets(nodes, similarity))
+    pairs = _aligned_pairs(nodes, crowded, similarity)
+    ends = F.array("longer", "shorter")
+    couples = pairs.select(F.xxhash64(ends).alias("group"), F.explode(ends).alias("node"))
+    in_crowds = _runs(nodes, similarity).join(crowded, "bucket", "left_semi").select("node")
+    lines = nodes.select("node", "n_words", "words")
+    crowds = checkpoint(lines.join(in_crowds.distinct(), "node", "left_semi"), crowded)
+    prefixes = checkpoint(_prefix_groups(crowds, similarity), crowds)
+    return checkpoint(couples.union(_sifted(prefixes, similarity)), pairs, prefixes)
 
 
 def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document that has any: the ``removed`` line numbers, and whether it is ``emptied``."""
-    place = F.struct(*_PLACE)
-    occurrences = checkpoint(sign_lines(docs))
+    place, words = F.struct(*_PLACE), F.col("words")
+    signed = checkpoint(sign_lines(docs))
     nodes = checkpoint(
-        occurrences.groupBy(*_LINE, "n_words", "simhash")
-        .agg(F.min(place).alias("first"), (F.count("*") > 1).alias("is_repeated"))
-        .withColumn("node", F.monotonically_increasing_id())
+        signed.groupBy(*_LINE)
+        .agg(
+            F.min(place).alias("first"),
+            (F.count("*") > 1).alias("is_repeated"),
+            F.first(words).alias("words"),
+        )
+        .withColumns({"n_words": F.size(words), "node": F.monotonically_increasing_id()})
     )
-    candidates = _candidates(nodes, similarity)
-    near = checkpoint(nodes.join(candidates, "node", "left_semi"))
-    contents = checkpoint(_contents(docs, near))
-    linker = Linker(contents, similarity.are_similar)
+    occurrences = checkpoint(signed.drop("words"), signed)
+    groups = _candidates(nodes, similarity)
+    described = {"content": _one_character_per_word(words), "traits": _traits(words)}
+    near = checkpoint(nodes.join(groups, "node", "left_semi").withColumns(described).drop("words"))
+    by_digest = checkpoint(nodes.filter("is_repeated").select(*_LINE, "first"), nodes)
+    candidates = checkpoint(groups.join(near.select("node", "traits"), "node"), groups)
+    linker = Linker(near.select("node", "content"), similarity.are_similar)
     linker.settle(candidates, similarity.can_be_similar)
-    release(candidates, contents)
+    release(candidates)
 
     members = linker.labelled(near)
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     by_link = lookup_join(members, leaders, ["component"], "inner").select(*_LINE, "leader")
-    by_digest = nodes.filter("is_repeated").select(*_LINE, "first")
     kept = by_link.union(by_digest).groupBy(*_LINE).agg(F.min("leader").alias("leader"))
     later = (
         lookup_join(occurrences, kept, _LINE, "inner")
@@ -236,7 +259,7 @@ def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame
     verdicts = later.join(occurrences.groupBy(*DOC_KEY).count(), list(DOC_KEY)).select(
         *DOC_KEY, "removed", (F.col("n_later") == F.col("count")).alias("emptied")
     )
-    result = checkpoint(verdicts, occurrences, nodes, near)
+    result = checkpoint(verdicts, occurrences, by_digest, near)
     linker.close()
     return result
 

@@ -1,7 +1,7 @@
 import random
+from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -13,33 +13,41 @@ from tests.llm.corpora import CLASHING, components, documents, edited, plain_wor
 from tests.support import assert_same_rows, table
 
 
-def simhash(line):
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line)], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+def codes(line):
+    return [xxhash.xxh64_intdigest(word.encode(), 42) % 2**20 for word in line]
 
 
 def edit_distance(left, right):
-    numbers = np.array([hash(word) for word in right])
-    row = steps = np.arange(len(right) + 1)
+    """The Levenshtein distance, with each column of its table as bits (Myers, 1999)."""
+    places = Counter()
+    for place, word in enumerate(right):
+        places[word] |= 1 << place
+    ones = (1 << len(right)) - 1
+    rises, falls = ones, 0
     for word in left:
-        best = np.minimum(row[1:] + 1, row[:-1] + (numbers != hash(word)))
-        row = np.minimum.accumulate(np.append(row[0] + 1, best) - steps) + steps
-    return row[-1]
+        equal = places[word] | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & ones, gains & level & ones
+    return len(left) + rises.bit_count() - falls.bit_count()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=80):
     """Each row's id, remaining text and removed line numbers."""
     firsts = {}
     for row in rows:
         for number, line in enumerate((row.text or "").split("\n")):
             firsts.setdefault(tuple(plain_words(line)), (row, number))
     lines = [line for line in firsts if line]
-    links = [
-        (i, j)
-        for (i, a), (j, b) in combinations(enumerate(map(simhash, lines)), 2)
-        if (a ^ b).bit_count() <= 3
-        and 5 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
-    ]
+    bags = [{(word, n) for word, k in Counter(line).items() for n in range(k)} for line in lines]
+
+    def are_similar(i, j):
+        longer = max(len(lines[i]), len(lines[j]))
+        allowed = longer * (100 - percent) // 100
+        least_edits = longer - len(bags[i] & bags[j])
+        return least_edits <= allowed and edit_distance(lines[i], lines[j]) <= allowed
+
+    links = [pair for pair in combinations(range(len(lines)), 2) if are_similar(*pair)]
     kept = {line: firsts[lines[i]] for line, i in zip(lines, components(len(lines), links))}
     results = []
     for row in rows:
@@ -88,23 +96,45 @@ def test_no_rows_give_no_rows(empty):
     assert dedup_lines(empty).collect() == []
 
 
-def test_signatures_are_majority_votes_at_any_length(spark):
+def test_every_word_is_coded_at_any_length(spark):
     texts = [prose(random.Random(n), n) for n in (1, 2, 7, 300, 90_000)] + ["A𐐀b \U0001f600c É,ß"]
     signed = sign_lines(documents(spark, enumerate(texts))).orderBy("doc_rank").collect()
-    assert [row.simhash % 2**64 for row in signed] == [simhash(plain_words(t)) for t in texts]
+    assert [row.words for row in signed] == [codes(plain_words(t)) for t in texts]
 
 
-def test_repeats_of_a_row_do_not_add_up_their_votes(spark):
+def test_repeats_of_a_row_are_coded_alike(spark):
     text = prose(random.Random(0), 50)
     signed = sign_lines(documents(spark, [(1, text)] * 5000))
-    assert {row.simhash % 2**64 for row in signed.collect()} == {simhash(text.split())}
-
-
-@pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
-def test_join_keys_find_every_pair_within_three_bits(n_lines):
-    masks = LineSimilarity().key_masks(n_lines)
-    for bits in combinations(range(64), 3):
-        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
+    assert [row.words for row in signed.collect()] == [codes(text.split())] * 5000
+
+
+@pytest.mark.parametrize(
+    ("percent", "settings"),
+    [
+        (80, {}),
+        (80, {"CENSUS_STEP": 1, "CROWDED_BUCKET": 0, "SIFTED_GROUP": 20}),
+        (70, {"CENSUS_STEP": 2, "CROWDED_BUCKET": 4, "WORDS_PER_SHARE": 20_000}),
+    ],
+)
+def test_pairs_at_the_edit_threshold_are_all_found(spark, in_order, monkeypatch, percent, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    # Made-up lines, each with a copy that has as many edits as are allowed, or one more.
+    rng, texts = random.Random(5), []
+    for n_words in [*range(1, 32), 50, 111] * 3:
+        for kinds in ("r", "i", "d", "rid"):
+            for n_extra in (0, 1):
+                line = prose(rng, n_words)
+                copy = line.split()
+                for kind in rng.choices(kinds, k=n_words * (100 - percent) // 100 + n_extra):
+                    at = rng.randrange(len(copy) + (kind == "i"))
+                    copy[at : at + (kind != "i")] = [prose(rng, 1)] * (kind != "d")
+                texts += [line, " ".join(copy)]
+    texts += [" ".join(rng.choices("abc", k=rng.randint(4, 11))) for _ in range(150)]
+    docs = documents(spark, enumerate(texts))
+    expected = brute_force(in_order(docs), percent)
+    assert sum(bool(gone) for *_, gone in expected) > 400
+    assert_same_rows(outcome(dedup_lines(docs, LineSimilarity(percent=percent))), expected)
 
 
 def test_a_long_shifted_line_is_measured_exactly(spark):
