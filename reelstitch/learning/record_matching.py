@@ -49,7 +49,7 @@ def _blocked(rows: DataFrame, probing: bool) -> DataFrame:
 
     - those with a title within one edit, if the years are within one or either is unknown;
     - those with a title within one edit and the same runtime;
-    - those with the same release date and the same runtime.
+    - those with the same release date, whatever their titles and runtimes.
     """
     year, runtime = F.year("release_date"), F.when(F.col("runtime") > 0, F.col("runtime"))
     if probing:
@@ -60,12 +60,12 @@ def _blocked(rows: DataFrame, probing: bool) -> DataFrame:
     titled = with_edit_signatures(rows, "title", "block", probing)
     by_year = titled.withColumn("year", F.explode(years))
     timed = runtime.isNotNull()
-    dated = rows.filter(timed & year.isNotNull())
+    dated = rows.filter(year.isNotNull())
     return (
         by_year.withColumn("block", F.xxhash64("block", "year"))
         .drop("year")
         .union(titled.filter(timed).withColumn("block", F.xxhash64("block", runtime)))
-        .union(dated.withColumn("block", F.xxhash64("release_date", runtime)))
+        .union(dated.withColumn("block", F.xxhash64("release_date")))
     )
 
 

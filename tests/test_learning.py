@@ -195,3 +195,21 @@ def test_a_match_does_not_depend_on_how_many_films_share_its_title(spark, tmp_pa
     tables = {"scraped_films": [(0, json.dumps(page))]}
     folder = write_tables(tmp_path, film_metadata=[*metadata, row(9000, "2017-01-05")], **tables)
     assert JOBS["learned_record_matching"](spark, folder).first().line_no == 9000
+
+
+def test_an_untitled_page_is_matched_by_date_without_an_equal_runtime(spark, tmp_path):
+    def row(number):
+        fields = {"line_no": number, "adult": "False", "imdb_id": f"tt{number:07}", "title": "Home"}
+        measures = {"runtime": "102", "budget": "9000", "revenue": "50000"}
+        return fields | measures | {"release_date": f"201{number}-12-20"}
+
+    def page(number, more):
+        # The links are made up for the test, and name films that the metadata lacks.
+        link = f"https://films.example/title/tt999999{number}/"
+        fields = {"Director": "A", "imdb_link": link, "Released": f"December 20, 201{number}"}
+        return number, json.dumps(fields | {"Budget": "$9,000", "Box office": "$50,000"} | more)
+
+    pages = [page(1, {"Length": "101 min"}), page(2, {})]
+    folder = write_tables(tmp_path, film_metadata=[row(1), row(2)], scraped_films=pages)
+    matches = JOBS["learned_record_matching"](spark, folder)
+    assert_same_rows(matches.select("record_pos", "line_no"), [(1, 1), (2, 2)])
