@@ -4,7 +4,7 @@ Tokens are the runs of anything but ASCII white space, with A to Z lowered, and
 text. `maxent` describes the model. It is trained by iterative parameter mixing (McDonald, Hall and
 Mann, 2010): every partition takes gradient steps from the same weights, and Spark averages the
 changes. The vocabulary stays a table of any size. Tasks get only its commonest tokens and the
-weights, both of fixed size, and the counts of rarer tokens are fetched by a join.
+weights, both of fixed size, and a histogram of its counts. Rarer tokens are fetched by a join.
 """
 
 import math
@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from reelstitch.llm.arrays import Words, blocks, bounds_of
 from reelstitch.llm.corpus import checkpoint, text_bytes
-from reelstitch.llm.maxent import N_SLOTS, SLOTS_PER_CLASS, MaxEnt, hash_features, slots_of
+from reelstitch.llm.maxent import (
+    N_SLOTS,
+    SLOTS_PER_CLASS,
+    MaxEnt,
+    TokenTree,
+    hash_features,
+    slots_of,
+)
+from reelstitch.operators.ordering import SLICE, OrderedGroups, sum_before
+from reelstitch.workspace import release
 
 # No lowered text holds this word.
 END_TOKEN = b"END"
@@ -33,7 +42,7 @@ WEIGHT_ROWS = 1 << 17
 _CELLS_PER_COMMON_TOKEN = 8
 _ROWS_PER_MESSAGE = 128
 _TOKENS_PER_TALLY = 1 << 21
-_SUMS = "doc_id long, n_tokens long, rare array<binary>, slot_term double, count_term double"
+_SUMS = "doc_id long, n_tokens long, n_known long, count_term double, context_term double"
 
 
 def _tokenize(texts: pa.Array) -> Words:
@@ -58,16 +67,46 @@ class _CommonTokens:
         hashes = Words.split(top["token"].to_pylist()).hashes()
         cells = np.full(_CELLS_PER_COMMON_TOKEN << (len(top) - 1).bit_length(), len(top), np.int32)
         np.minimum.at(cells, hashes & (len(cells) - 1), np.arange(len(top), dtype=np.int32))
-        arrays = cells, np.append(hashes, np.uint64(0)), np.append(top["count"].to_numpy(), 0)
+        entries = (np.append(top[name].to_numpy(), 0) for name in ("count", "place"))
+        arrays = cells, np.append(hashes, np.uint64(0)), *entries
         return cls(vocabulary.sparkSession.sparkContext.broadcast(arrays))
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hash, slot and count of each token; the count is 0 for those not held here."""
-        cells, known_hashes, counts = self.arrays.value
+    def look_up(self, words: Words) -> tuple[np.ndarray, ...]:
+        """The hash, slot, count and place of each token; the last two are 0 if it is not held."""
+        cells, known_hashes, counts, places = self.arrays.value
         hashes = words.hashes()
         ranks = cells[(hashes & (len(cells) - 1)).view(np.int64)]
         is_held = known_hashes[ranks] == hashes
-        return hashes, slots_of(words, np.where(is_held, ranks, N_SLOTS)), counts[ranks] * is_held
+        slots = slots_of(words, np.where(is_held, ranks, N_SLOTS))
+        return hashes, slots, counts[ranks] * is_held, places[ranks] * is_held
+
+    def list_rare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each ``token`` that is not held here, with its text's ``row_no`` and its ``offset``."""
+        for block in blocks(batches):
+            words = _tokenize(block["text"])
+            rare = np.flatnonzero(self.look_up(words)[2] == 0)
+            texts = words.bounds.searchsorted(rare, "right") - 1
+            where = {"row_no": block["row_no"].take(texts), "offset": rare - words.bounds[texts]}
+            yield pa.record_batch(where | {"token": words.spellings(rare)})
+
+    def read(self, block: pa.RecordBatch) -> tuple[Words, np.ndarray, tuple[np.ndarray, ...]]:
+        """The words, counts and model inputs of texts that come `_with_rare_tokens`."""
+        words = _tokenize(block["text"])
+        hashes, slots, counts, places = self.look_up(words)
+        n_rare = block["rare"].value_lengths().fill_null(0).to_numpy()
+        offsets, *entries = (field.to_numpy() for field in block["rare"].flatten().flatten())
+        rare = np.repeat(words.bounds[:-1], n_rare) + offsets
+        counts[rare], places[rare] = entries
+        return words, counts, (hash_features(words, hashes, slots), slots, places)
+
+
+def _with_rare_tokens(texts: DataFrame, vocabulary: DataFrame, common: _CommonTokens) -> DataFrame:
+    """Store texts with the vocabulary's entries for their ``rare`` tokens, which `common` lacks."""
+    numbered = checkpoint(texts.withColumn("row_no", F.monotonically_increasing_id()))
+    rare = numbered.mapInArrow(common.list_rare, "row_no long, offset long, token binary")
+    entries = F.collect_list(F.struct("offset", "count", "place")).alias("rare")
+    fetched = checkpoint(rare.join(vocabulary, "token").groupBy("row_no").agg(entries))
+    return checkpoint(numbered.join(fetched, "row_no", "left").drop("row_no"), numbered, fetched)
 
 
 @dataclass(frozen=True)
@@ -75,17 +114,16 @@ class _Predictor:
     """The part of a model that tasks need."""
 
     common: _CommonTokens
-    slot_masses: np.ndarray
+    tree: TokenTree
     weights: Broadcast
 
     def propose_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Train on a partition, and report the ``uses`` and ``changes`` of the rows, in parts."""
-        model = MaxEnt(self.weights.value.copy(), self.slot_masses)
+        model = MaxEnt(self.weights.value.copy(), self.tree)
         uses = np.zeros(len(model.weights), np.int64)
         for block in blocks(batches):
-            words = _tokenize(block["text"])
-            hashes, slots, _ = self.common.look_up(words)
-            model.descend(hash_features(words, hashes, slots), slots, uses)
+            *_, inputs = self.common.read(block)
+            model.descend(*inputs, uses)
         uses = uses.astype(np.float32).reshape(-1, _ROWS_PER_MESSAGE)
         changes = (model.weights - self.weights.value).astype(np.float16).reshape(len(uses), -1)
         parts = np.flatnonzero(uses.any(axis=1))
@@ -93,22 +131,17 @@ class _Predictor:
         yield pa.record_batch([parts, *messages], ["part", "uses", "changes"])
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum per text what needs no join, and list the ``rare`` tokens whose counts do."""
+        """Sum per text the known tokens, their log counts and what their histories add."""
+        model = MaxEnt(self.weights.value, self.tree)
         for block in blocks(batches):
-            words = _tokenize(block["text"])
-            hashes, slots, counts = self.common.look_up(words)
-            model = MaxEnt(self.weights.value, self.slot_masses)
-            chances = model.log_probabilities(hash_features(words, hashes, slots), slots)
+            words, counts, inputs = self.common.read(block)
             terms = {
-                "slot_term": (chances - np.log(self.slot_masses)[slots]) / math.log(10),
-                "count_term": np.log10(counts + SMOOTHING) * (counts > 0),
+                "n_known": (counts > 0).astype(np.int64),
+                "count_term": np.log10(counts + SMOOTHING),
+                "context_term": model.log_lifts(*inputs) / math.log(10),
             }
             sums = {name: np.add.reduceat(term, words.bounds[:-1]) for name, term in terms.items()}
-            is_rare = counts == 0
-            rare_bounds = bounds_of(is_rare)[words.bounds]
-            rare = pa.ListArray.from_arrays(rare_bounds, words.spellings(is_rare))
-            texts = {"doc_id": block["doc_id"], "n_tokens": words.per_text, "rare": rare}
-            yield pa.record_batch(texts | sums)
+            yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": words.per_text} | sums)
 
 
 def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,18 +158,19 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield tally(pending)
 
 
-def _slot_masses(vocabulary: DataFrame, common: _CommonTokens) -> np.ndarray:
-    """The smoothed counts of each slot's tokens, with room for an unknown one in every slot."""
+def _placed(counts: DataFrame, common_tokens: int) -> DataFrame:
+    """Replace stored counts by a table that adds each token's ``slot`` and ``place`` in it."""
+    common = _CommonTokens.of(counts.withColumn("place", F.lit(0)), common_tokens)
 
     @F.arrow_udf("long")
     def slot(tokens: pa.Array) -> pa.Array:
         return pa.array(common.look_up(Words.split(tokens.to_pylist()))[1])
 
-    masses = np.full(N_SLOTS, SMOOTHING)
-    by_slot = vocabulary.select(slot("token").alias("slot"), "count").groupBy("slot")
-    for number, mass in by_slot.agg(F.sum(F.col("count") + SMOOTHING)).collect():
-        masses[number] += mass
-    return masses
+    slots = OrderedGroups(["slot"], ["count", "token"])
+    slotted = checkpoint(counts.withColumn("slot", slot("token")), counts)
+    sliced = slots.slice(slotted)
+    ranked = slots.annotate(sliced, place=sum_before(F.lit(1))).drop(SLICE)
+    return checkpoint(ranked.withColumn("place", F.col("place") + 1), slotted, sliced)
 
 
 def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,15 +220,18 @@ class LanguageModel:
         share = F.pmod(F.xxhash64("doc_id"), max(updates, 1)).alias("share")
         texts = docs.select(share, text_bytes().alias("text"))
         tallies = texts.mapInArrow(_tally_tokens, "token binary, count long")
-        vocabulary = checkpoint(tallies.groupBy("token").agg(F.sum("count").alias("count")))
+        counts = checkpoint(tallies.groupBy("token").agg(F.sum("count").alias("count")))
+        vocabulary = _placed(counts, common_tokens)
         n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
         common = _CommonTokens.of(vocabulary, common_tokens)
-        weights = np.zeros((WEIGHT_ROWS, SLOTS_PER_CLASS), np.float32)
-        shared_weights = docs.sparkSession.sparkContext.broadcast(weights)
-        predictor = _Predictor(common, _slot_masses(vocabulary, common), shared_weights)
+        tree = TokenTree.of(vocabulary.groupBy("slot", "count").count().collect(), SMOOTHING)
+        weights = np.zeros((2 * WEIGHT_ROWS, SLOTS_PER_CLASS), np.float32)
+        predictor = _Predictor(common, tree, docs.sparkSession.sparkContext.broadcast(weights))
+        texts = _with_rare_tokens(texts, vocabulary, common)
         for update in range(updates):
             predictor = _improved(predictor, texts.filter(F.col("share") == update))
+        release(texts)
         return cls(vocabulary, n_tokens, n_distinct, predictor)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -205,25 +242,15 @@ class LanguageModel:
         one, whatever their ids. Other columns are ignored, and no rows give no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        summed = texts.mapInArrow(self.predictor.score, _SUMS)
-        summed = checkpoint(summed.withColumn("row_no", F.monotonically_increasing_id()))
-
-        rare = summed.select("row_no", F.explode("rare").alias("token"))
-        fetched = rare.join(self.vocabulary, "token").groupBy("row_no")
-        fetched = fetched.agg(
-            F.count("*").alias("n_fetched"),
-            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("fetched_term"),
-        )
-        rows = summed.withColumn("rare", F.size("rare")).join(fetched, "row_no", "left")
-        n_unknown = F.col("rare") - F.zeroifnull("n_fetched")
-        known_term = F.col("count_term") + F.zeroifnull("fetched_term")
-        counts = known_term + n_unknown * math.log10(SMOOTHING)
+        texts = _with_rare_tokens(texts, self.vocabulary, self.predictor.common)
+        counts, n_tokens = F.col("count_term"), F.col("n_tokens")
         total = math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
-        scores = rows.select(
+        tree_total = math.log10(self.predictor.tree.masses[-1])
+        scores = texts.mapInArrow(self.predictor.score, _SUMS).select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - n_unknown).alias("n_known"),
-            (counts - F.col("n_tokens") * total).alias("base_score"),
-            (counts + F.col("slot_term")).alias("score"),
+            "n_known",
+            (counts - n_tokens * total).alias("base_score"),
+            (counts - n_tokens * tree_total + F.col("context_term")).alias("score"),
         )
-        return checkpoint(scores, summed)
+        return checkpoint(scores, texts)

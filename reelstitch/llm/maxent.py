@@ -3,11 +3,12 @@
 Every token belongs to one of a few hundred slots. The commonest tokens have a slot to themselves,
 and the others share slots by their last two bytes. Slots are grouped into classes, and
 
-    P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot)
+    P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot, history)
 
-(Goodman, 2001). The first two factors are softmaxes over sums of weights, which hashed n-gram and
-skip features of the history pick from one table (Mikolov et al., 2011). The last factor is the
-token's share of its slot's counts. With all weights at zero this is the unigram model.
+(Goodman, 2001). The last factor is a tree, as deep as it takes to give each of the slot's tokens
+its own leaf (Morin and Bengio, 2005). Every choice is a softmax over sums of weights, which hashed
+n-gram and skip features of the history pick from one table (Mikolov et al., 2011). With all weights
+at zero this is the unigram model.
 """
 
 from collections.abc import Iterator
@@ -15,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelstitch.llm.arrays import GOLDEN, Words, mix, ranges
+from reelstitch.llm.arrays import GOLDEN, Words, bounds_of, mix, ranges
 
 N_CLASSES = SLOTS_PER_CLASS = 16
 N_SLOTS = N_CLASSES * SLOTS_PER_CLASS
 PRIVATE_SLOTS = N_SLOTS // 2
+_BITS_PER_LEVEL = SLOTS_PER_CLASS.bit_length() - 1
 
 # Each feature is a set of distances back from the predicted token: n-grams and skips over the
 # tokens themselves, and over their slots, which still inform where a token is rare.
@@ -57,24 +59,72 @@ def hash_features(words: Words, hashes: np.ndarray, slots: np.ndarray) -> np.nda
 
 
 @dataclass(frozen=True)
-class MaxEnt:
-    """`weights` has a power of two of rows; `slot_masses` are the smoothed counts per slot."""
+class TokenTree:
+    """Each slot's leaves: place 0 for an unknown token, then the known ones by rising count.
+
+    Leaves of equal count are neighbours, so the histogram of the counts gives the mass of any node:
+    `masses` is the smoothed count of all leaves before each of the `corners`.
+    """
+
+    slot_bounds: np.ndarray
+    corners: np.ndarray
+    masses: np.ndarray
+
+    @classmethod
+    def of(cls, histogram: list[tuple[int, int, int]], smoothing: float) -> "TokenTree":
+        """The tree for rows of a slot, a count and the number of tokens that have both."""
+        unknown = [(slot, 0, 1) for slot in range(N_SLOTS)]
+        slots, counts, n_tokens = np.array(sorted([*unknown, *histogram])).T
+        corners = bounds_of(n_tokens)
+        masses = bounds_of(counts * n_tokens) + smoothing * corners
+        return cls(corners[slots.searchsorted(range(N_SLOTS + 1))], corners.astype(float), masses)
+
+    @property
+    def slot_masses(self) -> np.ndarray:
+        return self._between(self.slot_bounds)
+
+    def choices(self, slots: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each choice from slots to leaves: its token, node hash, priors and true outcome."""
+        n_bits = np.frexp(np.diff(self.slot_bounds) - 1)[1]
+        depths = np.where(slots < PRIVATE_SLOTS, 0, -(-n_bits[slots] // _BITS_PER_LEVEL))
+        tokens = np.repeat(np.arange(len(slots)), depths)
+        slots, shifts = slots[tokens], _BITS_PER_LEVEL * ranges(0, depths)
+        parents, outcomes = np.divmod(places[tokens] >> shifts, SLOTS_PER_CLASS)
+        firsts = self.slot_bounds[slots] + (parents << shifts + _BITS_PER_LEVEL)
+        nodes, own, same = np.unique(firsts * 64 + shifts, return_index=True, return_inverse=True)
+        edges = firsts[own, None] + (np.arange(SLOTS_PER_CLASS + 1) << shifts[own, None])
+        masses = self._between(np.minimum(edges, self.slot_bounds[slots[own] + 1, None]))
+        priors = (masses / np.einsum("nk->n", masses)[:, None]).astype(np.float32)
+        hashes = (mix(nodes.view(np.uint64)) >> 32).view(np.int64)
+        return tokens, hashes[same], priors.take(same, axis=0), outcomes
+
+    def _between(self, edges: np.ndarray) -> np.ndarray:
+        return np.diff(np.interp(edges, self.corners, self.masses))
 
-    weights: np.ndarray
-    slot_masses: np.ndarray
 
-    def log_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The natural logarithm of P(slot | history) for each token."""
-        steps = self._steps(features, slots)
-        chances = (probabilities.ravel()[targets] for _, probabilities, targets in steps)
-        return np.concatenate([np.log(chance, dtype=float).sum(axis=0) for chance in chances])
+@dataclass(frozen=True)
+class MaxEnt:
+    """`weights` has a power of two of rows: half for choosing slots, half for choices in them."""
 
-    def descend(self, features: np.ndarray, slots: np.ndarray, uses: np.ndarray) -> None:
+    weights: np.ndarray
+    tree: TokenTree
+
+    def log_lifts(self, features: np.ndarray, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The natural logarithm of P(token | history) / P(token) for each token."""
+        lifts = []
+        for tokens, _, priors, probabilities, targets in self._steps(features, slots, places):
+            ratios = probabilities.ravel()[targets].astype(float) / priors.ravel()[targets]
+            lifts.append(np.bincount(tokens, np.log(ratios)))
+        return np.concatenate(lifts)
+
+    def descend(
+        self, features: np.ndarray, slots: np.ndarray, places: np.ndarray, uses: np.ndarray
+    ) -> None:
         """Take gradient steps on the tokens, in place, and add to the `uses` of each row."""
         # Adding pairs of weights as complex numbers halves the number of scattered writes.
         pairs = self.weights.view(np.complex64)
         columns = np.arange(pairs.shape[1])
-        for rows, errors, targets in self._steps(features, slots):
+        for _, rows, _, errors, targets in self._steps(features, slots, places):
             errors.ravel()[targets] -= 1
             earlier = uses[rows]
             np.add.at(uses, rows.ravel(), 1)
@@ -83,20 +133,29 @@ class MaxEnt:
             cells = rows[..., None] * len(columns) + columns
             np.add.at(pairs.ravel(), cells.ravel(), changes.ravel())
 
-    def _steps(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per batch, for both softmaxes: the rows used, the probabilities and the true outcomes."""
-        masses = self.slot_masses.reshape(N_CLASSES, SLOTS_PER_CLASS)
+    def _steps(
+        self, features: np.ndarray, slots: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch, for every softmax: its token, rows, priors, probabilities and true outcome."""
+        masses = self.tree.slot_masses.reshape(N_CLASSES, SLOTS_PER_CLASS)
         masses = np.vstack([masses.sum(axis=1), masses])
-        priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        shares = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        half = len(self.weights) // 2
         for first in range(0, len(slots), TOKENS_PER_STEP):
             batch = slice(first, first + TOKENS_PER_STEP)
-            outcomes = np.array(np.divmod(slots[batch], SLOTS_PER_CLASS))
-            softmaxes = np.array([np.zeros_like(outcomes[0]), 1 + outcomes[0]])
-            rows = (features[:, None, batch] + softmaxes) & (len(self.weights) - 1)
-            scores = priors.take(softmaxes, axis=0)
+            classes, members = np.divmod(slots[batch], SLOTS_PER_CLASS)
+            softmaxes = np.append(np.zeros_like(classes), 1 + classes)
+            twice = np.tile(np.arange(len(classes)), 2)
+            upper = twice, softmaxes, shares.take(softmaxes, axis=0), np.append(classes, members)
+            lower = self.tree.choices(slots[batch], places[batch])
+            tokens, nodes, priors, outcomes = map(np.concatenate, zip(upper, lower))
+            rows = (features[:, batch].take(tokens, axis=1) + nodes) & (half - 1)
+            rows[:, len(twice) :] += half
+            scores = np.zeros_like(priors)
             for feature_rows in rows:
                 scores += self.weights.take(feature_rows, axis=0)
             probabilities = np.exp(scores, out=scores)
-            probabilities /= np.einsum("stk->st", probabilities)[..., None]
-            starts = SLOTS_PER_CLASS * np.arange(outcomes.size).reshape(outcomes.shape)
-            yield rows, probabilities, starts + outcomes
+            probabilities *= priors
+            probabilities /= np.einsum("tk->t", probabilities)[:, None]
+            targets = SLOTS_PER_CLASS * np.arange(len(outcomes)) + outcomes
+            yield tokens, rows, priors, probabilities, targets

@@ -51,6 +51,21 @@ def test_gradient_updates_learn_order_and_skips(spark):
     assert matching.score > arbitrary.score + 20
 
 
+@pytest.mark.parametrize("common_tokens", [3, 100_000])
+def test_context_tells_rare_words_with_one_ending_apart(spark, common_tokens):
+    rare = [f"w{n:02}ing" for n in range(40)]
+    commoner = [f"filler{n}" for n in range(150)]
+    texts = [" ".join(commoner)] * 400 + [f"cue{n} {word}" for n, word in enumerate(rare)] * 300
+    training = documents(spark, enumerate(texts))
+    model = LanguageModel.train(training, common_tokens=common_tokens)
+    pairs = documents(spark, enumerate(f"cue{n} {word}" for n in range(40) for word in rare))
+    chances = [10**row.score for row in model.score(pairs).orderBy("doc_id").collect()]
+    assert sum(chances) <= 1
+    for n in range(40):
+        others = chances[40 * n : 40 * (n + 1)]
+        assert others.pop(n) > 2 * max(others)
+
+
 def test_the_chances_of_all_short_texts_add_up_to_nearly_one(spark):
     rng = random.Random(10)
     texts = [""] + [f"{a} {b}" for a in "abc" for b in ["", *"xyz"]]
