@@ -76,6 +76,19 @@ def following(value: Column) -> Scan:
     return _neighbour_scan(value, F.lead, F.min_by)
 
 
+def last_known(value: Column) -> Scan:
+    """The last value that is not null in the group's earlier rows, or null."""
+
+    def earlier(known: Column, window: WindowSpec) -> Column:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(known, ignorenulls=True).over(before)
+
+    def latest(known: Column, position: Column) -> Column:
+        return F.max_by(known, F.when(known.isNotNull(), position))
+
+    return Scan(value, earlier, latest, F.coalesce)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups by `keys` whose rows ascend by `order`, which must be unique within a group."""

@@ -1,5 +1,6 @@
 """CSV from raw records and from files. The torn and garbled records are made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import date
 from random import Random
@@ -42,6 +43,24 @@ def test_files_give_back_what_a_csv_writer_was_given(spark, free_text, tmp_path)
     assert_same_rows(scan_csv_text(spark, str(path), "nab").select(*"nab"), rows)
 
 
+def test_one_file_is_read_by_many_tasks_however_it_is_quoted(spark, configure, tmp_path):
+    pieces = ['"', '"', ",", "\n", "\n", "\r\n", "\r", "x"]
+    garbled = "".join(Random(1).choices(pieces, k=40_000))
+    text = 'a,b\n1,"' + "spans splits\n" * 500 + f'"\n{garbled}x'
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    field = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+    records = re.findall(rf"({field}(?:,{field})*+|[^\n]*?)(?:\r?\n|\Z)", text)
+
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    found = scan_csv_text(spark, str(tmp_path), "ab").select("csv_text")
+    assert_same_rows(found, [(record,) for record in records[1:] if record])
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numCompletedTasks for stage in stages if stage) >= len(text) // 2000
+
+
 def test_short_records_are_padded_and_long_ones_set_aside(spark):
     texts = ["a,b", "", "1", '2,"NA"', "3, NA", "4,5,", '"6,7']
     lines = table(spark, "text string", [(text,) for text in texts])
