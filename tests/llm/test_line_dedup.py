@@ -142,3 +142,35 @@ def test_a_long_shifted_line_is_measured_exactly(spark):
     pairs = table(spark, "a string, b string", [(line, line[cut:]) for cut in (1000, 1001)])
     similar = pairs.filter(LineSimilarity().are_similar(F.col("a"), F.col("b")))
     assert [len(row.b) for row in similar.collect()] == [4000]
+
+
+def counted_rows(monkeypatch, owner, name, argument):
+    """A list that gets the number of rows in one argument of each call of a function."""
+    counts, function = [], getattr(owner, name)
+
+    def counting(*arguments):
+        counts.append(arguments[argument].count())
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, counting)
+    return counts
+
+
+def test_a_stock_phrase_does_not_make_long_lines_a_crowd(spark, in_order, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CENSUS_STEP", 1)
+    monkeypatch.setattr(line_dedup, "CROWDED_BUCKET", 20)
+    in_crowds = counted_rows(monkeypatch, line_dedup, "_prefix_groups", 0)
+    rng, phrase = random.Random(6), "as a matter of fact"
+    texts = [f"{prose(rng, 1 + n % 9)} {phrase} {prose(rng, 20 + n % 17)}" for n in range(200)]
+    for text in texts[:150]:
+        # Made-up copies, whose edits spoil as many segments outside the phrase as they can.
+        copy = text.split()
+        places = [at for at in range(0, len(copy), 4) if copy[at] not in phrase.split()]
+        for at in places[: len(copy) // 5]:
+            copy[at] = f"other{at}"
+        texts.append(" ".join(copy))
+    docs = documents(spark, enumerate(texts))
+    expected = brute_force(in_order(docs))
+    assert sum(bool(gone) for *_, gone in expected) == 150
+    assert_same_rows(outcome(dedup_lines(docs)), expected)
+    assert in_crowds == [0]
