@@ -174,3 +174,12 @@ def test_a_stock_phrase_does_not_make_long_lines_a_crowd(spark, in_order, monkey
     assert sum(bool(gone) for *_, gone in expected) == 150
     assert_same_rows(outcome(dedup_lines(docs)), expected)
     assert in_crowds == [0]
+
+
+def test_repetitive_lines_are_told_apart_without_an_edit_test(spark, in_order, monkeypatch):
+    compared = counted_rows(monkeypatch, line_dedup, "Linker", 0)
+    # Made-up junk lines that share a third of their words, and a near copy of the first.
+    texts = [f"{'the ' * 60}{f'left{n} ' * 60}{f'right{n} ' * 60}" for n in range(1200)]
+    cleaned = dedup_lines(documents(spark, enumerate([*texts, texts[0] + "the " * 45])))
+    assert [row.doc_id for row in cleaned.filter("emptied").collect()] == [1200]
+    assert compared[0] < 100
