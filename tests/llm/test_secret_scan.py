@@ -17,7 +17,7 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 
 def by_rules(text):
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text, re.I | re.A) if m[2][7:]]
+    found = [("assign", *m.span()) for m in re.finditer(ASSIGN, text, re.I | re.A) if m[2][7:]]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][15:]]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if m[0][31:]]
     return sorted(found, key=lambda span: span[1])
@@ -76,3 +76,18 @@ def test_odd_and_empty_input(spark, odd, empty):
     assert find_secrets(empty, RandomnessModel.train(labelled_samples(empty))).collect() == []
     nulls = table(spark, "token string, is_random boolean", [(None, True), ("abc", None)])
     assert not any(RandomnessModel.train(nulls).log_ratios)
+
+
+def test_an_assignment_is_located_from_its_keyword_on(spark, tmp_path):
+    pieces = ["token", "API_key", "pAsswd", "ſecret", "AKIA", "0a1b2c3d" * 2, "ABCD1234", "xyz"]
+    pieces += [*"==::  '\"\n\0é\U0001f600"]
+    rng = random.Random(12)
+    texts = ["é token = 'abcdefgh' password=abcdefg"]
+    texts += ["".join(rng.choices(pieces, k=120)) for _ in range(500)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert rows[0][1:5] == (1, 0, 0, hashlib.sha256(b"assign:2:19").hexdigest())
+    for row, spans in zip(rows, map(by_rules, texts), strict=True):
+        listing = ",".join(":".join(map(str, span)) for span in spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        assert row[1:5] == (*counts, hashlib.sha256(listing.encode()).hexdigest())
