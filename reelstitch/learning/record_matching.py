@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstitch.functions.text import plain_title
-from reelstitch.learning.training import fit_match_probability, is_training, split_by_release
+from reelstitch.learning.training import (
+    fit_match_probability,
+    is_training,
+    split_by_release,
+    weighted_examples,
+)
 from reelstitch.operators.blocking import join_by_blocks
 from reelstitch.operators.dedup import dedup_keep_first
 from reelstitch.operators.fuzzy import with_edit_signatures
+from reelstitch.operators.joins import many_to_many_join
 from reelstitch.plans.catalog.reconcile import accepted_pairs, pair_sources
 from reelstitch.plans.metadata.cleaning import read_metadata
 from reelstitch.plans.scrape.cleaning import read_clean_films
@@ -45,11 +51,10 @@ def _evidence(page: Column, row: Column) -> dict[str, Column]:
 
 
 def _blocked(rows: DataFrame, probing: bool) -> DataFrame:
-    """File the rows so that a page meets exactly these metadata rows, however many there are:
+    """File each ``row_no`` so that a page meets exactly these metadata rows, however many:
 
     - those with a title within one edit, if the years are within one or either is unknown;
-    - those with a title within one edit and the same runtime;
-    - those with the same release date, whatever their titles and runtimes.
+    - those with a title within one edit and the same runtime.
     """
     year, runtime = F.year("release_date"), F.when(F.col("runtime") > 0, F.col("runtime"))
     if probing:
@@ -59,16 +64,31 @@ def _blocked(rows: DataFrame, probing: bool) -> DataFrame:
         years = F.array(F.coalesce(year, F.lit(_UNDATED)), F.lit(_ANY_YEAR))
     titled = with_edit_signatures(rows, "title", "block", probing)
     by_year = titled.withColumn("year", F.explode(years))
-    timed = runtime.isNotNull()
-    dated = rows.filter(year.isNotNull())
-    return (
-        by_year.withColumn("block", F.xxhash64("block", "year"))
-        .drop("year")
-        .union(titled.filter(timed).withColumn("block", F.xxhash64("block", runtime)))
-        .union(dated.withColumn("block", F.xxhash64("release_date")))
+    timed = titled.filter(runtime.isNotNull())
+    return by_year.select(F.xxhash64("block", "year").alias("block"), "row_no").union(
+        timed.select(F.xxhash64("block", runtime), "row_no")
     )
 
 
+def _candidates(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each ``page`` once with every ``row`` that shares a block or its release date.
+
+    The pairs of a date grow with the square of its films, so reduce them before any shuffle.
+    """
+    met = join_by_blocks(_blocked(pages, probing=True), _blocked(rows, probing=False))
+    whole_pages = pages.select("release_date", F.struct("*").alias("page"))
+    whole_rows = rows.select("release_date", F.struct("*").alias("row"))
+    is_same_day = F.col("page.release_date") == F.col("row.release_date")
+    by_title = materialize(
+        met.join(whole_pages, F.col("probe.row_no") == F.col("page.row_no"))
+        .join(whole_rows, F.col("found.row_no") == F.col("row.row_no"))
+        .filter(~is_same_day.eqNullSafe(True))
+        .select("page", "row")
+    )
+    dated = (side.dropna(subset=["release_date"]) for side in (whole_pages, whole_rows))
+    return by_title.union(many_to_many_join(*dated, ["release_date"]).select("page", "row"))
+
+
 def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
     """The likeliest metadata row of each unlinked film, and of each recent one as a test."""
     described = materialize(
@@ -77,9 +97,10 @@ def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
         .select("record_pos", "imdb_id", *_DESCRIPTION)
     )
     linked = accepted_pairs(pair_sources(described.dropna(subset=["imdb_id"]), metadata))
+    row_no = F.monotonically_increasing_id().alias("row_no")
     pages = materialize(
         described.join(linked.groupBy("record_pos").count(), "record_pos", "left").select(
-            *described.columns, split_by_release(F.col("count").isNotNull(), "unlinked")
+            *described.columns, split_by_release(F.col("count").isNotNull(), "unlinked"), row_no
         )
     )
     titles = F.array_distinct(F.transform(F.array("title", "original_title"), plain_title))
@@ -87,18 +108,19 @@ def link_records(films: DataFrame, metadata: DataFrame) -> DataFrame:
         metadata.withColumn("title", F.explode(titles))
         .groupBy(*_DESCRIPTION)
         .agg(F.min("line_no").alias("line_no"), F.min_by("imdb_id", "line_no").alias("imdb_id"))
+        .select("*", row_no)
     )
 
-    evidence = _evidence(F.col("probe"), F.col("found"))
-    probes, index = _blocked(pages, probing=True), _blocked(rows, probing=False)
-    candidates = materialize(
-        join_by_blocks(probes, index)
+    evidence = _evidence(F.col("page"), F.col("row"))
+    candidates = (
+        _candidates(pages, rows)
         .withColumns(evidence)
-        .withColumn("same_id", F.col("probe.imdb_id").eqNullSafe(F.col("found.imdb_id")))
-        .select("probe.record_pos", "probe.split_name", "found.line_no", "same_id", *evidence)
+        .withColumn("same_id", F.col("page.imdb_id").eqNullSafe(F.col("row.imdb_id")))
+        .select("page.record_pos", "page.split_name", "row.line_no", "same_id", *evidence)
     )
-    examples = candidates.filter(is_training())
-    confidence = fit_match_probability(examples, list(evidence), F.col("same_id"))
+    tallies = materialize(candidates.filter(is_training()).groupBy("same_id", *evidence).count())
+    examples = weighted_examples(tallies)
+    confidence = fit_match_probability(examples, list(evidence), F.col("same_id"), F.col("weight"))
     likely = (
         candidates.filter(~is_training())
         .select("record_pos", "line_no", confidence.alias("confidence"))

@@ -17,6 +17,9 @@ FIRST_TEST_RELEASE = date(2015, 1, 1)
 
 REGULARISATION = 1e-3
 
+# MLlib overrates the spread of features in a few heavy rows, so tallies are cut into so many.
+TALLY_PIECES = 100_000
+
 
 def split_by_release(has_answer: Column, unanswered: str) -> Column:
     """``test`` for recent films with a known answer, ``training`` for other such films."""
@@ -47,15 +50,26 @@ def fit_least_squares(
     return _weighted_sum(learner.fit(rows), features)
 
 
-def fit_match_probability(examples: DataFrame, evidence: Sequence[str], is_match: Column) -> Column:
+def weighted_examples(tallies: DataFrame) -> DataFrame:
+    """Turn stored examples with a ``count`` into a bounded number of equal total ``weight``."""
+    (total,) = tallies.agg(F.zeroifnull(F.sum("count"))).first()
+    n_pieces = F.ceil(F.col("count") / max(total / TALLY_PIECES, 1))
+    weights = F.array_repeat(F.col("count") / n_pieces, n_pieces.cast("int"))
+    return tallies.withColumn("weight", F.explode(weights)).drop("count")
+
+
+def fit_match_probability(
+    examples: DataFrame, evidence: Sequence[str], is_match: Column, weight: Column | float = 1.0
+) -> Column:
     """Fit a logistic regression on evidence that is 1 at best, and return its probability.
 
     Two prior examples, full evidence as a match and none as a mismatch, keep the model defined
     when the examples are few or all of one kind.
     """
     prior = examples.sparkSession.range(2, numPartitions=1)
-    rows = examples.select(_vector(evidence), is_match.cast("double").alias("label")).union(
-        prior.select(_vector(["id"] * len(evidence)), F.col("id").cast("double"))
+    label = is_match.cast("double").alias("label")
+    rows = examples.select(_vector(evidence), label, F.lit(weight).alias("weight")).union(
+        prior.select(_vector(["id"] * len(evidence)), F.col("id").cast("double"), F.lit(1.0))
     )
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=25, tol=1e-4).fit(rows)
-    return 1 / (1 + F.exp(-_weighted_sum(model, evidence)))
+    learner = LogisticRegression(regParam=REGULARISATION, maxIter=25, tol=1e-4, weightCol="weight")
+    return 1 / (1 + F.exp(-_weighted_sum(learner.fit(rows), evidence)))

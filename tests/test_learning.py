@@ -12,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstitch.jobs import JOBS
+from reelstitch.learning import record_matching
 from reelstitch.learning.catalog_gaps import revenue_estimates
+from reelstitch.learning.training import fit_match_probability, weighted_examples
 from reelstitch.plans.catalog.reconcile import read_films
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, table
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -213,3 +215,38 @@ def test_an_untitled_page_is_matched_by_date_without_an_equal_runtime(spark, tmp
     folder = write_tables(tmp_path, film_metadata=[row(1), row(2)], scraped_films=pages)
     matches = JOBS["learned_record_matching"](spark, folder)
     assert_same_rows(matches.select("record_pos", "line_no"), [(1, 1), (2, 2)])
+
+
+def test_the_pairs_of_a_release_date_are_scored_without_being_stored(spark, tmp_path, monkeypatch):
+    sizes, materialize = [], record_matching.materialize
+
+    def counting(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    def row(number):
+        fields = {"line_no": number, "adult": "False", "imdb_id": f"tt{number:07}"}
+        return fields | {"release_date": "2016-12-20", "budget": str(2**number), "runtime": "90"}
+
+    def page(number):
+        # The links are made up for the test, and name films that the metadata lacks.
+        fields = {"Director": "A", "imdb_link": f"tt9{number:06}", "Length": "90 min"}
+        return json.dumps(fields | {"Released": "December 20, 2016", "Budget": f"${2**number:,}"})
+
+    monkeypatch.setattr(record_matching, "materialize", counting)
+    numbers = range(10, 40)
+    pages = [(number, page(number)) for number in numbers]
+    folder = write_tables(tmp_path, film_metadata=list(map(row, numbers)), scraped_films=pages)
+    matches = JOBS["learned_record_matching"](spark, folder)
+    assert_same_rows(matches.select("record_pos", "line_no"), zip(numbers, numbers))
+    assert max(sizes) == len(numbers)
+
+
+def test_tallies_teach_the_same_as_the_examples_that_they_count(spark):
+    counts = [(1, True, 3000), (1, False, 500), (-1, False, 250_000), (-1, True, 20)]
+    tallies = table(spark, "sign int, same boolean, count int", counts)
+    examples = tallies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    plain = fit_match_probability(examples, ["sign"], F.col("same"))
+    pieces = weighted_examples(tallies)
+    tallied = fit_match_probability(pieces, ["sign"], F.col("same"), F.col("weight"))
+    assert tallies.agg(F.max(F.abs(plain - tallied))).first()[0] < 1e-5
