@@ -1,11 +1,12 @@
 """Separate how good a film is from how generous its raters are."""
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstitch.operators.joins import SaltedTable, hashed_if_small
+from reelstitch.operators.joins import hashed_if_small
 from reelstitch.plans.ratings.cleaning import latest_ratings, read_ratings
 from reelstitch.workspace import materialize, supersede
 
@@ -15,6 +16,9 @@ ITERATIONS_PER_CHECKPOINT = 5
 # Every offset is drawn towards zero as if it had this many more ratings without error.
 SHRINKAGE = 5
 
+# Users are dealt into blocks with about this many ratings, and one task adds up each block.
+RATINGS_PER_BLOCK = 5_000_000
+
 
 class Offsets(NamedTuple):
     """A rating is explained as the overall mean plus the ``offset`` of its film and of its user."""
@@ -24,28 +28,51 @@ class Offsets(NamedTuple):
     users: DataFrame
 
 
+def _fitted(totals: DataFrame, key: str, n_keys: int, others: DataFrame) -> DataFrame:
+    """Add the ``offset`` of each key, given those of the `others` that list it in ``partners``."""
+    offered = others.select(F.explode("partners").alias(key), "offset")
+    explained = offered.groupBy(key).agg(F.sum("offset").alias("explained"))
+    joined = totals.join(hashed_if_small(explained, n_keys), key)
+    return joined.select(*totals.columns, _offset(F.col("explained")))
+
+
+def _offset(explained: Column | float) -> Column:
+    return ((F.col("excess") - explained) / (F.col("n_ratings") + SHRINKAGE)).alias("offset")
+
+
 def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS) -> Offsets:
-    """Fit film and user offsets in turn. Pass ratings that are cheap to read again.
+    """Fit film and user offsets in turn. Pass one rating per user and film, cheap to read again.
 
-    The ratings are salted and shuffled by film and by user; each step then moves only offsets.
+    The ratings are summed once, and packed into a list of films per user and a list of users per
+    film and block of users. Each step joins offsets to these lists instead of to single ratings.
     """
     ratings = ratings.select("user_id", "movie_id", "rating")
     mean, n_ratings = ratings.agg(F.avg("rating"), F.count("*")).first()
-    by_film = SaltedTable(ratings, ["movie_id"])
-    by_user = SaltedTable(ratings, ["user_id"])
-    unexplained = F.sum(F.col("rating") - mean - F.col("offset"))
-    offset = (unexplained / (F.count("*") + SHRINKAGE)).alias("offset")
-    plain = [F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")]
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil(n_ratings / RATINGS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("user_id"), n_blocks).cast("int")
+    blocked = ratings.withColumn("block", block).repartitionById(n_blocks, "block")
+    sums = F.count("*").alias("n_ratings"), F.sum(F.col("rating") - mean).alias("excess")
+
+    def lists(key: str, partner: str, *also: Column) -> DataFrame:
+        partners = F.collect_list(partner).alias("partners")
+        return materialize(blocked.groupBy(key, "block").agg(partners, *also))
+
+    audiences, histories = lists("movie_id", "user_id"), lists("user_id", "movie_id", *sums)
+    plain = F.avg("rating").alias("mean_rating")
+    totals = materialize(ratings.groupBy("movie_id").agg(*sums, plain))
+    n_films, n_users = totals.count(), histories.count()
 
-    with_user_offsets = saved = ratings.withColumn("offset", F.lit(0.0))
+    next_films = saved = totals.select("*", _offset(0.0))
     for iteration in range(1, iterations + 1):
-        films = with_user_offsets.groupBy("movie_id").agg(offset, *plain)
+        films = next_films.select("movie_id", "offset", "n_ratings", "mean_rating")
         if (iterations - iteration) % ITERATIONS_PER_CHECKPOINT == 0:
             films = saved = supersede(films, saved)
-        film_offsets = hashed_if_small(films.select("movie_id", "offset"), n_ratings)
-        users = by_film.join(film_offsets).groupBy("user_id").agg(offset)
-        with_user_offsets = by_user.join(hashed_if_small(users, n_ratings))
-    return Offsets(mean, films, users)
+        film_offsets = hashed_if_small(films.select("movie_id", "offset"), n_films)
+        by_block = audiences.join(film_offsets, "movie_id").repartitionById(n_blocks, "block")
+        users = _fitted(histories, "user_id", n_users, by_block)
+        next_films = _fitted(totals, "movie_id", n_films, users)
+    return Offsets(mean, films, users.select("user_id", "offset"))
 
 
 def debiased_film_scores(spark: SparkSession, data_dir: str) -> DataFrame:

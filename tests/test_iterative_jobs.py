@@ -10,7 +10,7 @@ from reelstitch.operators import graph, joins
 from reelstitch.plans.network.identity import film_identity_clusters
 from reelstitch.plans.network.people import collaboration_distance, people_influence_rank
 from reelstitch.plans.ratings import bias
-from tests.support import assert_same_rows, defined_rows, table
+from tests.support import assert_same_rows, defined_rows, physical_plan, table
 
 
 def steps_from(start, neighbours):
@@ -109,3 +109,14 @@ def test_debiased_scores(spark, odd_dir, monkeypatch):
         users = fitted(by_user, films)
     expected = [(f, len(r), fmean(r.values()), mean + films[f]) for f, r in by_film.items()]
     assert_same_rows(bias.debiased_film_scores(spark, odd_dir), expected)
+
+
+def test_offsets_are_joined_to_lists_in_any_number_of_blocks(spark, monkeypatch):
+    ratings = spark.range(2000).selectExpr(
+        "id DIV 10 AS user_id", "id % 13 AS movie_id", "double(1 + id * id % 7 % 5) AS rating"
+    )
+    expected = bias.fit_offsets(ratings, 2).users.collect()
+    monkeypatch.setattr(bias, "RATINGS_PER_BLOCK", 90)
+    users = bias.fit_offsets(ratings, 2).users
+    assert "Range" not in physical_plan(users), "a step reads the single ratings"
+    assert_same_rows(users, expected)
