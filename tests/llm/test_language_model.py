@@ -4,9 +4,12 @@ import zlib
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
+from reelstitch.llm import language_model
 from reelstitch.llm.language_model import LanguageModel
+from reelstitch.llm.maxent import TokenTree
 from reelstitch.llm.queries import language_model_scores
 from tests.llm.corpora import ascii_words, documents, odd_rows, words
 from tests.support import assert_same_rows
@@ -86,3 +89,27 @@ def test_empty_tables(odd, empty):
     model = LanguageModel.train(empty)
     assert model.score(empty).collect() == []
     assert_same_rows(model.score(odd).select(*BASE_COLUMNS), unigram_scores([], odd_rows()))
+
+
+def test_texts_are_stored_once_for_training_and_once_for_scoring(spark, monkeypatch):
+    stored, checkpoint = Counter(), language_model.checkpoint
+
+    def counting(table, *replaced):
+        stored.update(table.columns)
+        return checkpoint(table, *replaced)
+
+    monkeypatch.setattr(language_model, "checkpoint", counting)
+    rows = [(1, "a b c a"), (2, "c d")]
+    docs = documents(spark, rows)
+    scores = LanguageModel.train(docs, updates=1, common_tokens=1).score(docs)
+    assert_same_rows(scores.select(*BASE_COLUMNS), unigram_scores(rows, rows))
+    assert stored["text"] == 2
+
+
+def test_the_priors_on_a_path_multiply_to_the_share_of_its_leaf():
+    histogram = [(200, 1, 700), (200, 2, 67), (200, 9, 1), (201, 3, 5)]
+    counts = np.array([0] + [1] * 700 + [2] * 67 + [9]) + 0.5
+    leaves = np.full(len(counts), 200), np.arange(len(counts))
+    tokens, _, priors, outcomes = TokenTree.of(histogram, 0.5).choices(*leaves)
+    shares = np.exp(np.bincount(tokens, np.log(priors[np.arange(len(tokens)), outcomes])))
+    assert shares == pytest.approx(counts / counts.sum(), rel=1e-5)
