@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstitch.film_rules import RATING_SCALE
 from reelstitch.operators.histogram import observed_buckets, pivot_counts
-from reelstitch.operators.joins import lookup_join
+from reelstitch.operators.joins import fits_one_task, hashed_if_small, in_bounded_tasks, lookup_join
 from reelstitch.plans.catalog.reconcile import read_films
 from reelstitch.plans.catalog.unfold import first_entry
 from reelstitch.plans.ratings.bias import fit_offsets
@@ -53,7 +53,14 @@ def _genre_profiles(films: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     genres = observed_buckets(main_genres, "genre", prefix="").values()
     columns = {f"genre_{number}": genre for number, genre in enumerate(genres)}
-    rated = lookup_join(latest_ratings(ratings), main_genres, ["movie_id"], "inner")
+    n_ratings = ratings.count()
+    if not fits_one_task(n_ratings):
+        # A join by sorting would hold all ratings of the most popular film in one task.
+        main_genres = hashed_if_small(main_genres, main_genres.count())
+    current = latest_ratings(in_bounded_tasks(ratings, ["user_id", "movie_id"], n_ratings))
+    joined = lookup_join(current, main_genres, ["movie_id"], "inner")
+    # Counting in the tasks of the join would take a wide row for nearly every rating.
+    rated = in_bounded_tasks(joined, ["user_id"], n_ratings)
     counts = [F.zeroifnull(name) for name in columns]
     shares = F.array(*(count / F.col("n_ratings") for count in counts)).cast("array<double>")
     return (

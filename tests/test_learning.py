@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstitch.jobs import JOBS
-from reelstitch.learning import record_matching
+from reelstitch.learning import raters, record_matching
 from reelstitch.learning.catalog_gaps import revenue_estimates
 from reelstitch.learning.training import fit_match_probability, weighted_examples
+from reelstitch.operators import joins
 from reelstitch.plans.catalog.reconcile import read_films
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, defined_rows, table
@@ -250,3 +251,16 @@ def test_tallies_teach_the_same_as_the_examples_that_they_count(spark):
     pieces = weighted_examples(tallies)
     tallied = fit_match_probability(pieces, ["sign"], F.col("same"), F.col("weight"))
     assert tallies.agg(F.max(F.abs(plain - tallied))).first()[0] < 1e-5
+
+
+def test_profiles_are_counted_in_more_tasks_as_ratings_grow(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "GROUPED_ROWS_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    film = read_films(spark, odd_dir).filter(F.col("kaggle_id") == min(main_genres(odd_dir)))
+    films = film.withColumn("kaggle_id", F.explode(F.sequence(F.lit(0), F.lit(9))))
+    ratings = spark.range(300 * cores).selectExpr(
+        "id DIV 10 AS user_id", "id % 10 AS movie_id", "4D AS rating", "id AS rated_epoch"
+    )
+    profiles = raters._genre_profiles(films, ratings)
+    assert_same_rows(profiles, [(user, 10, [1.0]) for user in range(30 * cores)])
+    assert profiles.rdd.getNumPartitions() == 3 * cores
