@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstitch.learning.raters import hold_out_latest
 from reelstitch.operators.dedup import top_per_group
-from reelstitch.operators.joins import SaltedTable, lookup_join
+from reelstitch.operators.joins import SaltedTable, in_bounded_tasks, lookup_join
 from reelstitch.operators.ordering import OrderedGroups, sum_after, sum_before
 from reelstitch.plans.catalog.reconcile import read_films
 from reelstitch.plans.catalog.unfold import first_entry
@@ -83,15 +83,22 @@ def recommend(films: DataFrame, training: DataFrame, users: DataFrame) -> DataFr
     shelved = materialize(_shelved(films, seen))
     requests = materialize(_page_requests(users, seen, shelved))
     visits = F.when(F.col("shelf") == _ALL_FILMS, 0).otherwise(F.col("n_seen"))
-    score = visits * F.col("shelf_share") + TASTE_PRIOR * F.col("overall_share")
-    unseen = (
+    offers = (
         SaltedTable(requests, ["shelf", "page"], fan_out=FILMS_PER_PAGE)
         .join(_shelf_pages(shelved))
-        .select("user_id", "shelf", "n_seen", F.inline("films"))
-        .filter(F.col("place") < F.col("n_seen") + LIST_LENGTH)
-        .groupBy("user_id", "kaggle_id")
-        .agg(F.max(score).alias("score"))
-        .join(seen, ["user_id", "kaggle_id"], "left_anti")
+        .select("user_id", "n_seen", visits.alias("visits"), "films")
+    )
+    history = seen.withColumnRenamed("kaggle_id", "seen_id")
+    both = offers.unionByName(history, allowMissingColumns=True)
+    score = F.col("visits") * F.col("shelf_share") + TASTE_PRIOR * F.col("overall_share")
+    # Copies of a page compress well, so pages are opened only after this last shuffle.
+    unseen = (
+        in_bounded_tasks(both, ["user_id"], requests.count() * LIST_LENGTH + seen.count())
+        .select("user_id", "n_seen", "visits", "seen_id", F.inline_outer("films"))
+        .filter(F.col("seen_id").isNotNull() | (F.col("place") < F.col("n_seen") + LIST_LENGTH))
+        .groupBy("user_id", F.coalesce("seen_id", "kaggle_id").alias("kaggle_id"))
+        .agg(F.max(score).alias("score"), F.count("seen_id").alias("times_seen"))
+        .filter(F.col("times_seen") == 0)
     )
     best_first = [F.desc("score"), "kaggle_id"]
     lists = top_per_group(unseen, ["user_id"], best_first, LIST_LENGTH, "list_rank")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice
@@ -18,7 +19,7 @@ from reelstitch.learning.training import fit_match_probability, weighted_example
 from reelstitch.operators import joins
 from reelstitch.plans.catalog.reconcile import read_films
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, defined_rows, table
+from tests.support import assert_same_rows, defined_rows, physical_plan, table
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -264,3 +265,11 @@ def test_profiles_are_counted_in_more_tasks_as_ratings_grow(spark, odd_dir, monk
     profiles = raters._genre_profiles(films, ratings)
     assert_same_rows(profiles, [(user, 10, [1.0]) for user in range(30 * cores)])
     assert profiles.rdd.getNumPartitions() == 3 * cores
+
+
+def test_the_films_on_offer_are_not_shuffled_one_by_one(spark, odd_dir, monkeypatch):
+    expected = JOBS["recommend_films"](spark, odd_dir).collect()
+    monkeypatch.setattr(joins, "GROUPED_ROWS_PER_TASK", 200)
+    lists = JOBS["recommend_films"](spark, odd_dir)
+    assert re.findall("Generate inline|Exchange", physical_plan(lists))[0] == "Generate inline"
+    assert_same_rows(lists, expected)
