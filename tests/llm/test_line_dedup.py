@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement, product
 
 import pytest
 import xxhash
@@ -183,3 +183,61 @@ def test_repetitive_lines_are_told_apart_without_an_edit_test(spark, in_order, m
     cleaned = dedup_lines(documents(spark, enumerate([*texts, texts[0] + "the " * 45])))
     assert [row.doc_id for row in cleaned.filter("emptied").collect()] == [1200]
     assert compared[0] < 100
+
+
+def test_lines_that_share_only_a_phrase_are_not_paired(spark, monkeypatch):
+    met = counted_rows(monkeypatch, line_dedup, "_aligned_pairs", 0)
+    # Made-up lines with one opening, which is too rare to make a crowd, and a near copy.
+    rng = random.Random(11)
+    texts = [f"as a matter {prose(rng, 27)}" for _ in range(200)]
+    cleaned = dedup_lines(documents(spark, enumerate([*texts, edited(rng, texts[0], 6)])))
+    assert [row.doc_id for row in cleaned.filter("emptied").collect()] == [200]
+    assert met[0] < 2 * len(texts)
+
+
+@pytest.mark.parametrize(("percent", "lengths"), [(80, range(5, 16)), (76, [9, 10]), (70, [7, 8])])
+def test_every_placing_of_the_allowed_edits_leaves_enough_meetings(spark, percent, lengths):
+    rng, rows, similarity = random.Random(12), [], LineSimilarity(percent)
+    for n_words in lengths:
+        edits = product(reversed(range(n_words + 1)), "rdi")
+        for chosen in combinations_with_replacement(edits, n_words * (100 - percent) // 100):
+            line = rng.sample(range(2**20), n_words)
+            copy = list(line)
+            for at, kind in chosen:
+                copy[at : at + (kind != "i")] = [rng.randrange(2**20)] * (kind != "d")
+            if len(copy) <= n_words:
+                rows += [(len(rows), len(copy), copy), (len(rows) + 1, n_words, line)]
+    nodes = table(spark, "node long, n_words int, words array<int>", rows)
+    nodes = nodes.withColumns({"lacks_runs": F.lit(False), "family": F.col("node")})
+    lacking = nodes.limit(0).withColumn("n_lost", F.lit(0))
+    (met,) = line_dedup._meetings(nodes, lacking, table(spark, "bucket long", []), similarity)
+    pairs = line_dedup._aligned_pairs(met, lacking, similarity).collect()
+    assert set(map(tuple, pairs)) == {(n + 1, n) for n in range(0, len(rows), 2)}
+
+
+def test_near_copies_too_few_for_a_crowd_are_not_paired_out(spark, in_order, monkeypatch):
+    met = counted_rows(monkeypatch, line_dedup, "_aligned_pairs", 0)
+    # Made-up variants of one line. The last is edited all along, so it has no phrase of the others.
+    rng = random.Random(14)
+    notice = prose(rng, 80)
+    outsider = " ".join(word if n % 5 else "x" for n, word in enumerate(notice.split()))
+    texts = [notice, *(edited(rng, notice, 3) for _ in range(120)), outsider]
+    docs = documents(spark, enumerate(texts))
+    expected = brute_force(in_order(docs))
+    assert sum(bool(gone) for *_, gone in expected) == len(texts) - 1
+    assert_same_rows(outcome(dedup_lines(docs)), expected)
+    assert met[0] < 2 * len(texts)
+
+
+def test_a_crowd_is_not_joined_word_by_word(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CENSUS_STEP", 1)
+    monkeypatch.setattr(line_dedup, "CROWDED_BUCKET", 20)
+    looked_up = counted_rows(monkeypatch, line_dedup, "lookup_join", 0)
+    compared = counted_rows(monkeypatch, line_dedup.Linker, "unsettled", 1)
+    # Made-up variants of one line of 100 words, of which the 21 rarest make its groups.
+    rng = random.Random(13)
+    notice = prose(rng, 100)
+    cleaned = dedup_lines(documents(spark, [(n, edited(rng, notice, 2)) for n in range(300)]))
+    assert [row.doc_id for row in cleaned.filter("NOT emptied").collect()] == [0]
+    assert max(looked_up) <= 21 * 300
+    assert max(compared) < 3 * 300
