@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from reelstitch.llm import language_model
+from reelstitch.llm import language_model, maxent
 from reelstitch.llm.language_model import LanguageModel
 from reelstitch.llm.maxent import TokenTree
 from reelstitch.llm.queries import language_model_scores
@@ -113,3 +113,41 @@ def test_the_priors_on_a_path_multiply_to_the_share_of_its_leaf():
     tokens, _, priors, outcomes = TokenTree.of(histogram, 0.5).choices(*leaves)
     shares = np.exp(np.bincount(tokens, np.log(priors[np.arange(len(tokens)), outcomes])))
     assert shares == pytest.approx(counts / counts.sum(), rel=1e-5)
+
+
+def test_a_small_corpus_in_many_partitions_has_few_trainers(
+    spark, configure, wide_shuffles, monkeypatch
+):
+    trainers, improved = [], language_model._improved
+
+    def counting(predictor, texts):
+        trainers.append(texts.rdd.getNumPartitions())
+        return improved(predictor, texts)
+
+    monkeypatch.setattr(language_model, "_improved", counting)
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(3 * cores)})
+    rows = [(n, f"a b{n % 7} c{n}") for n in range(200)]
+    docs = documents(spark, rows)
+    scores = LanguageModel.train(docs, common_tokens=3).score(docs)
+    assert_same_rows(scores.select(*BASE_COLUMNS), unigram_scores(rows, rows))
+    assert trainers == [cores, cores]
+
+
+def test_gradient_steps_equal_plain_additions_of_rows():
+    rng, tree = np.random.default_rng(0), TokenTree.of([(3, 50, 1), (200, 1, 700)], 0.5)
+    slots = rng.choice([3, 200], 5000)
+    places = np.where(slots == 3, 1, rng.integers(0, 701, len(slots)))
+    inputs = rng.integers(0, 2**32, (5, len(slots))), slots, places
+    model, plain = (maxent.MaxEnt(np.zeros((4096, 16), np.float32), tree) for _ in range(2))
+    uses, plain_uses = np.zeros((2, 4096), np.int64)
+    model.descend(*inputs, uses)
+    for _, rows, _, odds, targets in plain._steps(*inputs):
+        errors = odds / np.einsum("tk->t", odds)[:, None]
+        errors.ravel()[targets] -= 1
+        now = np.bincount(rows.ravel(), minlength=len(uses))
+        rates = (-1 / (maxent.DAMPING + plain_uses / maxent.DECAY + now)).astype(np.float32)
+        np.add.at(plain.weights, rows, rates[rows, None] * errors)
+        plain_uses += now
+    assert np.array_equal(uses, plain_uses)
+    assert np.array_equal(model.weights, plain.weights)
