@@ -241,3 +241,16 @@ def test_a_crowd_is_not_joined_word_by_word(spark, monkeypatch):
     assert [row.doc_id for row in cleaned.filter("NOT emptied").collect()] == [0]
     assert max(looked_up) <= 21 * 300
     assert max(compared) < 3 * 300
+
+
+def test_a_long_near_copy_is_confirmed_in_short_sections(spark, monkeypatch):
+    levenshtein = F.levenshtein
+
+    def short_only(left, right):
+        refusal = F.raise_error("a long section was measured")
+        return F.when(F.length(left) > 100, refusal).otherwise(levenshtein(left, right))
+
+    monkeypatch.setattr(F, "levenshtein", short_only)
+    line = "".join(map(chr, range(0x10000, 0x10000 + 3000)))
+    pairs = table(spark, "a string, b string", [(line, line[:700] + line[701:-40])])
+    assert pairs.filter(LineSimilarity().are_similar(F.col("a"), F.col("b"))).count() == 1
