@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -151,3 +152,37 @@ def test_gradient_steps_equal_plain_additions_of_rows():
         plain_uses += now
     assert np.array_equal(uses, plain_uses)
     assert np.array_equal(model.weights, plain.weights)
+
+
+def test_only_repeated_rows_are_changed_weight_by_weight(monkeypatch):
+    scattered = []
+
+    def add_at(values, places, changes):
+        scattered.append(len(places))
+        np.add.at(values, places, changes)
+
+    counting = SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=add_at)})
+    monkeypatch.setattr(maxent, "np", counting)
+    features = 2 * np.arange(500).reshape(5, 100)
+    features[0, 1] = features[0, 0]
+    model = maxent.MaxEnt(np.zeros((4096, 16), np.float32), TokenTree.of([(3, 50, 1)], 0.5))
+    model.descend(features, np.full(100, 3), np.full(100, 1), np.zeros(4096, np.int64))
+    assert model.weights.any(axis=1).sum() == 998
+    assert sum(scattered) == 2 * 8
+
+
+def test_a_token_is_scored_once_per_history(monkeypatch):
+    rng, tree = np.random.default_rng(1), TokenTree.of([(3, 50, 1), (200, 1, 700)], 0.5)
+    model = maxent.MaxEnt(rng.standard_normal((4096, 16), np.float32), tree)
+    histories = rng.integers(0, 2**32, (5, 10)).repeat(3, axis=1)
+    inputs = histories, np.tile([3, 200, 200], 10), np.tile([1, 1, 2], 10)
+    alone = [model.log_lifts(*(values[..., [n]] for values in inputs))[0] for n in range(30)]
+    scored, choices = [], TokenTree.choices
+
+    def counting(tree, slots, places):
+        scored.append(len(slots))
+        return choices(tree, slots, places)
+
+    monkeypatch.setattr(TokenTree, "choices", counting)
+    assert model.log_lifts(*(np.tile(values, 100) for values in inputs)).tolist() == alone * 100
+    assert sum(scored) == 30
