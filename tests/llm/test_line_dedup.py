@@ -254,3 +254,46 @@ def test_a_long_near_copy_is_confirmed_in_short_sections(spark, monkeypatch):
     line = "".join(map(chr, range(0x10000, 0x10000 + 3000)))
     pairs = table(spark, "a string, b string", [(line, line[:700] + line[701:-40])])
     assert pairs.filter(LineSimilarity().are_similar(F.col("a"), F.col("b"))).count() == 1
+
+
+def test_lines_without_company_are_not_searched_by_runs(spark, monkeypatch):
+    searched = counted_rows(monkeypatch, line_dedup, "_candidates", 0)
+    # Made-up unrelated lines, then a near copy of the first and an exact copy of the second.
+    rng = random.Random(15)
+    texts = [prose(rng, 30 + n % 40) for n in range(400)]
+    docs = documents(spark, enumerate([*texts, edited(rng, texts[0], 6), texts[1]]))
+    assert {row.doc_id for row in dedup_lines(docs).filter("emptied").collect()} == {400, 401}
+    assert searched[0] < 10
+
+
+@pytest.mark.parametrize(("percent", "lengths"), [(80, range(1, 15)), (50, range(1, 8))])
+def test_every_placing_of_the_allowed_edits_leaves_enough_rare_bigrams(spark, percent, lengths):
+    # Made-up pairs of lines. No two pairs share a word, so a line's only company is its copy.
+    rng, lines, unused = random.Random(16), [], iter(range(1, 2**20))
+
+    def add_pair(n_words, edits):
+        line = [next(unused) for _ in range(n_words)]
+        copy = list(line)
+        for at, kind in edits:
+            copy[at : at + (kind != "i")] = [next(unused)] * (kind != "d")
+        lines.extend([line, copy])
+
+    for n_words in lengths:
+        edits = product(reversed(range(n_words + 1)), "rdi")
+        for chosen in combinations_with_replacement(edits, n_words * (100 - percent) // 100):
+            add_pair(n_words, chosen)
+    for n_words, kind in product([*range(15, 90), 4094, 4095, 4096, 9000], "rdi"):
+        places = rng.sample(range(0, n_words, 2), n_words * (100 - percent) // 100)
+        add_pair(n_words, [(at, kind) for at in sorted(places, reverse=True)])
+    rows = [(n, rng.randrange(2**62), len(line), line) for n, line in enumerate(lines)]
+    nodes = table(spark, "node long, digest_low long, n_words int, words array<int>", rows)
+    kept = line_dedup._accompanied(line_dedup.checkpoint(nodes), LineSimilarity(percent))
+    assert kept.count() == len(lines)
+
+
+def test_copies_too_many_to_broadcast_are_removed_alike(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_IDS", 0)
+    rows = [(1, "a b c d e\nf g")] * 2 + [(2, "a b c d x\nF, g")] * 3 + [(3, "h\nh\nf g")] * 2
+    cleaned = dedup_lines(documents(spark, rows)).select("doc_id", "removed_lines", "emptied")
+    expected = [(1, [], False)] * 2 + [(2, [0, 1], True)] * 3 + [(3, [1, 2], False)] * 2
+    assert_same_rows(cleaned, expected)
